@@ -188,3 +188,33 @@ def ordered_context(
         out.append(F.least(F.col(f"_in_{n}"), F.col(f"_h_{n}")).alias(n))
     keep = [c for c in df.columns]
     return joined.select(*keep, *out)
+
+
+def weighted_rank(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    weight_col: str,
+    out_col: str,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """Add ``out_col`` = 1 + sum of ``weight_col`` over rows of the group with a lower order.
+
+    ``order_col`` must be unique within the group.  Like :func:`rank_in_group`
+    the sum is split into the totals of earlier chunks plus a running sum
+    inside the chunk, so one large group is ranked by many tasks.
+    """
+    group = list(group_cols)
+    c = df.withColumn(_CHUNK, chunk_of(F.col(order_col), chunk_rows))
+    totals = c.groupBy(*group, _CHUNK).agg(F.sum(weight_col).alias("_n"))
+    before = Window.partitionBy(*group).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *group, _CHUNK, F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias("_offset")
+    )
+    inner = Window.partitionBy(*group, _CHUNK).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    summed = c.withColumn("_r", F.coalesce(F.sum(weight_col).over(inner), F.lit(0)))
+    return (
+        summed.join(offsets, [*group, _CHUNK])
+        .withColumn(out_col, (F.lit(1) + F.col("_offset") + F.col("_r")).cast("long"))
+        .drop(_CHUNK, "_offset", "_r")
+    )
