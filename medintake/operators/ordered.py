@@ -103,6 +103,7 @@ def ordered_context(
     running_max: dict[str, Column] | None = None,
     next_min: dict[str, Column] | None = None,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunk: Column | None = None,
 ) -> DataFrame:
     """Add neighbour values and running bounds along ``order_col`` within each group.
 
@@ -116,6 +117,10 @@ def ordered_context(
     ``order_col`` must be unique within a group.  Max and min ignore nulls;
     struct values compare field by field, so a running max of
     ``struct(key, payload)`` carries forward the payload of the greatest key.
+
+    Chunks are fixed ranges of ``chunk_rows`` key values unless ``chunk``
+    gives another chunk id that never decreases as ``order_col`` grows (for
+    example quantile buckets of :func:`quantile_chunks`).
     """
     group = list(group_cols)
     lag_cols = list(lag_cols)
@@ -123,7 +128,7 @@ def ordered_context(
     next_min = dict(next_min or {})
     order = F.col(order_col)
 
-    base = df.withColumn(_CHUNK, chunk_of(order, chunk_rows))
+    base = df.withColumn(_CHUNK, chunk if chunk is not None else chunk_of(order, chunk_rows))
     for name, expr in {**running_max, **next_min}.items():
         base = base.withColumn(f"_v_{name}", expr)
 
@@ -218,3 +223,21 @@ def weighted_rank(
         .withColumn(out_col, (F.lit(1) + F.col("_offset") + F.col("_r")).cast("long"))
         .drop(_CHUNK, "_offset", "_r")
     )
+
+
+def quantile_chunks(df: DataFrame, order_col: str, chunks: int, relative_error: float = 0.001) -> Column:
+    """Chunk ids from approximate quantiles of ``order_col``: about equal row counts per chunk.
+
+    Used when there is no grouping column, so the per-chunk boundary tables
+    (a few rows per chunk) stay small while each chunk holds a bounded share
+    of the rows, however the key values are spread.  One pass computes the
+    ``chunks - 1`` cut points; the chunk id is the number of cut points not
+    above the key.
+    """
+    probs = [k / chunks for k in range(1, chunks)]
+    cuts = sorted(set(df.approxQuantile(order_col, probs, relative_error))) if probs else []
+    if not cuts:
+        return F.lit(0).cast("long")
+    arr = F.array(*[F.lit(c) for c in cuts])
+    key = F.col(order_col).cast("double")
+    return F.size(F.filter(arr, lambda c: c <= key)).cast("long")
