@@ -39,8 +39,8 @@ def is_pdf_name(name: Column | str) -> Column:
     return F.coalesce(_c(name).rlike(PDF_SUFFIX), F.lit(False))
 
 
-def glob_to_regex(pattern: str) -> str:
-    """Whole-name, case-insensitive Java regex for a glob with '*' and '?'."""
+def glob_to_regex(pattern: str, ignore_case: bool = True) -> str:
+    """Whole-name Java regex for a glob with '*' and '?' (case-insensitive by default)."""
     out = []
     literal = ""
     for ch in pattern:
@@ -53,7 +53,7 @@ def glob_to_regex(pattern: str) -> str:
             literal += ch
     if literal:
         out.append(_quote(literal))
-    return "(?siu)^" + "".join(out) + r"\z"
+    return ("(?siu)^" if ignore_case else "(?s)^") + "".join(out) + r"\z"
 
 
 def _quote(text: str) -> str:
