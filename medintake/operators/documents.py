@@ -209,3 +209,48 @@ def document_records(manifest: DataFrame, files: DataFrame, load_time: dt.dateti
         F.lit(1).alias("isactive"),
         F.col("filename").alias("documentpath"),
     )
+
+
+class MissingOrderError(RuntimeError):
+    """Manifest files whose account has no order; the load stores nothing."""
+
+
+def split_for_load(manifest: DataFrame, on_missing_order: str = "fail") -> tuple[DataFrame, DataFrame]:
+    """Split the manifest into rows to store and rows without an order.
+
+    With ``'fail'`` any row without an order raises before anything is
+    written (checked by reading at most one such row); with ``'reject'``
+    those rows are returned separately.
+    """
+    if on_missing_order not in ("fail", "reject"):
+        raise ValueError("on_missing_order must be 'fail' or 'reject'")
+    orphans = manifest.where(F.col("max_order_id").isNull())
+    if on_missing_order == "fail" and orphans.limit(1).count() > 0:
+        raise MissingOrderError("some manifest files have no order for their account; nothing was stored")
+    return manifest.where(F.col("max_order_id").isNotNull()), manifest_rejects(orphans)
+
+
+def store_documents(records: DataFrame, table_path: str) -> None:
+    """Append records whose ``full_path`` is not stored yet, in one job commit.
+
+    Paths already in the store are skipped, so a re-run over the same
+    manifest appends nothing.  The first load creates the table.
+    """
+    spark = records.sparkSession
+    fresh = records.dropDuplicates(["full_path"])
+    stored = read_if_exists(spark, table_path)
+    if stored is not None:
+        fresh = fresh.join(stored.select("full_path"), "full_path", "left_anti")
+    fresh.write.mode("append").parquet(table_path)
+
+
+def read_if_exists(spark, table_path: str) -> DataFrame | None:
+    """The Parquet table at ``table_path``, or ``None`` when nothing was written there yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(table_path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -168,3 +168,57 @@ SELECT w.account,
   (SELECT count(*) FROM m WHERE m.account_number = w.account) > 0 AS has_files
 FROM w
 """
+
+
+def _run_time() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def document_load(
+    spark: SparkSession,
+    tables_dir: str,
+    load_time: dt.datetime | None = None,
+    on_missing_order: str = "fail",
+) -> DataFrame:
+    """Rows to store in the document table: bytes of each manifest file against its latest order.
+
+    With ``on_missing_order='fail'`` (the default) a manifest file without
+    an order raises before anything is returned; with ``'reject'`` such
+    files are left out (see :func:`manifest_rejects`).
+    """
+    manifest = document_manifest(spark, tables_dir)
+    to_store, _ = ops.split_for_load(manifest, on_missing_order)
+    return ops.document_records(to_store, _files(spark, tables_dir), load_time or _run_time())
+
+
+def document_load_rejecting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`document_load` with files lacking an order set aside instead of failing."""
+    return document_load(spark, tables_dir, on_missing_order="reject")
+
+
+def run_document_load(
+    spark: SparkSession,
+    tables_dir: str,
+    store_path: str,
+    rejects_path: str | None = None,
+    manifest_path: str | None = None,
+    load_time: dt.datetime | None = None,
+    on_missing_order: str = "fail",
+    archive_folder: str = ops.DEFAULT_ARCHIVE_FOLDER,
+) -> DataFrame:
+    """The whole load: manifest, stored documents, rejects and the clean-up plan.
+
+    Stores each file once per path (re-runs add nothing), writes rows
+    without an order to ``rejects_path`` when ``on_missing_order='reject'``,
+    and returns the clean-up plan; nothing is moved or deleted.
+    """
+    if manifest_path:
+        manifest = write_document_manifest(spark, tables_dir, manifest_path)
+    else:
+        manifest = document_manifest(spark, tables_dir)
+    to_store, rejects = ops.split_for_load(manifest, on_missing_order)
+    records = ops.document_records(to_store, _files(spark, tables_dir), load_time or _run_time())
+    ops.store_documents(records, store_path)
+    if rejects_path and on_missing_order == "reject":
+        rejects.write.mode("overwrite").parquet(rejects_path)
+    return file_disposition_plan(spark, tables_dir, archive_folder)
