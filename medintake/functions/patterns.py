@@ -47,6 +47,13 @@ CLAIM_SEARCH = "(?d)" + CLAIM_BODY
 SERVICE_LINE_MATCH = "(?d)^" + SERVICE_LINE_BODY
 DOS_RANGE_MATCH = "(?d)^" + DOS_RANGE_BODY
 
+# Literal text every match of a pattern contains: a cheap ``contains`` test
+# on these skips the regex for most cells (long notes included).
+PATIENT_LITERALS = (", ", " [", "/")
+CLAIM_LITERALS = ("-",)
+SERVICE_LINE_LITERALS = ("/",)
+DOS_RANGE_LITERALS = ("/", "-")
+
 # Clean-up rule for stored documents: the first progress note of an account
 # is archived; the whole base name must match, case-sensitive.
 ARCHIVE_NAME = r"(?d)^progress_notes_.*_1\.pdf\z"

@@ -164,21 +164,24 @@ def vector_scale_add(embeddings: DataFrame, chunks: int = 64) -> DataFrame:
 def scatter_by_index(embeddings: DataFrame) -> DataFrame:
     """``out[a[k] mod L] = a[k]`` for k in order (last write wins), other slots 0.
 
-    Row-local and O(L log L): writes are sorted by (slot, k descending), the
-    first write per slot is kept, and the slots are read back through a map.
+    Row-local and O(L log L): the writes ``(slot, -k, v)`` and one default
+    ``(slot, 1, 0)`` per slot are sorted together, so the first entry of
+    each slot is its last write, or the default when nothing was written.
     """
     vals = F.transform("embedding", lambda x: F.coalesce(scaled_int(x), F.lit(0).cast("long")))
     rows = embeddings.where(F.col("embedding").isNotNull()).select("vec_id", vals.alias("a"))
+    writes = "transform(a, (x, k) -> named_struct('s', pmod(x, size(a)), 'k', -k, 'v', x))"
+    slots = "transform(sequence(0, size(a) - 1), s -> named_struct('s', cast(s AS bigint), 'k', 1, 'v', 0L))"
     return (
-        rows.withColumn("_l", F.size("a"))
-        .withColumn("_e", F.expr("array_sort(transform(a, (x, k) -> named_struct('s', pmod(x, _l), 'nk', -k, 'v', x)))"))
-        .withColumn("_d", F.expr("filter(_e, (e, p) -> CASE WHEN p = 0 THEN true ELSE e.s != _e[p - 1].s END)"))
-        .withColumn("_m", F.expr("map_from_entries(transform(_d, e -> struct(e.s, e.v)))"))
+        rows.withColumn(
+            "_w",
+            F.expr(f"CASE WHEN size(a) = 0 THEN NULL ELSE array_sort(concat({writes}, {slots})) END"),
+        )
+        .withColumn("_f", F.expr("filter(_w, (e, p) -> CASE WHEN p = 0 THEN true ELSE e.s != _w[p - 1].s END)"))
         .select(
             "vec_id",
-            F.expr(
-                "CASE WHEN _l = 0 THEN cast(array() AS array<bigint>) "
-                "ELSE transform(sequence(0, _l - 1), s -> coalesce(_m[s], 0L)) END"
-            ).alias("out"),
+            F.expr("CASE WHEN size(a) = 0 THEN cast(array() AS array<bigint>) ELSE transform(_f, e -> e.v) END").alias(
+                "out"
+            ),
         )
     )

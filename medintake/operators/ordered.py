@@ -33,9 +33,13 @@ _POS = "_pos"
 
 
 def chunk_of(order: Column, chunk_rows: int) -> Column:
-    """Floor division of the ordering key into chunk ids (negative keys included)."""
-    n = F.lit(chunk_rows).cast("long")
-    return ((order - F.pmod(order, n)) / n).cast("long")
+    """Floor division of the ordering key into chunk ids (negative keys included).
+
+    A power-of-two chunk size uses an arithmetic shift, exact for any long.
+    """
+    if chunk_rows > 0 and chunk_rows & (chunk_rows - 1) == 0:
+        return F.shiftright(order.cast("long"), chunk_rows.bit_length() - 1)
+    return F.floor(order.cast("double") / F.lit(float(chunk_rows))).cast("long")
 
 
 def rank_in_group(
@@ -134,7 +138,15 @@ def ordered_context(
 
     w = Window.partitionBy(*group, _CHUNK).orderBy(order_col)
     w_upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_after = w.rowsBetween(1, Window.unboundedFollowing)
+    # "Rows below" as a growing frame over the reversed order: Spark
+    # evaluates a frame that ends at unboundedFollowing but starts after
+    # the current row by re-aggregating per row (quadratic), while a frame
+    # from unboundedPreceding grows incrementally.
+    w_after = (
+        Window.partitionBy(*group, _CHUNK)
+        .orderBy(F.col(order_col).desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     cols = [F.row_number().over(w).alias(_POS), F.lead(order, depth).over(w).isNull().alias("_tail")]
@@ -161,8 +173,9 @@ def ordered_context(
             tail_cols.append(F.lag(c, d).over(wt).alias(f"_t_{c}_{d}"))
     for n in running_max:
         tail_cols.append(F.max(f"_chunk_{n}").over(wt.rowsBetween(Window.unboundedPreceding, 0)).alias(f"_upto_{n}"))
+    wt_after = Window.partitionBy(*group).orderBy(F.col(order_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
     for n in next_min:
-        tail_cols.append(F.min(f"_chunk_{n}").over(wt.rowsBetween(1, Window.unboundedFollowing)).alias(f"_later_{n}"))
+        tail_cols.append(F.min(f"_chunk_{n}").over(wt_after).alias(f"_later_{n}"))
     last = tail.select("*", *tail_cols).where(
         F.col("_next_chunk_row").isNull() | (F.col("_next_chunk_row") != F.col(_CHUNK))
     )
@@ -178,7 +191,11 @@ def ordered_context(
         bcols.append(F.col(f"_later_{n}").alias(f"_h_{n}"))
     boundary = last.select(*bcols)
 
-    joined = windowed.join(boundary, [*group, _CHUNK], "left")
+    # Null-safe keys keep the planner from adding not-null filters to one
+    # side only, so both uses of the shuffled rows share one exchange.
+    b = boundary.select(*[F.col(c).alias(f"_b{c}") for c in [*group, _CHUNK]], *[c for c in boundary.columns if c not in [*group, _CHUNK]])
+    cond = [windowed[c].eqNullSafe(b[f"_b{c}"]) for c in [*group, _CHUNK]]
+    joined = windowed.join(b, cond, "left")
     pos = F.col(_POS)
     out = []
     for c in lag_cols:

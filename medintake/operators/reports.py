@@ -35,9 +35,27 @@ FLAT_COLUMNS = [
 ]
 
 
+_LITERALS = {
+    pat.PATIENT_MATCH: pat.PATIENT_LITERALS,
+    pat.PATIENT_SEARCH: pat.PATIENT_LITERALS,
+    pat.CLAIM_MATCH: pat.CLAIM_LITERALS,
+    pat.CLAIM_SEARCH: pat.CLAIM_LITERALS,
+    pat.SERVICE_LINE_MATCH: pat.SERVICE_LINE_LITERALS,
+    pat.DOS_RANGE_MATCH: pat.DOS_RANGE_LITERALS,
+}
+
+
 def matches(col: str, pattern: str) -> Column:
-    """True when the cell matches, false when it does not or is null."""
-    return F.coalesce(F.col(col).rlike(pattern), F.lit(False))
+    """True when the cell matches, false when it does not or is null.
+
+    The regex only runs on cells holding the literal text every match
+    contains; the ``contains`` tests are cheap and skip most long cells.
+    """
+    c = F.col(col)
+    cond = c.rlike(pattern)
+    for lit in reversed(_LITERALS.get(pattern, ())):
+        cond = F.when(c.contains(lit), cond).otherwise(F.lit(False))
+    return F.coalesce(cond, F.lit(False))
 
 
 def classify_flags(cells: DataFrame) -> DataFrame:
@@ -118,14 +136,14 @@ def report_context(cells: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Da
 
     Adds ``c0_prev1``, ``c0_prev2``, ``c4_prev1`` (cells one and two rows
     above, blank rows included), ``owner`` (the owning claim's rownumber,
-    null above a file's first claim), ``next_claim`` (the next claim row
-    strictly below) and ``claim`` (the owning claim's columns as a struct).
+    null above a file's first claim) and ``next_claim`` (the next claim row
+    strictly below), plus the four row-kind flags.
     """
-    rows = classify_flags(
-        cells.select("source_file", "rownumber", "c0", "c1", "c2", "c4", "c6", "c9", "c12", "c14")
+    rows = cells.select("source_file", "rownumber", "c0", "c1", "c2", "c4", "c6", "c9", "c12", "c14").withColumn(
+        "is_claim", matches("c12", pat.CLAIM_MATCH)
     )
     claim_rn = F.when(F.col("is_claim"), F.col("rownumber"))
-    return ordered_context(
+    ctx = ordered_context(
         rows,
         ["source_file"],
         "rownumber",
@@ -135,6 +153,14 @@ def report_context(cells: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Da
         next_min={"next_claim": claim_rn},
         chunk_rows=chunk_rows,
     ).drop("c4_prev2")
+    # The other row kinds are classified after the shuffle, in parallel.
+    return ctx.withColumns(
+        {
+            "is_patient": matches("c0", pat.PATIENT_MATCH),
+            "is_service_line": matches("c0", pat.SERVICE_LINE_MATCH),
+            "is_dos_range": matches("c9", pat.DOS_RANGE_MATCH),
+        }
+    )
 
 
 def payer(prev1: Column, prev2: Column) -> Column:

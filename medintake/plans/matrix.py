@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from medintake.operators import matrix as ops
-from medintake.sources.tables import read_table
+from medintake.sources.tables import read_table, spread
 
 
 def _embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return spread(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
 
 
 def matrix_transpose(spark: SparkSession, tables_dir: str) -> DataFrame:

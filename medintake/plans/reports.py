@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from medintake.operators import reports as ops
 from medintake.operators.ordered import DEFAULT_CHUNK_ROWS
-from medintake.sources.tables import read_table
+from medintake.sources.tables import read_table, spread
 
 
 def report_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "report_cells")
+    """The grid, spread over the cluster when stored in few files (regexes are CPU-heavy)."""
+    return spread(read_table(spark, tables_dir, "report_cells"))
 
 
 def report_context(spark: SparkSession, tables_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    return ops.report_context(report_cells(spark, tables_dir), chunk_rows)
+    """Grid rows with owners and neighbours; the window's own shuffle spreads the work."""
+    return ops.report_context(read_table(spark, tables_dir, "report_cells"), chunk_rows)
 
 
 def classify_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

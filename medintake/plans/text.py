@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from medintake.operators import text as ops
-from medintake.sources.tables import read_table
+from medintake.sources.tables import read_table, spread
 
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
 
 
 def dedupe_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,3 +31,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its input has too few partitions.
+
+    CPU-heavy row work (regexes over long text, array functions) runs in
+    the scan's tasks.  A table stored as a few large unsplittable files
+    would put that work on a few cores; this spreads it out.  When the
+    input already has at least ``min_partitions`` partitions (the default
+    parallelism by default), as a large table does, nothing is added.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
