@@ -137,6 +137,11 @@ def slugify_labels(entries: DataFrame) -> DataFrame:
 
 def document_names(first_docs: DataFrame, first_checked: DataFrame) -> DataFrame:
     """Name stems: ``<base>_<search_term>_<account>`` and ``progress_notes_<account>``."""
+    return _named_documents(first_docs, first_checked).select("account", "search_term", "base", "stem")
+
+
+def _named_documents(first_docs: DataFrame, first_checked: DataFrame) -> DataFrame:
+    """Chosen documents with position, base and stem."""
     typed = first_docs.select(
         "account", "search_term", "position", document_base("label", "default_base").alias("base")
     )
@@ -233,7 +238,7 @@ def document_collection_plan(
     first_docs: DataFrame, first_checked: DataFrame, files: DataFrame
 ) -> DataFrame:
     """Documents to fetch per account with unique file names ``<stem>_<n>.pdf``."""
-    names = document_names(first_docs, first_checked)
+    names = _named_documents(first_docs, first_checked)
     free = smallest_free_counter(names.select("stem"), numbered_names(files))
     return names.join(free, "stem", "left").select(
         "account",

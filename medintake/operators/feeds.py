@@ -80,7 +80,7 @@ def spec_validation(specs: DataFrame) -> DataFrame:
     )
 
 
-def _typed(field: T.StructField, text: Column) -> Column:
+def typed_field(field: T.StructField, text: Column) -> Column:
     if isinstance(field.dataType, T.IntegerType):
         return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int")).alias(field.name)
     return text.alias(field.name)
@@ -120,7 +120,7 @@ def parse_lines(
     ddl = ", ".join(f"`{f.name}` STRING" for f in text_schema.fields)
     parsed = rows.select(F.from_csv(F.col("_line"), F.lit(ddl), options).alias("_r"))
     return parsed.select(
-        *[_typed(f, F.nullif(F.col(f"_r.{f.name}"), F.lit(""))) for f in schema.fields]
+        *[typed_field(f, F.nullif(F.col(f"_r.{f.name}"), F.lit(""))) for f in schema.fields]
     )
 
 

@@ -42,6 +42,19 @@ def chunk_of(order: Column, chunk_rows: int) -> Column:
     return F.floor(order.cast("double") / F.lit(float(chunk_rows))).cast("long")
 
 
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating null keys as equal; the right copies are dropped.
+
+    Null-safe keys also keep the planner from adding a not-null filter to
+    one side only, so both sides can share one shuffle of the same rows.
+    """
+    renamed = right.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in right.columns if c not in keys]
+    )
+    cond = [left[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_k_{k}" for k in keys])
+
+
 def rank_in_group(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -64,7 +77,7 @@ def rank_in_group(
     inner = Window.partitionBy(*group, _CHUNK).orderBy(order_col)
     ranked = c.withColumn("_r", F.rank().over(inner))
     return (
-        ranked.join(offsets, [*group, _CHUNK])
+        _null_safe_join(ranked, offsets, [*group, _CHUNK])
         .withColumn(out_col, (F.col("_offset") + F.col("_r")).cast("long"))
         .drop(_CHUNK, "_offset", "_r")
     )
@@ -92,7 +105,7 @@ def row_number_in_group(
     inner = Window.partitionBy(*group, _CHUNK).orderBy(order_col)
     numbered = c.withColumn("_r", F.row_number().over(inner))
     return (
-        numbered.join(offsets, [*group, _CHUNK])
+        _null_safe_join(numbered, offsets, [*group, _CHUNK])
         .withColumn(out_col, (F.col("_offset") + F.col("_r")).cast("long"))
         .drop(_CHUNK, "_offset", "_r")
     )
@@ -191,11 +204,7 @@ def ordered_context(
         bcols.append(F.col(f"_later_{n}").alias(f"_h_{n}"))
     boundary = last.select(*bcols)
 
-    # Null-safe keys keep the planner from adding not-null filters to one
-    # side only, so both uses of the shuffled rows share one exchange.
-    b = boundary.select(*[F.col(c).alias(f"_b{c}") for c in [*group, _CHUNK]], *[c for c in boundary.columns if c not in [*group, _CHUNK]])
-    cond = [windowed[c].eqNullSafe(b[f"_b{c}"]) for c in [*group, _CHUNK]]
-    joined = windowed.join(b, cond, "left")
+    joined = _null_safe_join(windowed, boundary, [*group, _CHUNK], "left")
     pos = F.col(_POS)
     out = []
     for c in lag_cols:
@@ -236,7 +245,7 @@ def weighted_rank(
     inner = Window.partitionBy(*group, _CHUNK).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     summed = c.withColumn("_r", F.coalesce(F.sum(weight_col).over(inner), F.lit(0)))
     return (
-        summed.join(offsets, [*group, _CHUNK])
+        _null_safe_join(summed, offsets, [*group, _CHUNK])
         .withColumn(out_col, (F.lit(1) + F.col("_offset") + F.col("_r")).cast("long"))
         .drop(_CHUNK, "_offset", "_r")
     )

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from medintake.operators import reports as report_ops
 from medintake.operators import staging as ops
 from medintake.plans import reports as report_plans
+from medintake.sources import workbooks
 
 
 def workbooks_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,3 +40,46 @@ SELECT {", ".join(_text(c) for c in _TEXT_COLS)},
        THEN regexp_extract(source_file, '^(.*)\\.[^.]*$', 1) ELSE source_file END || '_processed.xlsx' AS filename
 FROM ({report_plans.FLATTEN_CLAIM_REPORT_SQL})
 """
+
+
+def processed_name(source_file: str) -> str:
+    """``<stem>_processed.xlsx``, the stem being the name without its last extension."""
+    return os.path.splitext(source_file)[0] + ops.PROCESSED_SUFFIX
+
+
+def write_processed_reports(spark: SparkSession, tables_dir: str, out_dir: str, audit_path: str) -> DataFrame:
+    """Flatten every report, write the per-file audit and one processed workbook per report.
+
+    Returns ``(file, path, rows)`` per written workbook (evaluated when the
+    result is read); rows are ordered by ``rownumber`` then ``cptrownumber``.
+    """
+    report_ops.extraction_audit(report_plans.report_cells(spark, tables_dir)).write.mode("overwrite").parquet(audit_path)
+    return workbooks.write_workbooks(
+        report_plans.flatten_claim_report(spark, tables_dir),
+        out_dir,
+        key="source_file",
+        order=["rownumber", "cptrownumber"],
+        columns=report_ops.FLAT_COLUMNS[1:],
+        name_of=processed_name,
+    )
+
+
+def load_processed_workbooks(spark: SparkSession, folder: str, staging_path: str) -> DataFrame:
+    """Stage every processed workbook of ``folder``; returns ``(filename, rows, status)`` per file.
+
+    Each file's rows replace that file's staged rows in the job's single
+    commit; a workbook that cannot be decoded is reported as failed and
+    stages nothing while the others still load.  Empty files are skipped.
+    """
+    columns = [c for c in ops.STAGING_COLUMNS if c != "filename"]
+    rows = workbooks.read_workbook_table(spark, folder, columns)
+    good = rows.where(F.col("_status") == F.lit("ok"))
+    ops.replace_staged_files(good.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in columns], "filename"), staging_path)
+    status = rows.groupBy("filename").agg(
+        F.count_if(F.col("_status") == F.lit("ok")).alias("rows"),
+        F.max(F.when(F.col("_status") != F.lit("ok"), F.col("_status"))).alias("_failure"),
+    )
+    outcome = F.coalesce(
+        F.col("_failure"), F.when(F.col("rows") == 0, F.lit("skipped: empty")).otherwise(F.lit("loaded"))
+    )
+    return status.select("filename", "rows", outcome.alias("status"))

@@ -1,0 +1,408 @@
+"""Excel ``.xlsx`` workbooks as Spark tables, decoded and written inside tasks.
+
+Workbooks are zip archives of XML parts.  Each file is decoded by one task
+with the standard library (``zipfile`` and a streaming XML parser), so many
+workbooks decode in parallel and a large sheet is never held as a tree.
+
+* :func:`read_workbook_grid` reads the first sheet of each file as an
+  ordered, headerless grid ``(source_file, rownumber, c0..cN)``, keeping
+  blank rows, so position-dependent report logic sees every row.
+* :func:`read_workbook_table` reads sheets with a header row as text columns.
+* :func:`write_workbooks` writes one workbook per value of a column, rows in
+  a given order, streaming each sheet to disk; more rows than a sheet holds
+  continue on further sheets.
+
+Values are read as text: shared and inline strings as they are, numbers in
+their shortest form (integers without a fraction), booleans as
+``True``/``False``, and date-formatted numbers as ISO dates, never as
+``dd/dd/dd`` text.  Output folders must be visible to every executor (a
+mounted shared file system).
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import os
+import re
+import tempfile
+import zipfile
+from collections.abc import Iterator, Sequence
+from xml.etree import ElementTree as ET
+from xml.sax.saxutils import escape
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+SHEET_ROW_LIMIT = 1_048_576
+
+# Built-in number formats that display dates or times (ECMA-376, 18.8.30).
+DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
+
+
+def column_index(ref: str) -> int:
+    """0-based column of a cell reference such as ``AB12``."""
+    n = 0
+    for ch in ref:
+        if ch.isalpha():
+            n = n * 26 + (ord(ch.upper()) - 64)
+        else:
+            break
+    return n - 1
+
+
+def column_letters(idx: int) -> str:
+    out = ""
+    idx += 1
+    while idx:
+        idx, rem = divmod(idx - 1, 26)
+        out = chr(65 + rem) + out
+    return out
+
+
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+
+
+def _unescape(text: str) -> str:
+    return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), text)
+
+
+def _escape_cell(text: str) -> str:
+    text = text.replace("_x", "_x005F_x")
+    text = "".join(c if (c >= " " or c in "\t\n\r") else f"_x{ord(c):04X}_" for c in text)
+    return escape(text)
+
+
+class _Book:
+    """Parts of one workbook needed to read its sheets."""
+
+    def __init__(self, data: bytes):
+        self.zf = zipfile.ZipFile(io.BytesIO(data))
+        self.shared = self._shared_strings()
+        self.date_styles = self._date_styles()
+
+    def _shared_strings(self) -> list[str]:
+        try:
+            raw = self.zf.open("xl/sharedStrings.xml")
+        except KeyError:
+            return []
+        out = []
+        for _, el in ET.iterparse(raw):
+            if el.tag == NS + "si":
+                out.append(_unescape("".join(t.text or "" for t in el.iter(NS + "t"))))
+                el.clear()
+        return out
+
+    def _date_styles(self) -> set[int]:
+        try:
+            root = ET.parse(self.zf.open("xl/styles.xml")).getroot()
+        except KeyError:
+            return set()
+        custom = {}
+        fmts = root.find(NS + "numFmts")
+        for f in fmts if fmts is not None else []:
+            code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", f.get("formatCode", ""))
+            custom[int(f.get("numFmtId"))] = bool(re.search(r"[dmyhs]", code, re.I))
+        xfs = root.find(NS + "cellXfs")
+        out = set()
+        for i, xf in enumerate(xfs if xfs is not None else []):
+            fid = int(xf.get("numFmtId", "0"))
+            if fid in DATE_FORMAT_IDS or custom.get(fid, False):
+                out.add(i)
+        return out
+
+    def sheet_paths(self) -> list[str]:
+        wb = ET.parse(self.zf.open("xl/workbook.xml")).getroot()
+        rels = ET.parse(self.zf.open("xl/_rels/workbook.xml.rels")).getroot()
+        targets = {r.get("Id"): r.get("Target") for r in rels.iter(PKG_REL_NS + "Relationship")}
+        paths = []
+        for s in wb.iter(NS + "sheet"):
+            target = targets[s.get(REL_NS + "id")]
+            paths.append(target.lstrip("/") if target.startswith("/") else "xl/" + target)
+        return paths
+
+    def _value(self, c) -> str | None:
+        t = c.get("t", "n")
+        if t == "inlineStr":
+            return _unescape("".join(x.text or "" for x in c.iter(NS + "t")))
+        v = c.find(NS + "v")
+        if v is None or v.text is None:
+            return None
+        if t == "s":
+            return self.shared[int(v.text)]
+        if t == "b":
+            return "True" if v.text == "1" else "False"
+        if t in ("str", "e"):
+            return _unescape(v.text)
+        num = float(v.text)
+        if int(c.get("s", "0")) in self.date_styles:
+            moment = dt.datetime(1899, 12, 30) + dt.timedelta(days=num)
+            return moment.date().isoformat() if num == int(num) else moment.isoformat(sep=" ")
+        return str(int(num)) if num.is_integer() and abs(num) < 2**63 else repr(num)
+
+    def rows(self, sheet_path: str) -> Iterator[tuple[int, dict[int, str]]]:
+        """``(row index from 0, {column: text})`` for the stored rows of a sheet."""
+        next_row = 0
+        for _, el in ET.iterparse(self.zf.open(sheet_path)):
+            if el.tag != NS + "row":
+                continue
+            r = el.get("r")
+            idx = int(r) - 1 if r else next_row
+            cells = {}
+            next_col = 0
+            for c in el.iter(NS + "c"):
+                ref = c.get("r")
+                col = column_index(ref) if ref else next_col
+                next_col = col + 1
+                val = self._value(c)
+                if val is not None:
+                    cells[col] = val
+            yield idx, cells
+            next_row = idx + 1
+            el.clear()
+
+
+def _grid_decoder(width: int):
+    names = ["source_file", "rownumber"] + [f"c{i}" for i in range(width)]
+    schema = pa.schema([("source_file", pa.string()), ("rownumber", pa.int64())] + [(f"c{i}", pa.string()) for i in range(width)])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                book = _Book(content)
+                name = os.path.basename(path)
+                out = {n: [] for n in names}
+                expected = 0
+                for idx, cells in book.rows(book.sheet_paths()[0]):
+                    for blank in range(expected, idx):
+                        out["source_file"].append(name)
+                        out["rownumber"].append(blank)
+                        for i in range(width):
+                            out[f"c{i}"].append(None)
+                    out["source_file"].append(name)
+                    out["rownumber"].append(idx)
+                    for i in range(width):
+                        out[f"c{i}"].append(cells.get(i))
+                    expected = idx + 1
+                    if len(out["rownumber"]) >= 10_000:
+                        yield pa.RecordBatch.from_pydict(out, schema=schema)
+                        out = {n: [] for n in names}
+                if out["rownumber"]:
+                    yield pa.RecordBatch.from_pydict(out, schema=schema)
+
+    return decode
+
+
+def read_workbook_grid(spark: SparkSession, folder: str, width: int = 15, glob: str = "*.xlsx") -> DataFrame:
+    """First sheet of every workbook as ``(source_file, rownumber, c0..c{width-1})``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
+    schema = T.StructType(
+        [T.StructField("source_file", T.StringType()), T.StructField("rownumber", T.LongType())]
+        + [T.StructField(f"c{i}", T.StringType()) for i in range(width)]
+    )
+    return files.repartition(F.col("path")).mapInArrow(_grid_decoder(width), schema)
+
+
+def _table_decoder(columns: Sequence[str]):
+    names = list(columns) + ["filename", "_status"]
+    schema = pa.schema([(n, pa.string()) for n in names])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                name = os.path.basename(path)
+                out = {n: [] for n in names}
+                try:
+                    book = _Book(content)
+                    for sheet in book.sheet_paths():
+                        header: dict[int, str] | None = None
+                        for _, cells in book.rows(sheet):
+                            if header is None:
+                                header = {v: k for k, v in cells.items()}
+                                continue
+                            for col in columns:
+                                k = header.get(col)
+                                out[col].append(cells.get(k) if k is not None else None)
+                            out["filename"].append(name)
+                            out["_status"].append("ok")
+                except Exception as exc:  # one bad workbook must not stop the others
+                    out = {n: [] for n in names}
+                    for col in columns:
+                        out[col].append(None)
+                    out["filename"].append(name)
+                    out["_status"].append(f"failed: {type(exc).__name__}: {exc}"[:500])
+                if out["filename"]:
+                    yield pa.RecordBatch.from_pydict(out, schema=schema)
+
+    return decode
+
+
+def read_workbook_table(spark: SparkSession, folder: str, columns: Sequence[str], glob: str = "*.xlsx") -> DataFrame:
+    """Rows of every sheet (header row first) as text ``columns``, plus ``filename`` and ``_status``.
+
+    A workbook that cannot be decoded yields one row with ``_status``
+    starting ``failed`` and no data, so other files still load.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "filename", "_status"]])
+    return files.repartition(F.col("path")).mapInArrow(_table_decoder(columns), schema)
+
+
+_CONTENT_TYPES = (
+    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+    '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+    '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+    '<Default Extension="xml" ContentType="application/xml"/>'
+    '<Override PartName="/xl/workbook.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
+    "{sheets}</Types>"
+)
+_ROOT_RELS = (
+    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+    '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/officeDocument" Target="xl/workbook.xml"/>'
+    "</Relationships>"
+)
+
+
+def _cell(ref: str, value) -> str:
+    if value is None:
+        return ""
+    if isinstance(value, bool):
+        return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
+    if isinstance(value, (int, float)):
+        return f'<c r="{ref}"><v>{value!r}</v></c>'
+    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{_escape_cell(str(value))}</t></is></c>'
+
+
+class _SheetWriter:
+    """Streams the rows of one workbook into sheet parts on local disk."""
+
+    def __init__(self, header: Sequence[str], rows_per_sheet: int):
+        self.header = list(header)
+        self.limit = rows_per_sheet
+        self.tmp = tempfile.TemporaryDirectory(prefix="xlsx-")
+        self.sheets: list[str] = []
+        self.rows = 0
+        self._open()
+
+    def _open(self):
+        path = os.path.join(self.tmp.name, f"sheet{len(self.sheets) + 1}.xml")
+        self.sheets.append(path)
+        self.fh = open(path, "w", encoding="utf-8")
+        self.fh.write(
+            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+            '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+        )
+        self.in_sheet = 0
+        self._row(self.header)
+
+    def _row(self, values):
+        self.in_sheet += 1
+        r = self.in_sheet
+        cells = "".join(_cell(f"{column_letters(i)}{r}", v) for i, v in enumerate(values))
+        self.fh.write(f'<row r="{r}">{cells}</row>')
+
+    def add(self, values):
+        if self.in_sheet >= self.limit:
+            self._close_sheet()
+            self._open()
+        self._row(values)
+        self.rows += 1
+
+    def _close_sheet(self):
+        self.fh.write("</sheetData></worksheet>")
+        self.fh.close()
+
+    def save(self, target: str):
+        self._close_sheet()
+        n = len(self.sheets)
+        overrides = "".join(
+            f'<Override PartName="/xl/worksheets/sheet{i}.xml" '
+            'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
+            for i in range(1, n + 1)
+        )
+        sheets = "".join(f'<sheet name="Sheet{i}" sheetId="{i}" r:id="rId{i}"/>' for i in range(1, n + 1))
+        rels = "".join(
+            f'<Relationship Id="rId{i}" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" '
+            f'Target="worksheets/sheet{i}.xml"/>'
+            for i in range(1, n + 1)
+        )
+        os.makedirs(os.path.dirname(target) or ".", exist_ok=True)
+        partial = target + ".partial"
+        with zipfile.ZipFile(partial, "w", zipfile.ZIP_DEFLATED) as zf:
+            zf.writestr("[Content_Types].xml", _CONTENT_TYPES.format(sheets=overrides))
+            zf.writestr("_rels/.rels", _ROOT_RELS)
+            zf.writestr(
+                "xl/workbook.xml",
+                '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+                '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
+                'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
+                f"<sheets>{sheets}</sheets></workbook>",
+            )
+            zf.writestr(
+                "xl/_rels/workbook.xml.rels",
+                '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+                f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{rels}</Relationships>',
+            )
+            for i, path in enumerate(self.sheets, start=1):
+                zf.write(path, f"xl/worksheets/sheet{i}.xml")
+        os.replace(partial, target)
+        self.tmp.cleanup()
+
+
+def _writer(out_dir: str, key: str, columns: Sequence[str], name_of, rows_per_sheet: int):
+    schema = pa.schema([("file", pa.string()), ("path", pa.string()), ("rows", pa.int64())])
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, book = None, None
+        done = {"file": [], "path": [], "rows": []}
+
+        def finish():
+            target = os.path.join(out_dir, name_of(current))
+            book.save(target)
+            done["file"].append(current)
+            done["path"].append(target)
+            done["rows"].append(book.rows)
+
+        for batch in batches:
+            keys = batch.column(key).to_pylist()
+            values = [batch.column(c).to_pylist() for c in columns]
+            for i, k in enumerate(keys):
+                if k != current:
+                    if book is not None:
+                        finish()
+                    current, book = k, _SheetWriter(columns, rows_per_sheet)
+                book.add([v[i] for v in values])
+        if book is not None:
+            finish()
+        if done["file"]:
+            yield pa.RecordBatch.from_pydict(done, schema=schema)
+
+    return write
+
+
+def write_workbooks(
+    df: DataFrame,
+    out_dir: str,
+    key: str,
+    order: Sequence[str],
+    columns: Sequence[str],
+    name_of=lambda k: f"{k}.xlsx",
+    rows_per_sheet: int = SHEET_ROW_LIMIT,
+) -> DataFrame:
+    """Write one workbook per ``key`` value with ``columns`` (header first), rows sorted by ``order``.
+
+    Rows are shuffled by ``key`` and sorted within each task, then streamed
+    into the workbook; returns ``(file, path, rows)`` per written workbook.
+    The action runs when the returned DataFrame is evaluated.
+    """
+    arranged = df.repartition(F.col(key)).sortWithinPartitions(key, *order)
+    schema = T.StructType(
+        [T.StructField("file", T.StringType()), T.StructField("path", T.StringType()), T.StructField("rows", T.LongType())]
+    )
+    return arranged.mapInArrow(_writer(out_dir, key, list(columns), name_of, rows_per_sheet), schema)

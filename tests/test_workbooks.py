@@ -1,0 +1,50 @@
+"""Workbook round trips: processed reports written, read back and staged."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import functions as F
+
+from medintake.operators import reports as report_ops
+from medintake.plans import staging as plans
+from medintake.sources import workbooks
+from tests.compare import spark_rows
+
+
+def test_processed_workbooks_round_trip(spark, small_dir, scratch_dir):
+    out = os.path.join(scratch_dir, "processed")
+    written = plans.write_processed_reports(spark, small_dir, out, os.path.join(scratch_dir, "audit")).collect()
+    flat = plans.report_plans.flatten_claim_report(spark, small_dir)
+    per_file = {r.source_file: r["count"] for r in flat.groupBy("source_file").count().collect()}
+    assert {r.file: r.rows for r in written} == per_file
+    assert sorted(os.listdir(out)) == sorted(plans.processed_name(f) for f in per_file)
+    # A broken workbook is reported and skipped; the others load.  Its bytes are made up for the test.
+    with open(os.path.join(out, "broken_processed.xlsx"), "wb") as fh:
+        fh.write(b"not a zip archive")
+    status = {r.filename: (r.rows, r.status) for r in plans.load_processed_workbooks(spark, out, os.path.join(scratch_dir, "staging")).collect()}
+    assert status["broken_processed.xlsx"][1].startswith("failed")
+    assert all(s == (per_file[f.replace("_processed.xlsx", ".xls")], "loaded") for f, s in status.items() if f != "broken_processed.xlsx")
+    staged = spark.read.parquet(os.path.join(scratch_dir, "staging"))
+    assert spark_rows(staged.select(*plans.ops.STAGING_COLUMNS)) == spark_rows(plans.workbooks_to_staging(spark, small_dir))
+
+
+def test_grid_reader_keeps_blank_rows(spark, scratch_dir):
+    rows = spark.createDataFrame(
+        [("r1", 0, "PAYER", None, 7), ("r1", 1, None, None, None), ("r1", 2, "x\x0b", "5001-A", None), ("r2", 0, "only", None, None)],
+        "f string, k long, a string, b string, n long",
+    )
+    out = os.path.join(scratch_dir, "grids")
+    cols = ["a"] + [f"x{i}" for i in range(11)] + ["b", "x13", "n"]
+    padded = rows.select("f", "k", "a", *[F.lit(None).cast("string").alias(f"x{i}") for i in range(11)], "b", F.lit(None).cast("string").alias("x13"), "n")
+    workbooks.write_workbooks(padded, out, key="f", order=["k"], columns=cols, name_of=lambda k: f"{k}.xlsx").collect()
+    grid = workbooks.read_workbook_grid(spark, out)
+    got = sorted((r.source_file, r.rownumber, r.c0, r.c12, r.c14) for r in grid.collect())
+    # Row 0 is the header row written with the data.
+    assert got == [
+        ("r1.xlsx", 0, "a", "b", "n"), ("r1.xlsx", 1, "PAYER", None, "7"), ("r1.xlsx", 2, None, None, None),
+        ("r1.xlsx", 3, "x\x0b", "5001-A", None), ("r2.xlsx", 0, "a", "b", "n"), ("r2.xlsx", 1, "only", None, None),
+    ]
+    assert grid.where((F.col("rownumber") > 0) & F.col("c2").isNotNull()).count() == 0
+    ctx = report_ops.report_context(grid.where(F.col("rownumber") > 0))
+    assert ctx.where("is_claim").count() == 1
