@@ -16,18 +16,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medintake.functions.strings import WS_CLASS
+from medintake.functions.strings import WHITESPACE_CHARS
 
-WORD = f"[^{WS_CLASS}]+"
-CODE_POINT = "(?s)."
 SENTENCE_SEPARATOR = ". "
 VOWELS = "aeiou"
 
 
 def words(text: Column | str) -> Column:
-    """Words in order, repeats included."""
+    """Words in order, repeats included.
+
+    Every white-space character is mapped to a plain space (``translate``),
+    the text is split on single spaces (no regex engine) and the empty
+    pieces between adjacent spaces are dropped.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    spaced = F.translate(t, WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def code_points(text: Column | str) -> Column:
+    """The text's code points in order (``split`` on the empty pattern)."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract_all(t, F.lit(WORD), 0)
+    return F.array_remove(F.split(t, ""), "")
 
 
 def dedupe_sentences(docs: DataFrame) -> DataFrame:
@@ -57,7 +67,7 @@ def title_case_and_acronym(docs: DataFrame) -> DataFrame:
 def character_counts(docs: DataFrame) -> DataFrame:
     """Per document and distinct code point: occurrences and first 0-based position."""
     chars = docs.where(F.col("text").isNotNull()).select(
-        "doc_id", F.posexplode(F.regexp_extract_all(F.col("text"), F.lit(CODE_POINT), 0)).alias("pos", "ch")
+        "doc_id", F.posexplode(code_points("text")).alias("pos", "ch")
     )
     return chars.groupBy("doc_id", "ch").agg(
         F.count(F.lit(1)).alias("n"), F.min("pos").cast("long").alias("first_pos")
@@ -78,7 +88,7 @@ def character_profile(docs: DataFrame, counts: DataFrame | None = None) -> DataF
         .agg(F.min(F.struct("first_pos", "ch")).alias("_u"))
         .select("doc_id", F.col("_u.ch").alias("first_unique"))
     )
-    n_vowels = F.length("text") - F.length(F.regexp_replace("text", f"[{VOWELS}]", ""))
+    n_vowels = F.length("text") - F.length(F.translate("text", VOWELS, ""))
     distinct = sum(F.when(F.instr("text", v) > 0, 1).otherwise(0) for v in VOWELS)
     stats = texts.select(
         "doc_id",
