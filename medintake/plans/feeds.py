@@ -56,3 +56,47 @@ SELECT CAST(order_id AS VARCHAR) AS order_id, nullif(account, '') AS account,
   nullif(created_by, '') AS created_by, nullif(order_status, '') AS order_status
 FROM patient_orders
 """
+
+
+def csv_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligibility feeds (comma-separated, header line) read under their spec and mapped to table columns.
+
+    The rows a load appends to the eligibility table: parsed with the
+    ``eligibility`` spec, columns dropped and renamed as its table-column
+    entries say.
+    """
+    specs = _specs(spark, tables_dir)
+    lines = read_table(spark, tables_dir, "feed_lines")
+    parsed = ops.csv_spec_scan(lines, specs, "eligibility", ",", True, "eligibility_*.csv")
+    return ops.map_columns_spec(parsed, specs, "eligibility")
+
+
+# Column names of the copied insurance table in the target database.
+INSURANCE_COPY_COLUMNS = {
+    "id": "ID",
+    "patient_id": "Patient ID",
+    "insurance_id": "Insurance ID",
+    "policy_no": "Policy No",
+    "group_no": "Group No",
+    "insurance_type": "InsuranceType",
+    "ordinal": "Ordinal",
+    "practice_id": "PracticeId",
+    "created_by": "CreatedBy",
+    "creation_date": "CreationDate",
+}
+
+
+def table_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The patient-insurance table as copied to the target: every row, columns renamed at once.
+
+    :func:`medintake.sources.jdbc.transfer_table` writes this to a database
+    and counts the rows during the write.
+    """
+    return ops.map_columns(read_table(spark, tables_dir, "patient_insurance"), INSURANCE_COPY_COLUMNS)
+
+TABLE_TO_TABLE_SQL = """
+SELECT id AS "ID", patient_id AS "Patient ID", insurance_id AS "Insurance ID", policy_no AS "Policy No",
+  group_no AS "Group No", insurance_type AS "InsuranceType", ordinal AS "Ordinal", practice_id AS "PracticeId",
+  created_by AS "CreatedBy", creation_date AS "CreationDate"
+FROM patient_insurance
+"""

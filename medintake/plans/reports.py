@@ -240,3 +240,17 @@ FROM f LEFT JOIN first_claim fc ON fc.source_file = f.source_file
 LEFT JOIN per_claim p ON p.source_file = f.source_file
 GROUP BY f.source_file
 """
+
+
+def report_row_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every grid row with its position in the file counted from 1 (blank rows included)."""
+    from medintake.operators.ordered import rank_in_group
+
+    cells = read_table(spark, tables_dir, "report_cells").select("source_file", "rownumber")
+    return rank_in_group(cells, ["source_file"], "rownumber", "row_position")
+
+
+REPORT_ROW_NUMBERS_SQL = """
+SELECT source_file, rownumber, rank() OVER (PARTITION BY source_file ORDER BY rownumber) AS row_position
+FROM report_cells
+"""

@@ -74,7 +74,9 @@ def _unescape(text: str) -> str:
 
 def _escape_cell(text: str) -> str:
     text = text.replace("_x", "_x005F_x")
-    text = "".join(c if (c >= " " or c in "\t\n\r") else f"_x{ord(c):04X}_" for c in text)
+    text = "".join(
+        c if ((c >= " " or c in "\t\n\r") and c not in "\ufffe\uffff") else f"_x{ord(c):04X}_" for c in text
+    )
     return escape(text)
 
 
