@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from medintake.operators import reports as ops
 from medintake.operators.ordered import DEFAULT_CHUNK_ROWS
-from medintake.sources.tables import read_table, spread
+from medintake.sources.tables import materialize, read_table, spread
 
 
 def report_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,9 +21,16 @@ def report_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "report_cells"))
 
 
-def report_context(spark: SparkSession, tables_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Grid rows with owners and neighbours; the window's own shuffle spreads the work."""
-    return ops.report_context(read_table(spark, tables_dir, "report_cells"), chunk_rows)
+def report_context(
+    spark: SparkSession, tables_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS, shared: bool = False
+) -> DataFrame:
+    """Grid rows with owners and neighbours; the window's own shuffle spreads the work.
+
+    With ``shared`` the rows are written once to the checkpoint folder, for
+    jobs that read them in several branches (claims, lines, ranges).
+    """
+    ctx = ops.report_context(read_table(spark, tables_dir, "report_cells"), chunk_rows)
+    return materialize(ctx, "report-context") if shared else ctx
 
 
 def classify_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +66,7 @@ def claim_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def claim_line_range_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.claim_line_range_join(report_context(spark, tables_dir))
+    return ops.claim_line_range_join(report_context(spark, tables_dir, shared=True))
 
 
 def claim_first_dos_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,11 +74,11 @@ def claim_first_dos_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_claim_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.flatten_claim_report(report_context(spark, tables_dir))
+    return ops.flatten_claim_report(report_context(spark, tables_dir, shared=True))
 
 
 def report_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.report_file_summary(report_context(spark, tables_dir))
+    return ops.report_file_summary(report_context(spark, tables_dir, shared=True))
 
 
 # --- DuckDB restatements -------------------------------------------------

@@ -7,8 +7,12 @@ pushed down.  Tables live as ``<tables_dir>/<name>.parquet``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from medintake.session import checkpoint_dir
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -47,3 +51,22 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the session's checkpoint folder and read it back.
+
+    A result that several branches of a plan consume (for example rows
+    whose windows are expensive) is computed once instead of once per
+    branch, and its lineage is cut, so a lost executor recomputes from the
+    written table.  The copy is columnar, so each branch reads only its
+    columns.  Without ``spark.checkpoint.dir`` the plan is returned as it is.
+    """
+    spark = df.sparkSession
+    try:
+        base = checkpoint_dir(spark)
+    except ValueError:
+        return df
+    path = f"{base}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
