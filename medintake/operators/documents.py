@@ -50,20 +50,26 @@ def _parsed_files(files: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     )
 
 
-def document_manifest(files: DataFrame, orders: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
+def document_manifest(
+    files: DataFrame, orders: DataFrame, extra: Iterable[str] = (), only_named_accounts: bool = False
+) -> DataFrame:
     """Parsable files with the highest order id of their account (null if none).
 
     ``extra`` names file-table columns to carry along (e.g. ``landed_at``).
+    Over whole tables every account is rolled up first (map-side combined,
+    so a hot account is cheap).  With ``only_named_accounts`` the orders are
+    first cut to the accounts the files name, for small batches of files
+    against a large order table.
     """
     extra = list(extra)
+    parsed = _parsed_files(files, extra)
+    if only_named_accounts:
+        named = parsed.select(F.col("account_number").alias("account")).distinct()
+        orders = orders.join(named, "account", "left_semi")
     latest = max_order_per_account(orders).select(
         F.col("account").alias("account_number"), "max_order_id"
     )
-    return (
-        _parsed_files(files, extra)
-        .join(latest, "account_number", "left")
-        .select(*MANIFEST_COLUMNS, *extra)
-    )
+    return parsed.join(latest, "account_number", "left").select(*MANIFEST_COLUMNS, *extra)
 
 
 def manifest_rejects(manifest: DataFrame) -> DataFrame:

@@ -10,6 +10,10 @@
   during the write (one scan of the source, no separate ``count``).
 * :func:`publish_in_one_transaction` runs statements on one connection and
   commits once: a stage table written in parallel is published atomically.
+* :func:`load_files_through_stage` publishes each file's staged rows in its
+  own transaction and reports ``(filename, rows, status)``.
+* :func:`store_documents_atomically` publishes document rows in one commit,
+  skipping documents already stored.
 
 The driver for the URL must be on the Spark classpath.
 """
@@ -128,3 +132,65 @@ def publish_in_one_transaction(
             stmt.close()
     finally:
         conn.close()
+
+
+def load_files_through_stage(
+    df: DataFrame,
+    url: str,
+    stage_table: str,
+    target_table: str,
+    file_col: str = "filename",
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Append each file's rows to ``target_table`` in its own transaction.
+
+    All rows are first written in parallel to ``stage_table`` (replaced);
+    then, per file, one ``INSERT ... SELECT`` publishes that file's rows and
+    commits, so a failing file rolls back alone and the others still load.
+    Files without rows are skipped.  Returns ``(filename, rows, status)``.
+    Only the list of file names and their counts reach the driver.
+    """
+    spark = df.sparkSession
+    counts = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("rows")).collect()
+    write_table(df, url, stage_table, mode="overwrite", properties=properties)
+    cols = ", ".join(f'"{c}"' for c in df.columns)
+    results = []
+    for row in counts:
+        name, n = row[0], row[1]
+        if not n:
+            results.append((name, 0, "skipped: empty"))
+            continue
+        quoted = str(name).replace("'", "''")
+        sql = (
+            f"INSERT INTO {target_table} ({cols}) SELECT {cols} FROM {stage_table} "
+            f"WHERE \"{file_col}\" = '{quoted}'"
+        )
+        try:
+            publish_in_one_transaction(spark, url, [sql], properties)
+            results.append((name, n, "loaded"))
+        except Exception as exc:  # the file is rolled back; the others go on
+            results.append((name, 0, f"failed: {exc}"[:500]))
+    return spark.createDataFrame(results, "filename string, rows long, status string")
+
+
+def store_documents_atomically(
+    records: DataFrame,
+    url: str,
+    stage_table: str,
+    target_table: str,
+    properties: dict[str, str] | None = None,
+) -> None:
+    """Write document rows (bytes included) to a stage table, then publish them in one commit.
+
+    Rows whose ``documentpath`` and ``order_id`` are already stored are not
+    inserted again, so a re-run adds nothing.
+    """
+    spark = records.sparkSession
+    write_table(records, url, stage_table, mode="overwrite", properties=properties)
+    cols = ", ".join(f'"{c}"' for c in records.columns if c != "full_path")
+    sql = (
+        f"INSERT INTO {target_table} ({cols}) SELECT {cols} FROM {stage_table} s "
+        f"WHERE NOT EXISTS (SELECT 1 FROM {target_table} t "
+        f'WHERE t."documentpath" = s."documentpath" AND t."order_id" = s."order_id")'
+    )
+    publish_in_one_transaction(spark, url, [sql], properties)

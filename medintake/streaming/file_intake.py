@@ -67,7 +67,7 @@ def landed_file_stream(spark: SparkSession, folder: str, glob: str | None = None
 def intake_batch(batch: DataFrame, orders: DataFrame) -> DataFrame:
     """Finished, parsable files of one batch with their account's latest order."""
     finished = batch.where(~F.col("path").rlike(PARTIAL_SUFFIX)).dropDuplicates(["path"])
-    manifest = doc_ops.document_manifest(finished, orders, extra=["landed_at", "content"])
+    manifest = doc_ops.document_manifest(finished, orders, extra=["landed_at", "content"], only_named_accounts=True)
     return manifest.withColumnRenamed("content", "document").select(*STORE_COLUMNS)
 
 
