@@ -37,6 +37,16 @@ FILE_RECORD_SCHEMA = T.StructType(
 
 STORE_COLUMNS = doc_ops.MANIFEST_COLUMNS + ["landed_at", "document"]
 
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("modificationTime", T.TimestampType(), False),
+        T.StructField("length", T.LongType(), False),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
+
 
 def landed_record_stream(spark: SparkSession, records_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """File records appended as Parquet files to ``records_dir``, read as a stream."""
@@ -52,7 +62,7 @@ def landed_file_stream(spark: SparkSession, folder: str, glob: str | None = None
     Producers must move finished files into place; the source lists each
     new file once.  The landing time is the time the batch picks it up.
     """
-    reader = spark.readStream.format("binaryFile")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(folder).select(
