@@ -11,6 +11,7 @@ from medintake.operators import reports as report_ops
 from medintake.operators import staging as ops
 from medintake.plans import reports as report_plans
 from medintake.sources import workbooks
+from medintake.sources.tables import materialize
 
 
 def workbooks_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,15 +48,18 @@ def processed_name(source_file: str) -> str:
     return os.path.splitext(source_file)[0] + ops.PROCESSED_SUFFIX
 
 
-def write_processed_reports(spark: SparkSession, tables_dir: str, out_dir: str, audit_path: str) -> DataFrame:
-    """Flatten every report, write the per-file audit and one processed workbook per report.
+def write_processed_grids(grid: DataFrame, out_dir: str, audit_path: str) -> DataFrame:
+    """Audit and flatten report grids, writing one processed workbook per report.
 
-    Returns ``(file, path, rows)`` per written workbook (evaluated when the
-    result is read); rows are ordered by ``rownumber`` then ``cptrownumber``.
+    The per-file extraction audit is written to ``audit_path``; each report's
+    flattened rows go to ``<stem>_processed.xlsx`` in ``out_dir`` with a
+    header, ordered by ``rownumber`` then ``cptrownumber``.  Returns
+    ``(file, path, rows)`` per workbook, evaluated when the result is read.
     """
-    report_ops.extraction_audit(report_plans.report_cells(spark, tables_dir)).write.mode("overwrite").parquet(audit_path)
+    report_ops.extraction_audit(grid).write.mode("overwrite").parquet(audit_path)
+    ctx = materialize(report_ops.report_context(grid), "report-context")
     return workbooks.write_workbooks(
-        report_plans.flatten_claim_report(spark, tables_dir),
+        report_ops.flatten_claim_report(ctx),
         out_dir,
         key="source_file",
         order=["rownumber", "cptrownumber"],
@@ -64,6 +68,17 @@ def write_processed_reports(spark: SparkSession, tables_dir: str, out_dir: str,
     )
 
 
+def write_processed_reports(spark: SparkSession, tables_dir: str, out_dir: str, audit_path: str) -> DataFrame:
+    """:func:`write_processed_grids` over the ``report_cells`` table."""
+    return write_processed_grids(report_plans.report_cells(spark, tables_dir), out_dir, audit_path)
+
+
+def process_report_workbooks(spark: SparkSession, folder: str, out_dir: str, audit_path: str) -> DataFrame:
+    """The report job from files: decode each workbook's first sheet as an ordered grid
+    (blank rows kept), audit it, flatten it and write its processed workbook."""
+    return write_processed_grids(workbooks.read_workbook_grid(spark, folder), out_dir, audit_path)
+
+
 def load_processed_workbooks(spark: SparkSession, folder: str, staging_path: str) -> DataFrame:
     """Stage every processed workbook of ``folder``; returns ``(filename, rows, status)`` per file.
 

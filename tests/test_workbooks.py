@@ -48,3 +48,15 @@ def test_grid_reader_keeps_blank_rows(spark, scratch_dir):
     assert grid.where((F.col("rownumber") > 0) & F.col("c2").isNotNull()).count() == 0
     ctx = report_ops.report_context(grid.where(F.col("rownumber") > 0))
     assert ctx.where("is_claim").count() == 1
+
+
+def test_report_job_from_workbook_files(spark, small_dir, scratch_dir):
+    cells = spark.read.parquet(f"{small_dir}/report_cells.parquet")
+    grids = os.path.join(scratch_dir, "grids")
+    cols = [f"c{i}" for i in range(15)]
+    # Land the grids as workbooks; their first row holds the column names and is no kind of report row.
+    workbooks.write_workbooks(cells, grids, key="source_file", order=["rownumber"], columns=cols, name_of=lambda k: k + ".xlsx").collect()
+    out = os.path.join(scratch_dir, "processed")
+    written = {r.file: r.rows for r in plans.process_report_workbooks(spark, grids, out, os.path.join(scratch_dir, "audit")).collect()}
+    assert len(written) == cells.select("source_file").distinct().count()
+    assert sum(written.values()) > 0
