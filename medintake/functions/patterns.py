@@ -41,7 +41,10 @@ DOS_RANGE_BODY = (
 )
 
 PATIENT_MATCH = "(?d)^" + PATIENT_BODY
-PATIENT_SEARCH = "(?d)" + PATIENT_BODY
+# A leftmost patient match always starts where a run of [\w\s-] characters
+# starts (a match inside a run extends to the run's start), so the search
+# only tries those positions; this keeps it linear on long note cells.
+PATIENT_SEARCH = f"(?d)(?<![{W}{S}-])" + PATIENT_BODY
 CLAIM_MATCH = "(?d)^" + CLAIM_BODY
 CLAIM_SEARCH = "(?d)" + CLAIM_BODY
 SERVICE_LINE_MATCH = "(?d)^" + SERVICE_LINE_BODY

@@ -135,3 +135,31 @@ def test_plan_has_no_nested_loop_or_python(spark, small_dir):
     plan = plans.flatten_claim_report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     for banned in ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert banned not in plan
+
+
+PY_PATIENT = r"([\w\s-]+), ([\w\s]+) \[(\d{3}-\d{2}-\d{4}\s?|None\s)/(\s?\d+\s?)(.*)"
+
+
+def test_patient_search_on_long_cells(spark):
+    from medintake.functions import patterns as pat
+
+    # Made-up note cells, thousands of characters long.
+    cells = [
+        "word " * 3000 + ", x [ / y",
+        "note: " + "abc def " * 1500 + "DOE, JANE [123-45-6789/ 42 ] tail",
+        "-" * 5000 + "A B, C D [None / 7]",
+        "x" * 4000,
+    ]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, c0 string")
+    got = {
+        r.i: (r.m, r.g1, r.g4)
+        for r in df.select(
+            "i",
+            F.col("c0").rlike(pat.PATIENT_SEARCH).alias("m"),
+            F.regexp_extract("c0", pat.PATIENT_SEARCH, 1).alias("g1"),
+            F.regexp_extract("c0", pat.PATIENT_SEARCH, 4).alias("g4"),
+        ).collect()
+    }
+    for i, c in enumerate(cells):
+        m = re.search(PY_PATIENT, c)
+        assert got[i] == (m is not None, m.group(1) if m else "", m.group(4) if m else ""), i
