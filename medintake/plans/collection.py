@@ -23,30 +23,37 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_checked_encounter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, the first encounter in list order whose status is checked-in."""
     return ops.first_checked_encounter(_encounters(spark, tables_dir))
 
 
 def first_document_per_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and document type, the preferred document link in the matching folder."""
     return ops.first_document_per_folder(_entries(spark, tables_dir))
 
 
 def account_document_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each worklist account paired with the five document types to collect for it."""
     return ops.account_document_requests(order_plans.missing_document_worklist(spark, tables_dir))
 
 
 def slugify_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scraped document labels with their file-name slugs."""
     return ops.slugify_labels(_entries(spark, tables_dir))
 
 
 def document_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File-name stems of every document chosen for collection."""
     return ops.document_names(first_document_per_folder(spark, tables_dir), first_checked_encounter(spark, tables_dir))
 
 
 def next_free_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smallest unused progress-note counters per account for each checked-in encounter."""
     return ops.next_free_sequence(_encounters(spark, tables_dir), _files(spark, tables_dir))
 
 
 def document_collection_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents to fetch per account with the unique file names they will be stored under."""
     return ops.document_collection_plan(
         first_document_per_folder(spark, tables_dir),
         first_checked_encounter(spark, tables_dir),

@@ -23,10 +23,12 @@ def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_document_filename(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account number and series read from every landed file name, or nulls."""
     return ops.parse_document_filename(_files(spark, tables_dir))
 
 
 def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files whose names carry an account and series, with the account's highest order id."""
     return ops.document_manifest(_files(spark, tables_dir), _orders(spark, tables_dir))
 
 
@@ -42,10 +44,12 @@ def write_document_manifest(spark: SparkSession, tables_dir: str, manifest_path:
 
 
 def manifest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest files whose account has no order, which the load refuses."""
     return ops.manifest_rejects(document_manifest(spark, tables_dir))
 
 
 def duplicate_document_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File names listed at two or more paths, with first and last landing times."""
     manifest = ops.document_manifest(_files(spark, tables_dir), _orders(spark, tables_dir), extra=["landed_at"])
     return ops.duplicate_document_names(manifest)
 
@@ -53,37 +57,44 @@ def duplicate_document_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_disposition_plan(
     spark: SparkSession, tables_dir: str, archive_folder: str = ops.DEFAULT_ARCHIVE_FOLDER
 ) -> DataFrame:
+    """Clean-up plan per landed file (archive first progress notes, delete the rest) with a stored flag."""
     return ops.file_disposition_plan(_files(spark, tables_dir), _orders(spark, tables_dir), archive_folder)
 
 
 def folder_purge_plan(
     spark: SparkSession, tables_dir: str, folders: Iterable[str] | None = None, pdf_only: bool = False
 ) -> DataFrame:
+    """Delete plan for every file directly inside the listed folders, optionally PDFs only."""
     return ops.folder_purge_plan(_files(spark, tables_dir), folders, pdf_only)
 
 
 def file_inventory(
     spark: SparkSession, tables_dir: str, folders: Iterable[str] | None = None, pattern: str = "*.pdf"
 ) -> DataFrame:
+    """Files directly inside the intake folders whose names match a glob, without reading content."""
     return ops.file_inventory(_files(spark, tables_dir), folders, pattern)
 
 
 def newest_file_since(spark: SparkSession, tables_dir: str, since: dt.datetime | None = None) -> DataFrame:
+    """Per intake folder, the newest PDF, optionally only among files changed since a time."""
     return ops.newest_file_since(_files(spark, tables_dir), since)
 
 
 def orders_for_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders of the accounts named by landed document files."""
     manifest = document_manifest(spark, tables_dir)
     return order_ops.orders_for_accounts(_orders(spark, tables_dir), manifest, "account_number")
 
 
 def key_set_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts named by landed files against accounts with orders: both, files only, orders only."""
     left = document_manifest(spark, tables_dir).select(F.col("account_number").alias("account"))
     right = order_ops.normalize_accounts(_orders(spark, tables_dir)).select(F.col("account_clean").alias("account"))
     return ops.key_set_reconcile(left, right)
 
 
 def worklist_file_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per worklist account: landed files naming it and how many are progress notes."""
     worklist = order_plans.missing_document_worklist(spark, tables_dir)
     return ops.worklist_file_coverage(worklist, document_manifest(spark, tables_dir))
 

@@ -31,10 +31,12 @@ def map_columns_spec(spark: SparkSession, tables_dir: str, spec_name: str = "dem
 
 
 def spec_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column spec: column count, whether all datatypes are supported, the first bad one."""
     return ops.spec_validation(_specs(spark, tables_dir))
 
 
 def stringify_nullify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order column as text, with empty and missing values as null."""
     return ops.stringify_nullify(read_table(spark, tables_dir, "patient_orders"))
 
 

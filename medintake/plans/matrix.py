@@ -13,22 +13,27 @@ def _embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def matrix_transpose(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transpose of the integer embedding matrix in coordinate form."""
     return ops.matrix_transpose(ops.matrix_entries(_embeddings(spark, tables_dir)))
 
 
 def matrix_multiply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact integer Gram matrix of embedding positions."""
     return ops.gram_matrix(_embeddings(spark, tables_dir))
 
 
 def matrix_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and trace of the embedding Gram matrix; fails for a non-square matrix."""
     return ops.matrix_trace(ops.gram_matrix(_embeddings(spark, tables_dir)))
 
 
 def vector_scale_add(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each integer embedding vector doubled, and added to the vector of the next id."""
     return ops.vector_scale_add(_embeddings(spark, tables_dir))
 
 
 def scatter_by_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embedding values scattered to slots computed from them, last write winning."""
     return ops.scatter_by_index(_embeddings(spark, tables_dir))
 
 

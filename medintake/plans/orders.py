@@ -39,16 +39,19 @@ def recent_orders_filter(
     as_of: dt.date = ops.DEFAULT_AS_OF,
     lookback_days: int = ops.DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
+    """One practice's orders created on or after the look-back date, with no upper bound."""
     orders = read_table(spark, tables_dir, "patient_orders").select(*ops.ORDER_COLUMNS)
     return ops.recent_orders_filter(orders, practice_id, as_of, lookback_days)
 
 
 def insured_orders_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders linked to insurance map, insurer and each of their procedures."""
     orders, insurance, insurers, procedures, _ = _order_tables(spark, tables_dir)
     return ops.insured_orders_join(orders, insurance, insurers, procedures)
 
 
 def orders_without_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders with no stored document at all."""
     return ops.orders_without_documents(
         read_table(spark, tables_dir, "patient_orders"),
         read_table(spark, tables_dir, "order_documents"),
@@ -56,14 +59,17 @@ def orders_without_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order accounts with outer white space removed; null accounts dropped."""
     return ops.normalize_accounts(read_table(spark, tables_dir, "patient_orders"))
 
 
 def distinct_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct cleaned order accounts with their first order id and order count."""
     return ops.distinct_accounts(read_table(spark, tables_dir, "patient_orders"))
 
 
 def max_order_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest order id per account as stored, with the number of orders."""
     return ops.max_order_per_account(read_table(spark, tables_dir, "patient_orders"))
 
 

@@ -34,50 +34,62 @@ def report_context(
 
 
 def classify_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim, patient-header, service-line and date-of-service-range flags of every report row."""
     return ops.classify_report_rows(report_cells(spark, tables_dir))
 
 
 def parse_patient_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name parts, SSN, patient id and trailing details of each patient-header cell."""
     return ops.parse_patient_header(report_cells(spark, tables_dir))
 
 
 def parse_claim_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim number and suffix found in each claim-id cell."""
     return ops.parse_claim_id(report_cells(spark, tables_dir))
 
 
 def extraction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report file: rows containing the patient and the claim pattern, and whether they agree."""
     return ops.extraction_audit(report_cells(spark, tables_dir))
 
 
 def audit_mismatch_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report rows holding the claim pattern but not the patient pattern, or the reverse, numbered from 1 per file."""
     return ops.audit_mismatch_rows(report_cells(spark, tables_dir))
 
 
 def payer_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payer of each claim, from the first or second row above it."""
     return ops.payer_lookback(report_context(spark, tables_dir))
 
 
 def provider_location_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Range rows with provider and location borrowed from the row above when missing."""
     return ops.provider_location_fallback(report_context(spark, tables_dir))
 
 
 def claim_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The owning claim and the next claim of every report row at or below a file's first claim."""
     return ops.claim_segments(report_context(spark, tables_dir))
 
 
 def claim_line_range_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every claim with each service line it owns; a claim owning none gives one row."""
     return ops.claim_line_range_join(report_context(spark, tables_dir, shared=True))
 
 
 def claim_first_dos_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each claim's first owned date-of-service range row, with provider and location."""
     return ops.claim_first_dos_range(report_context(spark, tables_dir))
 
 
 def flatten_claim_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per report claim and service line, with payer, patient parts and first range."""
     return ops.flatten_claim_report(report_context(spark, tables_dir, shared=True))
 
 
 def report_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report file: rows, claims, flattened rows, claims without lines, unparsed patients, orphan lines."""
     return ops.report_file_summary(report_context(spark, tables_dir, shared=True))
 
 
