@@ -29,6 +29,11 @@ DEFAULT_ARCHIVE_FOLDER = "/data/intake/archive"
 MANIFEST_COLUMNS = ["filename", "full_path", "account_number", "series_number", "max_order_id"]
 
 
+def ntz_literal(moment: dt.datetime) -> Column:
+    """A wall-clock timestamp literal, independent of the session and process time zones."""
+    return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def parse_document_filename(files: DataFrame) -> DataFrame:
     named = files.select("path", base_name("path").alias("file_name"))
     return named.select(
@@ -150,7 +155,7 @@ def newest_file_since(files: DataFrame, since: dt.datetime | None = None) -> Dat
     rows = files.select("path", "modification_time").where(fn.is_pdf_name(base_name("path")))
     if since is not None:
         bound = since - dt.timedelta(milliseconds=500)
-        rows = rows.where(F.col("modification_time") >= F.lit(bound).cast("timestamp_ntz"))
+        rows = rows.where(F.col("modification_time") >= ntz_literal(bound))
     newest = F.max(F.struct("modification_time", "path")).alias("n")
     return (
         rows.groupBy(folder_of("path").alias("folder"))
@@ -211,7 +216,7 @@ def document_records(manifest: DataFrame, files: DataFrame, load_time: dt.dateti
         "document",
         F.col("filename").alias("document_type"),
         F.col("max_order_id").alias("order_id"),
-        F.lit(load_time).cast("timestamp_ntz").alias("update_time"),
+        ntz_literal(load_time).alias("update_time"),
         F.lit(1).alias("isactive"),
         F.col("filename").alias("documentpath"),
     )
