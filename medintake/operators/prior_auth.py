@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medintake.functions.strings import py_strip
+from medintake.sources.tables import materialize
 
 # CPT sections by the first character of the code (the CPT code set's
 # published ranges): 0 anesthesia, 1-6 surgery, 7 radiology, 8 pathology and
@@ -78,7 +79,7 @@ def _pipeline() -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL])
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, standardization=True)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01, standardization=True)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
@@ -91,6 +92,9 @@ def prior_auth_prediction(
         "split",
         F.when(F.pmod(F.xxhash64("order_id"), F.lit(HOLD_OUT_BUCKETS)) == 0, F.lit("held_out")).otherwise(F.lit("train")),
     )
+    # The indexers and the optimiser pass over the features several times;
+    # write them once instead of recomputing the joins for every pass.
+    data = materialize(data, "prior-auth-features")
     model: PipelineModel = _pipeline().fit(data.where(F.col("split") == "train"))
     scored = model.transform(data)
     return scored.select(
