@@ -1,0 +1 @@
+"""Reading and writing: Parquet tables, file folders, feeds, workbooks and JDBC."""

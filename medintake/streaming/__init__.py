@@ -1,0 +1 @@
+"""Structured Streaming jobs: incremental document intake and report staging."""
