@@ -10,7 +10,9 @@ order of each account and appends the documents to the store.
 Progress lives in the query checkpoint, so a restart neither repeats nor
 skips files.  Each micro-batch writes its own ``batch_id=<n>`` folder with
 overwrite, so a batch replayed after a failure replaces its earlier attempt
-instead of duplicating it; within a batch paths are unique.
+instead of duplicating it; within a batch paths are unique, and paths that
+earlier batches stored (a file landed again) are skipped, reading only the
+store's ``full_path`` column.
 """
 
 from __future__ import annotations
@@ -93,6 +95,11 @@ def start_file_intake(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = intake_batch(batch, orders)
+        stored = doc_ops.read_if_exists(batch.sparkSession, store_path)
+        if stored is not None:
+            # A path stored by an earlier batch (a file landed again) is not stored twice.
+            earlier = stored.where(F.col("batch_id") != F.lit(batch_id)).select("full_path")
+            rows = rows.join(earlier, "full_path", "left_anti")
         rows.write.mode("overwrite").parquet(f"{store_path}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)

@@ -74,3 +74,18 @@ def test_landed_file_stream_restarts(spark, scratch_dir):
     got = sorted((r.filename, r.account_number, r.max_order_id, bytes(r.document)) for r in file_intake.read_intake_store(spark, store).collect())
     assert got == [("lab_42_1.pdf", "42", 9, b"a"), ("note_7_1.PDF", "7", 3, b"b")]
     assert file_intake.read_intake_store(spark, store).where(F.col("landed_at").isNull()).count() == 0
+
+
+def test_relanded_path_is_stored_once(spark, scratch_dir):
+    records, store, ckpt = (os.path.join(scratch_dir, n) for n in ("records", "store", "ckpt"))
+    orders = spark.createDataFrame([(1, "42")], "order_id long, account string")
+    import datetime as dt
+
+    schema = file_intake.FILE_RECORD_SCHEMA
+    first = spark.createDataFrame([("/in/a_42_1.pdf", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1), 1, b"x")], schema)
+    again = spark.createDataFrame([("/in/a_42_1.pdf", dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 2), 1, b"y")], schema)
+    for part in (first, again):
+        part.write.mode("append").parquet(records)
+        file_intake.start_file_intake(file_intake.landed_record_stream(spark, records), orders, store, ckpt).awaitTermination()
+    got = file_intake.read_intake_store(spark, store).collect()
+    assert [(r.full_path, bytes(r.document)) for r in got] == [("/in/a_42_1.pdf", b"x")]
