@@ -57,3 +57,14 @@ def test_planned_names_parse_back(spark, small_dir):
     digits = parsed.where(F.col("account").rlike("^[0-9]+$"))
     assert digits.count() > 0
     assert digits.where((F.col("account_number") != F.col("account")) | (F.col("series_number") != F.col("n"))).count() == 0
+
+
+def test_lookback_bounds(spark):
+    import datetime as dt
+
+    from medintake.functions.dates import lookback_bounds_text, lookback_start
+
+    df = spark.createDataFrame([(dt.date(2024, 3, 1),)], "d date")
+    start, end = lookback_bounds_text(F.col("d"), 15)
+    row = df.select(lookback_start(F.col("d"), 4).alias("s"), start.alias("a"), end.alias("b")).first()
+    assert (row.s, row.a, row.b) == (dt.date(2024, 2, 26), "02/15/2024", "03/01/2024")
