@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from medintake.operators.ordered import ordered_context, quantile_chunks
+from medintake.operators.ordered import ordered_context, with_quantile_chunks
 
 SCALE = 1000
 
@@ -139,15 +139,18 @@ def int_vector(embedding: Column) -> Column:
     return F.transform(embedding, scaled_int)
 
 
-def vector_scale_add(embeddings: DataFrame, chunks: int = 64) -> DataFrame:
+def vector_scale_add(embeddings: DataFrame, chunks: int | None = None) -> DataFrame:
     """Each vector times two, and plus the vector of the next larger ``vec_id``.
 
     Pairs stop at the shorter vector; the sum is null when there is no next
-    row or its embedding is null, and a null element gives a null sum.
+    row or its embedding is null, and a null element gives a null sum.  The
+    number of quantile chunks defaults to four per input partition (at
+    least 64), so it grows with the table.
     """
     rows = embeddings.select("vec_id", int_vector(F.col("embedding")).alias("vec"), (-F.col("vec_id")).alias("_neg"))
-    chunk = quantile_chunks(rows, "_neg", chunks)
-    ctx = ordered_context(rows, [], "_neg", lag_cols=["vec"], depth=1, chunk=chunk)
+    n = chunks or max(64, 4 * rows.rdd.getNumPartitions())
+    rows = with_quantile_chunks(rows, "_neg", n)
+    ctx = ordered_context(rows, [], "_neg", lag_cols=["vec"], depth=1, chunk=F.col("_qchunk"))
     nxt = F.col("vec_prev1")
     n = F.least(F.size("vec"), F.size(nxt))
     added = F.when(

@@ -137,7 +137,7 @@ def ordered_context(
 
     Chunks are fixed ranges of ``chunk_rows`` key values unless ``chunk``
     gives another chunk id that never decreases as ``order_col`` grows (for
-    example quantile buckets of :func:`quantile_chunks`).
+    example quantile buckets of :func:`with_quantile_chunks`).
     """
     group = list(group_cols)
     lag_cols = list(lag_cols)
@@ -251,19 +251,28 @@ def weighted_rank(
     )
 
 
-def quantile_chunks(df: DataFrame, order_col: str, chunks: int, relative_error: float = 0.001) -> Column:
-    """Chunk ids from approximate quantiles of ``order_col``: about equal row counts per chunk.
+def with_quantile_chunks(
+    df: DataFrame, order_col: str, chunks: int, out_col: str = "_qchunk", relative_error: float = 0.001
+) -> DataFrame:
+    """Add chunk ids from approximate quantiles of ``order_col``: about equal row counts per chunk.
 
     Used when there is no grouping column, so the per-chunk boundary tables
     (a few rows per chunk) stay small while each chunk holds a bounded share
     of the rows, however the key values are spread.  One pass computes the
-    ``chunks - 1`` cut points; the chunk id is the number of cut points not
-    above the key.
+    ``chunks - 1`` cut points; a binary search (``Bucketizer``) assigns each
+    row the number of cut points not above its key.
     """
+    from pyspark.ml.feature import Bucketizer
+
     probs = [k / chunks for k in range(1, chunks)]
     cuts = sorted(set(df.approxQuantile(order_col, probs, relative_error))) if probs else []
     if not cuts:
-        return F.lit(0).cast("long")
-    arr = F.array(*[F.lit(c) for c in cuts])
-    key = F.col(order_col).cast("double")
-    return F.size(F.filter(arr, lambda c: c <= key)).cast("long")
+        return df.withColumn(out_col, F.lit(0).cast("long"))
+    key = f"{out_col}_key"
+    splits = [float("-inf"), *cuts, float("inf")]
+    # Bucket i holds [splits[i], splits[i + 1]), so a key equal to a cut
+    # point counts that cut point as "not above" it.
+    bucketed = Bucketizer(splits=splits, inputCol=key, outputCol=out_col, handleInvalid="keep").transform(
+        df.withColumn(key, F.col(order_col).cast("double"))
+    )
+    return bucketed.withColumn(out_col, F.col(out_col).cast("long")).drop(key)
\ No newline at end of file

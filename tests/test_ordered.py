@@ -60,8 +60,8 @@ def test_ranks_match_plain_windows(spark, seq, chunk_rows):
 
 
 def test_quantile_chunks_without_groups(spark, seq):
-    rows = seq.where(F.col("g") == "hot")
-    chunk = ordered.quantile_chunks(rows, "k", 8)
-    got = ordered.ordered_context(rows, [], "k", lag_cols=["v"], depth=1, chunk=chunk).select("k", "v_prev1")
-    want = rows.select("k", F.lag("v", 1).over(Window.orderBy("k")).alias("v_prev1"))
+    rows = ordered.with_quantile_chunks(seq.where(F.col("g") == "hot"), "k", 8)
+    assert rows.select("_qchunk").distinct().count() > 4
+    got = ordered.ordered_context(rows, [], "k", lag_cols=["v"], depth=1, chunk=F.col("_qchunk")).select("k", "v_prev1")
+    want = rows.select("k", F.lag("v", 1).over(Window.partitionBy(F.lit(1)).orderBy("k")).alias("v_prev1"))
     assert spark_rows(got) == spark_rows(want)
