@@ -206,9 +206,10 @@ def claim_line_range_join(ctx: DataFrame) -> DataFrame:
     lines = _owned_lines(ctx).select(
         "source_file", F.col("owner").alias("claim_rownumber"), F.col("rownumber").alias("cptrownumber")
     )
-    claims = ctx.where("is_claim").select("source_file", F.col("rownumber").alias("claim_rownumber"))
-    lonely = claims.join(lines, ["source_file", "claim_rownumber"], "left_anti").withColumn(
-        "cptrownumber", F.lit(None).cast("long")
+    lonely = (
+        claim_summaries(ctx)
+        .where(F.col("lines") == 0)
+        .select("source_file", "claim_rownumber", F.lit(None).cast("long").alias("cptrownumber"))
     )
     return lines.unionByName(lonely)
 
@@ -236,12 +237,17 @@ def claim_first_dos_range(ctx: DataFrame) -> DataFrame:
     return first_ranges(ctx)
 
 
-def _claim_columns(ctx: DataFrame) -> DataFrame:
-    """Claim rows with the claim-level output columns."""
-    claims = ctx.where("is_claim")
-    return claims.select(
-        "source_file",
-        "rownumber",
+CLAIM_FIELDS = [
+    "insurancedetails", "patientdetails", "PatientDOB", "PolicyNumber", "ClaimAge",
+    "ispatientPatternMatch", "claimdetails", *PATIENT_PARTS,
+]
+LINE_FIELDS = ["cpt", "Mods", "dos", "reportingcode", "cptrownumber"]
+RANGE_FIELDS = ["dosrangerownumber", "DOSRange", "RenderingProvider", "location"]
+
+
+def _claim_struct() -> Column:
+    """The claim-level output columns of a claim row, as one struct."""
+    return F.struct(
         payer(F.col("c0_prev1"), F.col("c0_prev2")).alias("insurancedetails"),
         F.col("c0").alias("patientdetails"),
         F.col("c4").alias("PatientDOB"),
@@ -253,14 +259,40 @@ def _claim_columns(ctx: DataFrame) -> DataFrame:
     )
 
 
+def claim_summaries(ctx: DataFrame) -> DataFrame:
+    """One row per claim: its columns, its first owned range and its owned line count.
+
+    A single hash aggregate on ``(source_file, claim)`` over the claim's own
+    rows; the claim row is the only claim in its group, and the first range
+    is the minimum over ``(rownumber, ...)`` structs.
+    """
+    owned = ctx.where(
+        F.col("owner").isNotNull() & (F.col("is_claim") | F.col("is_service_line") | F.col("is_dos_range"))
+    )
+    first_range = F.struct(
+        F.col("rownumber").alias("dosrangerownumber"),
+        F.col("c9").alias("DOSRange"),
+        F.coalesce(F.col("c4"), F.col("c4_prev1")).alias("RenderingProvider"),
+        F.coalesce(F.col("c0"), F.col("c0_prev1")).alias("location"),
+    )
+    return owned.groupBy("source_file", F.col("owner").alias("claim_rownumber")).agg(
+        F.max(F.when(F.col("is_claim"), _claim_struct())).alias("claim"),
+        F.min(F.when(F.col("is_dos_range"), first_range)).alias("range"),
+        F.count_if(F.col("is_service_line")).alias("lines"),
+    )
+
+
 def flatten_claim_report(ctx: DataFrame) -> DataFrame:
     """One row per claim and owned service line (one row for a claim with none).
 
-    Line rows join their claim and the claim's first range on
-    ``(source_file, claim)``; claims and ranges are one row per key, and
-    the line side of a very large claim is split by AQE's skew-join handling.
+    Each claim is summarised once (its columns, first range and line count)
+    by a hash aggregate; line rows join their claim's summary on
+    ``(source_file, claim)``, the only join, which AQE splits if one claim
+    owns a very large number of lines.  Claims without lines come straight
+    from the summaries.
     """
-    claims = _claim_columns(ctx).withColumnRenamed("rownumber", "claim_rownumber")
+    key = ["source_file", "claim_rownumber"]
+    summaries = claim_summaries(ctx)
     lines = _owned_lines(ctx).select(
         "source_file",
         F.col("owner").alias("claim_rownumber"),
@@ -270,18 +302,24 @@ def flatten_claim_report(ctx: DataFrame) -> DataFrame:
         F.col("c14").alias("reportingcode"),
         F.col("rownumber").alias("cptrownumber"),
     )
-    ranges = first_ranges(ctx)
-    key = ["source_file", "claim_rownumber"]
-    with_lines = lines.join(claims, key).join(ranges, key, "left")
-    lonely = claims.join(lines.select(*key), key, "left_anti").select(
-        "*",
+    claim_cols = [F.col(f"claim.{c}").alias(c) for c in CLAIM_FIELDS]
+    with_lines = lines.join(summaries, key).select(
+        "source_file",
+        F.col("claim_rownumber").alias("rownumber"),
+        *claim_cols,
+        *LINE_FIELDS,
+        *[F.col(f"range.{c}").alias(c) for c in RANGE_FIELDS],
+    )
+    lonely = summaries.where(F.col("lines") == 0).select(
+        "source_file",
+        F.col("claim_rownumber").alias("rownumber"),
+        *claim_cols,
         *[F.lit(None).cast("string").alias(c) for c in ["cpt", "Mods", "dos", "reportingcode"]],
         F.lit(None).cast("long").alias("cptrownumber"),
         F.lit(None).cast("long").alias("dosrangerownumber"),
         *[F.lit(None).cast("string").alias(c) for c in ["DOSRange", "RenderingProvider", "location"]],
     )
-    out = with_lines.unionByName(lonely).withColumnRenamed("claim_rownumber", "rownumber")
-    return out.select(*FLAT_COLUMNS)
+    return with_lines.unionByName(lonely).select(*FLAT_COLUMNS)
 
 
 def report_file_summary(ctx: DataFrame) -> DataFrame:
@@ -293,12 +331,10 @@ def report_file_summary(ctx: DataFrame) -> DataFrame:
         F.count_if(F.col("is_service_line") & F.col("owner").isNull()).alias("orphan_lines"),
         F.count_if(F.col("is_service_line") & F.col("owner").isNotNull()).alias("_owned_lines"),
     )
-    claims = ctx.where("is_claim").select("source_file", F.col("rownumber").alias("claim_rownumber"))
-    owned = _owned_lines(ctx).select("source_file", F.col("owner").alias("claim_rownumber"))
     lonely = (
-        claims.join(owned, ["source_file", "claim_rownumber"], "left_anti")
+        claim_summaries(ctx)
         .groupBy("source_file")
-        .agg(F.count(F.lit(1)).alias("claims_without_lines"))
+        .agg(F.count_if(F.col("lines") == 0).alias("claims_without_lines"))
     )
     return per_file.join(lonely, "source_file", "left").select(
         "source_file",
