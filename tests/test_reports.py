@@ -131,10 +131,14 @@ def test_pattern_classes_follow_python(spark):
         assert got[c] == want, repr(c)
 
 
-def test_plan_has_no_nested_loop_or_python(spark, small_dir):
-    plan = plans.flatten_claim_report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+def test_plan_has_no_nested_loop_python_or_unpartitioned_window(spark, small_dir):
+    flat = ops.flatten_claim_report(ops.report_context(plans.report_cells(spark, small_dir)))
+    plan = flat._jdf.queryExecution().executedPlan().toString()
     for banned in ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert banned not in plan
+    windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
+    assert windows and all(spec.strip() for spec in windows)
+    assert any("_chunk" in spec for spec in windows)
 
 
 PY_PATIENT = r"([\w\s-]+), ([\w\s]+) \[(\d{3}-\d{2}-\d{4}\s?|None\s)/(\s?\d+\s?)(.*)"
