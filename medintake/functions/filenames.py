@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from medintake.functions.strings import base_name
 
 # <anything>_<ASCII digits>_<no underscore>.pdf, '.pdf' being the last dot.
 DOCUMENT_NAME = r"(?s)^(.*)_([0-9]+)_([^_]*)\.(?i:pdf)\z"
@@ -58,7 +57,3 @@ def glob_to_regex(pattern: str, ignore_case: bool = True) -> str:
 
 def _quote(text: str) -> str:
     return r"\Q" + text.replace(r"\E", r"\E\\E\Q") + r"\E"
-
-
-def file_name_of(path: Column | str) -> Column:
-    return base_name(path)

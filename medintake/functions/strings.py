@@ -45,7 +45,3 @@ def folder_of(path: Column | str) -> Column:
     """Path up to, not including, the last '/'; '' when there is no '/'."""
     c = F.col(path) if isinstance(path, str) else path
     return F.regexp_extract(c, r"^(.*)/[^/]*$", 1)
-
-
-def empty_to_null(col: Column) -> Column:
-    return F.when(col == F.lit(""), F.lit(None).cast("string")).otherwise(col)

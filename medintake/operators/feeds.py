@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from medintake.functions.filenames import glob_to_regex
-from medintake.functions.strings import py_strip
 
 SUPPORTED_TYPES = {"StringType": T.StringType(), "IntegerType": T.IntegerType()}
 DROP_MARKER = "notapplicable"
@@ -206,7 +205,3 @@ def stringify_nullify(df: DataFrame) -> DataFrame:
             for f in df.schema.fields
         ]
     )
-
-
-def is_blank(col: Column) -> Column:
-    return py_strip(col) == F.lit("")

@@ -9,7 +9,6 @@ with the report patterns written for RE2.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from medintake.operators import reports as ops
 from medintake.operators.ordered import DEFAULT_CHUNK_ROWS

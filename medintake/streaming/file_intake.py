@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from medintake.operators import documents as doc_ops
-from medintake.operators.orders import max_order_per_account
 
 PARTIAL_SUFFIX = r"(?s)\.crdownload\z"
 
