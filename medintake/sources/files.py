@@ -18,7 +18,8 @@ def read_file_table(
 
     Without ``recursive`` only files directly inside the folder are listed.
     ``landed_at`` is the modification time, the best a folder listing knows.
-    Note that ``binaryFile`` skips names starting with '_' or '.'.
+    Note that Spark's file listing skips names starting with '_' or '.' and
+    empty files; a file table built elsewhere keeps them.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
     if glob:

@@ -62,6 +62,8 @@ def landed_file_stream(spark: SparkSession, folder: str, glob: str | None = None
 
     Producers must move finished files into place; the source lists each
     new file once.  The landing time is the time the batch picks it up.
+    Spark's file listing leaves out names starting with '_' or '.' and
+    empty files; land such files through :func:`landed_record_stream`.
     """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if glob:
