@@ -248,3 +248,31 @@ def document_collection_plan(
             "file_name"
         ),
     )
+
+
+def request_coverage(requests: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per requested (account, document type): landed files that already carry it.
+
+    A landed file covers a request when it names the account and its file
+    name contains the type's search term (names are built as
+    ``<base>_<search_term>_<account>_<n>.pdf``).  An equality join on the
+    account, then a substring test; requests without files count zero.
+    """
+    files = manifest.select(F.col("account_number").alias("account"), "filename")
+    matched = (
+        requests.select("account", "search_term")
+        .join(files, "account")
+        .where(F.col("filename").contains(F.col("search_term")))
+        .groupBy("account", "search_term")
+        .agg(F.count(F.lit(1)).alias("landed_files"))
+    )
+    return (
+        requests.select("account", "search_term")
+        .join(matched, ["account", "search_term"], "left")
+        .select(
+            "account",
+            "search_term",
+            F.coalesce(F.col("landed_files"), F.lit(0)).cast("long").alias("landed_files"),
+        )
+        .withColumn("collected", F.col("landed_files") > 0)
+    )

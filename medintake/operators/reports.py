@@ -345,3 +345,15 @@ def report_file_summary(ctx: DataFrame) -> DataFrame:
         "unmatched_patients",
         "orphan_lines",
     )
+
+
+def claims_by_payer(flat: DataFrame) -> DataFrame:
+    """Per report file and payer: claims, service lines and claims without lines."""
+    per_claim = flat.groupBy("source_file", "insurancedetails", "rownumber").agg(
+        F.count("cptrownumber").alias("_lines")
+    )
+    return per_claim.groupBy("source_file", "insurancedetails").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.sum("_lines").cast("long").alias("service_lines"),
+        F.count_if(F.col("_lines") == 0).alias("claims_without_lines"),
+    )

@@ -113,3 +113,26 @@ SELECT r.account, r.position, CAST(f.n AS INTEGER) AS n,
   'progress_notes_' || r.account || '_' || f.n || '.pdf' AS file_name
 FROM ranked r JOIN free f ON f.account = r.account AND f.k = r.k
 """
+
+
+def request_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per worklist account and document type: landed files already carrying it, and whether any did."""
+    from medintake.plans import documents as document_plans
+
+    requests = account_document_requests(spark, tables_dir)
+    return ops.request_coverage(requests, document_plans.document_manifest(spark, tables_dir))
+
+
+REQUEST_COVERAGE_SQL = f"""
+WITH r AS ({ACCOUNT_DOCUMENT_REQUESTS_SQL}),
+m AS (
+  SELECT regexp_extract(path, '[^/]*$') AS filename,
+    regexp_extract(regexp_extract(path, '[^/]*$'), '^(.*)_([0-9]+)_([^_]*)\\.[pP][dD][fF]$', 2) AS acc
+  FROM document_files
+  WHERE regexp_matches(regexp_extract(path, '[^/]*$'), '^(?s)(.*)_([0-9]+)_([^_]*)\\.[pP][dD][fF]$')
+)
+SELECT r.account, r.search_term,
+  (SELECT count(*) FROM m WHERE m.acc = r.account AND contains(m.filename, r.search_term)) AS landed_files,
+  (SELECT count(*) FROM m WHERE m.acc = r.account AND contains(m.filename, r.search_term)) > 0 AS collected
+FROM r
+"""

@@ -272,3 +272,18 @@ REPORT_ROW_NUMBERS_SQL = """
 SELECT source_file, rownumber, rank() OVER (PARTITION BY source_file ORDER BY rownumber) AS row_position
 FROM report_cells
 """
+
+
+def claims_by_payer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report file and payer: claims, service lines and claims without lines."""
+    return ops.claims_by_payer(flatten_claim_report(spark, tables_dir))
+
+
+CLAIMS_BY_PAYER_SQL = f"""
+SELECT source_file, insurancedetails, count(*) AS claims, CAST(sum(n) AS BIGINT) AS service_lines,
+  count(*) FILTER (WHERE n = 0) AS claims_without_lines
+FROM (
+  SELECT source_file, insurancedetails, rownumber, count(cptrownumber) AS n
+  FROM ({FLATTEN_CLAIM_REPORT_SQL}) GROUP BY source_file, insurancedetails, rownumber
+) GROUP BY source_file, insurancedetails
+"""

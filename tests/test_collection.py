@@ -146,3 +146,8 @@ def test_next_free_sequence_brute_force_mid(spark, mid_dir):
                 n += 1
             want.append((a, p, n, f"progress_notes_{a}_{n}.pdf"))
     assert spark_rows(plans.next_free_sequence(spark, mid_dir)) == sorted(want, key=lambda r: tuple((x is None, repr(x)) for x in r))
+
+
+def test_request_coverage_matches_restatement(spark, small_dir, odd_dir):
+    for d in (small_dir, odd_dir):
+        assert_same(plans.request_coverage(spark, d), plans.REQUEST_COVERAGE_SQL, d)

@@ -167,3 +167,7 @@ def test_patient_search_on_long_cells(spark):
     for i, c in enumerate(cells):
         m = re.search(PY_PATIENT, c)
         assert got[i] == (m is not None, m.group(1) if m else "", m.group(4) if m else ""), i
+
+
+def test_claims_by_payer_matches_restatement(spark, small_dir):
+    assert_same(plans.claims_by_payer(spark, small_dir), plans.CLAIMS_BY_PAYER_SQL, small_dir)
