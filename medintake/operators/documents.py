@@ -77,6 +77,15 @@ def document_manifest(
     return parsed.join(latest, "account_number", "left").select(*MANIFEST_COLUMNS, *extra)
 
 
+def write_manifest(manifest: DataFrame, path: str) -> None:
+    """Write the manifest for the load step, replacing any earlier one.
+
+    An empty manifest is written too, so a later load never reads a stale
+    one.
+    """
+    manifest.select(*MANIFEST_COLUMNS).write.mode("overwrite").parquet(path)
+
+
 def manifest_rejects(manifest: DataFrame) -> DataFrame:
     """Manifest rows whose account has no order; the load refuses them."""
     return manifest.where(F.col("max_order_id").isNull()).select(

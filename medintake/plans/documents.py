@@ -38,8 +38,7 @@ def write_document_manifest(spark: SparkSession, tables_dir: str, manifest_path:
     An empty result still writes an empty manifest, so a later load never
     reads a stale one.
     """
-    manifest = document_manifest(spark, tables_dir)
-    manifest.write.mode("overwrite").parquet(manifest_path)
+    ops.write_manifest(document_manifest(spark, tables_dir), manifest_path)
     return spark.read.parquet(manifest_path)
 
 

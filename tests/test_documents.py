@@ -97,3 +97,31 @@ def test_load_fails_or_rejects(spark, small_dir, scratch_dir):
     source = {r.path: bytes(r.content) for r in spark.read.parquet(f"{small_dir}/document_files.parquet").collect()}
     assert all(source[p] == b for p, b in stored_bytes.items())
     assert plan.count() == len(source)
+
+
+def test_manifest_is_replaced_even_when_empty(spark, small_dir, scratch_dir):
+    path = f"{scratch_dir}/manifest"
+    full = plans.write_document_manifest(spark, small_dir, path)
+    assert full.count() == plans.document_manifest(spark, small_dir).count() > 0
+    ops.write_manifest(plans.document_manifest(spark, small_dir).where("false"), path)
+    assert spark.read.parquet(path).count() == 0
+
+
+def test_glob_patterns_ignore_case(spark):
+    from medintake.functions.filenames import glob_to_regex
+
+    names = ["a.pdf", "A.PDF", "x.pdf.crdownload", "report (1).pdf", "q?.pdf", "b.txt", "c.Pdf", "[x].pdf", "d\\e.pdf"]
+    patterns = ["*.pdf", "*.PDF", "?.pdf", "report (*).pdf", "[x].pdf", "*\\e.pdf", "*"]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    for p in patterns:
+        got = sorted(r.n for r in df.where(F.col("n").rlike(glob_to_regex(p))).collect())
+        want = sorted(n for n in names if _glob_match(p, n))
+        assert got == want, p
+
+
+def _glob_match(pattern, name):
+    """Glob semantics with only '*' and '?' special, letter case ignored."""
+    import re
+
+    rx = "".join(".*" if c == "*" else "." if c == "?" else re.escape(c) for c in pattern)
+    return re.fullmatch(rx, name, re.IGNORECASE | re.DOTALL) is not None

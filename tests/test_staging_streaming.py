@@ -66,3 +66,9 @@ def test_file_intake_stream_survives_restarts(spark, small_dir, scratch_dir):
     assert got.count() == got.select("full_path").distinct().count()
     manifest = doc_plans.document_manifest(spark, small_dir)
     assert spark_rows(got.select(*manifest.columns)) == spark_rows(manifest)
+
+
+def test_load_staging_job(spark, small_dir, scratch_dir):
+    table = f"{scratch_dir}/staging_job"
+    staged = plans.load_staging(spark, small_dir, table)
+    assert spark_rows(staged) == spark_rows(plans.workbooks_to_staging(spark, small_dir))
