@@ -287,3 +287,16 @@ FROM (
   FROM ({FLATTEN_CLAIM_REPORT_SQL}) GROUP BY source_file, insurancedetails, rownumber
 ) GROUP BY source_file, insurancedetails
 """
+
+
+def write_flattened_reports(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
+    """Write flattened claim rows as Parquet, one folder per report file, and read them back.
+
+    The large-output counterpart of the processed workbooks: every task
+    writes its share of every report, so a very large report is written in
+    parallel, and a report's rows are found under ``source_file=<name>``.
+    """
+    flat = flatten_claim_report(spark, tables_dir)
+    flat.write.mode("overwrite").partitionBy("source_file").parquet(out_path)
+    # The schema keeps file names as text (no partition type inference).
+    return spark.read.schema(flat.schema).parquet(out_path).select(*ops.FLAT_COLUMNS)

@@ -171,3 +171,10 @@ def test_patient_search_on_long_cells(spark):
 
 def test_claims_by_payer_matches_restatement(spark, small_dir):
     assert_same(plans.claims_by_payer(spark, small_dir), plans.CLAIMS_BY_PAYER_SQL, small_dir)
+
+
+def test_flattened_reports_written_per_file(spark, small_dir, scratch_dir):
+    out = f"{scratch_dir}/flat"
+    back = plans.write_flattened_reports(spark, small_dir, out)
+    flat = plans.flatten_claim_report(spark, small_dir)
+    assert spark_rows(back.select(*flat.columns)) == spark_rows(flat)
