@@ -26,6 +26,7 @@ import io
 import os
 import re
 import tempfile
+import uuid
 import zipfile
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree as ET
@@ -335,7 +336,9 @@ class _SheetWriter:
             for i in range(1, n + 1)
         )
         os.makedirs(os.path.dirname(target) or ".", exist_ok=True)
-        partial = target + ".partial"
+        # A unique name per attempt: a retried or speculative task never
+        # writes into another attempt's file, and the rename is atomic.
+        partial = f"{target}.{uuid.uuid4().hex}.partial"
         with zipfile.ZipFile(partial, "w", zipfile.ZIP_DEFLATED) as zf:
             zf.writestr("[Content_Types].xml", _CONTENT_TYPES.format(sheets=overrides))
             zf.writestr("_rels/.rels", _ROOT_RELS)
