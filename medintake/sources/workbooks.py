@@ -9,8 +9,8 @@ workbooks decode in parallel and a large sheet is never held as a tree.
   blank rows, so position-dependent report logic sees every row.
 * :func:`read_workbook_table` reads sheets with a header row as text columns.
 * :func:`write_workbooks` writes one workbook per value of a column, rows in
-  a given order, streaming each sheet to disk; more rows than a sheet holds
-  continue on further sheets.
+  a given order, streaming each sheet into the archive; more rows than a
+  sheet holds continue on further sheets.
 
 Values are read as text: shared and inline strings as they are, numbers in
 their shortest form (integers without a fraction), booleans as
@@ -25,7 +25,6 @@ import datetime as dt
 import io
 import os
 import re
-import tempfile
 import uuid
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -283,20 +282,32 @@ def _cell(ref: str, value) -> str:
 
 
 class _SheetWriter:
-    """Streams the rows of one workbook into sheet parts on local disk."""
+    """Streams the rows of one workbook straight into its zip archive.
 
-    def __init__(self, header: Sequence[str], rows_per_sheet: int):
+    Sheets are written as zip entries row by row (no local scratch files);
+    the workbook and content-type parts, which list the sheets, are added
+    when the workbook is finished.  The archive is written under a unique
+    temporary name beside the target and renamed into place.
+    """
+
+    def __init__(self, target: str, header: Sequence[str], rows_per_sheet: int):
+        os.makedirs(os.path.dirname(target) or ".", exist_ok=True)
+        self.target = target
+        # A unique name per attempt: a retried or speculative task never
+        # writes into another attempt's file, and the rename is atomic.
+        self.partial = f"{target}.{uuid.uuid4().hex}.partial"
+        self.zf = zipfile.ZipFile(self.partial, "w", zipfile.ZIP_DEFLATED)
         self.header = list(header)
         self.limit = rows_per_sheet
-        self.tmp = tempfile.TemporaryDirectory(prefix="xlsx-")
-        self.sheets: list[str] = []
+        self.sheets = 0
         self.rows = 0
+        self.fh = None
         self._open()
 
     def _open(self):
-        path = os.path.join(self.tmp.name, f"sheet{len(self.sheets) + 1}.xml")
-        self.sheets.append(path)
-        self.fh = open(path, "w", encoding="utf-8")
+        self.sheets += 1
+        raw = self.zf.open(f"xl/worksheets/sheet{self.sheets}.xml", "w", force_zip64=True)
+        self.fh = io.TextIOWrapper(raw, encoding="utf-8")
         self.fh.write(
             '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
             '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
@@ -321,9 +332,9 @@ class _SheetWriter:
         self.fh.write("</sheetData></worksheet>")
         self.fh.close()
 
-    def save(self, target: str):
+    def save(self):
         self._close_sheet()
-        n = len(self.sheets)
+        n = self.sheets
         overrides = "".join(
             f'<Override PartName="/xl/worksheets/sheet{i}.xml" '
             'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
@@ -335,29 +346,23 @@ class _SheetWriter:
             f'Target="worksheets/sheet{i}.xml"/>'
             for i in range(1, n + 1)
         )
-        os.makedirs(os.path.dirname(target) or ".", exist_ok=True)
-        # A unique name per attempt: a retried or speculative task never
-        # writes into another attempt's file, and the rename is atomic.
-        partial = f"{target}.{uuid.uuid4().hex}.partial"
-        with zipfile.ZipFile(partial, "w", zipfile.ZIP_DEFLATED) as zf:
-            zf.writestr("[Content_Types].xml", _CONTENT_TYPES.format(sheets=overrides))
-            zf.writestr("_rels/.rels", _ROOT_RELS)
-            zf.writestr(
-                "xl/workbook.xml",
-                '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-                '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
-                'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
-                f"<sheets>{sheets}</sheets></workbook>",
-            )
-            zf.writestr(
-                "xl/_rels/workbook.xml.rels",
-                '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-                f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{rels}</Relationships>',
-            )
-            for i, path in enumerate(self.sheets, start=1):
-                zf.write(path, f"xl/worksheets/sheet{i}.xml")
-        os.replace(partial, target)
-        self.tmp.cleanup()
+        zf = self.zf
+        zf.writestr("[Content_Types].xml", _CONTENT_TYPES.format(sheets=overrides))
+        zf.writestr("_rels/.rels", _ROOT_RELS)
+        zf.writestr(
+            "xl/workbook.xml",
+            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+            '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
+            'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
+            f"<sheets>{sheets}</sheets></workbook>",
+        )
+        zf.writestr(
+            "xl/_rels/workbook.xml.rels",
+            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+            f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{rels}</Relationships>',
+        )
+        zf.close()
+        os.replace(self.partial, self.target)
 
 
 def _writer(out_dir: str, key: str, columns: Sequence[str], name_of, rows_per_sheet: int):
@@ -368,10 +373,9 @@ def _writer(out_dir: str, key: str, columns: Sequence[str], name_of, rows_per_sh
         done = {"file": [], "path": [], "rows": []}
 
         def finish():
-            target = os.path.join(out_dir, name_of(current))
-            book.save(target)
+            book.save()
             done["file"].append(current)
-            done["path"].append(target)
+            done["path"].append(book.target)
             done["rows"].append(book.rows)
 
         for batch in batches:
@@ -381,7 +385,8 @@ def _writer(out_dir: str, key: str, columns: Sequence[str], name_of, rows_per_sh
                 if k != current:
                     if book is not None:
                         finish()
-                    current, book = k, _SheetWriter(columns, rows_per_sheet)
+                    current = k
+                    book = _SheetWriter(os.path.join(out_dir, name_of(k)), columns, rows_per_sheet)
                 book.add([v[i] for v in values])
         if book is not None:
             finish()

@@ -60,3 +60,14 @@ def test_report_job_from_workbook_files(spark, small_dir, scratch_dir):
     written = {r.file: r.rows for r in plans.process_report_workbooks(spark, grids, out, os.path.join(scratch_dir, "audit")).collect()}
     assert len(written) == cells.select("source_file").distinct().count()
     assert sum(written.values()) > 0
+
+
+def test_rows_continue_on_further_sheets(spark, scratch_dir):
+    rows = spark.range(7).select(F.lit("f").alias("f"), F.col("id").alias("k"), F.col("id").cast("string").alias("v"))
+    out = os.path.join(scratch_dir, "sheets")
+    written = workbooks.write_workbooks(rows, out, key="f", order=["k"], columns=["v"], rows_per_sheet=3).collect()
+    assert [(r.file, r.rows) for r in written] == [("f", 7)]
+    back = workbooks.read_workbook_table(spark, out, ["v"]).collect()
+    assert sorted(int(r.v) for r in back) == list(range(7))
+    assert {r._status for r in back} == {"ok"}
+    assert not [n for n in os.listdir(out) if n.endswith(".partial")]
