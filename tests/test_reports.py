@@ -178,3 +178,45 @@ def test_flattened_reports_written_per_file(spark, small_dir, scratch_dir):
     back = plans.write_flattened_reports(spark, small_dir, out)
     flat = plans.flatten_claim_report(spark, small_dir)
     assert spark_rows(back.select(*flat.columns)) == spark_rows(flat)
+
+
+def _random_grid(seed, files=3, rows=60):
+    import random
+
+    rnd = random.Random(seed)
+    kinds = ["payer", "claim", "bad_claim", "range", "range_blank", "line", "line_null", "blank", "note"]
+    out = []
+    for f in range(files):
+        start = rnd.choice([0, 1, 5])
+        for k in range(rows):
+            kind = rnd.choice(kinds)
+            cells = {}
+            if kind == "payer":
+                cells = {0: rnd.choice(["ACME", "", " BETA ", None])}
+            elif kind in ("claim", "bad_claim"):
+                cells = {0: "DOE, JO [None /7]" if kind == "claim" else "UNPARSEABLE", 4: "01/01/1980", 6: "P", 12: f"{k}-A", 14: "3"}
+            elif kind == "range":
+                cells = {0: "SITE", 4: "DR", 9: "01/02/24 - 01/03/24"}
+            elif kind == "range_blank":
+                cells = {9: "01/02/24-01/02/24"}
+            elif kind == "line":
+                cells = {0: "01/02/24", 1: "99213", 2: rnd.choice(["25", None]), 14: "R"}
+            elif kind == "line_null":
+                cells = {0: "01/02/24"}
+            elif kind == "note":
+                cells = {0: "Total " + "x" * rnd.randint(0, 30)}
+            out.append((f"r{f}.xls", start + k, cells))
+    return out
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_random_grids_match_restatement(spark, scratch_dir, seed):
+    grid = _grid(spark, _random_grid(seed))
+    folder = f"{scratch_dir}/grid{seed}"
+    grid.coalesce(1).write.parquet(f"{folder}/report_cells.parquet")
+    cells = spark.read.parquet(f"{folder}/report_cells.parquet")
+    for chunk in (1 << 16, 4, 1):
+        ctx = ops.report_context(cells, chunk)
+        assert_same(ops.flatten_claim_report(ctx), plans.FLATTEN_CLAIM_REPORT_SQL, folder)
+        assert_same(ops.claim_segments(ctx), plans.CLAIM_SEGMENTS_SQL, folder)
+    assert_same(ops.report_file_summary(ops.report_context(cells, 3)), plans.REPORT_FILE_SUMMARY_SQL, folder)
