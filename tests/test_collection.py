@@ -151,3 +151,27 @@ def test_next_free_sequence_brute_force_mid(spark, mid_dir):
 def test_request_coverage_matches_restatement(spark, small_dir, odd_dir):
     for d in (small_dir, odd_dir):
         assert_same(plans.request_coverage(spark, d), plans.REQUEST_COVERAGE_SQL, d)
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_free_counters_random(spark, seed):
+    import random
+
+    rnd = random.Random(seed)
+    accounts = ["1", "22", "007", " 9"]
+    enc = [(a, rnd.randint(1, 40), rnd.choice(["CHK", " CHK", "chk", None, "PEN"]), None, None, None) for a in accounts for _ in range(25)]
+    used = [f"progress_notes_{a}_{n}.pdf" for a in accounts for n in rnd.sample(range(1, 30), rnd.randint(0, 12))]
+    names = set(used + ["progress_notes_1_03.pdf", "progress_notes_22_5.PDF"])
+    want = []
+    for a in accounts:
+        positions = sorted({p for acc, p, s, *_ in enc if acc == a and s is not None and s.strip() == "CHK"})
+        n = 0
+        for p in positions:
+            n += 1
+            while f"progress_notes_{a}_{n}.pdf" in names:
+                n += 1
+            want.append((a, p, n, f"progress_notes_{a}_{n}.pdf"))
+    files = _landed(spark, sorted(names))
+    for chunk_rows in (1 << 16, 3):
+        got = sorted((r.account, r.position, r.n, r.file_name) for r in ops.next_free_sequence(_encounters(spark, enc), files, chunk_rows).collect())
+        assert got == sorted(want)
