@@ -79,3 +79,24 @@ def test_ragged_gram_and_scatter(spark):
     out = {r.vec_id: r.out for r in ops.scatter_by_index(_embeddings(spark, [(1, [0.5, 0.25, 0.125]), (2, [-0.5, 0.0]), (3, [])])).collect()}
     assert out == {1: [0, 250, 125], 2: [0, 0], 3: []}
     assert ops.matrix_entries(emb).where(F.col("i") == 5).count() == 1
+
+
+def test_next_vector_with_sparse_ids(spark):
+    import random
+
+    rnd = random.Random(5)
+    ids = rnd.sample(range(-10**12, 10**12), 300)
+    rows = [(i, [rnd.choice([0.5, -0.25, None, float("nan"), 0.125]) for _ in range(rnd.randint(0, 4))] if rnd.random() > 0.1 else None) for i in ids]
+    emb = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = {r.vec_id: r.added for r in ops.vector_scale_add(emb, chunks=7).collect()}
+    order = sorted(rows, key=lambda r: r[0])
+    for k, (i, e) in enumerate(order):
+        if e is None:
+            assert i not in got
+            continue
+        nxt = order[k + 1][1] if k + 1 < len(order) else None
+        if nxt is None:
+            assert got[i] is None
+        else:
+            a, b = _ints(e), _ints(nxt)
+            assert got[i] == [None if x is None or y is None else x + y for x, y in zip(a, b)]
