@@ -89,3 +89,17 @@ def test_relanded_path_is_stored_once(spark, scratch_dir):
         file_intake.start_file_intake(file_intake.landed_record_stream(spark, records), orders, store, ckpt).awaitTermination()
     got = file_intake.read_intake_store(spark, store).collect()
     assert [(r.full_path, bytes(r.document)) for r in got] == [("/in/a_42_1.pdf", b"x")]
+
+
+def test_spread_and_bounded_broadcast(spark):
+    from medintake.sources.tables import bounded_broadcast, spread
+
+    parallel = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread(one).rdd.getNumPartitions() == parallel
+    many = spark.range(100).repartition(parallel * 2)
+    assert spread(many) is many
+    small = spark.range(10)
+    plan = small.join(bounded_broadcast(spark.range(5), 5), "id")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert bounded_broadcast(spark.range(6), 5).count() == 6
