@@ -138,11 +138,12 @@ def encode(docs: DataFrame, ranks_path: str, common_pieces: int = pretokens.COMM
     keys, lists = pretokens.common(words, "ids", common_pieces)
     packed = np.min_scalar_type(max(ranks.values(), default=0))
     offsets, values = _flat(lists)
-    known = spark.sparkContext.broadcast((keys, offsets, values.astype(packed)))
+    known = spark.sparkContext.broadcast((keys, offsets.astype(np.int32), values.astype(packed)))
 
     def encode_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``parts``: ids of common words; ``gaps``: where each other word belongs, and its hash."""
+        """``parts``: ids of common words, compressed; ``gaps``: where each other word belongs, and its hash."""
         keys, offsets, values = known.value
+        codec = pa.Codec("zstd")
         for batch in batches:
             parts, gaps = [], []
             for block in spans.blocks(batch.column(0)):
@@ -159,17 +160,19 @@ def encode(docs: DataFrame, ranks_path: str, common_pieces: int = pretokens.COMM
                 gap["key"] = key[missing]
                 gap_start = np.searchsorted(missing, row_start)
                 for i in range(block.last - block.first):
-                    parts.append(ids[done[row_start[i]] : done[row_start[i + 1]]].tobytes())
+                    part = ids[done[row_start[i]] : done[row_start[i + 1]]].tobytes()
+                    parts.append(len(part).to_bytes(8) + codec.compress(part, asbytes=True))
                     gaps.append(gap[gap_start[i] : gap_start[i + 1]].tobytes())
             columns = [*batch.columns[1:], pa.array(parts, pa.binary()), pa.array(gaps, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[1:], "parts", "gaps"])
 
     def fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
         for batch in batches:
             out = []
             texts = zip(*(batch.column(c).to_pylist() for c in ("parts", "gaps", "rare")), strict=True)
             for parts, gaps, rare in texts:
-                ids = np.frombuffer(parts, dtype=packed)
+                ids = np.frombuffer(codec.decompress(parts[8:], int.from_bytes(parts[:8])), dtype=packed)
                 if gaps:
                     gap = np.frombuffer(gaps, dtype=[("at", np.uint32), ("key", np.uint64)])
                     names = [x["piece"] for x in rare]

@@ -22,7 +22,7 @@ from medintake.llm import spans
 Cut = Callable[[spans.Block], spans.Words]
 
 #: Pieces whose results every task holds, and the longest of them in bytes.
-COMMON_PIECES = 500_000
+COMMON_PIECES = 1_000_000
 COMMON_LENGTH = 64
 
 
@@ -44,14 +44,20 @@ def distinct_pieces(docs: DataFrame, cut: Cut) -> DataFrame:
 
 
 def common(results: DataFrame, column: str, limit: int = COMMON_PIECES) -> tuple[np.ndarray, pa.Array]:
-    """Sorted hashes of the most frequent short pieces, and their results in the same order."""
-    rows = (
-        results.filter(F.octet_length("piece") <= COMMON_LENGTH)
-        .orderBy(F.desc("n"), "piece")
-        .limit(limit)
-        .select("piece", column)
-        .toArrow()
-    )
+    """Sorted hashes of the most frequent short pieces, at most ``limit``, and their results in the same order.
+
+    Frequencies are compared in steps of a tenth, so that the cut comes from a
+    short list of counts and not from sorting all pieces.
+    """
+    step = F.floor(F.log(1.1, "n"))
+    short = results.filter(F.octet_length("piece") <= COMMON_LENGTH)
+    lowest, total = None, 0
+    for row in sorted(short.groupBy(step.alias("step")).count().collect(), reverse=True):
+        total += row["count"]
+        if total > limit:
+            break
+        lowest = row["step"]
+    rows = short.filter(step >= lowest if lowest is not None else F.lit(False)).select("piece", column).toArrow()
     piece = rows["piece"].combine_chunks().cast(pa.large_binary())
     if not len(piece):
         return np.zeros(0, dtype=np.uint64), rows[column].combine_chunks()

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes handled at once; the arrays built for a block take about fifty times as much memory.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 #: White space that separates words: tab, line feed, vertical tab, form feed, carriage return, space.
 WHITE_SPACE = b"\x09\x0a\x0b\x0c\x0d\x20"
@@ -119,7 +119,7 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range; equal bytes give equal hashes in every block and task."""
-    power, inverse = _powers(1 << max(21, int(len(data)).bit_length()))
+    power, inverse = _powers(1 << max(20, int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * power[: len(data)], out=total[1:])
     return mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
