@@ -6,11 +6,22 @@ Each function takes the session and the folder with ``documents.parquet``.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medintake.llm import byte_bpe, exact_dedup, quality_rules, token_counts
+from medintake.llm import (
+    byte_bpe,
+    exact_dedup,
+    importance_sampling,
+    language_model,
+    license_scan,
+    mixing,
+    quality_rules,
+    token_counts,
+)
+from medintake.session import checkpoint_dir
 from medintake.sources.tables import read_table
 
 
@@ -54,6 +65,33 @@ def encoded_documents(spark: SparkSession, tables_dir: str, ranks: str | None =
     )
 
 
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, the license notices in its text."""
+    return license_scan.scan(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, the words that the training mix takes of it, and when."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    return mixing.mix(docs).select("doc_id", "size", "source_size", "target", "taken", "position")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, its probability under a model of six sevenths of all documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = docs.withColumn("held_out", language_model.held_out(F.col("doc_id")))
+    folder = f"{checkpoint_dir(spark)}/language-model-{uuid.uuid4().hex}"
+    model = language_model.train(docs.filter(~F.col("held_out")), folder)
+    return language_model.score(docs, folder, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+
+
+def importance_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, whether it is drawn to resemble documents labelled good and not toxic."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").filter("quality = 1 AND toxic = 0")
+    return importance_sampling.resample(docs, docs.join(labels, "doc_id", "left_semi"))
+
+
 EXACT_DUPLICATES_SQL = r"""
 WITH texts AS (
     SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS t FROM documents
