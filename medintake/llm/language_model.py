@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medintake.llm import spans
+from medintake.llm.packing import pack, unpack
 from medintake.llm.pretokens import look_up
 
 BEGIN, END = np.uint64(1), np.uint64(2)
@@ -97,25 +98,13 @@ def _combine(first: np.ndarray, second: np.ndarray, count: np.ndarray) -> tuple[
     return first[at], second[at], np.add.reduceat(count, at) if len(at) else count
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Bytes of equal significance stand together, which makes sorted or small numbers compress well."""
-    data = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), 8).T).tobytes()
-    return len(values).to_bytes(8) + pa.compress(data, "zstd", asbytes=True)
-
-
-def _unpack(data: bytes) -> np.ndarray:
-    size = int.from_bytes(data[:8])
-    raw = pa.decompress(data[8:], size * 8, "zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(raw, dtype=np.uint8).reshape(8, size).T).view(np.uint64).ravel()
-
-
 def _packed(part: int, *columns: np.ndarray) -> pa.RecordBatch:
-    arrays = [pa.array([part], pa.int64()), *[pa.array([_pack(c.astype(np.uint64))], pa.binary()) for c in columns]]
+    arrays = [pa.array([part], pa.int64()), *[pa.array([pack(c.astype(np.uint64))], pa.binary()) for c in columns]]
     return pa.RecordBatch.from_arrays(arrays, ["part", "a", "b", "n"][: len(arrays)])
 
 
 def _read(table: pa.Table, name: str) -> np.ndarray:
-    return np.concatenate([_unpack(x) for x in table[name].to_pylist()])
+    return np.concatenate([unpack(x) for x in table[name].to_pylist()])
 
 
 def _count_of_counts(counts: np.ndarray) -> list[int]:
@@ -186,8 +175,8 @@ def train(docs: DataFrame, folder: str, parts: int | None = None) -> Model:
                 "part": pa.array([key[0].as_py(), *(r[0] for r in rows)], pa.int64()),
                 "files": pa.array([files, *none], pa.list_(pa.string())),
                 "totals": pa.array([totals, *none], pa.list_(pa.int64())),
-                "a": pa.array([None, *(_pack(r[1]) for r in rows)], pa.binary()),
-                "n": pa.array([None, *(_pack(r[2].astype(np.uint64)) for r in rows)], pa.binary()),
+                "a": pa.array([None, *(pack(r[1]) for r in rows)], pa.binary()),
+                "n": pa.array([None, *(pack(r[2].astype(np.uint64)) for r in rows)], pa.binary()),
             }
         )
 
