@@ -8,8 +8,11 @@ uses up two differences, so half as many, larger segments do; both sets then
 agree on the whole segment or on it with one shingle deleted.
 
 For each band of set sizes the mixture of the two kinds is chosen that costs
-least: deletions make many more keys, small segments agree by chance.  Some
-spare segments let a text leave its empty ones out.
+least: deletions make many more keys, small segments agree by chance or hold
+nothing but a passage that many texts share.  With ``spare`` more segments
+than needed, similar sets agree on more than ``spare`` of them.  Each set may
+then leave out as many of its keys, and leaves out the most common: the rarest
+key that two similar sets share is never among them.
 
 Sets that share a key are only candidates.  They are grouped by chains of
 shared keys, and inside these groups all sets are compared exactly.  Copies
@@ -25,7 +28,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from medintake.llm import spans
@@ -42,7 +45,7 @@ SETS_AT_ONCE = 2048
 CANDIDATE_COST = 2.0
 
 #: How fast the chance that two unrelated texts agree on a segment falls with its expected size.
-AGREEMENT = 2.5
+AGREEMENT = 1.5
 
 #: Keys that a task gathers before it sends them.
 KEYS_AT_ONCE = 1 << 21
@@ -52,7 +55,7 @@ BROADCAST_ROWS = 1_000_000
 
 
 class Band(NamedTuple):
-    """How sets of up to ``largest`` shingles are cut: first hash of each segment, kinds, and empties to leave out."""
+    """How sets are cut: first hash of each segment, how many must agree whole, and keys that may be left out."""
 
     starts: np.ndarray
     exact: int
@@ -73,25 +76,34 @@ def band(low: int, percent: int, texts: int) -> Band:
     """The cheapest segments for the band that begins at ``low``, among ``texts`` texts."""
     high = bounds(low)[1]
     differences = 2 * (high - 1) * (100 - percent) // (100 + percent)
-    best = None
-    for deletions in range((differences + 1) // 2 + 1):
-        spare = 2 if not deletions and differences else 0
+    options = [(0, spare) for spare in {0, 2, 2 + differences // 4}] if differences else [(0, 0)]
+    options += [(deletions, 0) for deletions in range(1, (differences + 1) // 2 + 1)]
+
+    def cost(option: tuple[int, int]) -> float:
+        deletions, spare = option
         exact = differences + 1 - 2 * deletions + spare
-        unit = AGREEMENT * low / (exact + 2 * deletions)
-        keys = exact + deletions * (1 + 2 * low / (exact + 2 * deletions))
-        chance = exact * math.exp(-unit) + deletions * (1 + 2 * unit) * math.exp(-2 * unit)
-        cost = keys + CANDIDATE_COST * texts * chance * (differences > 0)
-        if best is None or cost < best[0]:
-            best = cost, exact, deletions, spare
-    _, exact, deletions, spare = best
+        size = low / (exact + 2 * deletions)
+        unit = AGREEMENT * size
+        agree = exact * math.exp(-unit) + deletions * (1 + 2 * unit) * math.exp(-2 * unit)
+        term = few = math.exp(-agree)  # chance of at most ``spare`` agreements
+        for k in range(1, spare + 1):
+            term *= agree / k
+            few += term
+        return exact + deletions * (1 + 2 * size) + CANDIDATE_COST * texts * max(0.0, 1 - few) * (differences > 0)
+
+    deletions, spare = min(sorted(options), key=cost)
+    exact = differences + 1 - 2 * deletions + spare
     widths = [1] * exact + [2] * deletions
     edges = [sum(widths[:k]) * (1 << 64) // sum(widths) for k in range(len(widths))]
     salt = spans.mix(np.arange(len(widths), dtype=np.uint64) + np.uint64(low << 32))
     return Band(np.array(edges, dtype=np.uint64), exact, salt, spare)
 
 
-def keys_of(shingles: np.ndarray, percent: int, texts: int) -> np.ndarray:
-    """Keys of one set (sorted distinct hashes); any similar set has one of them too."""
+def keys_of(shingles: np.ndarray, percent: int, texts: int) -> list[tuple[np.ndarray, int]]:
+    """Keys of one set (sorted distinct hashes) for each band it belongs to, and how many of them may be left out.
+
+    Empty segments count as the most common keys and are left out here.
+    """
     low, high = bounds(len(shingles))
     lows = [low, high] if 100 * len(shingles) >= percent * high else [low]
     mixed = spans.mix(shingles)
@@ -102,14 +114,13 @@ def keys_of(shingles: np.ndarray, percent: int, texts: int) -> np.ndarray:
         ends = np.append(np.searchsorted(shingles, cut.starts), len(shingles))
         sums = total[ends[1:]] - total[ends[:-1]] + cut.salt
         filled = ends[1:] > ends[:-1]
-        if cut.spare and len(filled) - np.count_nonzero(filled) <= cut.spare:
-            keys.append(sums[filled])
-        else:
-            keys.append(sums)
+        empty = np.flatnonzero(~filled)[: cut.spare]
+        parts = [np.delete(sums, empty)]
         if cut.exact < len(sums):
             inside = slice(ends[cut.exact], len(shingles))
-            keys.append(np.repeat(sums[cut.exact :], np.diff(ends[cut.exact :])) - mixed[inside])
-    return spans.mix(np.concatenate(keys))
+            parts.append(np.repeat(sums[cut.exact :], np.diff(ends[cut.exact :])) - mixed[inside])
+        keys.append((spans.mix(np.concatenate(parts)), cut.spare - len(empty)))
+    return keys
 
 
 def shingle_sets(block: spans.Block, width: int) -> Iterator[np.ndarray]:
@@ -163,10 +174,12 @@ def _candidates(docs: DataFrame, width: int, percent: int, texts: int) -> DataFr
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
-            key = np.concatenate([k for k, _ in held])
-            name = np.repeat(np.array([n for _, n in held], dtype=np.int64), [len(k) for k, _ in held])
+            key = np.concatenate([k for k, _, _ in held])
+            length = [len(k) for k, _, _ in held]
             order = np.argsort(key)
-            key, name = key[order], name[order].view(np.uint64)
+            key = key[order]
+            name = np.repeat(np.array([n for _, n, _ in held], dtype=np.int64).view(np.uint64), length)[order]
+            leave = np.repeat(np.array([x for _, _, x in held], dtype=np.uint64), length)[order]
             part = ((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
             cuts = np.searchsorted(part, np.arange(parts + 1)).tolist()
             used = [(p, a, b) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
@@ -174,8 +187,9 @@ def _candidates(docs: DataFrame, width: int, percent: int, texts: int) -> DataFr
                 pa.array([p for p, _, _ in used], pa.int64()),
                 pa.array([pack(key[a:b], sort=True) for _, a, b in used], pa.binary()),
                 pa.array([pack(name[a:b]) for _, a, b in used], pa.binary()),
+                pa.array([pack(leave[a:b]) for _, a, b in used], pa.binary()),
             ]
-            return pa.RecordBatch.from_arrays(columns, ["part", "keys", "names"])
+            return pa.RecordBatch.from_arrays(columns, ["part", "keys", "names", "leaves"])
 
         held, size, sent = [], 0, set()
         for batch in batches:
@@ -183,8 +197,9 @@ def _candidates(docs: DataFrame, width: int, percent: int, texts: int) -> DataFr
                 for shingles in shingle_sets(block, width):
                     if len(shingles) and (name := set_name(shingles)) not in sent:
                         sent.add(name)
-                        held.append((keys_of(shingles, percent, texts), name))
-                        size += len(held[-1][0])
+                        for band_number, (keys, leave) in enumerate(keys_of(shingles, percent, texts)):
+                            held.append((keys, name, 2 * leave + band_number))
+                            size += len(keys)
                 if size >= KEYS_AT_ONCE:
                     yield flush()
                     held, size, sent = [], 0, set()
@@ -193,16 +208,25 @@ def _candidates(docs: DataFrame, width: int, percent: int, texts: int) -> DataFr
 
     def meet(table: pa.Table) -> pa.Table:
         key = np.concatenate([unpack(x, sort=True) for x in table["keys"].to_pylist()])
-        name = np.concatenate([unpack(x) for x in table["names"].to_pylist()]).view(np.int64)
-        order = np.argsort(key, kind="stable")
-        key, name = key[order], name[order]
-        new = np.append(True, key[1:] != key[:-1])
-        first = name[np.flatnonzero(new)][np.cumsum(new) - 1]
-        pairs = np.unique(np.stack([first, name], axis=1)[first != name], axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    keyed = docs.select("text").mapInArrow(send, "part long, keys binary, names binary")
-    return keyed.groupBy("part").applyInArrow(meet, "a long, b long")
+        name = np.concatenate([unpack(x) for x in table["names"].to_pylist()])
+        leave = np.concatenate([unpack(x) for x in table["leaves"].to_pylist()])
+        order = np.lexsort((name, key))
+        key, name, leave = key[order], name[order], leave[order]
+        new = np.append(True, (key[1:] != key[:-1]) | (name[1:] != name[:-1]))
+        key, name, leave = key[new], name[new], leave[new]
+        start = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        sets = np.repeat(length := np.diff(np.append(start, len(key))), length)
+        shared = sets > 1
+        columns = [key[shared].view(np.int64), name[shared].view(np.int64), leave[shared].view(np.int64), sets[shared]]
+        return pa.table(dict(zip(("key", "name", "leave", "sets"), columns, strict=True)))
+
+    keyed = docs.select("text").mapInArrow(send, "part long, keys binary, names binary, leaves binary")
+    met = keyed.groupBy("part").applyInArrow(meet, "key long, name long, leave long, sets long")
+    common_first = Window.partitionBy("name", "leave").orderBy(F.desc("sets"), "key")
+    kept = met.withColumn("place", F.row_number().over(common_first)).filter("place > shiftright(leave, 1)")
+    kept = kept.select("key", "name").checkpoint()
+    first = kept.groupBy("key").agg(F.min("name").alias("a"))
+    return kept.join(first, "key").filter("a <> name").select("a", F.col("name").alias("b")).distinct()
 
 
 def _blocks(groups: DataFrame, total: int) -> DataFrame:

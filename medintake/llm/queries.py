@@ -18,6 +18,7 @@ from medintake.llm import (
     language_model,
     license_scan,
     mixing,
+    ngram_join,
     quality_rules,
     token_counts,
 )
@@ -65,6 +66,11 @@ def encoded_documents(spark: SparkSession, tables_dir: str, ranks: str | None =
     )
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, the group of texts that share nine tenths of their three-word shingles."""
+    return ngram_join.near_duplicates(read_table(spark, tables_dir, "documents"), width=3, percent=90)
+
+
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, the license notices in its text."""
     return license_scan.scan(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
