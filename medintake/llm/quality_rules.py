@@ -142,4 +142,6 @@ def judge(docs: DataFrame, limit: float = HOST_LIMIT, broadcast_hosts: int = BRO
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with their own columns."""
     inner = docs.select(F.struct(*docs.columns).alias("_row"), "text", "source")
-    return judge(inner).filter("kept").select("_row.*")
+    # The row number keeps the filter above the counts; below them Spark would work them out for every use.
+    judged = judge(inner).withColumn("_at", F.monotonically_increasing_id())
+    return judged.filter("kept AND _at >= 0").select("_row.*")

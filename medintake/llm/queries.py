@@ -20,6 +20,7 @@ from medintake.llm import (
     mixing,
     ngram_join,
     quality_rules,
+    repeated_passages,
     token_counts,
 )
 from medintake.session import checkpoint_dir
@@ -71,6 +72,14 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngram_join.near_duplicates(read_table(spark, tables_dir, "documents"), width=3, percent=90)
 
 
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, how much of it stands earlier in passages of 100 bytes or more, and a digest of the rest."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_passages.drop_repeats(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256")
+    )
+
+
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, the license notices in its text."""
     return license_scan.scan(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
