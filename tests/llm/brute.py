@@ -19,3 +19,39 @@ def rule_counts(text):
         len(lines) - len(set(lines)),
         len(repeated),
     )
+
+
+def lower(text):
+    return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+
+
+def components(rows, width, percent):
+    """(doc_id, set size, smallest linked doc_id) of each row, comparing all pairs."""
+    sets = []
+    for _, text in rows:
+        found = words(lower(text))
+        grams = [tuple(found[i : i + width]) for i in range(max(1, len(found) - width + 1))]
+        sets.append(frozenset(grams) if found else frozenset())
+    root = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            common = len(sets[a] & sets[b])
+            if common and 100 * common >= percent * len(sets[a] | sets[b]) and root[a] != root[b]:
+                old = root[a]
+                root = [root[b] if r == old else r for r in root]
+    least = {r: min(rows[i][0] for i in range(len(rows)) if root[i] == r) for r in root}
+    return sorted((rows[i][0], len(sets[i]), least[root[i]]) for i in range(len(rows)))
+
+
+def without_repeats(rows, length):
+    """doc_id and remaining bytes of each row, looking every string up among the earlier ones."""
+    seen, left = set(), []
+    for doc_id, text in sorted(rows, key=lambda r: r[0]):
+        data = (text or "").encode()
+        gone = set()
+        for i in range(len(data) - length + 1):
+            if data[i : i + length] in seen:
+                gone.update(range(i, i + length))
+            seen.add(data[i : i + length])
+        left.append((doc_id, bytes(b for i, b in enumerate(data) if i not in gone)))
+    return left
