@@ -22,6 +22,9 @@ from medintake.llm import pretokens, spans
 
 LETTER, NUMBER, OTHER, SPACE = range(4)
 
+#: Words whose ids every task and the driver hold.
+COMMON_WORDS = 200_000
+
 #: First and last code points with the Unicode property White_Space.
 WHITE_SPACE = [
     (0x09, 0x0D), (0x20, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680), (0x2000, 0x200A),
@@ -123,7 +126,7 @@ def _gather(offsets: np.ndarray, values: np.ndarray, pick: np.ndarray) -> tuple[
     return end, values[np.repeat(offsets[pick] - end + length, length) + np.arange(total)]
 
 
-def encode(docs: DataFrame, ranks_path: str, common_pieces: int = pretokens.COMMON_PIECES) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, common_pieces: int = COMMON_WORDS) -> DataFrame:
     """Every row of ``docs`` with its token ids, ``ids array<int>``, in place of its ``text``.
 
     No special tokens are made, also not where their strings stand in a text.
