@@ -1,7 +1,7 @@
 """Command line: run one job over a table folder and write its result as Parquet.
 
-    python -m medintake list
-    python -m medintake run flatten_claim_report --tables /data/tables --out /data/out/flat
+    spark-submit medintake/__main__.py list
+    spark-submit medintake/__main__.py run flatten_claim_report --tables /data/tables --out /data/out/flat
 
 ``--master`` sets the Spark master (default: whatever ``spark-submit`` or the
 environment provides); ``--partitions`` sets ``spark.sql.shuffle.partitions``.
@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name}: {doc[0] if doc else ''}")
         return 0
     if args.job not in available:
-        print(f"unknown job {args.job!r}; see 'python -m medintake list'", file=sys.stderr)
+        print(f"unknown job {args.job!r}; see 'list'", file=sys.stderr)
         return 2
     from medintake.session import build_session
 

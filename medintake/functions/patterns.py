@@ -1,6 +1,6 @@
 """Text patterns of the claim reports and document names, for Spark's regex engine.
 
-Report cells are classified with Python ``re`` semantics: ``\\w`` is any
+Report cells are classified as ``re.match`` and ``re.search`` would: ``\\w`` is any
 letter, digit or underscore of any script, ``\\s`` any character for which
 ``str.isspace`` is true, ``\\d`` any Unicode decimal digit, ``.`` anything but
 a line feed and ``$`` the end or just before one final line feed.  Java's
@@ -8,12 +8,12 @@ regex classes differ (ASCII by default, and ``(?U)`` adds combining marks and
 drops the information separators), so each pattern below is the report
 pattern with the classes spelled out:
 
-* ``\\w`` -> ``[\\p{L}\\p{N}_]`` (exactly Python's ``str.isalnum() or '_'``)
+* ``\\w`` -> ``[\\p{L}\\p{N}_]`` (exactly ``str.isalnum() or '_'``)
 * ``\\s`` -> the class of :data:`medintake.functions.strings.WS_CLASS`
 * ``\\d`` -> ``\\p{Nd}``
 * flag ``(?d)`` (UNIX_LINES) so that ``.`` and ``$`` only know ``\\n``.
 
-Anchored forms start with ``^`` (Python's ``re.match``); search forms do not
+Anchored forms start with ``^`` (``re.match``); search forms do not
 (``re.search`` / pandas ``str.extract``).
 """
 
@@ -25,7 +25,7 @@ W = r"\p{L}\p{N}_"
 S = WS_CLASS
 D = r"\p{Nd}"
 
-# The report patterns as written for Python's re module:
+# The report patterns:
 #   patient       ([\w\s-]+), ([\w\s]+) \[(\d{3}-\d{2}-\d{4}\s?|None\s)/(\s?\d+\s?)(.*)
 #   claim         (\s?\d+\s?)-(\s?[A-Z]\s?)
 #   service line  \d{2}/\d{2}/\d{2}$

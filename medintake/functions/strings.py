@@ -1,9 +1,9 @@
-"""String column helpers with Python's notion of white space.
+"""String column helpers that treat white space as ``str.isspace`` does.
 
 Account numbers, statuses and labels arrive from spreadsheets and scraped
 pages, padded with tabs, no-break spaces and other Unicode spaces.  Spark's
 ``trim`` removes only the ASCII space, so these helpers trim the full set of
-characters for which Python's ``str.isspace`` is true.
+characters for which ``str.isspace`` is true.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Code points for which Python's str.isspace() is true (Unicode 15.1):
+# Code points for which str.isspace() is true (Unicode 15.1):
 # tab, line feed, vertical tab, form feed, carriage return, the four
 # information separators 0x1C-0x1F, space, next line, no-break space,
 # ogham space mark, en quad through hair space, line and paragraph
@@ -30,7 +30,7 @@ WS_CLASS = r"\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F
 
 
 def py_strip(col: Column | str) -> Column:
-    """Remove leading and trailing white space as Python's ``str.strip``."""
+    """Remove leading and trailing white space as ``str.strip`` does."""
     c = F.col(col) if isinstance(col, str) else col
     return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
@@ -44,4 +44,4 @@ def base_name(path: Column | str) -> Column:
 def folder_of(path: Column | str) -> Column:
     """Path up to, not including, the last '/'; '' when there is no '/'."""
     c = F.col(path) if isinstance(path, str) else path
-    return F.regexp_extract(c, r"^(.*)/[^/]*$", 1)
+    return F.regexp_extract(c, r"(?s)^(.*)/[^/]*\z", 1)

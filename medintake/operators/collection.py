@@ -254,7 +254,7 @@ def request_coverage(requests: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per requested (account, document type): landed files that already carry it.
 
     A landed file covers a request when it names the account and its file
-    name contains the type's search term (names are built as
+    name carries the type's search term before it (names are built as
     ``<base>_<search_term>_<account>_<n>.pdf``).  An equality join on the
     account, then a substring test; requests without files count zero.
     """
@@ -262,7 +262,7 @@ def request_coverage(requests: DataFrame, manifest: DataFrame) -> DataFrame:
     matched = (
         requests.select("account", "search_term")
         .join(files, "account")
-        .where(F.col("filename").contains(F.col("search_term")))
+        .where(F.col("filename").contains(F.concat_ws("_", F.lit(""), "search_term", "account", F.lit(""))))
         .groupBy("account", "search_term")
         .agg(F.count(F.lit(1)).alias("landed_files"))
     )

@@ -23,7 +23,7 @@ SUPPORTED_TYPES = {"StringType": T.StringType(), "IntegerType": T.IntegerType()}
 DROP_MARKER = "notapplicable"
 
 # An integer field: optional sign and ASCII digits; range is checked by try_cast.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 @dataclass(frozen=True)
@@ -103,7 +103,7 @@ def parse_lines(
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     rows = lines.select(
-        "file_name", "line_number", F.regexp_replace("line", "\r$", "").alias("_line")
+        "file_name", "line_number", F.regexp_replace("line", r"\r\z", "").alias("_line")
     ).where(F.col("_line") != F.lit(""))
     if header:
         firsts = rows.groupBy("file_name").agg(F.min("line_number").alias("line_number"))
@@ -187,11 +187,8 @@ def as_text(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BooleanType):
         return F.when(col, F.lit("True")).when(~col, F.lit("False"))
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        frac = F.date_format(col, "SSSSSS")
-        return F.concat(
-            F.date_format(col, "yyyy-MM-dd HH:mm:ss"),
-            F.when(frac != F.lit("000000"), F.concat(F.lit("."), frac)).otherwise(F.lit("")),
-        )
+        text = col.cast("string")  # never through another time zone
+        return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
     if isinstance(dtype, T.DateType):
         return F.date_format(col, "yyyy-MM-dd")
     return col.cast("string")

@@ -252,20 +252,20 @@ def weighted_rank(
 
 
 def with_quantile_chunks(
-    df: DataFrame, order_col: str, chunks: int, out_col: str = "_qchunk", relative_error: float = 0.001
+    df: DataFrame, order_col: str, chunks: int, out_col: str = "_qchunk"
 ) -> DataFrame:
     """Add chunk ids from approximate quantiles of ``order_col``: about equal row counts per chunk.
 
     Used when there is no grouping column, so the per-chunk boundary tables
     (a few rows per chunk) stay small while each chunk holds a bounded share
     of the rows, however the key values are spread.  One pass computes the
-    ``chunks - 1`` cut points; a binary search (``Bucketizer``) assigns each
+    ``chunks - 1`` cut points, to a quarter of a chunk; a binary search (``Bucketizer``) assigns each
     row the number of cut points not above its key.
     """
     from pyspark.ml.feature import Bucketizer
 
     probs = [k / chunks for k in range(1, chunks)]
-    cuts = sorted(set(df.approxQuantile(order_col, probs, relative_error))) if probs else []
+    cuts = sorted(set(df.approxQuantile(order_col, probs, min(0.001, 0.25 / chunks)))) if probs else []
     if not cuts:
         return df.withColumn(out_col, F.lit(0).cast("long"))
     key = f"{out_col}_key"

@@ -1,7 +1,7 @@
 """Text jobs over a document table ``(doc_id, text)``.
 
-Words are maximal runs of characters that are not white space in Python's
-sense (``str.split()``), characters are Unicode code points, and all
+Words are maximal runs of characters that are not white space as
+``str.split()`` sees it, characters are Unicode code points, and all
 comparisons are exact (case, punctuation and Unicode form count).
 
 Word and sentence jobs are row-local array expressions (``split``,

@@ -132,7 +132,7 @@ m AS (
   WHERE regexp_matches(regexp_extract(path, '[^/]*$'), '^(?s)(.*)_([0-9]+)_([^_]*)\\.[pP][dD][fF]$')
 )
 SELECT r.account, r.search_term,
-  (SELECT count(*) FROM m WHERE m.acc = r.account AND contains(m.filename, r.search_term)) AS landed_files,
-  (SELECT count(*) FROM m WHERE m.acc = r.account AND contains(m.filename, r.search_term)) > 0 AS collected
+  (SELECT count(*) FROM m WHERE m.acc = r.account AND contains(m.filename, '_' || r.search_term || '_' || r.account || '_')) AS landed_files,
+  (SELECT count(*) FROM m WHERE m.acc = r.account AND contains(m.filename, '_' || r.search_term || '_' || r.account || '_')) > 0 AS collected
 FROM r
 """

@@ -93,7 +93,7 @@ def report_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --- DuckDB restatements -------------------------------------------------
-# RE2 forms of the report patterns with Python's classes: \w is
+# RE2 forms of the report patterns with the classes above: \w is
 # [\pL\pN_], \s the str.isspace set, \d \p{Nd}; '$' also matches before one
 # final line feed, written as \n?$.
 _S = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"

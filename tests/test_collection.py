@@ -25,9 +25,8 @@ def test_matches_restatement_odd(spark, odd_dir, name):
     assert_same(getattr(plans, name)(spark, odd_dir), getattr(plans, name.upper() + "_SQL"), odd_dir)
 
 
-def py_slug(s):
-    s = re.sub(r"[^a-z0-9]+", "_", s.strip().lower())
-    return re.sub(r"_+", "_", s).strip("_") or "document"
+def expected_slug(s):
+    return "_".join(re.findall("[a-z0-9]+", s.lower())) or "document"
 
 
 def _brute_first_docs(entries):
@@ -63,7 +62,7 @@ def _stems(d):
     out = []
     for (account, term), (_, e, default) in _brute_first_docs(entries).items():
         label = e["label"]
-        base = py_slug(py_slug(label)[:60]) if label is not None and label.strip() != "" else default
+        base = expected_slug(expected_slug(label)[:60]) if label is not None and label.strip() != "" else default
         out.append((account, term, e["position"], base, f"{base}_{term}_{account}"))
     for account, (_, e) in _brute_first_checked(encs).items():
         out.append((account, None, e["position"], "progress_notes", f"progress_notes_{account}"))
@@ -91,7 +90,7 @@ def test_names_and_plan_brute_force(spark, request, which):
 def test_slugify_labels_brute_force(spark, request, which):
     d = request.getfixturevalue(which)
     entries = pq.read_table(f"{d}/folder_entries.parquet").to_pylist()
-    want = [(e["account"], e["folder"], e["position"], e["label"], py_slug(e["label"])) for e in entries if e["label"] is not None]
+    want = [(e["account"], e["folder"], e["position"], e["label"], expected_slug(e["label"])) for e in entries if e["label"] is not None]
     assert spark_rows(plans.slugify_labels(spark, d)) == sorted(want, key=lambda r: tuple((x is None, repr(x)) for x in r))
 
 
@@ -99,7 +98,7 @@ def test_slug_examples_and_laws(spark):
     labels = [" MR Prostate (w/wo) ", "***", "İstanbul Öz", "a__b", "  ", "ß-Straße", "x" * 300]
     df = spark.createDataFrame([(x,) for x in labels], "label string")
     got = [r.s for r in df.select(ops.slugify("label").alias("s")).collect()]
-    assert got == [py_slug(x) for x in labels]
+    assert got == [expected_slug(x) for x in labels]
     assert got[0] == "mr_prostate_w_wo" and got[1] == "document"
     again = [r.s for r in spark.createDataFrame([(x,) for x in got], "label string").select(ops.slugify("label").alias("s")).collect()]
     assert again == got

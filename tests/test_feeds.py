@@ -7,6 +7,8 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from medintake.operators import feeds as ops
 from medintake.plans import feeds as plans
@@ -90,3 +92,21 @@ def test_stringify_forms(spark):
     )
     rows = [tuple(r) for r in ops.stringify_nullify(df).orderBy("a").collect()]
     assert rows == [("1", None, "\t", "2024-01-02 03:04:05", "True"), ("2", None, "x", "2024-01-02 03:04:05.000120", "False")]
+
+
+def test_line_ends_and_odd_integers(spark):
+    lines = spark.createDataFrame([("f", 1, "12\r\r"), ("f", 2, "12\r"), ("f", 3, "13\n")], "file_name string, line_number long, line string")
+    schema = T.StructType([T.StructField("n", T.IntegerType())])
+    texts = lines.select(ops.typed_field(schema[0], F.col("line"))).collect()
+    assert [r.n for r in texts] == [None, None, None]
+    assert [r.n for r in ops.parse_lines(lines.filter("line_number = 2"), schema, "|").collect()] == [12]
+
+
+def test_timestamps_keep_their_clock_time(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.sql("SELECT timestamp_ntz'2024-03-10 02:30:00' AS a, timestamp_ntz'2024-03-10 02:30:00.5' AS b")
+        assert tuple(ops.stringify_nullify(rows).first()) == ("2024-03-10 02:30:00", "2024-03-10 02:30:00.500000")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
