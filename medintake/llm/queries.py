@@ -97,6 +97,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = docs.withColumn("held_out", language_model.held_out(F.col("doc_id")))
     folder = f"{checkpoint_dir(spark)}/language-model-{uuid.uuid4().hex}"
     model = language_model.train(docs.filter(~F.col("held_out")), folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)  # made for this result only, so it goes with the session
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return language_model.score(docs, folder, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 
 
