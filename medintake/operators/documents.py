@@ -114,10 +114,11 @@ def file_disposition_plan(
     ``loaded`` is true when the file is in the manifest with an order, so a
     file deleted without ever being stored is visible.  Nothing is moved.
     """
-    manifest = document_manifest(files, orders).select("full_path", "max_order_id")
-    named = files.select("path", base_name("path").alias("_name"))
+    named = files.select("path", base_name("path").alias("_name")).withColumn(
+        "account", F.when(F.col("_name").rlike(fn.DOCUMENT_NAME), fn.account_number("_name"))
+    )
     archive = F.col("_name").rlike(ARCHIVE_NAME)
-    return named.join(manifest, named.path == manifest.full_path, "left").select(
+    return named.join(max_order_per_account(orders), "account", "left").select(
         "path",
         F.when(archive, F.lit("archive")).otherwise(F.lit("delete")).alias("action"),
         F.when(archive, F.concat(F.lit(archive_folder.rstrip("/") + "/"), F.col("_name"))).alias("destination"),
@@ -250,18 +251,19 @@ def split_for_load(manifest: DataFrame, on_missing_order: str = "fail") -> tuple
     return manifest.where(F.col("max_order_id").isNotNull()), manifest_rejects(orphans)
 
 
-def store_documents(records: DataFrame, table_path: str) -> None:
-    """Append records whose ``full_path`` is not stored yet, in one job commit.
+def store_documents(manifest: DataFrame, files: DataFrame, table_path: str, load_time: dt.datetime) -> None:
+    """Append the manifest's files that are not stored yet, in one job commit.
 
-    Paths already in the store are skipped, so a re-run over the same
-    manifest appends nothing.  The first load creates the table.
+    What to store is settled from paths alone, so bytes are read and moved
+    once, and a re-run with nothing new reads none.  The first load creates
+    the table.
     """
-    spark = records.sparkSession
-    fresh = records.dropDuplicates(["full_path"])
-    stored = read_if_exists(spark, table_path)
+    stored = read_if_exists(manifest.sparkSession, table_path)
     if stored is not None:
-        fresh = fresh.join(stored.select("full_path"), "full_path", "left_anti")
-    fresh.write.mode("append").parquet(table_path)
+        manifest = manifest.join(stored.select("full_path"), "full_path", "left_anti")
+        if manifest.isEmpty():
+            return
+    document_records(manifest, files, load_time).write.mode("append").parquet(table_path)
 
 
 def read_if_exists(spark, table_path: str) -> DataFrame | None:

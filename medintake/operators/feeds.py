@@ -11,6 +11,7 @@ as here, as a table of raw lines ``(file_name, line_number, line)``.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -202,3 +203,60 @@ def stringify_nullify(df: DataFrame) -> DataFrame:
             for f in df.schema.fields
         ]
     )
+
+
+def split_fields(line: Column, delimiter: str) -> tuple[Column, Column]:
+    """Whether the quoting of ``line`` is sound, and its fields without their quotes.
+
+    A field that starts with a double quote ends at the next one that is not
+    doubled; delimiters inside it do not split, and a delimiter or the end of
+    the line must follow.
+    """
+    mark = re.escape(delimiter)
+    field = rf'"(?:[^"]|"")*+"|(?!")[^{mark}]*+'
+    led = F.concat(F.lit(delimiter), line)  # every field then follows a delimiter
+    fields = F.regexp_extract_all(led, F.lit(rf"(?s){mark}({field})"), F.lit(1))
+    plain = F.transform(
+        fields,
+        lambda f: F.when(f.startswith('"'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f),
+    )
+    return led.rlike(rf"(?s)\A(?:{mark}(?:{field}))*+\z"), plain
+
+
+def check_lines(lines: DataFrame, columns: list[SpecColumn], delimiter: str, header: bool = False) -> DataFrame:
+    """Data lines with their ``fields`` and, where they break the spec, ``reason`` and ``columnname``.
+
+    Reasons, the first that applies: ``bad_quote``; ``field_count`` (not one
+    field for each column); then, column by column, ``missing`` (empty where
+    the spec demands a value) and ``not_integer``.  One trailing carriage
+    return is no part of a line, and empty lines are no data.  With
+    ``header`` a file's line 1 holds names.
+    """
+    text = F.regexp_replace("line", r"\r\z", "")
+    sound, fields = split_fields(text, delimiter)
+    rows = lines.where(text != "").where(F.col("line_number") > 1 if header else F.lit(True))
+    rows = rows.select("file_name", "line_number", "line", sound.alias("_sound"), fields.alias("fields"))
+
+    def fault(reason: str, column: str | None = None) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.lit(column).cast("string").alias("columnname"))
+
+    faults = [F.when(~F.col("_sound"), fault("bad_quote")), F.when(F.size("fields") != len(columns), fault("field_count"))]
+    for position, column in enumerate(columns):
+        value = F.get("fields", F.lit(position))
+        if not column.nullable:
+            faults.append(F.when(value == "", fault("missing", column.name)))
+        if column.datatype == "IntegerType":
+            whole = value.rlike(INTEGER_TEXT) & value.try_cast("int").isNotNull()
+            faults.append(F.when((value != "") & ~whole, fault("not_integer", column.name)))
+    return rows.withColumn("_fault", F.coalesce(*faults)).select(
+        "file_name", "line_number", "line", "fields", "_fault.reason", "_fault.columnname"
+    )
+
+
+def table_rows(checked: DataFrame, columns: list[SpecColumn]) -> DataFrame:
+    """The sound lines of :func:`check_lines`, typed and mapped to the columns of their table."""
+    schema = spec_schema(columns)
+    typed = checked.where(F.col("reason").isNull()).select(
+        *[typed_field(f, F.nullif(F.get("fields", F.lit(i)), F.lit(""))) for i, f in enumerate(schema.fields)]
+    )
+    return map_columns(typed, column_mapping(columns))

@@ -114,6 +114,18 @@ def gram_matrix(embeddings: DataFrame) -> DataFrame:
     )
 
 
+def gram_trace(entries: DataFrame) -> DataFrame:
+    """``(n, trace)`` of ``Aᵀ·A``: its diagonal holds the sums of squares of A's columns.
+
+    The Gram matrix is square by construction, so nothing but the entries of
+    A is read and no product is built.
+    """
+    return entries.agg(
+        (F.max("j") + 1).cast("long").alias("n"),
+        F.coalesce(F.sum(F.col("v") * F.col("v")), F.lit(0)).cast("long").alias("trace"),
+    )
+
+
 def matrix_trace(entries: DataFrame) -> DataFrame:
     """``(n, trace)`` of a square coordinate matrix; fails when rows and columns differ.
 

@@ -17,11 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medintake.functions.strings import py_strip
-from medintake.sources.tables import bounded_broadcast
-
-# Payer lists are small reference tables; above this many rows the insurer
-# side is joined by shuffle instead of being broadcast.
-INSURER_BROADCAST_ROWS = 1_000_000
 
 DEFAULT_PRACTICE_ID = 2113
 DEFAULT_LOOKBACK_DAYS = 4
@@ -59,7 +54,7 @@ def recent_orders_filter(
 
 def known_insurance_maps(insurance: DataFrame, insurers: DataFrame) -> DataFrame:
     """Insurance map ids whose insurer exists (activity does not matter)."""
-    payers = bounded_broadcast(insurers.select("insurance_id"), INSURER_BROADCAST_ROWS)
+    payers = insurers.select("insurance_id")
     return (
         insurance.select(F.col("id").alias("insurance_map_id"), "insurance_id")
         .join(payers, "insurance_id", "left_semi")
@@ -79,7 +74,7 @@ def insured_orders_join(
     procedure rows repeat the output row.
     """
     maps = insurance.select(F.col("id").alias("insurance_map_id"), "insurance_id")
-    payers = bounded_broadcast(insurers.select("insurance_id", "payer_name"), INSURER_BROADCAST_ROWS)
+    payers = insurers.select("insurance_id", "payer_name")
     procs = procedures.select("order_id", "cpt_code")
     return (
         orders.select("order_id", "account", "practice_id", "creation_date", "insurance_map_id")

@@ -1,24 +1,15 @@
-"""Prior-authorisation need per order, learned with Spark MLlib.
+"""Prior authorisation: how often payers asked for it, and which orders will need it.
 
-Orders are described by their procedures (how many, which CPT sections,
-units, modifiers), their insurer (payer type, activity, insurance type) and
-practice.  The tables hold no recorded authorisation outcome, so the model
-learns from the intake's own trace of one: documents are collected and
-stored for orders that go through authorisation, so ``has_documents`` is
-the training label.  Replace :func:`order_labels` with recorded outcomes
-when they exist; nothing else changes.
-
-Everything is distributed: per-order features are hash aggregates and
-left joins, MLlib fits logistic regression with tree aggregation, and every
-order is scored.  A deterministic hash of ``order_id`` holds out a fifth of
-the orders to measure accuracy; all orders are scored and returned.
+Payers' answers (``order_id, auth_required``: 1 needed, 0 not needed, null
+still open) are joined to what an order says before it is sent: its procedure
+codes, its insurer and the documents collected for it.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,81 +17,89 @@ from pyspark.sql import functions as F
 from medintake.functions.strings import py_strip
 from medintake.sources.tables import materialize
 
-# CPT sections by the first character of the code (the CPT code set's
-# published ranges): 0 anesthesia, 1-6 surgery, 7 radiology, 8 pathology and
-# laboratory, 9 medicine and evaluation; letters are HCPCS level II codes.
-CPT_SECTIONS = {
-    "anesthesia": "^0",
-    "surgery": "^[1-6]",
-    "radiology": "^7",
-    "laboratory": "^8",
-    "medicine": "^9",
-    "hcpcs": "^[A-Za-z]",
-}
-CATEGORICAL = ["payer_type", "insurance_type", "practice"]
-NUMERIC = ["procedures", "distinct_cpt", "units", "modifiers", "insurer_active"] + [f"cpt_{s}" for s in CPT_SECTIONS]
-HOLD_OUT_BUCKETS = 5
+#: Slots of the hashed procedure codes and payer attributes.
+SLOTS = 1 << 14
 
+#: One order in so many is held out to measure the model.
+HOLD_OUT = 5
 
-def order_features(orders: DataFrame, procedures: DataFrame, insurance: DataFrame, insurers: DataFrame) -> DataFrame:
-    """One row per order with procedure counts and insurer attributes."""
-    code = F.col("cpt_code")
-    per_order = procedures.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("procedures"),
-        F.countDistinct(code).alias("distinct_cpt"),
-        F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
-        F.count_if(F.col("modifier").isNotNull() & (py_strip(F.col("modifier")) != F.lit(""))).alias("modifiers"),
-        *[F.count_if(F.coalesce(code.rlike(p), F.lit(False))).alias(f"cpt_{s}") for s, p in CPT_SECTIONS.items()],
-    )
-    maps = insurance.select(
-        F.col("id").alias("insurance_map_id"),
-        "insurance_id",
-        F.lower(py_strip(F.col("insurance_type"))).alias("insurance_type"),
-    )
-    payers = insurers.select("insurance_id", "payer_type", F.col("is_active").alias("insurer_active"))
-    base = orders.select("order_id", "insurance_map_id", F.col("practice_id").cast("string").alias("practice"))
-    joined = base.join(maps, "insurance_map_id", "left").join(payers, "insurance_id", "left").join(per_order, "order_id", "left")
-    return joined.select(
-        "order_id",
-        *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in CATEGORICAL],
-        *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in NUMERIC],
-    )
+
+def order_payers(orders: DataFrame, insurance: DataFrame, insurers: DataFrame) -> DataFrame:
+    """Orders with the insurer of their insurance map; orders without one are left out."""
+    maps = insurance.select(F.col("id").alias("insurance_map_id"), "insurance_id")
+    payers = insurers.select("insurance_id", "payer_name", "payer_type")
+    return orders.select("order_id", "insurance_map_id").join(maps, "insurance_map_id").join(payers, "insurance_id")
 
 
-def order_labels(orders: DataFrame, documents: DataFrame) -> DataFrame:
-    """``has_documents``: whether any document is stored against the order."""
-    stored = documents.select("order_id").where(F.col("order_id").isNotNull()).distinct().withColumn("_stored", F.lit(1))
-    return orders.select("order_id").join(stored, "order_id", "left").select(
-        "order_id", F.col("_stored").isNotNull().alias("has_documents")
+def prior_auth_rates(
+    orders: DataFrame, procedures: DataFrame, insurance: DataFrame, insurers: DataFrame, outcomes: DataFrame
+) -> DataFrame:
+    """Per insurer and procedure code: decided orders, and how many of them needed authorisation."""
+    decided = outcomes.where(F.col("auth_required").isin(0, 1)).select("order_id", "auth_required")
+    codes = procedures.where(F.col("cpt_code").isNotNull()).select("order_id", "cpt_code").distinct()
+    rows = order_payers(orders, insurance, insurers).join(decided, "order_id").join(codes, "order_id")
+    counted = rows.groupBy("insurance_id", "cpt_code", "payer_name").agg(
+        F.count("*").alias("orders"), F.sum("auth_required").cast("long").alias("required")
     )
+    return counted.withColumn("rate", F.col("required") / F.col("orders"))
 
 
-def _pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL])
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+def order_features(
+    orders: DataFrame, procedures: DataFrame, insurance: DataFrame, insurers: DataFrame, documents: DataFrame
+) -> DataFrame:
+    """Every order with ``traits`` (its procedure codes and payer type) and how many ``documents`` it has."""
+    codes = procedures.where(F.col("cpt_code").isNotNull()).groupBy("order_id").agg(
+        F.transform(F.collect_set(py_strip(F.col("cpt_code"))), lambda c: F.concat(F.lit("cpt "), c)).alias("codes")
+    )
+    stored = documents.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count("*").alias("documents"))
+    payers = order_payers(orders, insurance, insurers).select(
+        "order_id", F.concat(F.lit("payer "), F.coalesce("payer_type", F.lit(""))).alias("payer")
+    )
+    joined = orders.select("order_id").join(codes, "order_id", "left").join(payers, "order_id", "left")
+    joined = joined.join(stored, "order_id", "left")
+    return joined.select(
+        "order_id",
+        F.concat(F.coalesce("codes", F.array().cast("array<string>")), F.array(F.coalesce("payer", F.lit("no payer")))).alias("traits"),
+        F.coalesce("documents", F.lit(0)).cast("double").alias("documents"),
+    )
 
 
 def prior_auth_prediction(
-    orders: DataFrame, procedures: DataFrame, insurance: DataFrame, insurers: DataFrame, documents: DataFrame
+    orders: DataFrame,
+    procedures: DataFrame,
+    insurance: DataFrame,
+    insurers: DataFrame,
+    documents: DataFrame,
+    outcomes: DataFrame,
 ) -> DataFrame:
-    """Every order with its probability of needing authorisation, the prediction and its split."""
-    data = order_features(orders, procedures, insurance, insurers).join(order_labels(orders, documents), "order_id")
-    data = data.withColumn("label", F.col("has_documents").cast("double")).withColumn(
-        "split",
-        F.when(F.pmod(F.xxhash64("order_id"), F.lit(HOLD_OUT_BUCKETS)) == 0, F.lit("held_out")).otherwise(F.lit("train")),
-    )
-    # The indexers and the optimiser pass over the features several times;
-    # write them once instead of recomputing the joins for every pass.
-    data = materialize(data, "prior-auth-features")
-    model: PipelineModel = _pipeline().fit(data.where(F.col("split") == "train"))
-    scored = model.transform(data)
+    """Every order with the ``probability`` that it needs authorisation.
+
+    A logistic regression learns from the orders that payers have answered,
+    less the held-out ones.  ``auth_required`` is the payer's answer, null
+    while there is none, and ``split`` says what the order was used for:
+    ``train``, ``held_out`` or ``open``.  Without answers there is nothing to
+    learn from, and the probability is null.
+    """
+    answers = outcomes.where(F.col("auth_required").isin(0, 1)).select("order_id", "auth_required")
+    held_out = F.pmod(F.xxhash64("order_id"), F.lit(HOLD_OUT)) == 0
+    split = F.when(F.col("auth_required").isNull(), "open").when(held_out, "held_out").otherwise("train")
+    features = order_features(orders, procedures, insurance, insurers, documents)
+    # The optimiser passes over the rows many times, so the joins are done once.
+    data = materialize(features.join(answers, "order_id", "left").withColumn("split", split), "prior-auth-features")
+    train = data.where(F.col("split") == "train")
+    if train.isEmpty():
+        scored = data.withColumn("chance", F.lit(None).cast("double"))
+    else:
+        stages = [
+            HashingTF(inputCol="traits", outputCol="hashed", numFeatures=SLOTS, binary=True),
+            VectorAssembler(inputCols=["hashed", "documents"], outputCol="features"),
+            LogisticRegression(labelCol="auth_required", maxIter=25, regParam=0.001),
+        ]
+        scored = Pipeline(stages=stages).fit(train).transform(data).withColumn("chance", vector_to_array("probability")[1])
     return scored.select(
         "order_id",
-        vector_to_array("probability")[1].alias("probability"),
-        (F.col("prediction") == 1.0).alias("needs_prior_auth"),
-        "has_documents",
+        F.col("chance").alias("probability"),
+        (F.col("chance") >= 0.5).alias("needs_prior_auth"),
+        "auth_required",
         "split",
     )

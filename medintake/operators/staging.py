@@ -1,14 +1,24 @@
-"""Claim staging rows and the stores that hold them.
+"""Claim staging rows and the store that holds them.
 
-Flattened claim rows are staged as text, one row per flattened row, tagged
-with the processed file they came from.  The staging store is a Parquet
-table partitioned by ``filename``; loading a file replaces that file's
-partition with Spark's dynamic partition overwrite, so a re-delivered file
-swaps its rows in one job commit and other files are untouched.
+Flattened claim rows are staged as text, tagged with the processed file they
+came from.  A load appends all of its rows to a folder of its own, decides
+file by file which of them count, and writes the list of every file's current
+load.  It takes effect when one empty marker file appears, so a reader sees a
+file's earlier rows or its new ones, never both and never neither::
+
+    <store>/rows/load=<id>/      rows of one load, failed files included
+    <store>/outcomes/<id>/        what became of each file of the load
+    <store>/current/<id>/         each file with the load that holds its rows
+    <store>/commits/<n>-<id>     marker: load <id> took effect as the n-th
+
+One load at a time may write to a store.  Nothing is deleted: rows of earlier
+loads stay until the owner of the store clears them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,26 +42,93 @@ def processed_file_name(source_file: Column) -> Column:
 
 
 def to_staging_rows(flat: DataFrame) -> DataFrame:
-    """The 22 flattened columns as text (null and '' as null) plus ``filename``."""
+    """``source_file``, the 22 flattened columns as text (null and '' as null) and ``filename``."""
     types = {f.name: f.dataType for f in flat.schema.fields}
     cols = [F.nullif(as_text(F.col(c), types[c]), F.lit("")).alias(c) for c in FLAT_COLUMNS[1:]]
-    return flat.select(*cols, processed_file_name(F.col("source_file")).alias("filename"))
+    return flat.select("source_file", *cols, processed_file_name(F.col("source_file")).alias("filename"))
 
 
-def replace_staged_files(rows: DataFrame, table_path: str) -> None:
-    """Replace, per ``filename``, the staged rows with ``rows`` in one job commit.
+def _commits(spark: SparkSession, store: str):
+    """The store's folder of markers, with its file system."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{store}/commits")
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
 
-    Files absent from ``rows`` keep their rows; loading the same rows again
-    leaves the table unchanged.
-    """
-    (
-        rows.select(*STAGING_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("filename")
-        .parquet(table_path)
-    )
+
+def _last_commit(spark: SparkSession, store: str) -> tuple[int, str | None]:
+    """Number and id of the load that took effect last; ``(0, None)`` for a new store."""
+    system, folder = _commits(spark, store)
+    if not system.exists(folder):
+        return 0, None
+    names = [status.getPath().getName() for status in system.listStatus(folder)]
+    number, _, load = max(names, default="0-").partition("-")
+    return int(number), load or None
 
 
-def read_staging(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(STAGING_SCHEMA).parquet(table_path).select(*STAGING_COLUMNS)
+def load_files(rows: DataFrame, files: DataFrame, store: str, max_length: int | None = None) -> DataFrame:
+    """Load each file of ``files (source_file)`` with its ``rows`` (:func:`to_staging_rows`), one by one.
+
+    A loaded file's rows replace its earlier ones; a file without rows is
+    skipped and clears them.  A file that holds a value of more than
+    ``max_length`` characters fails: none of its rows are staged, and what an
+    earlier load staged for it stays.  Files are told apart by
+    ``source_file``, also where two share a processed name.  Returns
+    ``source_file, filename, file_rows, status, reason, staged_rows``.
+    """
+    spark = rows.sparkSession
+    number, previous = _last_commit(spark, store)
+    load = uuid.uuid4().hex
+    too_long = F.lit(None).cast("string")
+    if max_length is not None:
+        too_long = F.coalesce(*[F.when(F.length(c) > max_length, F.lit(c)) for c in STAGING_COLUMNS])
+    rows.withColumn("too_long", too_long).write.parquet(f"{store}/rows/load={load}")
+
+    written = spark.read.parquet(f"{store}/rows/load={load}").groupBy("source_file")
+    per_file = written.agg(F.count("*").alias("file_rows"), F.min("too_long").alias("too_long"))
+    filename = processed_file_name(F.col("source_file"))
+    name_too_long = F.length(filename) > max_length if max_length is not None else F.lit(False)
+    status = (
+        F.when(F.col("file_rows") == 0, "skipped").when(F.col("too_long").isNotNull(), "failed").otherwise("loaded")
+    )
+    reason = F.when(
+        F.col("status") == "failed", F.format_string(f"%s holds more than {max_length} characters", "too_long")
+    )
+    outcomes = (
+        files.select("source_file")
+        .distinct()
+        .join(per_file, "source_file", "left")
+        .withColumn("file_rows", F.coalesce("file_rows", F.lit(0)))
+        .withColumn("too_long", F.coalesce("too_long", F.when(name_too_long, "filename")))
+        .withColumn("status", status)
+        .select(
+            "source_file",
+            filename.alias("filename"),
+            "file_rows",
+            "status",
+            reason.alias("reason"),
+            F.when(F.col("status") == "loaded", F.col("file_rows")).otherwise(0).alias("staged_rows"),
+        )
+    )
+    outcomes.write.parquet(f"{store}/outcomes/{load}")
+    outcomes = spark.read.parquet(f"{store}/outcomes/{load}")
+
+    done = outcomes.filter("status <> 'failed'").select("source_file", F.lit(load).alias("load"))
+    if previous:
+        earlier = spark.read.parquet(f"{store}/current/{previous}")
+        done = done.unionByName(earlier.join(outcomes.filter("status <> 'failed'"), "source_file", "left_anti"))
+    done.write.parquet(f"{store}/current/{load}")
+
+    system, folder = _commits(spark, store)
+    system.mkdirs(folder)
+    system.createNewFile(spark._jvm.org.apache.hadoop.fs.Path(folder, f"{number + 1:012d}-{load}"))
+    return outcomes
+
+
+def read_staging(spark: SparkSession, store: str) -> DataFrame:
+    """The staged rows of every file's current load."""
+    _, load = _last_commit(spark, store)
+    if load is None:
+        return spark.createDataFrame([], STAGING_SCHEMA)
+    current = spark.read.parquet(f"{store}/current/{load}")
+    schema = T.StructType([T.StructField("source_file", T.StringType()), *STAGING_SCHEMA, T.StructField("load", T.StringType())])
+    rows = spark.read.schema(schema).parquet(f"{store}/rows")
+    return rows.join(current, ["load", "source_file"], "left_semi").select(*STAGING_COLUMNS)

@@ -4,11 +4,8 @@ Words are maximal runs of characters that are not white space as
 ``str.split()`` sees it, characters are Unicode code points, and all
 comparisons are exact (case, punctuation and Unicode form count).
 
-Word and sentence jobs are row-local array expressions (``split``,
-``array_distinct``, ``transform``) evaluated in whole-stage code, so they
-never shuffle.  Character counts explode each text into code points and
-count with a hash aggregate whose map-side combine shrinks each document to
-its distinct characters before the shuffle.
+All jobs are row-local array and string expressions (``split``,
+``array_distinct``, ``transform``), so they never shuffle.
 """
 
 from __future__ import annotations
@@ -64,36 +61,30 @@ def title_case_and_acronym(docs: DataFrame) -> DataFrame:
     )
 
 
+def _occurrences(character: Column) -> Column:
+    return (F.length("text") - F.length(F.replace(F.col("text"), character, F.lit("")))).cast("long")
+
+
 def character_counts(docs: DataFrame) -> DataFrame:
     """Per document and distinct code point: occurrences and first 0-based position."""
-    chars = docs.where(F.col("text").isNotNull()).select(
-        "doc_id", F.posexplode(code_points("text")).alias("pos", "ch")
-    )
-    return chars.groupBy("doc_id", "ch").agg(
-        F.count(F.lit(1)).alias("n"), F.min("pos").cast("long").alias("first_pos")
+    counted = F.transform(
+        F.array_distinct(code_points("text")),
+        lambda c: F.struct(
+            c.alias("ch"), _occurrences(c).alias("n"), (F.call_function("instr", F.col("text"), c) - 1).cast("long").alias("first_pos")
+        ),
     )
+    return docs.where(F.col("text").isNotNull()).select("doc_id", F.inline(counted))
 
 
-def character_profile(docs: DataFrame, counts: DataFrame | None = None) -> DataFrame:
-    """Vowel and other counts, distinct vowels and the first character occurring once.
-
-    Vowel counts are row-local string arithmetic; the first unique character
-    comes from :func:`character_counts` (one ``min`` per document).
-    """
-    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
-    counts = counts if counts is not None else character_counts(texts)
-    first_unique = (
-        counts.where(F.col("n") == 1)
-        .groupBy("doc_id")
-        .agg(F.min(F.struct("first_pos", "ch")).alias("_u"))
-        .select("doc_id", F.col("_u.ch").alias("first_unique"))
-    )
+def character_profile(docs: DataFrame) -> DataFrame:
+    """Vowel and other counts, distinct vowels and the first character occurring once."""
     n_vowels = F.length("text") - F.length(F.translate("text", VOWELS, ""))
     distinct = sum(F.when(F.instr("text", v) > 0, 1).otherwise(0) for v in VOWELS)
-    stats = texts.select(
+    once = F.filter(F.array_distinct(code_points("text")), lambda c: _occurrences(c) == 1)
+    return docs.where(F.col("text").isNotNull()).select(
         "doc_id",
         n_vowels.cast("long").alias("vowels"),
         (F.length("text") - n_vowels).cast("long").alias("others"),
         distinct.cast("int").alias("distinct_vowels"),
+        F.get(once, F.lit(0)).alias("first_unique"),
     )
-    return stats.join(first_unique, "doc_id", "left")

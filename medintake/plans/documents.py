@@ -227,8 +227,7 @@ def run_document_load(
     else:
         manifest = document_manifest(spark, tables_dir)
     to_store, rejects = ops.split_for_load(manifest, on_missing_order)
-    records = ops.document_records(to_store, _files(spark, tables_dir), load_time or _run_time())
-    ops.store_documents(records, store_path)
+    ops.store_documents(to_store, _files(spark, tables_dir), store_path, load_time or _run_time())
     if rejects_path and on_missing_order == "reject":
         rejects.write.mode("overwrite").parquet(rejects_path)
     return file_disposition_plan(spark, tables_dir, archive_folder)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from medintake.operators import feeds as ops
-from medintake.sources.tables import read_table
+from medintake.sources.tables import read_table, session_folder
 
 
 def _specs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,6 +41,30 @@ def stringify_nullify(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.stringify_nullify(read_table(spark, tables_dir, "patient_orders"))
 
 
+#: Feeds by column spec: file names, delimiter, and whether line 1 holds names.
+FEEDS = {"demographics": ("demographics_*.txt", "|", False), "eligibility": ("eligibility_*.csv", ",", True)}
+
+
+def feed_load_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load every feed file under its column spec; returns the lines set aside, with the reason.
+
+    Sound lines go to ``<out_dir>/<spec>``, one table for each spec, the
+    others to ``<out_dir>/quarantine``.  Earlier loads under ``out_dir`` are
+    replaced.  Without it the tables last as long as the session.
+    """
+    out_dir = out_dir or session_folder(spark, "feed-load")
+    lines = read_table(spark, tables_dir, "feed_lines")
+    bad = None
+    for spec, (file_glob, delimiter, header) in FEEDS.items():
+        columns = ops.spec_columns(_specs(spark, tables_dir), spec)
+        checked = ops.check_lines(ops.select_feed_lines(lines, file_glob), columns, delimiter, header)
+        ops.table_rows(checked, columns).write.mode("overwrite").parquet(f"{out_dir}/{spec}")
+        faulty = checked.where(F.col("reason").isNotNull()).drop("fields")
+        bad = faulty if bad is None else bad.unionByName(faulty)
+    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/quarantine").select("file_name", "line_number", "line", "reason", "columnname")
+
+
 # --- DuckDB restatements -------------------------------------------------
 SPEC_VALIDATION_SQL = """
 SELECT spec_name, CAST(count(*) AS INTEGER) AS columns,

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from medintake.operators import matrix as ops
-from medintake.sources.tables import read_table, spread
+from medintake.sources.tables import read_table
 
 
 def _embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    return read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
 
 
 def matrix_transpose(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,8 +23,8 @@ def matrix_multiply(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def matrix_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Size and trace of the embedding Gram matrix; fails for a non-square matrix."""
-    return ops.matrix_trace(ops.gram_matrix(_embeddings(spark, tables_dir)))
+    """Size and trace of the embedding Gram matrix, from the squares of the embedding values."""
+    return ops.gram_trace(ops.matrix_entries(_embeddings(spark, tables_dir)))
 
 
 def vector_scale_add(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from medintake.operators import reports as ops
 from medintake.operators.ordered import DEFAULT_CHUNK_ROWS
-from medintake.sources.tables import materialize, read_table, spread
+from medintake.sources.tables import materialize, read_table
 
 
 def report_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The grid, spread over the cluster when stored in few files (regexes are CPU-heavy)."""
-    return spread(read_table(spark, tables_dir, "report_cells"))
+    return read_table(spark, tables_dir, "report_cells")
 
 
 def report_context(
@@ -292,11 +291,11 @@ FROM (
 def write_flattened_reports(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
     """Write flattened claim rows as Parquet, one folder per report file, and read them back.
 
-    The large-output counterpart of the processed workbooks: every task
-    writes its share of every report, so a very large report is written in
-    parallel, and a report's rows are found under ``source_file=<name>``.
+    Rows are first put in order of report and row number.  A report's rows
+    then lie together, in few files, and a very large report is still written
+    by many tasks.  They are found under ``source_file=<name>``.
     """
     flat = flatten_claim_report(spark, tables_dir)
-    flat.write.mode("overwrite").partitionBy("source_file").parquet(out_path)
+    flat.repartitionByRange("source_file", "rownumber").write.mode("overwrite").partitionBy("source_file").parquet(out_path)
     # The schema keeps file names as text (no partition type inference).
     return spark.read.schema(flat.schema).parquet(out_path).select(*ops.FLAT_COLUMNS)

@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from medintake.operators import reports as report_ops
 from medintake.operators import staging as ops
 from medintake.plans import reports as report_plans
-from medintake.sources import workbooks
-from medintake.sources.tables import materialize
+from medintake.sources.tables import read_table, session_folder
+
+
+def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.to_staging_rows(report_plans.flatten_claim_report(spark, tables_dir))
 
 
 def workbooks_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging rows of every processed report: 22 text columns and ``filename``."""
-    return ops.to_staging_rows(report_plans.flatten_claim_report(spark, tables_dir))
+    return _rows(spark, tables_dir).select(*ops.STAGING_COLUMNS)
+
 
+def load_staging(spark: SparkSession, tables_dir: str, store: str, max_length: int | None = None) -> DataFrame:
+    """Flatten every report and load each into the staging store; returns what became of each file."""
+    files = read_table(spark, tables_dir, "report_cells").select("source_file")
+    return ops.load_files(_rows(spark, tables_dir), files, store, max_length)
 
-def load_staging(spark: SparkSession, tables_dir: str, table_path: str) -> DataFrame:
-    """Flatten every report, replace each file's staged rows, and read the table back."""
-    ops.replace_staged_files(workbooks_to_staging(spark, tables_dir), table_path)
-    return ops.read_staging(spark, table_path)
+
+def staging_load_with_rollback(
+    spark: SparkSession, tables_dir: str, store: str | None = None, max_length: int = 2000
+) -> DataFrame:
+    """What became of each report file in a staging table of limited text width.
+
+    Without ``store`` the rows go to a new store that lasts as long as the session.
+    """
+    outcomes = load_staging(spark, tables_dir, store or session_folder(spark, "claim-staging"), max_length)
+    return outcomes.drop("reason")
 
 
 # --- DuckDB restatement --------------------------------------------------
@@ -42,59 +52,16 @@ SELECT {", ".join(_text(c) for c in _TEXT_COLS)},
 FROM ({report_plans.FLATTEN_CLAIM_REPORT_SQL})
 """
 
-
-def processed_name(source_file: str) -> str:
-    """``<stem>_processed.xlsx``, the stem being the name without its last extension."""
-    return os.path.splitext(source_file)[0] + ops.PROCESSED_SUFFIX
-
-
-def write_processed_grids(grid: DataFrame, out_dir: str, audit_path: str) -> DataFrame:
-    """Audit and flatten report grids, writing one processed workbook per report.
-
-    The per-file extraction audit is written to ``audit_path``; each report's
-    flattened rows go to ``<stem>_processed.xlsx`` in ``out_dir`` with a
-    header, ordered by ``rownumber`` then ``cptrownumber``.  Returns
-    ``(file, path, rows)`` per workbook, evaluated when the result is read.
-    """
-    report_ops.extraction_audit(grid).write.mode("overwrite").parquet(audit_path)
-    ctx = materialize(report_ops.report_context(grid), "report-context")
-    return workbooks.write_workbooks(
-        report_ops.flatten_claim_report(ctx),
-        out_dir,
-        key="source_file",
-        order=["rownumber", "cptrownumber"],
-        columns=report_ops.FLAT_COLUMNS[1:],
-        name_of=processed_name,
-    )
-
-
-def write_processed_reports(spark: SparkSession, tables_dir: str, out_dir: str, audit_path: str) -> DataFrame:
-    """:func:`write_processed_grids` over the ``report_cells`` table."""
-    return write_processed_grids(report_plans.report_cells(spark, tables_dir), out_dir, audit_path)
-
-
-def process_report_workbooks(spark: SparkSession, folder: str, out_dir: str, audit_path: str) -> DataFrame:
-    """The report job from files: decode each workbook's first sheet as an ordered grid
-    (blank rows kept), audit it, flatten it and write its processed workbook."""
-    return write_processed_grids(workbooks.read_workbook_grid(spark, folder), out_dir, audit_path)
-
-
-def load_processed_workbooks(spark: SparkSession, folder: str, staging_path: str) -> DataFrame:
-    """Stage every processed workbook of ``folder``; returns ``(filename, rows, status)`` per file.
-
-    Each file's rows replace that file's staged rows in the job's single
-    commit; a workbook that cannot be decoded is reported as failed and
-    stages nothing while the others still load.  Empty files are skipped.
-    """
-    columns = [c for c in ops.STAGING_COLUMNS if c != "filename"]
-    rows = workbooks.read_workbook_table(spark, folder, columns)
-    good = rows.where(F.col("_status") == F.lit("ok"))
-    ops.replace_staged_files(good.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in columns], "filename"), staging_path)
-    status = rows.groupBy("filename").agg(
-        F.count_if(F.col("_status") == F.lit("ok")).alias("rows"),
-        F.max(F.when(F.col("_status") != F.lit("ok"), F.col("_status"))).alias("_failure"),
-    )
-    outcome = F.coalesce(
-        F.col("_failure"), F.when(F.col("rows") == 0, F.lit("skipped: empty")).otherwise(F.lit("loaded"))
-    )
-    return status.select("filename", "rows", outcome.alias("status"))
+STAGING_LOAD_SQL = f"""
+WITH flat AS ({WORKBOOKS_TO_STAGING_SQL.replace("AS filename", "AS filename, source_file")}),
+files AS (SELECT source_file, count(*) AS file_rows,
+  max(greatest({", ".join(f"coalesce(length({c}), 0)" for c in ops.STAGING_COLUMNS)})) AS longest FROM flat GROUP BY ALL),
+every_file AS (
+  SELECT DISTINCT source_file, CASE WHEN regexp_matches(regexp_extract(source_file, '^(.*)\\.[^.]*$', 1), '[^.]')
+    THEN regexp_extract(source_file, '^(.*)\\.[^.]*$', 1) ELSE source_file END || '_processed.xlsx' AS filename
+  FROM report_cells)
+SELECT source_file, filename, coalesce(file_rows, 0) AS file_rows,
+  CASE WHEN file_rows IS NULL THEN 'skipped' WHEN longest > 2000 THEN 'failed' ELSE 'loaded' END AS status,
+  CASE WHEN longest <= 2000 THEN file_rows ELSE 0 END AS staged_rows
+FROM every_file LEFT JOIN files USING (source_file)
+"""

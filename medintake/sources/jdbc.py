@@ -169,7 +169,7 @@ def load_files_through_stage(
             publish_in_one_transaction(spark, url, [sql], properties)
             results.append((name, n, "loaded"))
         except Exception as exc:  # the file is rolled back; the others go on
-            results.append((name, 0, f"failed: {exc}"[:500]))
+            results.append((name, 0, f"failed: {exc}"))
     return spark.createDataFrame(results, "filename string, rows long, status string")
 
 

@@ -23,34 +23,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after proving it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A side that is larger is
-    returned unchanged, so the planner falls back to a shuffle join (and AQE
-    may still broadcast it if the runtime size turns out small).
-    """
-    from pyspark.sql import functions as F
-
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its input has too few partitions.
-
-    CPU-heavy row work (regexes over long text, array functions) runs in
-    the scan's tasks.  A table stored as a few large unsplittable files
-    would put that work on a few cores; this spreads it out.  When the
-    input already has at least ``min_partitions`` partitions (the default
-    parallelism by default), as a large table does, nothing is added.
-    """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
+def session_folder(spark: SparkSession, label: str) -> str:
+    """Create a folder below the session's checkpoint folder that goes when the session ends."""
+    folder = f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -60,13 +40,8 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     whose windows are expensive) is computed once instead of once per
     branch, and its lineage is cut, so a lost executor recomputes from the
     written table.  The copy is columnar, so each branch reads only its
-    columns.  Without ``spark.checkpoint.dir`` the plan is returned as it is.
+    columns.  It goes when the session ends.
     """
-    spark = df.sparkSession
-    try:
-        base = checkpoint_dir(spark)
-    except ValueError:
-        return df
-    path = f"{base}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    folder = session_folder(df.sparkSession, label)
+    df.write.mode("append").parquet(folder)
+    return df.sparkSession.read.parquet(folder)

@@ -17,6 +17,8 @@ store's ``full_path`` column.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,31 +79,44 @@ def landed_file_stream(spark: SparkSession, folder: str, glob: str | None = None
     )
 
 
-def intake_batch(batch: DataFrame, orders: DataFrame) -> DataFrame:
-    """Finished, parsable files of one batch with their account's latest order."""
-    finished = batch.where(~F.col("path").rlike(PARTIAL_SUFFIX)).dropDuplicates(["path"])
-    manifest = doc_ops.document_manifest(finished, orders, extra=["landed_at", "content"], only_named_accounts=True)
-    return manifest.withColumnRenamed("content", "document").select(*STORE_COLUMNS)
+def intake_manifest(batch: DataFrame, orders: DataFrame) -> DataFrame:
+    """Finished, parsable files of one batch, each path once, with their account's latest order."""
+    finished = batch.where(~F.col("path").rlike(PARTIAL_SUFFIX)).groupBy("path").agg(F.min("landed_at").alias("landed_at"))
+    return doc_ops.document_manifest(finished, orders, extra=["landed_at"], only_named_accounts=True)
+
+
+def with_bytes(manifest: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows to store: the manifest with each file's content, joined once by path."""
+    content = batch.select(F.col("path").alias("full_path"), "landed_at", F.col("content").alias("document"))
+    joined = manifest.join(content, (manifest.full_path == content.full_path) & manifest.landed_at.eqNullSafe(content.landed_at))
+    rows = joined.select(*[manifest[c] for c in manifest.columns], "document")
+    return rows.dropDuplicates(["full_path"]).select(*STORE_COLUMNS)
 
 
 def start_file_intake(
     stream: DataFrame,
-    orders: DataFrame,
+    read_orders: Callable[[], DataFrame],
     store_path: str,
     checkpoint_path: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start the intake query; with ``available_now`` it stops once caught up."""
+    """Start the intake query; with ``available_now`` it stops once caught up.
+
+    ``read_orders`` is called for every batch, so orders that are added while
+    the query runs are seen.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = intake_batch(batch, orders)
+        manifest = intake_manifest(batch, read_orders())
         stored = doc_ops.read_if_exists(batch.sparkSession, store_path)
         if stored is not None:
             # A path stored by an earlier batch (a file landed again) is not stored twice.
             earlier = stored.where(F.col("batch_id") != F.lit(batch_id)).select("full_path")
-            rows = rows.join(earlier, "full_path", "left_anti")
-        rows.write.mode("overwrite").parquet(f"{store_path}/batch_id={batch_id}")
+            manifest = manifest.join(earlier, "full_path", "left_anti")
+            if manifest.isEmpty():
+                return
+        with_bytes(manifest, batch).write.mode("overwrite").parquet(f"{store_path}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     if available_now:

@@ -2,9 +2,8 @@
 
 Report grids arrive as Parquet files of ``(source_file, rownumber, c0..c14)``
 rows, each landed file holding whole reports.  Every micro-batch is
-flattened, audited and staged; staging replaces each report's rows by
-``filename`` (dynamic partition overwrite), so a replayed batch or a
-re-delivered report leaves one copy of its rows.  The checkpoint keeps the
+flattened, audited and staged; a report's rows replace its earlier ones, so a
+replayed batch or a re-delivered report leaves one copy of its rows.  The checkpoint keeps the
 set of files already processed across stops and restarts.
 """
 
@@ -33,14 +32,14 @@ def report_grid_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
 
 def stage_report_batch(batch: DataFrame, staging_path: str, audit_path: str, batch_id: int) -> None:
     """Flatten, audit and stage the whole reports of one micro-batch."""
-    grid = batch.persist()
+    audit = report_ops.extraction_audit(batch).withColumn("batch_id", F.lit(batch_id))
+    audit.write.mode("overwrite").parquet(f"{audit_path}/batch_id={batch_id}")
+    context = report_ops.report_context(batch).persist()
     try:
-        audit = report_ops.extraction_audit(grid).withColumn("batch_id", F.lit(batch_id))
-        audit.write.mode("overwrite").parquet(f"{audit_path}/batch_id={batch_id}")
-        flat = report_ops.flatten_claim_report(report_ops.report_context(grid))
-        staging_ops.replace_staged_files(staging_ops.to_staging_rows(flat), staging_path)
+        flat = report_ops.flatten_claim_report(context)
+        staging_ops.load_files(staging_ops.to_staging_rows(flat), batch.select("source_file"), staging_path)
     finally:
-        grid.unpersist()
+        context.unpersist()
 
 
 def start_report_staging(

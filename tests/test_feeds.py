@@ -110,3 +110,31 @@ def test_timestamps_keep_their_clock_time(spark):
         assert tuple(ops.stringify_nullify(rows).first()) == ("2024-03-10 02:30:00", "2024-03-10 02:30:00.500000")
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_lines_that_break_their_spec(spark):
+    # Made-up feed lines, one for each fault and some sound ones.
+    columns = [ops.SpecColumn(1, "name", "StringType", False, "name"), ops.SpecColumn(2, "age", "IntegerType", True, "age")]
+    cases = {
+        "a|1": None, "a|": None, '"a|b"|2\r': None, '"say ""hi"""|+3': None, 'a"b|4': None, "": None, "\r": None,
+        '"a|1': ("bad_quote", None), '"a"b|1': ("bad_quote", None), '"a""|1': ("bad_quote", None),
+        "a": ("field_count", None), "a|1|": ("field_count", None), "|1": ("missing", "name"), '""|x': ("missing", "name"),
+        "a| 1": ("not_integer", "age"), "a|2147483648": ("not_integer", "age"), "a|1\r\r": ("not_integer", "age"),
+    }
+    lines = spark.createDataFrame([("f", i + 2, line) for i, line in enumerate(cases)], "file_name string, line_number long, line string")
+    checked = ops.check_lines(lines, columns, "|", header=True)
+    got = {r.line: (r.reason, r.columnname) for r in checked.collect() if r.reason}
+    assert got == {line: fault for line, fault in cases.items() if fault}
+    loaded = [tuple(r) for r in ops.table_rows(checked, columns).collect()]
+    assert sorted(loaded, key=str) == sorted([("a", 1), ("a", None), ("a|b", 2), ('say "hi"', 3), ('a"b', 4)], key=str)
+
+
+def test_every_line_is_loaded_or_set_aside(spark, small_dir, scratch_dir):
+    bad = plans.feed_load_quarantine(spark, small_dir, scratch_dir)
+    loaded = sum(spark.read.parquet(f"{scratch_dir}/{spec}").count() for spec in plans.FEEDS)
+    lines = spark.read.parquet(f"{small_dir}/feed_lines.parquet")
+    text = F.regexp_replace("line", r"\r\z", "")
+    header = F.col("file_name").startswith("eligibility_") & (F.col("line_number") == 1)
+    known = F.col("file_name").rlike(r"^(eligibility_.*\.csv|demographics_.*\.txt)$")
+    assert loaded + bad.count() == lines.where(known & ~header & (text != "")).count()
+    assert bad.count() > 0

@@ -66,11 +66,11 @@ def test_landed_file_stream_restarts(spark, scratch_dir):
     # Made-up document bytes.
     _write(landing, "lab_42_1.pdf", b"a")
     _write(landing, "lab_42_2.pdf.crdownload", b"partial")
-    file_intake.start_file_intake(file_intake.landed_file_stream(spark, landing), orders, store, ckpt).awaitTermination()
+    file_intake.start_file_intake(file_intake.landed_file_stream(spark, landing), lambda: orders, store, ckpt).awaitTermination()
     _write(landing, "note_7_1.PDF", b"b")
     _write(landing, "note_x_1.pdf", b"c")
-    file_intake.start_file_intake(file_intake.landed_file_stream(spark, landing), orders, store, ckpt).awaitTermination()
-    file_intake.start_file_intake(file_intake.landed_file_stream(spark, landing), orders, store, ckpt).awaitTermination()
+    file_intake.start_file_intake(file_intake.landed_file_stream(spark, landing), lambda: orders, store, ckpt).awaitTermination()
+    file_intake.start_file_intake(file_intake.landed_file_stream(spark, landing), lambda: orders, store, ckpt).awaitTermination()
     got = sorted((r.filename, r.account_number, r.max_order_id, bytes(r.document)) for r in file_intake.read_intake_store(spark, store).collect())
     assert got == [("lab_42_1.pdf", "42", 9, b"a"), ("note_7_1.PDF", "7", 3, b"b")]
     assert file_intake.read_intake_store(spark, store).where(F.col("landed_at").isNull()).count() == 0
@@ -86,20 +86,6 @@ def test_relanded_path_is_stored_once(spark, scratch_dir):
     again = spark.createDataFrame([("/in/a_42_1.pdf", dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 2), 1, b"y")], schema)
     for part in (first, again):
         part.write.mode("append").parquet(records)
-        file_intake.start_file_intake(file_intake.landed_record_stream(spark, records), orders, store, ckpt).awaitTermination()
+        file_intake.start_file_intake(file_intake.landed_record_stream(spark, records), lambda: orders, store, ckpt).awaitTermination()
     got = file_intake.read_intake_store(spark, store).collect()
     assert [(r.full_path, bytes(r.document)) for r in got] == [("/in/a_42_1.pdf", b"x")]
-
-
-def test_spread_and_bounded_broadcast(spark):
-    from medintake.sources.tables import bounded_broadcast, spread
-
-    parallel = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == parallel
-    many = spark.range(100).repartition(parallel * 2)
-    assert spread(many) is many
-    small = spark.range(10)
-    plan = small.join(bounded_broadcast(spark.range(5), 5), "id")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-    assert bounded_broadcast(spark.range(6), 5).count() == 6

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from medintake.operators import staging as staging_ops
@@ -21,20 +23,50 @@ def test_processed_names(spark):
     assert got == ["a_processed.xlsx", "a.b_processed.xlsx", "noext_processed.xlsx", ".hidden_processed.xlsx"]
 
 
-def test_replace_by_file_is_idempotent(spark, small_dir, scratch_dir):
-    table = f"{scratch_dir}/staging"
-    rows = plans.workbooks_to_staging(spark, small_dir).persist()
-    once = spark_rows(rows)
-    staging_ops.replace_staged_files(rows, table)
-    staging_ops.replace_staged_files(rows, table)
-    assert spark_rows(staging_ops.read_staging(spark, table)) == once
-    first = rows.select("filename").first().filename
-    changed = rows.where(F.col("filename") == first).limit(1)
-    staging_ops.replace_staged_files(changed, table)
-    after = staging_ops.read_staging(spark, table)
-    assert after.where(F.col("filename") == first).count() == 1
-    assert spark_rows(after.where(F.col("filename") != first)) == spark_rows(rows.where(F.col("filename") != first))
-    rows.unpersist()
+def _rows(spark, *files):
+    """Staging rows (source_file, text) of made-up reports; all other columns are null."""
+    data = [(name, text) for name, texts in files for text in texts]
+    rows = spark.createDataFrame(data, "source_file string, FirstName string")
+    nulls = [F.lit(None).cast("string").alias(c) for c in staging_ops.STAGING_COLUMNS if c not in ("FirstName", "filename")]
+    names = spark.createDataFrame([(name,) for name, _ in files], "source_file string")
+    name = staging_ops.processed_file_name(F.col("source_file")).alias("filename")
+    return rows.select("source_file", "FirstName", *nulls, name), names
+
+
+def _staged(spark, store):
+    return sorted((r.filename, r.FirstName) for r in staging_ops.read_staging(spark, store).collect())
+
+
+def test_each_file_loads_on_its_own(spark, scratch_dir):
+    store = f"{scratch_dir}/store"
+    assert _staged(spark, store) == []
+    staging_ops.load_files(*_rows(spark, ("a.xls", ["a1", "a2"]), ("a.xlsx", ["x"]), ("b.xls", ["b"])), store)
+    before = staging_ops.read_staging(spark, store)
+    first = [("a_processed.xlsx", "a1"), ("a_processed.xlsx", "a2"), ("a_processed.xlsx", "x"), ("b_processed.xlsx", "b")]
+    assert _staged(spark, store) == first
+    # b now holds a value that does not fit, a.xls has no rows any more, and c is new.
+    again = _rows(spark, ("a.xls", []), ("b.xls", ["fits", "b" * 21]), ("c.xls", ["c"]))
+    outcome = staging_ops.load_files(*again, store, max_length=20)
+    assert {r.source_file: (r.status, r.file_rows, r.staged_rows) for r in outcome.collect()} == {
+        "a.xls": ("skipped", 0, 0), "b.xls": ("failed", 2, 0), "c.xls": ("loaded", 1, 1),
+    }
+    assert [r.reason for r in outcome.collect() if r.reason] == ["FirstName holds more than 20 characters"]
+    assert _staged(spark, store) == [("a_processed.xlsx", "x"), ("b_processed.xlsx", "b"), ("c_processed.xlsx", "c")]
+    # A reader that began before the load still sees the rows of then.
+    assert sorted((r.filename, r.FirstName) for r in before.collect()) == first
+
+
+def test_unfinished_load_is_not_seen(spark, scratch_dir):
+    store = f"{scratch_dir}/store"
+    staging_ops.load_files(*_rows(spark, ("a.xls", ["old"])), store)
+    rows, _ = _rows(spark, ("a.xls", ["new"]))
+    rows.write.parquet(f"{store}/rows/load=stopped")
+    assert _staged(spark, store) == [("a_processed.xlsx", "old")]
+
+
+def test_load_outcomes_match_restatement(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        assert_same(plans.staging_load_with_rollback(spark, folder), plans.STAGING_LOAD_SQL, folder)
 
 
 def test_report_stream_survives_restarts(spark, small_dir, scratch_dir):
@@ -60,7 +92,7 @@ def test_file_intake_stream_survives_restarts(spark, small_dir, scratch_dir):
     cut = files.select(F.percentile_approx("landed_at", 0.5)).first()[0]
     for part in (files.where(F.col("landed_at") < F.lit(cut)), files.where(F.col("landed_at") >= F.lit(cut))):
         part.write.mode("append").parquet(records)
-        q = file_intake.start_file_intake(file_intake.landed_record_stream(spark, records, 1), orders, store, ckpt)
+        q = file_intake.start_file_intake(file_intake.landed_record_stream(spark, records, 1), lambda: orders, store, ckpt)
         q.awaitTermination()
     got = file_intake.read_intake_store(spark, store)
     assert got.count() == got.select("full_path").distinct().count()
@@ -69,6 +101,18 @@ def test_file_intake_stream_survives_restarts(spark, small_dir, scratch_dir):
 
 
 def test_load_staging_job(spark, small_dir, scratch_dir):
-    table = f"{scratch_dir}/staging_job"
-    staged = plans.load_staging(spark, small_dir, table)
-    assert spark_rows(staged) == spark_rows(plans.workbooks_to_staging(spark, small_dir))
+    store = f"{scratch_dir}/staging_job"
+    plans.load_staging(spark, small_dir, store)
+    assert spark_rows(staging_ops.read_staging(spark, store)) == spark_rows(plans.workbooks_to_staging(spark, small_dir))
+
+
+def test_intake_sees_orders_added_later(spark, scratch_dir):
+    records, store, ckpt = (f"{scratch_dir}/{n}" for n in ("records", "store", "ckpt"))
+    orders = [spark.createDataFrame([(n, "42")], "order_id long, account string") for n in (1, 5)]
+    at = dt.datetime(2024, 1, 1)
+    for n in (1, 2):
+        row = (f"/in/a_42_{n}.pdf", at, at, 1, b"x")
+        spark.createDataFrame([row], file_intake.FILE_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(records)
+    stream = file_intake.landed_record_stream(spark, records, 1)
+    file_intake.start_file_intake(stream, lambda: orders.pop(0), store, ckpt).awaitTermination()
+    assert sorted(r.max_order_id for r in file_intake.read_intake_store(spark, store).collect()) == [1, 5]
