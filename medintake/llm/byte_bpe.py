@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from medintake.llm import pretokens, spans
+from medintake.llm.packing import pack, unpack
+from medintake.sources.tables import materialize
 
 LETTER, NUMBER, OTHER, SPACE = range(4)
 
@@ -137,14 +139,14 @@ def encode(docs: DataFrame, ranks_path: str, common_pieces: int = COMMON_WORDS)
     spark = docs.sparkSession
     rest = [c for c in docs.columns if c.lower() not in ("text", "ids", "digest", "parts", "gaps", "rare")]
     rows = pretokens.with_digest(docs.select("text", *rest))
-    words = word_ids(docs, ranks).checkpoint()
+    words = materialize(word_ids(docs, ranks), "word-ids")
     keys, lists = pretokens.common(words, "ids", common_pieces)
     packed = np.min_scalar_type(max(ranks.values(), default=0))
     offsets, values = _flat(lists)
     known = spark.sparkContext.broadcast((keys, offsets.astype(np.int32), values.astype(packed)))
 
     def encode_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``parts``: ids of common words, compressed; ``gaps``: where each other word belongs, and its hash."""
+        """``parts``: ids of common words; ``gaps``: where each other word belongs, and its rank among their hashes."""
         keys, offsets, values = known.value
         codec = pa.Codec("zstd")
         for batch in batches:
@@ -158,14 +160,14 @@ def encode(docs: DataFrame, ranks_path: str, common_pieces: int = COMMON_WORDS)
                 done = np.append(0, end)[np.append(0, np.cumsum(hit))]  # ids before each word
                 row_start = np.searchsorted(found.row, np.arange(block.last - block.first + 1))
                 missing = np.flatnonzero(~hit)
-                gap = np.zeros(len(missing), dtype=[("at", np.uint32), ("key", np.uint64)])
-                gap["at"] = done[missing] - done[row_start][found.row[missing]]
-                gap["key"] = key[missing]
+                place = done[missing] - done[row_start][found.row[missing]]
                 gap_start = np.searchsorted(missing, row_start)
                 for i in range(block.last - block.first):
                     part = ids[done[row_start[i]] : done[row_start[i + 1]]].tobytes()
                     parts.append(len(part).to_bytes(8) + codec.compress(part, asbytes=True))
-                    gaps.append(gap[gap_start[i] : gap_start[i + 1]].tobytes())
+                    own = slice(gap_start[i], gap_start[i + 1])
+                    _, rank = np.unique(key[missing[own]], return_inverse=True)
+                    gaps.append(pack(np.concatenate([np.diff(place[own], prepend=0), rank]).astype(np.uint64)))
             columns = [*batch.columns[1:], pa.array(parts, pa.binary()), pa.array(gaps, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[1:], "parts", "gaps"])
 
@@ -176,15 +178,14 @@ def encode(docs: DataFrame, ranks_path: str, common_pieces: int = COMMON_WORDS)
             texts = zip(*(batch.column(c).to_pylist() for c in ("parts", "gaps", "rare")), strict=True)
             for parts, gaps, rare in texts:
                 ids = np.frombuffer(codec.decompress(parts[8:], int.from_bytes(parts[:8])), dtype=packed)
-                if gaps:
-                    gap = np.frombuffer(gaps, dtype=[("at", np.uint32), ("key", np.uint64)])
+                if rare:
+                    steps, rank = unpack(gaps).astype(np.int64).reshape(2, -1)
                     names = [x["piece"] for x in rare]
                     ends = np.cumsum([len(x) for x in names])
                     data = np.frombuffer(b"".join(names), dtype=np.uint8)
-                    keys = spans.hashes(data, np.append(0, ends[:-1]), ends).tolist()
-                    lists = dict(zip(keys, (x["ids"] for x in rare), strict=True))
-                    added = [lists[k] for k in gap["key"].tolist()]
-                    where = np.repeat(gap["at"].astype(np.int64), [len(x) for x in added])
+                    order = np.argsort(spans.hashes(data, np.append(0, ends[:-1]), ends))
+                    added = [rare[k]["ids"] for k in order[rank].tolist()]
+                    where = np.repeat(np.cumsum(steps), [len(x) for x in added])
                     ids = np.insert(ids, where, np.concatenate(added))
                 out.append(ids.astype(np.int32))
             end = np.cumsum([0, *map(len, out)], dtype=np.int32)
