@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medintake.llm import pretokens, spans
+from medintake.sources.tables import materialize
 
 #: UTF-8 bytes of the mark that a model writes for a space.
 SPACE_MARK = "▁".encode()
@@ -74,7 +75,7 @@ def count_tokens(docs: DataFrame, model_path: str, common_pieces: int = pretoken
     spark = docs.sparkSession
     rest = [c for c in docs.columns if c.lower() not in ("text", "n_bytes", "n_tokens", "digest")]
     rows = pretokens.with_digest(docs.select("text", *rest))
-    lengths = piece_lengths(docs, model).checkpoint()
+    lengths = materialize(piece_lengths(docs, model), "piece-lengths")
     keys, counts = pretokens.common(lengths, "n_tokens", common_pieces)
     known = spark.sparkContext.broadcast((keys, counts.to_numpy(zero_copy_only=False)))
 
