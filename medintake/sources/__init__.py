@@ -1 +1 @@
-"""Reading and writing: Parquet tables, file folders, feeds, workbooks and JDBC."""
+"""Reading and writing: Parquet tables, file folders, feeds and JDBC."""
