@@ -5,17 +5,20 @@ lies.  Among the ``gram``-byte strings inside it, the one with the smallest
 hash is its anchor; equal strings have equal anchors at equal places, so only
 surroundings of anchors that occur more than once need comparing:
 
-1. anchors are counted, and the repeated ones are marked in a bitmap of fixed
-   size that every task receives (a false mark only costs time);
-2. marked anchors travel with the bytes around them to the part that owns
-   their hash, which sorts every string around them and marks all but the
-   first of equal ones;
-3. the marked places return to their documents.
+1. anchors are counted; those that occur again, and those among them whose
+   surroundings differ, are marked in two bitmaps of fixed size that every
+   task receives (a false mark only costs time);
+2. places of repeated anchors travel to the part that owns their hash.  Where
+   the whole surroundings stood before, all of them go.  Bytes travel only
+   for anchors with differing surroundings, once for each of these, and every
+   string in them is compared;
+3. the ranges found return to their documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +26,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medintake.llm import spans
-from medintake.llm.packing import pack, unpack
+from medintake.llm.packing import compress, decompress, pack, unpack
+from medintake.llm.pretokens import look_up
 
 #: Bits of the bitmap of repeated anchors: 32 MB.
 BITMAP_BITS = 28
 
 #: Anchors gathered by a task before it sends them.
-ANCHORS_AT_ONCE = 1 << 16
+ANCHORS_AT_ONCE = 1 << 18
+
+
+class Anchors(NamedTuple):
+    """Text index, byte position, bytes of context before and from it, and hashes of the anchor and of its context."""
+
+    row: np.ndarray
+    at: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+    key: np.ndarray
+    context: np.ndarray
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -41,22 +56,25 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values if span == width else pick(values[: len(values) - (width - span)], values[width - span :])
 
 
-def anchors(block: spans.Block, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text index, byte position and hash of every anchor of a block."""
+def anchors(block: spans.Block, length: int, gram: int) -> Anchors:
+    """Every anchor of a block with what surrounds it."""
     size = len(block.data)
     if size < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    start = np.arange(size - gram + 1)
-    key = spans.hashes(block.data, start, start + gram)
+        return Anchors(*[np.zeros(0, np.int64)] * 4, *[np.zeros(0, np.uint64)] * 2)
+    key = spans.rolling_hashes(block.data, gram)
+    rank = (key >> np.uint64(32)).astype(np.uint32)
     width = length - gram + 1
-    least = _sliding(key, width, np.minimum)  # for each start of a string, its smallest hash
-    row = np.repeat(np.arange(block.last - block.first), np.diff(block.offsets))
-    inside = row[: len(least)] == row[length - 1 :]
-    least = np.where(inside, least, np.uint64(0))
-    padding = np.zeros(width - 1, dtype=np.uint64)
+    least = _sliding(rank, width, np.minimum)  # for each start of a string, its smallest hash
+    for edge in block.offsets[1:-1].tolist():  # no string crosses from one text into the next
+        least[max(0, edge - length + 1) : edge] = 0
+    padding = np.zeros(width - 1, dtype=np.uint32)
     most = _sliding(np.concatenate([padding, least, padding]), width, np.maximum)
-    at = np.flatnonzero((most == key) & (key > 0))
-    return row[at], at, key[at]
+    at = np.flatnonzero((most == rank) & (rank > 0))
+    row = spans.rows_of(block, at)
+    before = np.minimum(length - gram, at - block.offsets[row])
+    after = np.minimum(length, block.offsets[row + 1] - at)
+    context = spans.mix(spans.hashes(block.data, at - before, at + after) + before.astype(np.uint64))
+    return Anchors(row, at, before, after, key[at], context)
 
 
 def _parts_of(key: np.ndarray, parts: int) -> np.ndarray:
@@ -67,96 +85,171 @@ def _bits(key: np.ndarray) -> np.ndarray:
     return (key >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
 
 
-def repeated_anchors(docs: DataFrame, length: int, gram: int) -> np.ndarray:
-    """Bitmap over the leading bits of anchor hashes, set where an anchor occurs more than once."""
+def _marked(bitmap: np.ndarray, key: np.ndarray) -> np.ndarray:
+    bit = _bits(key)
+    return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _cuts(part: np.ndarray, parts: int) -> list[slice]:
+    """Where each part lies in the sorted array ``part``."""
+    edges = np.searchsorted(part, np.arange(parts + 1)).tolist()
+    return [slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+
+
+def repeated_anchors(docs: DataFrame, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bitmaps over the leading bits of anchor hashes: anchors that occur again, and those in different contexts."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flush() -> pa.RecordBatch:
+            key, context = (np.concatenate(x) for x in zip(*held, strict=True))
+            order = np.lexsort((context, key))
+            key, context = key[order], context[order]
+            third = (key[2:] == key[:-2]) & (context[2:] == context[:-2])
+            key, context = (x[np.append([True, True], ~third)[: len(x)]] for x in (key, context))
+            used = [(p, s) for p, s in enumerate(_cuts(_parts_of(key, parts), parts)) if s.stop > s.start]
+            columns = [
+                pa.array([p for p, _ in used], pa.int64()),
+                pa.array([pack(key[s], sort=True) for _, s in used], pa.binary()),
+                pa.array([pack(context[s]) for _, s in used], pa.binary()),
+            ]
+            return pa.RecordBatch.from_arrays(columns, ["part", "keys", "contexts"])
+
+        held, size = [], 0
         for batch in batches:
-            found = [anchors(block, length, gram)[2] for block in spans.blocks(batch.column(0))]
-            key = np.sort(np.concatenate([*found, np.zeros(0, np.uint64)]))
-            cuts = np.searchsorted(_parts_of(key, parts), np.arange(parts + 1)).tolist()
-            used = [(p, pack(key[a:b], sort=True)) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-            columns = [pa.array([u[0] for u in used], pa.int64()), pa.array([u[1] for u in used], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["part", "keys"])
+            for block in spans.blocks(batch.column(0)):
+                found = anchors(block, length, gram)
+                held.append((found.key, found.context))
+                size += len(found.key)
+                if size >= ANCHORS_AT_ONCE:
+                    yield flush()
+                    held, size = [], 0
+        if size:
+            yield flush()
 
     def mark(table: pa.Table) -> pa.Table:
-        key = np.sort(np.concatenate([unpack(x, sort=True) for x in table["keys"].to_pylist()]))
-        bits = np.unique(_bits(key[1:][key[1:] == key[:-1]]))
-        return pa.table({"bits": pa.array([pack(bits.astype(np.uint64), sort=True)], pa.binary())})
+        key = np.concatenate([unpack(x, sort=True) for x in table["keys"].to_pylist()])
+        context = np.concatenate([unpack(x) for x in table["contexts"].to_pylist()])
+        order = np.argsort(key)
+        key, context = key[order], context[order]
+        again = key[1:] == key[:-1]
+        differs = again & (context[1:] != context[:-1])
+        bits = [pack(np.unique(_bits(key[1:][x])).astype(np.uint64), sort=True) for x in (again, differs)]
+        return pa.table({name: pa.array([x], pa.binary()) for name, x in zip(("again", "differs"), bits, strict=True)})
+
+    keyed = docs.select("text").mapInArrow(send, "part long, keys binary, contexts binary")
+    bitmaps = np.zeros((2, 1 << BITMAP_BITS - 3), dtype=np.uint8)
+    for row in keyed.groupBy("part").applyInArrow(mark, "again binary, differs binary").toLocalIterator():
+        for bitmap, packed in zip(bitmaps, row, strict=True):
+            bits = unpack(bytes(packed), sort=True).astype(np.int64)
+            for place in range(8):
+                bitmap[bits[bits & 7 == place] >> 3] |= 1 << place
+    return bitmaps[0], bitmaps[1]
 
-    keyed = docs.select("text").mapInArrow(send, "part long, keys binary")
-    bitmap = np.zeros(1 << BITMAP_BITS, dtype=bool)
-    for row in keyed.groupBy("part").applyInArrow(mark, "bits binary").toLocalIterator():
-        bitmap[unpack(bytes(row["bits"]), sort=True).astype(np.int64)] = True
-    return np.packbits(bitmap)
+
+def first_places(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Split columns of ``places`` (id, tag, position, before, after, context, ...): first of each context, and later ones.
+
+    Copies of a row stand at one place, which is returned once.
+    """
+    places = places[:, np.lexsort((places[2], places[1], places[0], places[5]))]
+    new = np.ones(places.shape[1], dtype=bool)
+    new[1:] = places[5, 1:] != places[5, :-1]
+    start = np.flatnonzero(new)
+    first = np.repeat(start, np.diff(np.append(start, len(new))))
+    return places[:, start], places[:, (places[:3] != places[:3, first]).any(axis=0)]
+
+
+def _covered(places: np.ndarray) -> np.ndarray:
+    """Id, tag, first and last byte (exclusive) of whole contexts."""
+    return np.stack([places[0], places[1], places[2] - places[3], places[2] + places[4]])
 
 
 def repeated_ranges(docs: DataFrame, length: int, gram: int) -> DataFrame:
     """Byte ranges of ``docs (_id, _tag, text)`` covered by strings that start earlier: ``_id, _tag, first, last``."""
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bitmap = spark.sparkContext.broadcast(repeated_anchors(docs, length, gram))
+    bitmaps = spark.sparkContext.broadcast(repeated_anchors(docs, length, gram))
     side = length - gram
-    wide = 2 * side + gram
+    wide = side + length
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = bitmap.value
+        def flush() -> pa.RecordBatch:
+            first, later = first_places(np.concatenate([places for places, _, _ in held], axis=1))
+            ranges = _covered(later)
+            first = first[:, np.argsort(first[6].view(np.uint64))]
+            near = np.concatenate([near for _, _, near in held])
+            near_key = np.concatenate([key for _, key, _ in held])
+            near_order = np.argsort(near_key)
+            own = _cuts(_parts_of(first[6].view(np.uint64), parts), parts)
+            around = _cuts(_parts_of(near_key[near_order], parts), parts)
+            rows = [
+                (
+                    p,
+                    pack(first[:6, own[p]].ravel().view(np.uint64)),
+                    pack(ranges[:, p::parts].ravel().view(np.uint64)),  # nothing left to compare, so any part will do
+                    compress(near[near_order[around[p]]].tobytes()),
+                )
+                for p in range(parts)
+                if own[p].stop > own[p].start or p < ranges.shape[1]
+            ]
+            kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+            columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+            return pa.RecordBatch.from_arrays(columns, ["part", "places", "ranges", "bytes"])
+
+        repeated, varied = bitmaps.value
+        held, size = [], 0
         for batch in batches:
             ids, tags = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
             for block in spans.blocks(batch.column(2)):
-                row, at, key = anchors(block, length, gram)
-                bit = _bits(key)
-                hit = np.flatnonzero(marked[bit >> 3] >> (7 - (bit & 7)) & 1)
-                hit = hit[np.argsort(key[hit])]
-                row, at, key = row[hit], at[hit], key[hit]
-                before = np.minimum(side, at - block.offsets[row])
-                after = np.minimum(side + gram, block.offsets[row + 1] - at)
-                around = np.pad(block.data, (side, side + gram))
-                part = _parts_of(key, parts)
-                cuts = np.searchsorted(part, np.arange(parts + 1)).tolist()
-                used = [(p, slice(a, b)) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-                numbers = [ids[row + block.first], tags[row + block.first], at - block.offsets[row], before, after]
-                near = lambda s: around[at[s][:, None] + np.arange(wide)].tobytes()
-                columns = [
-                    pa.array([p for p, _ in used], pa.int64()),
-                    pa.array([pack(np.concatenate([n[s].astype(np.int64) for n in numbers]).view(np.uint64)) for _, s in used], pa.binary()),
-                    pa.array([pa.compress(near(s), "zstd", asbytes=True) for _, s in used], pa.binary()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["part", "numbers", "bytes"])
+                found = anchors(block, length, gram)
+                hit = _marked(repeated, found.key)
+                row, at, before, after, key, context = (x[hit] for x in found)
+                places = [ids[row + block.first], tags[row + block.first], at - block.offsets[row], before, after]
+                _, distinct = np.unique(context, return_index=True)
+                distinct = distinct[_marked(varied, key[distinct])]
+                around = np.pad(block.data, (side, length))[at[distinct][:, None] + np.arange(wide)]
+                names = context[distinct].view(np.uint8).reshape(-1, 8)
+                held.append(
+                    (np.stack([*places, context.view(np.int64), key.view(np.int64)]), key[distinct], np.hstack([around, names]))
+                )
+                size += len(row)
+                if size >= ANCHORS_AT_ONCE:
+                    yield flush()
+                    held, size = [], 0
+        if size:
+            yield flush()
 
     def compare(table: pa.Table) -> pa.Table:
-        numbers = [unpack(x).view(np.int64).reshape(5, -1) for x in table["numbers"].to_pylist()]
-        raw = [
-            np.frombuffer(pa.decompress(x, n.shape[1] * wide, "zstd", asbytes=True), np.uint8).reshape(-1, wide)
-            for x, n in zip(table["bytes"].to_pylist(), numbers, strict=True)
-        ]
-        doc, tag, at, before, after = np.concatenate(numbers, axis=1)
-        order = np.lexsort((at, tag, doc))
-        doc, tag, at, before, after = (x[order] for x in (doc, tag, at, before, after))
-        near = np.concatenate(raw)[order]
-        again = np.zeros((len(at), side + 2), dtype=bool)
-        place = np.stack([doc, tag, at], axis=1)
-        new = np.append(True, (place[1:] != place[:-1]).any(axis=1))
-        number = np.cumsum(new)  # copies of a row stand at one place
+        places = np.concatenate([unpack(x).view(np.int64).reshape(6, -1) for x in table["places"].to_pylist()], axis=1)
+        first, later = first_places(places)
+        ranges = [unpack(x).view(np.int64).reshape(4, -1) for x in table["ranges"].to_pylist()]
+        near = [np.frombuffer(decompress(x), np.uint8).reshape(-1, wide + 8) for x in table["bytes"].to_pylist()]
+        near = np.concatenate(near)
+        name, pick = np.unique(near[:, wide:].copy().view(np.uint64).ravel(), return_index=True)
+        first = first[:, np.lexsort((first[2], first[1], first[0]))]
+        where = look_up(name, first[5].view(np.uint64))
+        first, pick = first[:, where >= 0], pick[where[where >= 0]]
+        doc, tag, at, before, after, _ = first
         strings = np.zeros((len(at), side + 1), dtype=np.uint64)
         for a in range(0, len(at), 4096):
-            data = near[a : a + 4096]
-            begin = (np.arange(len(data))[:, None] * wide + side - np.arange(side + 1)).ravel()
-            strings[a : a + 4096] = spans.hashes(data.ravel(), begin, begin + length).reshape(-1, side + 1)
+            data = near[pick[a : a + 4096], :wide]
+            found = spans.rolling_hashes(data.ravel(), length)
+            begin = np.arange(len(data))[:, None] * wide + side - np.arange(side + 1)
+            strings[a : a + 4096] = found[begin]
+        again = np.zeros((len(at), side + 2), dtype=bool)
         for back in range(side + 1):  # strings that begin this many bytes before the anchor
             valid = np.flatnonzero((before >= back) & (after >= length - back))
-            key = strings[valid, back]
-            _, first, inverse = np.unique(key, return_index=True, return_inverse=True)
-            again[valid, back + 1] = number[valid] != number[valid[first]][inverse]
+            order = np.argsort(strings[valid, back], kind="stable")
+            key = strings[valid[order], back]
+            again[valid[order[1:]], back + 1] = key[1:] == key[:-1]
         edges = np.diff(again.astype(np.int8), axis=1, append=0)
         who, nearest = np.nonzero(edges == 1)
         _, farthest = np.nonzero(edges == -1)
-        return pa.table(
-            {"_id": doc[who], "_tag": tag[who], "first": at[who] - farthest + 1, "last": at[who] - nearest + length}
-        )
+        ranges += [_covered(later), np.stack([doc[who], tag[who], at[who] - farthest + 1, at[who] - nearest + length])]
+        return pa.table(dict(zip(("_id", "_tag", "first", "last"), np.concatenate(ranges, axis=1), strict=True)))
 
-    keyed = docs.select("_id", "_tag", "text").mapInArrow(send, "part long, numbers binary, bytes binary")
+    keyed = docs.select("_id", "_tag", "text").mapInArrow(send, "part long, places binary, ranges binary, bytes binary")
     return keyed.groupBy("part").applyInArrow(compare, "_id long, _tag long, first long, last long")
 
 

@@ -117,14 +117,26 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
-def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range; equal bytes give equal hashes in every block and task."""
+def _running_sum(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums over the first bytes of ``data``, and the factors that make them independent of place."""
     power, inverse = _powers(1 << max(20, int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * power[: len(data)], out=total[1:])
+    return total, inverse
+
+
+def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each byte range; equal bytes give equal hashes in every block and task."""
+    total, inverse = _running_sum(data)
     return mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
+def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every run of ``width`` bytes, the same as :func:`hashes` gives."""
+    total, inverse = _running_sum(data)
+    return mix((total[width:] - total[:-width]) * inverse[: len(data) - width + 1] + np.uint64(width))
+
+
 def chained(word_hashes: np.ndarray, width: int) -> np.ndarray:
     """Hash of each run of ``width`` consecutive words; there are ``width - 1`` fewer runs than words."""
     count = max(0, len(word_hashes) - width + 1)
