@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from medintake.plans import collection, documents, feeds, matrix, orders, prior_auth, reports, staging, text
+from medintake.plans import collection, documents, feeds, matrix, orders, pages, prior_auth, reports, staging, text
 
-PLAN_MODULES = [orders, reports, documents, collection, text, matrix, feeds, staging, prior_auth]
+PLAN_MODULES = [orders, reports, documents, collection, text, matrix, feeds, staging, prior_auth, pages]
 
 
 def jobs() -> dict[str, object]:

@@ -3,5 +3,5 @@
 ``orders`` (worklist), ``reports`` (claim reports), ``documents`` (landed
 files and loads), ``collection`` (what to fetch and its names), ``feeds``
 (spec-driven feeds and table copies), ``staging`` (text
-staging), ``text``, ``matrix`` and ``prior_auth``.
+staging), ``text``, ``matrix``, ``prior_auth`` and ``pages``.
 """
