@@ -35,6 +35,9 @@ BITMAP_BITS = 28
 #: Anchors gathered by a task before it sends them.
 ANCHORS_AT_ONCE = 1 << 18
 
+#: Groups of anchors for each shuffle partition; a task holds one group at a time.
+GROUPS = 4
+
 
 class Anchors(NamedTuple):
     """Text index, byte position, bytes of context before and from it, and hashes of the anchor and of its context."""
@@ -98,7 +101,7 @@ def _cuts(part: np.ndarray, parts: int) -> list[slice]:
 
 def repeated_anchors(docs: DataFrame, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """Bitmaps over the leading bits of anchor hashes: anchors that occur again, and those in different contexts."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = GROUPS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
@@ -168,7 +171,7 @@ def _covered(places: np.ndarray) -> np.ndarray:
 def repeated_ranges(docs: DataFrame, length: int, gram: int) -> DataFrame:
     """Byte ranges of ``docs (_id, _tag, text)`` covered by strings that start earlier: ``_id, _tag, first, last``."""
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = GROUPS * int(spark.conf.get("spark.sql.shuffle.partitions"))
     bitmaps = spark.sparkContext.broadcast(repeated_anchors(docs, length, gram))
     side = length - gram
     wide = side + length
