@@ -5,8 +5,9 @@ but no more than a number of passes over its own text.  Its weight drifts
 linearly during training: the rate at which its words are asked for at time
 ``t`` (0 to 1) is ``target * (1 + drift * (2 * t - 1))``, which adds up to
 ``target``.  A document stands in its source's word sequence at a place given
-by a hash of its id.  The time at which the source's demand reaches this
-place is the document's position, found by inverting the sum of the rates.
+by a hash of its id; each further pass repeats the sequence.  The times at
+which the source's demand reaches this place, one in each pass, are the
+document's positions, found by inverting the sum of the rates.
 """
 
 from __future__ import annotations
@@ -69,14 +70,15 @@ def mix(docs: DataFrame, **settings) -> DataFrame:
     """Every row of ``docs (doc_id, text, source, ...)`` with what the mix takes of it.
 
     Adds ``size`` (words), ``source_size``, ``target`` (of its source),
-    ``taken`` (words the mix takes, repeated passes counted) and ``position``
-    (0 to 1, null if nothing is taken).  Columns of ``docs`` under these names
-    are replaced.  A document at the end of the last pass is taken in part, so
-    each source gives its target to the word.  Texts without words count 0
-    and take no part.  Rows that repeat id and text follow each other.
+    ``taken`` (words the mix takes, repeated passes counted), ``positions`` (0
+    to 1, one for each pass that takes of it) and ``position`` (the first of
+    them, null if nothing is taken).  Columns of ``docs`` under these names are
+    replaced.  A document at the end of the last pass is taken in part, so each
+    source gives its target to the word.  Texts without words count 0 and take
+    no part.  Rows that repeat id and text follow each other.
     """
     settings = {"passes": PASSES, **settings}
-    added = {"size", "source_size", "target", "taken", "position"}
+    added = {"size", "source_size", "target", "taken", "positions", "position"}
     rest = [c for c in docs.columns if c.lower() not in added]
     place = F.xxhash64("doc_id")
     named = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))  # a key that is never null
@@ -102,29 +104,34 @@ def mix(docs: DataFrame, **settings) -> DataFrame:
     rows = rows.join(starts, ["_source", "_slice"])
     begin = F.col("_start") + F.col("_inside")
     demand = F.floor("target")
-    taken = sum(
-        F.greatest(F.lit(0), F.least(F.col("size"), demand - k * F.col("source_size") - begin))
-        for k in range(int(-(-settings["passes"] // 1)))
-    )
-    # Demand up to t is target * ((1 - drift) * t + drift * t**2).
-    share = F.least(begin / F.col("target"), F.lit(1.0))
     slow = 1 - F.col("drift")
-    time = 2 * share / (slow + F.sqrt(slow * slow + 4 * F.col("drift") * share))
-    return rows.withColumn("taken", taken.cast("long")).select(
-        *rest, "size", "source_size", "target", "taken", F.when(F.col("taken") > 0, time).alias("position")
+    taken, times = [], []
+    for k in range(int(-(-settings["passes"] // 1))):
+        reached = k * F.col("source_size") + begin
+        taken.append(F.greatest(F.lit(0), F.least(F.col("size"), demand - reached)))
+        # Demand up to t is target * ((1 - drift) * t + drift * t**2).
+        share = F.least(reached / F.col("target"), F.lit(1.0))
+        time = 2 * share / (slow + F.sqrt(slow * slow + 4 * F.col("drift") * share))
+        times.append(F.when(taken[-1] > 0, time))
+    rows = rows.withColumn("taken", sum(taken).cast("long")).withColumn("positions", F.array_compact(F.array(*times)))
+    return rows.select(
+        *rest, "size", "source_size", "target", "taken", "positions", F.get("positions", F.lit(0)).alias("position")
     )
 
 
 def training_order(docs: DataFrame, **settings) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, ordered by training position, with their own columns.
+    """The rows of ``docs`` that the mix takes, once for each pass, ordered by training position.
 
-    A document that is taken more than once stands once, at its first
-    position.  Documents without words, which no share can count, stay at the
-    end.
+    Adds ``position``, by which later steps can restore the order; a column of
+    ``docs`` under this name is replaced.  The text that ends the last pass of
+    its source stays whole.  Documents without words, which no share can
+    count, stay once, at the end and without a position.
     """
-    rows = mix(docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text", "source"), **settings)
+    own = [c for c in docs.columns if c.lower() != "position"]
+    rows = mix(docs.select(F.struct(*own).alias("_row"), "doc_id", "text", "source"), **settings)
     return (
         rows.filter((F.col("taken") > 0) | (F.col("size") == 0))
+        .select("_row", "doc_id", F.explode_outer("positions").alias("position"))
         .orderBy(F.col("position").asc_nulls_last(), "doc_id")
-        .select("_row.*")
+        .select("_row.*", "position")
     )

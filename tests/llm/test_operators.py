@@ -113,6 +113,23 @@ def test_mix_gives_each_source_its_target(made_docs, made_rows):
     assert abs(sum({r.source: r.target for r in rows}.values()) - 1.5 * sum(sizes.values())) < 1e-6
 
 
+def test_training_order_repeats_documents_in_each_pass(made_docs):
+    mixed = {r.doc_id: r for r in mixing.mix(made_docs).collect()}
+    rows = mixing.training_order(made_docs).collect()
+    got, words = defaultdict(list), defaultdict(int)
+    for r in rows:
+        got[r.doc_id].append(r.position)
+        words[r.source] += mixed[r.doc_id]["size"]
+    assert max(map(len, got.values())) == 2
+    for i, r in mixed.items():
+        assert len(r.positions) == -(-r.taken // max(1, r["size"]))
+        assert got[i] == (r.positions if r["size"] else [None])
+        assert words[r.source] >= int(r.target)
+    placed = [r.position for r in rows if r.position is not None]
+    assert placed == sorted(placed) and 0 <= placed[0] and placed[-1] <= 1
+    assert all(r.position is None for r in rows[len(placed) :])
+
+
 def test_reworded_notices_are_found(spark):
     notice = "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software and its documentation files"
     rows = [(1, "a b c " + notice), (2, "CC-BY and cc by"), (3, "permission to copy"), (4, None)]
