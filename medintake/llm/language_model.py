@@ -1,11 +1,13 @@
-"""Interpolated modified Kneser-Ney bigram model, counted in Spark and memory-mapped by its users.
+"""Interpolated modified Kneser-Ney model, counted in Spark and memory-mapped by its users.
 
-Tasks count word pairs of their texts and send them, sorted and packed, to the
-part of the model that owns the first word.  Each part becomes a file of
-sorted hash arrays in a shared folder.  Scoring tasks map these files, so
-however large the model is, a task only loads the pages that it looks at.
+Tasks count runs of ``order`` words in their texts and send them, packed, to
+the part of the model that owns the words before the last one.  Each part
+stores its runs and sends them on without their first word, so the next
+shorter runs are counted by the different words before them, down to single
+words.  The tables lie in a shared folder.  Scoring tasks map them, so however
+large the model is, a task only loads the pages that it looks at.
 
-A text is its words and one end token; the first word follows a begin mark.
+A text is its words and one end token; begin marks stand before the first word.
 """
 
 from __future__ import annotations
@@ -23,49 +25,101 @@ from pyspark.sql import functions as F
 
 from medintake.llm import spans
 from medintake.llm.packing import pack, unpack
-from medintake.llm.pretokens import look_up
 
 BEGIN, END = np.uint64(1), np.uint64(2)
 
-#: Pairs that a task gathers before it sorts and sends them.
-PAIRS_AT_ONCE = 1 << 21
+#: Longest run of words that is counted.
+ORDER = 3
 
-#: A second word is kept with this many bits of its hash.
-SHORT = np.uint64(48)
+#: Runs that a task gathers before it sorts and sends them.
+RUNS_AT_ONCE = 1 << 21
+
+#: A word is known by this many bits of its hash.
+WORD_BITS = 48
+
+#: What tasks send: packed runs for a part, or the stored tables of a part with their totals.
+SENT = pa.schema(
+    {
+        "part": pa.int64(),
+        "length": pa.int64(),
+        "files": pa.list_(pa.string()),
+        "totals": pa.list_(pa.int64()),
+        "runs": pa.list_(pa.binary()),
+    }
+)
 
 
 class Model(NamedTuple):
-    """Where the files lie, and the totals that smoothing needs."""
+    """Where the tables lie, and the totals that smoothing needs."""
 
-    files: tuple[tuple[str, ...], ...]  # for each part: pair keys, pair counts, first words, their statistics
-    followers: tuple[tuple[str, str], ...]  # for each part: second words, number of different words before them
-    texts: int
+    files: tuple[tuple[tuple[str, ...], ...], ...]  # by length of the runs, then by part: runs, words before the last
+    discounts: tuple[tuple[float, ...], ...]  # by length of the runs
     tokens: int
     vocabulary: int
-    pair_discounts: tuple[float, ...]
-    word_discounts: tuple[float, ...]
-    pair_types: int
+    word_total: int  # sum of the counts of single words
 
 
-def _store(folder: str, values: np.ndarray) -> str:
-    """Write one array to a file of its own; a repeated task writes another file."""
+def _store(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
+    """Write a table of evenly spread keys to a file of its own; a repeated task writes another file.
+
+    The first bits of a key choose a bucket of few keys, and the next 32 tell
+    them apart.  ``values`` has a row for each key with its largest number in
+    front.  A number takes one byte; rows that need more stand apart.
+    """
+    order = np.argsort(keys)
+    keys, values = keys[order], values[order]
+    bits = max(1, len(keys).bit_length() - 3)
+    starts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    large = np.flatnonzero(values[:, 0] > 254)
+    arrays = [
+        values[large].astype(np.uint64).ravel(),
+        large.astype(np.uint32),
+        starts.astype(np.uint32),
+        (keys >> np.uint64(32 - bits)).astype(np.uint32),
+        np.minimum(values, 255).astype(np.uint8).ravel(),
+    ]
     system, base = fs.FileSystem.from_uri(folder)
-    path = f"{base}/{uuid.uuid4().hex}.{values.dtype.name}"
+    path = f"{base}/{uuid.uuid4().hex}" + "".join(f".{x.dtype.name}-{len(x)}" for x in arrays)
     with system.open_output_stream(path) as out:
-        out.write(np.ascontiguousarray(values).data.cast("B") if len(values) else b"")
+        out.write(b"".join(x.tobytes() for x in arrays))
     return path
 
 
-def _map(folder: str, path: str) -> np.ndarray:
-    """The array of a file: mapped from a mounted folder, read from any other store."""
-    system, _ = fs.FileSystem.from_uri(folder)
-    kind = np.dtype(path.rpartition(".")[2])
-    if not system.get_file_info(path).size:
-        return np.zeros(0, dtype=kind)
-    if isinstance(system, fs.LocalFileSystem):
-        return np.memmap(path, dtype=kind, mode="r")
-    with system.open_input_file(path) as file:
-        return np.frombuffer(file.read(), dtype=kind)
+class _Table:
+    """A stored table: mapped from a mounted folder, read from any other store."""
+
+    def __init__(self, system: fs.FileSystem, path: str):
+        if isinstance(system, fs.LocalFileSystem):
+            data = np.memmap(path, dtype=np.uint8, mode="r").view(np.ndarray)
+        else:
+            with system.open_input_file(path) as file:
+                data = np.frombuffer(file.read(), dtype=np.uint8)
+        arrays, at = [], 0
+        for kind, _, length in (x.partition("-") for x in path.rpartition("/")[2].split(".")[1:]):
+            end = at + int(length) * np.dtype(kind).itemsize
+            arrays.append(data[at:end].view(kind))
+            at = end
+        large, self.large_at, self.starts, self.tails, small = arrays
+        self.small = small.reshape(len(self.tails), -1)
+        self.large = large.reshape(-1, self.small.shape[1])
+        self.bits = (len(self.starts) - 1).bit_length() - 1
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The values of each key, 0 for keys that the table lacks."""
+        bucket = (keys >> np.uint64(64 - self.bits)).astype(np.int64)
+        tail = (keys >> np.uint64(32 - self.bits)).astype(np.uint32)
+        low, end = self.starts[bucket].astype(np.int64), self.starts[bucket + 1].astype(np.int64)
+        high, last = end, len(self.tails) - 1
+        while (low < high).any():
+            middle = (low + high) // 2
+            below = (low < high) & (self.tails[np.minimum(middle, last)] < tail)
+            low, high = np.where(below, middle + 1, low), np.where(below, high, np.minimum(middle, high))
+        hit = np.flatnonzero((low < end) & (self.tails[np.minimum(low, last)] == tail))
+        out = np.zeros((len(keys), self.small.shape[1]), dtype=np.int64)
+        out[hit] = self.small[low[hit]]
+        large = hit[out[hit, 0] == 255]
+        out[large] = self.large[np.searchsorted(self.large_at, low[large])]
+        return out
 
 
 def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -73,38 +127,59 @@ def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-def _tokens(block: spans.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text index, token and the token before it, for all texts of a block."""
-    found = spans.words(block._replace(data=spans.LOWER[block.data]))
+def _tokens(block: spans.Block, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text index of each token, and the runs of ``order`` words that end there, a row for each place in the run."""
+    data = spans.LOWER[block.data]
+    found = spans.words(block._replace(data=data))
     texts = block.last - block.first
     row = np.concatenate([found.row, np.arange(texts)])
-    token = np.concatenate(
-        [spans.hashes(spans.LOWER[block.data], found.start, found.end), np.full(texts, END, dtype=np.uint64)]
-    )
-    order = np.argsort(row, kind="stable")
-    row, token = row[order], token[order]
-    before = np.append(BEGIN, token[:-1])
-    before[np.searchsorted(row, np.arange(texts))] = BEGIN
-    return row, token, before
-
-
-def _combine(first: np.ndarray, second: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sorted distinct pairs with the sum of their counts."""
-    order = np.lexsort((second, first))
-    first, second, count = first[order], second[order], count[order]
-    new = np.ones(len(first), dtype=bool)
-    new[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
-    at = np.flatnonzero(new)
-    return first[at], second[at], np.add.reduceat(count, at) if len(at) else count
-
-
-def _packed(part: int, *columns: np.ndarray) -> pa.RecordBatch:
-    arrays = [pa.array([part], pa.int64()), *[pa.array([pack(c.astype(np.uint64))], pa.binary()) for c in columns]]
-    return pa.RecordBatch.from_arrays(arrays, ["part", "a", "b", "n"][: len(arrays)])
-
-
-def _read(table: pa.Table, name: str) -> np.ndarray:
-    return np.concatenate([unpack(x) for x in table[name].to_pylist()])
+    words = spans.hashes(data, found.start, found.end) >> np.uint64(64 - WORD_BITS)
+    by_text = np.argsort(row, kind="stable")
+    row, token = row[by_text], np.concatenate([words, np.full(texts, END)])[by_text]
+    place = np.arange(len(row)) - np.searchsorted(row, np.arange(texts))[row]
+    before = [np.where(place < k, BEGIN, np.roll(token, k)) for k in range(order - 1, 0, -1)]
+    return row, np.stack([*before, token])
+
+
+def _keys(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words before the last one, by which parts own runs, and of whole runs."""
+    if len(runs) == 1:
+        return spans.mix(runs[0]), spans.mix(runs[0])
+    before = np.zeros(runs.shape[1], dtype=np.uint64)
+    for word in runs[-2::-1]:
+        before = spans.mix(before + word)
+    return before, spans.mix(before + runs[-1])
+
+
+def _combine(runs: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct runs with the sums of their counts."""
+    key = _keys(runs)[1]
+    order = np.argsort(key)
+    key = key[order]
+    at = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    return runs[:, order[at]], *(np.add.reduceat(n[order], at) for n in counts)
+
+
+def _send(runs: np.ndarray, *counts: np.ndarray, parts: int) -> Iterator[dict]:
+    """Runs and counts packed for each part that owns some; a word that stands often is named by a small number."""
+    owner = _keys(runs)[0]
+    order = np.argsort(owner)
+    cuts = np.searchsorted(_part(owner[order], parts), np.arange(parts + 1))
+    for part in np.flatnonzero(np.diff(cuts)).tolist():
+        own = order[cuts[part] : cuts[part + 1]]
+        words, at, times = np.unique(runs[:, own], return_inverse=True, return_counts=True)
+        often = np.argsort(-times, kind="stable")
+        rank = np.empty(len(often), dtype=np.uint64)
+        rank[often] = np.arange(len(often), dtype=np.uint64)
+        columns = [words[often], rank[at.ravel()], *(n[own].astype(np.uint64) for n in counts)]
+        yield {"part": part, "runs": [pack(x) for x in columns]}
+
+
+def _receive(sent: list[list[bytes]]) -> tuple[np.ndarray, ...]:
+    """Runs and counts of all packed rows."""
+    rows = [[unpack(x) for x in row] for row in sent]
+    runs = [words[rank.astype(np.int64)].reshape(-1, len(n)) for words, rank, n, *_ in rows]
+    return np.concatenate(runs, axis=1), *(np.concatenate(x).astype(np.int64) for x in list(zip(*rows))[2:])
 
 
 def _count_of_counts(counts: np.ndarray) -> list[int]:
@@ -119,8 +194,8 @@ def _discounts(n: list[int]) -> tuple[float, ...]:
     return tuple(min(k, max(0.0, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3))
 
 
-def train(docs: DataFrame, folder: str, parts: int | None = None) -> Model:
-    """Count ``docs.text`` and store the model below ``folder``, which all tasks must reach.
+def train(docs: DataFrame, folder: str, order: int = ORDER, parts: int | None = None) -> Model:
+    """Count runs of up to ``order`` words of ``docs.text``; store the model below ``folder``, which all tasks must reach.
 
     A null text is an empty one: its only token is the end.  Without any rows
     the model knows no words.
@@ -131,134 +206,109 @@ def train(docs: DataFrame, folder: str, parts: int | None = None) -> Model:
     system.create_dir(base, recursive=True)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def send() -> Iterator[pa.RecordBatch]:
-            first = np.concatenate([x[0] for x in held])
-            pairs = _combine(first, np.concatenate([x[1] for x in held]), np.ones(len(first), dtype=np.int64))
-            cuts = np.searchsorted(_part(pairs[0], parts), np.arange(parts + 1))
-            for p, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-                if hi > lo:
-                    yield _packed(p, *(x[lo:hi] for x in pairs))
+        def send() -> pa.RecordBatch:
+            runs = np.concatenate(held, axis=1)
+            runs, n = _combine(runs, np.ones(runs.shape[1], dtype=np.int64))
+            return pa.RecordBatch.from_pylist(list(_send(runs, n, n, parts=parts)), SENT)
 
         held, size = [], 0
         for batch in batches:
             for block in spans.blocks(batch.column(0)):
-                _, token, before = _tokens(block)
-                held.append((before, token >> (np.uint64(64) - SHORT)))
-                size += len(token)
-                if size >= PAIRS_AT_ONCE:
-                    yield from send()
+                held.append(_tokens(block, order)[1])
+                size += held[-1].shape[1]
+                if size >= RUNS_AT_ONCE:
+                    yield send()
                     held, size = [], 0
         if size:
-            yield from send()
-
-    def merge_pairs(key: tuple, table: pa.Table) -> pa.Table:
-        first, second, n = _combine(_read(table, "a"), _read(table, "b"), _read(table, "n").astype(np.int64))
-        start = np.flatnonzero(np.append(True, first[1:] != first[:-1]))
-        classes = [np.add.reduceat(x, start) for x in (n, *((n == 1) * 1, (n == 2) * 1, (n > 2) * 1))]
-        keys = spans.mix(first + spans.mix(second))
-        order = np.argsort(keys)
-        files = [
-            _store(folder, keys[order]),
-            _store(folder, n[order].astype(np.uint32)),
-            _store(folder, first[start]),
-            _store(folder, np.stack(classes, axis=1).astype(np.uint32).ravel()),
-        ]
-        begins = int(n[first == BEGIN].sum())
-        totals = [begins, int(n.sum()), len(start) - (begins > 0), *_count_of_counts(n)]
-        followers, times = np.unique(second, return_counts=True)
-        where = _part(followers << (np.uint64(64) - SHORT), parts)
-        cuts = np.searchsorted(where, np.arange(parts + 1))
-        rows = [(p, followers[a:b], times[a:b]) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-        none = [None] * len(rows)
-        return pa.table(
-            {
-                "part": pa.array([key[0].as_py(), *(r[0] for r in rows)], pa.int64()),
-                "files": pa.array([files, *none], pa.list_(pa.string())),
-                "totals": pa.array([totals, *none], pa.list_(pa.int64())),
-                "a": pa.array([None, *(pack(r[1]) for r in rows)], pa.binary()),
-                "n": pa.array([None, *(pack(r[2].astype(np.uint64)) for r in rows)], pa.binary()),
-            }
-        )
-
-    def merge_followers(key: tuple, table: pa.Table) -> pa.Table:
-        word, _, times = _combine(_read(table, "a"), _read(table, "a") * 0, _read(table, "n").astype(np.int64))
-        files = [_store(folder, word), _store(folder, times.astype(np.uint32))]
-        totals = [int(times.sum()), *_count_of_counts(times)]
-        return pa.table({"part": pa.array([key[0].as_py()]), "files": [files], "totals": [totals]})
-
-    listed = "part long, files array<string>, totals array<long>"
-    counted = docs.select("text").mapInArrow(count, "part long, a binary, b binary, n binary")
-    merged = counted.groupBy("part").applyInArrow(merge_pairs, f"{listed}, a binary, n binary").checkpoint()
-    pairs = merged.filter("files is not null").select("part", "files", "totals").collect()
-    words = (
-        merged.filter("files is null")
-        .select("part", "a", "n")
-        .groupBy("part")
-        .applyInArrow(merge_followers, listed)
-        .collect()
-    )
-    by_part = {row["part"]: tuple(row["files"]) for row in pairs}
-    by_word = {row["part"]: tuple(row["files"]) for row in words}
-    texts, tokens, vocabulary, *pair_counts = np.sum([row["totals"] for row in pairs] or [[0] * 7], axis=0).tolist()
-    pair_types, *word_counts = np.sum([row["totals"] for row in words] or [[0] * 5], axis=0).tolist()
-    return Model(
-        tuple(by_part.get(p, ()) for p in range(parts)),
-        tuple(by_word.get(p, ()) for p in range(parts)),
-        texts,
-        tokens,
-        vocabulary + (texts > 0),
-        _discounts(pair_counts),
-        _discounts(word_counts),
-        pair_types,
-    )
+            yield send()
+
+    def merge(key: tuple, table: pa.Table) -> pa.Table:
+        """Store the runs of one part and send them on without their first word; stored tables pass."""
+        stored = table.filter(table["runs"].is_null())
+        sent = table["runs"].drop_null().to_pylist()
+        if not sent:
+            return stored
+        # n smooths: all occurrences of the longest runs, different words before shorter ones.
+        runs, n, times = _combine(*_receive(sent))
+        before, whole = _keys(runs)
+        totals = [*_count_of_counts(n), int(n.sum()), len(n), int(times.sum())]
+        rows = [{"part": key[0].as_py(), "length": len(runs), "totals": totals}]
+        if len(runs) == 1:
+            rows[0]["files"] = [_store(folder, spans.mix(whole), np.stack([times, n], axis=1))]
+        else:
+            by_before = np.argsort(before)
+            before, sizes = before[by_before], n[by_before]
+            start = np.flatnonzero(np.append(True, before[1:] != before[:-1]))
+            classes = (sizes, *((sizes == 1) * 1, (sizes == 2) * 1, (sizes > 2) * 1))
+            sums = np.stack([np.add.reduceat(x, start) for x in classes], axis=1)
+            rows[0]["files"] = [_store(folder, whole, n[:, None]), _store(folder, spans.mix(before[start]), sums)]
+            rows += _send(*_combine(runs[1:], np.ones_like(n), times), parts=parts)
+        return pa.concat_tables([stored.cast(SENT), pa.Table.from_pylist(rows, SENT)])
+
+    kind = "part long, length long, files array<string>, totals array<long>, runs array<binary>"
+    rows = docs.select("text").mapInArrow(count, kind)
+    for _ in range(order):
+        rows = rows.groupBy("part").applyInArrow(merge, kind)
+    files = [[()] * parts for _ in range(order)]
+    totals = np.zeros((order, 7), dtype=np.int64)
+    for row in rows.drop("runs").collect():  # a row for each part and length
+        files[row["length"] - 1][row["part"]] = tuple(row["files"])
+        totals[row["length"] - 1] += row["totals"]
+    word_total, vocabulary, tokens = totals[0, 4:].tolist()
+    discounts = tuple(_discounts(x[:4]) for x in totals.tolist())
+    return Model(tuple(map(tuple, files)), discounts, tokens, vocabulary, word_total)
 
 
 class _Reader:
-    """The files of a model, opened once in each worker."""
+    """The tables of a model, opened once in each worker."""
 
     def __init__(self, folder: str, model: Model):
+        system, _ = fs.FileSystem.from_uri(folder)
         self.model = model
-        self.pairs = [[_map(folder, f) for f in files] for files in model.files]
-        self.followers = [[_map(folder, f) for f in files] for files in model.followers]
-        cut = np.append(0.0, model.word_discounts)
-        taken = sum(float(cut[np.minimum(f[1], 3)].sum()) for f in self.followers if f)
-        #: Probability of one new word: what discounting took from all words, over known words and one more.
-        self.left = (taken / model.pair_types if model.pair_types else 1.0) / (model.vocabulary + 1)
-
-    def _by_part(self, parts: np.ndarray, files: list) -> Iterator[tuple[np.ndarray, list]]:
-        order = np.argsort(parts, kind="stable")
-        cuts = np.searchsorted(parts[order], np.arange(len(files) + 1))
-        for p, arrays in enumerate(files):
-            if arrays and cuts[p + 1] > cuts[p]:
-                yield order[cuts[p] : cuts[p + 1]], arrays
-
-    def pair_counts(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """How often each pair stands in the training texts."""
-        out = np.zeros(len(first), dtype=np.int64)
-        keys = spans.mix(first + spans.mix(second >> (np.uint64(64) - SHORT)))
-        for at, (known, n, _, _) in self._by_part(_part(first, len(self.pairs)), self.pairs):
-            hit = look_up(known, keys[at])
-            out[at[hit >= 0]] = n[hit[hit >= 0]]
-        return out
-
-    def first_words(self, words: np.ndarray) -> np.ndarray:
-        """For each word its count, and its pairs that stand once, twice, and more often."""
-        out = np.zeros((len(words), 4), dtype=np.int64)
-        for at, (_, _, known, stats) in self._by_part(_part(words, len(self.pairs)), self.pairs):
-            hit = look_up(known, words[at])
-            out[at[hit >= 0]] = stats.reshape(-1, 4)[hit[hit >= 0]]
-        return out
-
-    def word_shares(self, words: np.ndarray) -> np.ndarray:
-        """Probability of each word by the number of different words before it; new words share what is left."""
-        short = words >> (np.uint64(64) - SHORT)
-        n = np.zeros(len(words), dtype=np.int64)
-        parts = _part(short << (np.uint64(64) - SHORT), len(self.followers))
-        for at, (known, times) in self._by_part(parts, self.followers):
-            hit = look_up(known, short[at])
-            n[at[hit >= 0]] = times[hit[hit >= 0]]
-        kept = n - np.append(0.0, self.model.word_discounts)[np.minimum(n, 3)]
-        return kept / max(1, self.model.pair_types) + self.left
+        self.tables = [[[_Table(system, f) for f in files] for files in parts] for parts in model.files]
+        self.cuts = [np.append(0.0, x) for x in model.discounts]
+        # Discounting takes this from all words; it is shared by the known words and one more.
+        taken = sum(float(self.cuts[0][k] * n) for k, n in enumerate(self._word_classes()))
+        self.left = (taken / model.word_total if model.word_total else 1.0) / (model.vocabulary + 1)
+
+    def _word_classes(self) -> np.ndarray:
+        """How many words have a count of 0, 1, 2, and 3 or more."""
+        counts = np.zeros(4, dtype=np.int64)
+        for (table,) in filter(None, self.tables[0]):
+            n = table.small[:, 1].astype(np.int64)
+            n[table.large_at] = table.large[:, 1]
+            counts += np.bincount(np.minimum(n, 3), minlength=4)
+        return counts
+
+    def _by_part(self, owner: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, list[_Table]]]:
+        tables = self.tables[length - 1]
+        part = _part(owner, len(tables))
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(len(tables) + 1))
+        for p, own in enumerate(tables):
+            if own and cuts[p + 1] > cuts[p]:
+                yield order[cuts[p] : cuts[p + 1]], own
+
+    def chances(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the last word of each run, how often it stands in the training texts, and its probability."""
+        words, inverse = np.unique(runs[-1], return_inverse=True)
+        owner, whole = _keys(words[None])
+        found = np.zeros((len(words), 2), dtype=np.int64)
+        for at, (table,) in self._by_part(owner, 1):
+            found[at] = table.get(spans.mix(whole[at]))
+        times, n = found.T
+        chance = ((n - self.cuts[0][np.minimum(n, 3)]) / max(1, self.model.word_total) + self.left)[inverse]
+        for length in range(2, len(runs) + 1):
+            before, whole = _keys(runs[-length:])
+            n = np.zeros(len(before), dtype=np.int64)
+            sums = np.zeros((len(before), 4), dtype=np.int64)
+            for at, (counts, contexts) in self._by_part(before, length):
+                n[at] = counts.get(whole[at])[:, 0]
+                sums[at] = contexts.get(spans.mix(before[at]))
+            cut, total = self.cuts[length - 1], np.maximum(sums[:, 0], 1)
+            back = np.where(sums[:, 0] > 0, sums[:, 1:] @ cut[1:] / total, 1.0)
+            chance = (n - cut[np.minimum(n, 3)]) / total + back * chance
+        return times[inverse], chance
 
 
 @lru_cache(maxsize=1)
@@ -281,19 +331,11 @@ def score(docs: DataFrame, folder: str, model: Model) -> DataFrame:
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         reader = _reader(folder, model)
-        cut = np.append(0.0, model.pair_discounts)
         for batch in batches:
             out = np.zeros((4, batch.num_rows))
             for block in spans.blocks(batch.column(0)):
-                row, token, before = _tokens(block)
-                words, inverse = np.unique(np.append(token, before), return_inverse=True)
-                token_at, before_at = np.split(inverse, 2)
-                stats = reader.first_words(words)
-                times = np.where(words == END, model.texts, stats[:, 0])[token_at]
-                n = reader.pair_counts(before, token)
-                total = np.maximum(stats[:, 0], 1)[before_at]
-                back = np.where(stats[:, 0] > 0, stats[:, 1:] @ cut[1:] / np.maximum(stats[:, 0], 1), 1.0)[before_at]
-                chance = (n - cut[np.minimum(n, 3)]) / total + back * reader.word_shares(words)[token_at]
+                row, runs = _tokens(block, len(model.files))
+                times, chance = reader.chances(runs)
                 base = (times + 1) / (model.tokens + model.vocabulary + 1)
                 for k, x in enumerate((np.ones(len(row)), times > 0, np.log10(base), np.log10(chance))):
                     out[k, block.first : block.last] = np.bincount(row, weights=x, minlength=block.last - block.first)

@@ -145,6 +145,14 @@ def test_language_model_beats_word_counts_on_new_texts(spark, mid_dir):
     assert score > 0.95 * base  # log probabilities are negative
 
 
+def test_language_model_looks_at_more_than_one_word_before(spark, tmp_path):
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(["a x b", "c x d"] * 5)], "doc_id long, text string")
+    model = language_model.train(docs, str(tmp_path))
+    asked = spark.createDataFrame([(1, "a x b"), (2, "a x d")], docs.schema)
+    seen, mixed = (r.score for r in language_model.score(asked, str(tmp_path), model).orderBy("doc_id").collect())
+    assert seen > mixed + 0.3  # after "x" alone, both words are equally likely
+
+
 def test_sample_keeps_clean_documents(spark, mid_dir):
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet")
     rows = queries.importance_sample(spark, mid_dir).join(labels, "doc_id").collect()
