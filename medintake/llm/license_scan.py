@@ -7,8 +7,10 @@ the words of all templates are ordered by how rare they are in the whole
 collection; a block that holds a share ``threshold`` of a template must hold
 one of its rarest words (prefix), enough words at all (length), and enough
 words from the first common one on (position).  Only the remaining pairs are
-counted out.  Blocks overlap by half, so every stretch of text up to half a
-block long lies in one of them.
+counted out, in stretches that suit the template's length, so scattered words
+make no short notice.  Words that tell a license from others of like wording
+must be among those found.  Blocks overlap by half, so every stretch of text
+up to half a block long lies in one of them.
 """
 
 from __future__ import annotations
@@ -39,6 +41,18 @@ TEMPLATES = {
     "unlicense": "this is free and unencumbered software released into the public domain",
 }
 
+#: Words of a template without which a notice is another license's, by label.
+NAMES = {
+    "apache-2.0": "apache 2",
+    "cc": "creative commons",
+    "gfdl": "documentation",
+    "gpl": "general public",
+    "mit": "files",
+    "mit-short": "mit",
+    "mpl-2.0": "mozilla 2",
+    "unlicense": "unencumbered",
+}
+
 #: Digits, lower-case letters and all bytes of characters beyond ASCII.
 WORD_BYTES = spans.byte_set(bytes([*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]))
 
@@ -78,14 +92,15 @@ def scan(
     templates: Mapping[str, str] = TEMPLATES,
     phrases: Mapping[str, str] = PHRASES,
     threshold: float = 0.8,
+    names: Mapping[str, str] = NAMES,
 ) -> DataFrame:
     """Every row of ``docs`` with the licenses found in its ``text``, which is left out.
 
     Adds ``n_words``; ``n_base``, ``first_word``, ``last_word`` (places of the
     phrases, as word numbers from 0); ``base_labels`` (from phrases) and
     ``labels`` (from phrases and templates), sorted and joined by commas; and
-    ``score``, the largest share of a template found in one block, 1 where a
-    phrase stands.  Columns of ``docs`` under these names are replaced.  A
+    ``score``, the largest share of a template found in one stretch, 1 where a
+    phrase stands.  A template counts only with its words in ``names``.  Columns of ``docs`` under these names are replaced.  A
     null or empty text has no words, no labels and score 0.
     """
     words_of = {label: np.unique(_hashes(text)) for label, text in templates.items()}
@@ -93,17 +108,20 @@ def scan(
     rank = np.argsort(np.argsort(word_frequencies(docs, vocabulary), kind="stable"))  # 0: the rarest word
     labels = list(words_of)
     sets = [np.sort(rank[np.searchsorted(vocabulary, words_of[label])]) for label in labels]
+    named = [np.intersect1d(words_of[label], _hashes(names.get(label, ""))) for label in labels]
+    named = [set(rank[np.searchsorted(vocabulary, words)].tolist()) for words in named]
     needed = [math.ceil(threshold * len(s) - 1e-9) for s in sets]
     prefixes: dict[int, list[tuple[int, int]]] = {}
     for t, (ranks, least) in enumerate(zip(sets, needed, strict=True)):
         for position, word in enumerate(ranks[: len(ranks) - least + 1].tolist()):
             prefixes.setdefault(word, []).append((t, position))
     rare = np.isin(np.arange(len(vocabulary)), list(prefixes))
-    half = max([len(text.split()) for text in templates.values()], default=1) + 8
+    lengths = [len(templates[label].split()) + 8 for label in labels]
+    half = max(lengths, default=9)
     phrase_words = [(_hashes(phrase), label) for phrase, label in phrases.items()]
 
-    def shares(ranks: np.ndarray) -> Iterator[tuple[int, float]]:
-        """Templates that a block with these sorted distinct words holds, and to which share."""
+    def candidates(ranks: np.ndarray) -> Iterator[int]:
+        """Templates of which a block with these sorted distinct words holds enough."""
         tried = set()
         for at, word in enumerate(ranks.tolist()):
             for t, position in prefixes.get(word, ()):
@@ -111,9 +129,17 @@ def scan(
                     continue
                 tried.add(t)  # this is the first word that both have
                 if min(len(sets[t]) - position, len(ranks) - at) >= needed[t]:
-                    common = len(np.intersect1d(sets[t], ranks, assume_unique=True))
-                    if common >= needed[t]:
-                        yield t, common / len(sets[t])
+                    if len(np.intersect1d(sets[t], ranks, assume_unique=True)) >= needed[t]:
+                        yield t
+
+    def share(t: int, place: np.ndarray, ranks: np.ndarray) -> float:
+        """The largest share of a template in one stretch of twice its length, 0 if that is too little."""
+        own = np.isin(ranks, sets[t])
+        place, ranks = place[own], ranks[own]
+        ends = np.searchsorted(place, place + 2 * lengths[t])
+        found = [set(ranks[i:end].tolist()) for i, end in enumerate(ends.tolist())]
+        most = max((len(words) for words in found if named[t] <= words), default=0)
+        return most / len(sets[t]) if most >= needed[t] else 0.0
 
     def find(block: spans.Block) -> Iterator[tuple]:
         found, key = _words(block)
@@ -144,10 +170,14 @@ def scan(
         cuts = np.flatnonzero(np.any(entry[1:, :2] != entry[:-1, :2], axis=1)) + 1 if len(entry) else []
         for group in np.split(entry, cuts) if len(entry) else []:
             if rare[group[:, 2]].any():
-                for t, share in shares(group[:, 2]):
-                    row = group[0, 0]
-                    more[row].add(labels[t])
-                    scores[row] = max(scores[row], share)
+                row, part = group[0, :2].tolist()
+                first = row_start[row] + part * half
+                ends = np.clip([first, first + 2 * half], row_start[row], row_start[row + 1])
+                own = slice(*np.searchsorted(known, ends))
+                for t in candidates(group[:, 2]):
+                    if held := share(t, known[own], rank[at[known[own]]]):
+                        more[row].add(labels[t])
+                        scores[row] = max(scores[row], held)
         for i in range(texts):
             first, last = (min(places[i]), max(places[i])) if places[i] else (None, None)
             n_words = int(row_start[i + 1] - row_start[i])

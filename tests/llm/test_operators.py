@@ -139,6 +139,21 @@ def test_reworded_notices_are_found(spark):
     assert 0.8 <= got[0].score < 1 and got[3].score == 0
 
 
+def test_notices_need_the_name_of_their_license(spark):
+    filler = " word" * 30
+    expected = {
+        "Licensed under the Mozilla Public License, version 2.0": "",
+        "Licensed under the Apache License, version 1.0": "",
+        "released under the GNU General Public License": "gpl",
+        "studied at MIT" + filler + " under the license": "",
+        "Licensed under the Apache License, Version 2.0": "apache-2.0",
+        "This code is released under the MIT license." + filler: "mit-short",
+    }
+    rows = list(enumerate(expected))
+    got = license_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == list(expected.values())
+
+
 def test_language_model_beats_word_counts_on_new_texts(spark, mid_dir):
     got = queries.language_model_scores(spark, mid_dir).filter("held_out")
     base, score = got.agg(F.sum("base_score"), F.sum("score")).first()
