@@ -86,9 +86,10 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each document, the words that the training mix takes of it, and when."""
+    """For each document, the words that the training mix takes of it, and when in each pass; in order of first use."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
-    return mixing.mix(docs).select("doc_id", "size", "source_size", "target", "taken", "position")
+    rows = mixing.mix(docs).select("doc_id", "size", "source_size", "target", "taken", "position", "positions")
+    return rows.orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

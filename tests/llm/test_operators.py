@@ -139,6 +139,14 @@ def test_reworded_notices_are_found(spark):
     assert 0.8 <= got[0].score < 1 and got[3].score == 0
 
 
+def test_source_mix_is_ordered_and_has_all_positions(spark, mid_dir):
+    rows = queries.source_mix(spark, mid_dir).collect()
+    assert len(rows) == spark.read.parquet(f"{mid_dir}/documents.parquet").count()
+    assert all(len(r.positions) == -(-r.taken // max(1, r["size"])) for r in rows)
+    placed = [r.position for r in rows if r.position is not None]
+    assert placed == sorted(placed) and all(r.position is None for r in rows[len(placed) :])
+
+
 def test_notices_need_the_name_of_their_license(spark):
     filler = " word" * 30
     expected = {
