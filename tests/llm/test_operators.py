@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from medintake.llm import (
     byte_bpe,
     exact_dedup,
@@ -184,6 +185,13 @@ def test_sample_keeps_clean_documents(spark, mid_dir):
     assert kept[0, False] > 0.8 * (kept[0, True] + kept[0, False])
 
 
+def test_pipeline_ends_with_ids_that_decode_to_the_texts(spark, mid_dir):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{mid_dir}/documents.parquet").collect()}
+    rows = corpus_pipeline.run(spark, mid_dir).collect()
+    assert max(Counter(r.doc_id for r in rows).values()) == 2  # passes of the mix
+    assert all(r.ids and bytes(r.decoded).decode() == texts[r.doc_id] for r in rows)
+
+
 def test_empty_tables(no_docs, tmp_path):
     ranks, pieces = tokenizer("byte_bpe_50k.tiktoken"), tokenizer("piece_bpe_32k.model")
     model = language_model.train(no_docs, str(tmp_path))
