@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from medintake.llm import (
     byte_bpe,
+    centroid_clustering,
     exact_dedup,
     importance_sampling,
+    language_id,
     language_model,
     license_scan,
     mixing,
@@ -110,6 +112,35 @@ def importance_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return importance_sampling.resample(docs, docs.join(labels, "doc_id", "left_semi"))
 
 
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each embedding, its cluster, its squared distance from the centre, and how compact the clusters are."""
+    embeddings = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    order = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    assigned, centroids = centroid_clustering.cluster(embeddings, order)
+    inertia = centroids.agg(F.sum("cluster_inertia")).first()[0]
+    centroids = centroids.select(
+        "cluster",
+        "cluster_inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return assigned.join(F.broadcast(centroids), "cluster").select(
+        "vec_id",
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        F.lit(inertia).cast("long").alias("inertia"),
+        "centroid_sha256",
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, its language as learned from four fifths of the labelled documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    model = language_id.train(docs.filter(~held_out))
+    return language_id.label(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 EXACT_DUPLICATES_SQL = r"""
 WITH texts AS (
     SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS t FROM documents

@@ -76,6 +76,36 @@ def blocks(texts: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Iterat
         first = last
 
 
+def parts(texts: pa.Array | pa.ChunkedArray, size: int) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts of more than ``size`` bytes after white space; returns all parts and the row that each comes from.
+
+    A part is at least ``size`` bytes long, except the last of its text, and
+    ends with the next white space after that.  The bytes are not copied.
+    """
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    texts = texts.cast(pa.large_string()).fill_null("")
+    if not len(texts):
+        return texts, np.zeros(0, dtype=np.int64)
+    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
+    cuts = []
+    for row in np.flatnonzero(np.diff(offsets) > size):
+        at = int(offsets[row]) + size
+        while at < offsets[row + 1]:
+            ahead = np.flatnonzero(~NON_SPACE[data[at : min(at + size, offsets[row + 1])]])
+            if len(ahead):
+                cuts.append(at + int(ahead[0]) + 1)
+                at = cuts[-1]
+            at += size
+    # A cut at the very end of a text would add an empty part, and doubles nothing else.
+    inner = np.setdiff1d(np.array(cuts, dtype=np.int64), offsets)
+    bounds = np.insert(offsets, np.searchsorted(offsets, inner), inner)
+    owner = np.repeat(np.arange(len(texts)), 1 + np.histogram(inner, offsets)[0] if len(inner) else 1)
+    buffers = [None, pa.py_buffer(bounds.tobytes()), texts.buffers()[2]]
+    return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers), owner
+
+
 def words(block: Block, member: np.ndarray = NON_SPACE) -> Words:
     """Maximal runs of the bytes in ``member``; none crosses from one text into the next."""
     inside = member[block.data]

@@ -1,5 +1,6 @@
 """Plain restatements that the tests compare results with."""
 
+import heapq
 import re
 
 
@@ -55,3 +56,41 @@ def without_repeats(rows, length):
             seen.add(data[i : i + length])
         left.append((doc_id, bytes(b for i, b in enumerate(data) if i not in gone)))
     return left
+
+
+def clusters(rows, first, rounds):
+    """(vec_id, cluster, squared distance) of each row, comparing every vector with every centroid."""
+    centroids = [list(v) for v in first]
+    apart = lambda a, b: sum((x - y) ** 2 for x, y in zip(a, b, strict=True))
+    nearest = lambda v: min((apart(v, c), i) for i, c in enumerate(centroids))
+    for _ in range(rounds):
+        found = [nearest(v)[1] for _, v in rows]
+        for i in range(len(centroids)):
+            mine = [v for (_, v), c in zip(rows, found, strict=True) if c == i]
+            if mine:
+                centroids[i] = [sum(column) // len(mine) for column in zip(*mine, strict=True)]
+    return sorted((i, nearest(v)[1], nearest(v)[0]) for i, v in rows)
+
+
+def cheapest_edits(turns):
+    """(cost, audit, roles) of the best repair of ``turns (initial, fault)``, trying all edits cheapest first."""
+    follows = {"start": {"s": "system", "u": "open"}, "system": {"u": "open"}, "pair": {"u": "open"}, "open": {"a": "pair"}}
+    waiting, seen = [(0, "", 0, "start", "")], set()
+    while True:
+        cost, audit, done, state, roles = heapq.heappop(waiting)
+        if (done, state) in seen:
+            continue
+        seen.add((done, state))
+        if done == len(turns) and state in ("start", "pair"):
+            return cost, audit, roles
+        for role in set("ua") & set(follows[state]):
+            heapq.heappush(waiting, (cost + 3, audit + "I", done, follows[state][role], roles + role))
+        if done < len(turns):
+            initial, fault = turns[done]
+            heapq.heappush(waiting, (cost + 4, audit + "D", done + 1, state, roles))
+            if fault in (None, "truncated"):
+                stay = cost + (3 if fault else 0)
+                if initial in follows[state]:
+                    heapq.heappush(waiting, (stay, audit + "K", done + 1, follows[state][initial], roles + initial))
+                for role in set("ua") & set(follows[state]):
+                    heapq.heappush(waiting, (stay + 3, audit + "R", done + 1, follows[state][role], roles + role))
