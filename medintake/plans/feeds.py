@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medintake.operators import feeds as ops
+from medintake.sources.published import publish, read_published
 from medintake.sources.tables import read_table, session_folder
 
 
@@ -113,13 +114,42 @@ INSURANCE_COPY_COLUMNS = {
 }
 
 
-def table_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The patient-insurance table as copied to the target: every row, columns renamed at once.
+def copy_table(source: DataFrame, target: str, columns: dict[str, str | None] | None = None) -> int:
+    """Replace the published table ``target`` by ``source`` with renamed columns; returns the rows copied.
 
-    :func:`medintake.sources.jdbc.transfer_table` writes this to a database
-    and counts the rows during the write.
+    ``columns`` maps source names to target names; None drops a column and
+    names that it leaves out stay.  One job reads, writes and counts.
     """
-    return ops.map_columns(read_table(spark, tables_dir, "patient_insurance"), INSURANCE_COPY_COLUMNS)
+    return publish(ops.map_columns(source, columns or {}), target)
+
+
+def table_to_table(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Copy the patient-insurance table under the target's column names; returns the copy.
+
+    Without ``target`` the copy lasts as long as the session.  For a copy
+    into a database see :func:`medintake.sources.jdbc.transfer_table`.
+    """
+    target = target or session_folder(spark, "insurance-copy")
+    copy_table(read_table(spark, tables_dir, "patient_insurance"), target, INSURANCE_COPY_COLUMNS)
+    return read_published(spark, target)
+
+
+#: Tables that the nightly copy replaces in the reporting database.
+COPIED_TABLES = ("patient_orders", "patient_insurance", "insurers", "order_procedures")
+
+
+def table_copy_counts(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Copy the order tables and report how many rows each copy has, as counted while it was written."""
+    target_dir = target_dir or session_folder(spark, "table-copies")
+    counts = [
+        (name, copy_table(read_table(spark, tables_dir, name), f"{target_dir}/{name}")) for name in COPIED_TABLES
+    ]
+    return spark.createDataFrame(counts, "table_name string, rows_copied long")
+
+
+TABLE_COPY_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_copied FROM {name}" for name in COPIED_TABLES
+)
 
 TABLE_TO_TABLE_SQL = """
 SELECT id AS "ID", patient_id AS "Patient ID", insurance_id AS "Insurance ID", policy_no AS "Policy No",
