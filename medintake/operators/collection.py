@@ -191,6 +191,17 @@ def progress_note_requests(encounters: DataFrame) -> DataFrame:
     return encounters.where(is_checked_in(F.col("status"))).select("account", "position").distinct()
 
 
+def checked_in_visits(encounters: DataFrame) -> DataFrame:
+    """Visits of each account to each provider: ``account, provider, visits``.
+
+    Only checked-in encounters count, and a list row that was read twice
+    counts once.  Accounts lose surrounding white space; empty ones are left out.
+    """
+    rows = encounters.where(is_checked_in(F.col("status")) & F.col("provider").isNotNull())
+    rows = rows.select(py_strip("account").alias("account"), "provider", "position").where(F.col("account") != "")
+    return rows.distinct().groupBy("account", "provider").agg(F.count("position").alias("visits"))
+
+
 def next_free_sequence(
     encounters: DataFrame, files: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS
 ) -> DataFrame:

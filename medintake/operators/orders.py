@@ -16,7 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medintake.functions.strings import py_strip
+from medintake.functions.filenames import account_number
+from medintake.functions.strings import base_name, py_strip
 
 DEFAULT_PRACTICE_ID = 2113
 DEFAULT_LOOKBACK_DAYS = 4
@@ -88,6 +89,39 @@ def insured_orders_join(
     )
 
 
+def insurer_accounts(orders: DataFrame, insurance: DataFrame, insurers: DataFrame) -> DataFrame:
+    """Each pair of an insurer and an account with an order that leads to it, once; no empty accounts."""
+    maps = insurance.select(F.col("id").alias("insurance_map_id"), "insurance_id")
+    pairs = orders.select("insurance_map_id", py_strip("account").alias("account")).where(F.col("account") != "")
+    return (
+        pairs.distinct()
+        .join(maps, "insurance_map_id")
+        .join(insurers.select("insurance_id"), "insurance_id", "left_semi")
+        .select("insurance_id", "account")
+        .distinct()
+    )
+
+
+def misfiled_documents(documents: DataFrame, orders: DataFrame) -> DataFrame:
+    """Stored documents whose file name carries another account than their order has.
+
+    ``correct_order_id`` is the latest order of the account in the file name,
+    or null.  Documents are left out where one of the two accounts is unknown.
+    """
+    accounts = orders.where(F.col("account").isNotNull()).select("order_id", py_strip("account").alias("account"))
+    name = base_name("documentpath")
+    named = documents.select("document_id", "order_id", "documentpath", account_number(name).alias("file_account"))
+    misfiled = (
+        named.where(F.col("file_account").isNotNull())
+        .join(accounts.withColumnRenamed("account", "order_account"), "order_id")
+        .where(F.col("file_account") != F.col("order_account"))
+    )
+    latest = accounts.groupBy(F.col("account").alias("file_account")).agg(F.max("order_id").alias("correct_order_id"))
+    return misfiled.join(latest, "file_account", "left").select(
+        "document_id", "order_id", "documentpath", "order_account", "file_account", "correct_order_id"
+    )
+
+
 def orders_without_documents(orders: DataFrame, documents: DataFrame) -> DataFrame:
     """Orders for which no stored document has the same order id (anti join)."""
     docs = documents.select("order_id").where(F.col("order_id").isNotNull())

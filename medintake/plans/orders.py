@@ -73,6 +73,13 @@ def max_order_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.max_order_per_account(read_table(spark, tables_dir, "patient_orders"))
 
 
+def misfiled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored documents whose file name belongs to another account than their order, with the order they should be on."""
+    return ops.misfiled_documents(
+        read_table(spark, tables_dir, "order_documents"), read_table(spark, tables_dir, "patient_orders")
+    )
+
+
 # DuckDB statements stating the same results over the same tables, used by
 # the test-suite as independent formulations (LEFT JOIN ... IS NULL, IN
 # subqueries) of the Spark plans above.
@@ -129,3 +136,15 @@ SELECT account, max(order_id) AS max_order_id, count(*) AS orders
 FROM patient_orders WHERE account IS NOT NULL
 GROUP BY account
 """
+
+MISFILED_DOCUMENTS_SQL = rf"""
+WITH accounts AS (SELECT order_id, trim(account, '{_WS}') AS account FROM patient_orders),
+named AS (
+  SELECT document_id, order_id, documentpath,
+    regexp_extract(documentpath, '^(?s)([^/]*/)*[^/]*_([0-9]+)_[^_/]*\.[pP][dD][fF]$', 2) AS file_account
+  FROM order_documents)
+SELECT n.document_id, n.order_id, n.documentpath, a.account AS order_account, n.file_account,
+  (SELECT max(b.order_id) FROM accounts b WHERE b.account = n.file_account) AS correct_order_id
+FROM named n JOIN accounts a USING (order_id)
+WHERE n.file_account <> '' AND a.account <> n.file_account
+"""
