@@ -34,13 +34,15 @@ def ntz_literal(moment: dt.datetime) -> Column:
     return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def parse_document_filename(files: DataFrame) -> DataFrame:
-    named = files.select("path", base_name("path").alias("file_name"))
+def parse_document_filename(files: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
+    """Account and series in each file's name, or nulls; ``extra`` names file columns to carry along."""
+    named = files.select("path", base_name("path").alias("file_name"), *extra)
     return named.select(
         "path",
         "file_name",
         fn.account_number("file_name").alias("account_number"),
         fn.series_number("file_name").alias("series_number"),
+        *extra,
     )
 
 
@@ -56,21 +58,16 @@ def _parsed_files(files: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
 
 
 def document_manifest(
-    files: DataFrame, orders: DataFrame, extra: Iterable[str] = (), only_named_accounts: bool = False
+    files: DataFrame, orders: DataFrame, extra: Iterable[str] = ()
 ) -> DataFrame:
     """Parsable files with the highest order id of their account (null if none).
 
     ``extra`` names file-table columns to carry along (e.g. ``landed_at``).
-    Over whole tables every account is rolled up first (map-side combined,
-    so a hot account is cheap).  With ``only_named_accounts`` the orders are
-    first cut to the accounts the files name, for small batches of files
-    against a large order table.
+    Every account is rolled up first (map-side combined, so a hot account is
+    cheap).
     """
     extra = list(extra)
     parsed = _parsed_files(files, extra)
-    if only_named_accounts:
-        named = parsed.select(F.col("account_number").alias("account")).distinct()
-        orders = orders.join(named, "account", "left_semi")
     latest = max_order_per_account(orders).select(
         F.col("account").alias("account_number"), "max_order_id"
     )
@@ -236,7 +233,7 @@ class MissingOrderError(RuntimeError):
     """Manifest files whose account has no order; the load stores nothing."""
 
 
-def split_for_load(manifest: DataFrame, on_missing_order: str = "fail") -> tuple[DataFrame, DataFrame]:
+def split_for_load(manifest: DataFrame, on_missing_order: str = "reject") -> tuple[DataFrame, DataFrame]:
     """Split the manifest into rows to store and rows without an order.
 
     With ``'fail'`` any row without an order raises before anything is

@@ -1,18 +1,18 @@
 """Claim staging rows and the store that holds them.
 
 Flattened claim rows are staged as text, tagged with the processed file they
-came from.  A load appends all of its rows to a folder of its own, decides
-file by file which of them count, and writes the list of every file's current
-load.  It takes effect when one empty marker file appears, so a reader sees a
-file's earlier rows or its new ones, never both and never neither::
+came from.  A load appends all of its rows to a folder of its own and decides
+file by file which of them count.  It takes effect when a change log names it
+as the load that holds those files' rows, so a reader sees a file's earlier
+rows or its new ones, never both and never neither::
 
     <store>/rows/load=<id>/      rows of one load, failed files included
     <store>/outcomes/<id>/        what became of each file of the load
-    <store>/current/<id>/         each file with the load that holds its rows
-    <store>/commits/<n>-<id>     marker: load <id> took effect as the n-th
+    <store>/current/              change log: each file with the load that holds its rows
 
-One load at a time may write to a store.  Nothing is deleted: rows of earlier
-loads stay until the owner of the store clears them.
+One load at a time may write to a store, and a load writes nothing about files
+that it does not carry.  Nothing is deleted: :func:`clearable_loads` lists the
+folders that the owner of the store can clear.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 
 from medintake.operators.feeds import as_text
 from medintake.operators.reports import FLAT_COLUMNS
+from medintake.sources.change_log import ChangeLog, read_latest, record
+from medintake.sources.published import commits
 
 STAGING_COLUMNS = FLAT_COLUMNS[1:] + ["filename"]
 STAGING_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in STAGING_COLUMNS])
@@ -48,20 +50,8 @@ def to_staging_rows(flat: DataFrame) -> DataFrame:
     return flat.select("source_file", *cols, processed_file_name(F.col("source_file")).alias("filename"))
 
 
-def _commits(spark: SparkSession, store: str):
-    """The store's folder of markers, with its file system."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{store}/commits")
-    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
-
-
-def _last_commit(spark: SparkSession, store: str) -> tuple[int, str | None]:
-    """Number and id of the load that took effect last; ``(0, None)`` for a new store."""
-    system, folder = _commits(spark, store)
-    if not system.exists(folder):
-        return 0, None
-    names = [status.getPath().getName() for status in system.listStatus(folder)]
-    number, _, load = max(names, default="0-").partition("-")
-    return int(number), load or None
+def _current(store: str) -> ChangeLog:
+    return ChangeLog(f"{store}/current", "source_file string, rank long, load string")
 
 
 def load_files(rows: DataFrame, files: DataFrame, store: str, max_length: int | None = None) -> DataFrame:
@@ -75,7 +65,6 @@ def load_files(rows: DataFrame, files: DataFrame, store: str, max_length: int |
     ``source_file, filename, file_rows, status, reason, staged_rows``.
     """
     spark = rows.sparkSession
-    number, previous = _last_commit(spark, store)
     load = uuid.uuid4().hex
     too_long = F.lit(None).cast("string")
     if max_length is not None:
@@ -111,24 +100,30 @@ def load_files(rows: DataFrame, files: DataFrame, store: str, max_length: int |
     outcomes.write.parquet(f"{store}/outcomes/{load}")
     outcomes = spark.read.parquet(f"{store}/outcomes/{load}")
 
-    done = outcomes.filter("status <> 'failed'").select("source_file", F.lit(load).alias("load"))
-    if previous:
-        earlier = spark.read.parquet(f"{store}/current/{previous}")
-        done = done.unionByName(earlier.join(outcomes.filter("status <> 'failed'"), "source_file", "left_anti"))
-    done.write.parquet(f"{store}/current/{load}")
-
-    system, folder = _commits(spark, store)
-    system.mkdirs(folder)
-    system.createNewFile(spark._jvm.org.apache.hadoop.fs.Path(folder, f"{number + 1:012d}-{load}"))
+    # The log takes the files over from their earlier loads, all at once.
+    number = max(commits(spark, _current(store).path), default=0) + 1
+    done = outcomes.filter("status <> 'failed'")
+    record(done.select("source_file", F.lit(number).cast("long").alias("rank"), F.lit(load).alias("load")), _current(store))
     return outcomes
 
 
 def read_staging(spark: SparkSession, store: str) -> DataFrame:
     """The staged rows of every file's current load."""
-    _, load = _last_commit(spark, store)
-    if load is None:
+    if not commits(spark, _current(store).path):
         return spark.createDataFrame([], STAGING_SCHEMA)
-    current = spark.read.parquet(f"{store}/current/{load}")
+    current = read_latest(spark, _current(store))
     schema = T.StructType([T.StructField("source_file", T.StringType()), *STAGING_SCHEMA, T.StructField("load", T.StringType())])
     rows = spark.read.schema(schema).parquet(f"{store}/rows")
     return rows.join(current, ["load", "source_file"], "left_semi").select(*STAGING_COLUMNS)
+
+
+def clearable_loads(spark: SparkSession, store: str) -> DataFrame:
+    """``folder`` of each load whose rows no file uses any more, loads that stopped half-way included.
+
+    Clear them while no load runs and after readers that began earlier have ended.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{store}/rows")
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [(status.getPath().getName().removeprefix("load="),) for status in found if status.isDirectory()]
+    unused = spark.createDataFrame(names, "load string").join(read_latest(spark, _current(store)), "load", "left_anti")
+    return unused.select(F.concat(F.lit(f"{store}/rows/load="), "load").alias("folder"))

@@ -188,24 +188,19 @@ def document_load(
     spark: SparkSession,
     tables_dir: str,
     load_time: dt.datetime | None = None,
-    on_missing_order: str = "fail",
+    on_missing_order: str = "reject",
 ) -> DataFrame:
     """Rows to store in the document table: bytes of each manifest file against its latest order.
 
-    With ``on_missing_order='fail'`` (the default) a manifest file without
-    an order raises before anything is returned; with ``'reject'`` such
-    files are left out (see :func:`manifest_rejects`).
+    Manifest files without an order are left out (see :func:`manifest_rejects`);
+    with ``on_missing_order='fail'`` one such file raises before anything is
+    returned.
     """
     manifest = document_manifest(spark, tables_dir)
     to_store, _ = ops.split_for_load(manifest, on_missing_order)
     return ops.document_records(to_store, _files(spark, tables_dir), load_time or _run_time())
 
 
-def document_load_rejecting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """:func:`document_load` with files lacking an order set aside instead of failing."""
-    return document_load(spark, tables_dir, on_missing_order="reject")
-
-
 def run_document_load(
     spark: SparkSession,
     tables_dir: str,
@@ -213,7 +208,7 @@ def run_document_load(
     rejects_path: str | None = None,
     manifest_path: str | None = None,
     load_time: dt.datetime | None = None,
-    on_missing_order: str = "fail",
+    on_missing_order: str = "reject",
     archive_folder: str = ops.DEFAULT_ARCHIVE_FOLDER,
 ) -> DataFrame:
     """The whole load: manifest, stored documents, rejects and the clean-up plan.

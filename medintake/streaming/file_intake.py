@@ -3,30 +3,31 @@
 Landed files arrive as a stream of file records ``(path, modification_time,
 landed_at, length, content)``: either straight from a folder through the
 ``binaryFile`` streaming source (:func:`landed_file_stream`), or as record
-batches appended to a Parquet folder (:func:`landed_record_stream`).  Each
-micro-batch drops partial downloads, parses the names, looks up the latest
-order of each account and appends the documents to the store.
-
-Progress lives in the query checkpoint, so a restart neither repeats nor
-skips files.  Each micro-batch writes its own ``batch_id=<n>`` folder with
-overwrite, so a batch replayed after a failure replaces its earlier attempt
-instead of duplicating it; within a batch paths are unique, and paths that
-earlier batches stored (a file landed again) are skipped, reading only the
-store's ``full_path`` column.
+batches appended to a Parquet folder (:func:`landed_record_stream`).  Orders
+arrive as a stream too, which keeps each account's latest order in a change
+log (:func:`start_order_tracking`).  Each micro-batch of files drops partial
+downloads, parses the names, looks up its accounts' latest orders and appends
+the documents to the store.
+
+What a batch costs depends on the batch: the paths taken so far are keyed state
+of the stream, and only the looked-up accounts' part of the change log is read.
+Progress and state live in the query checkpoint, so a restart neither repeats
+nor skips files.  Each micro-batch writes its own ``batch_id=<n>`` folder with
+overwrite, so a batch replayed after a failure replaces its earlier attempt.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from medintake.functions.filenames import DOCUMENT_NAME
+from medintake.functions.strings import base_name
 from medintake.operators import documents as doc_ops
-
-PARTIAL_SUFFIX = r"(?s)\.crdownload\z"
+from medintake.operators.orders import max_order_per_account
+from medintake.sources.change_log import ChangeLog, read_latest, record
 
 FILE_RECORD_SCHEMA = T.StructType(
     [
@@ -79,23 +80,67 @@ def landed_file_stream(spark: SparkSession, folder: str, glob: str | None = None
     )
 
 
-def intake_manifest(batch: DataFrame, orders: DataFrame) -> DataFrame:
-    """Finished, parsable files of one batch, each path once, with their account's latest order."""
-    finished = batch.where(~F.col("path").rlike(PARTIAL_SUFFIX)).groupBy("path").agg(F.min("landed_at").alias("landed_at"))
-    return doc_ops.document_manifest(finished, orders, extra=["landed_at"], only_named_accounts=True)
+ORDER_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("account", T.StringType())])
+
 
+def latest_orders(path: str) -> ChangeLog:
+    """The change log that holds each account's latest order."""
+    return ChangeLog(path, "account string, rank long")
 
-def with_bytes(manifest: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows to store: the manifest with each file's content, joined once by path."""
-    content = batch.select(F.col("path").alias("full_path"), "landed_at", F.col("content").alias("document"))
-    joined = manifest.join(content, (manifest.full_path == content.full_path) & manifest.landed_at.eqNullSafe(content.landed_at))
-    rows = joined.select(*[manifest[c] for c in manifest.columns], "document")
-    return rows.dropDuplicates(["full_path"]).select(*STORE_COLUMNS)
+
+def order_stream(spark: SparkSession, orders_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Orders appended as Parquet files to ``orders_dir``, read as a stream."""
+    reader = spark.readStream.schema(ORDER_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(orders_dir)
+
+
+def _start(stream: DataFrame, write_batch, checkpoint_path: str, available_now: bool, processing_time: str | None):
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def start_order_tracking(
+    stream: DataFrame,
+    latest_orders_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keep each account's highest order id up to date from new ``(order_id, account)`` rows."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        changed = max_order_per_account(batch).select("account", F.col("max_order_id").alias("rank"))
+        record(changed, latest_orders(latest_orders_path))
+
+    return _start(stream, write_batch, checkpoint_path, available_now, processing_time)
+
+
+def finished_documents(stream: DataFrame) -> DataFrame:
+    """Files with a document's name, each path once however often it lands.
+
+    On a stream the paths seen so far are keyed state in its checkpoint.
+    Partial downloads end in another suffix and are no documents yet.
+    """
+    return stream.where(base_name("path").rlike(DOCUMENT_NAME)).dropDuplicates(["path"])
+
+
+def stored_rows(files: DataFrame, latest: DataFrame) -> DataFrame:
+    """The rows to store: each file under its parsed name, with its account's latest order."""
+    parsed = doc_ops.parse_document_filename(files.select("path", "landed_at", "content"), extra=["landed_at", "content"])
+    orders = latest.select(F.col("account").alias("account_number"), F.col("rank").alias("max_order_id"))
+    named = parsed.withColumnsRenamed({"file_name": "filename", "path": "full_path", "content": "document"})
+    return named.join(orders, "account_number", "left").select(*STORE_COLUMNS)
 
 
 def start_file_intake(
     stream: DataFrame,
-    read_orders: Callable[[], DataFrame],
+    latest_orders_path: str,
     store_path: str,
     checkpoint_path: str,
     available_now: bool = True,
@@ -103,27 +148,21 @@ def start_file_intake(
 ) -> StreamingQuery:
     """Start the intake query; with ``available_now`` it stops once caught up.
 
-    ``read_orders`` is called for every batch, so orders that are added while
-    the query runs are seen.
+    Orders that :func:`start_order_tracking` adds to ``latest_orders_path``
+    while the query runs are seen by the next batch.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        manifest = intake_manifest(batch, read_orders())
-        stored = doc_ops.read_if_exists(batch.sparkSession, store_path)
-        if stored is not None:
-            # A path stored by an earlier batch (a file landed again) is not stored twice.
-            earlier = stored.where(F.col("batch_id") != F.lit(batch_id)).select("full_path")
-            manifest = manifest.join(earlier, "full_path", "left_anti")
-            if manifest.isEmpty():
-                return
-        with_bytes(manifest, batch).write.mode("overwrite").parquet(f"{store_path}/batch_id={batch_id}")
-
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+        # The batch updates the stream's state as it is computed, so it is computed once.
+        files = batch.persist()
+        try:
+            accounts = doc_ops.parse_document_filename(files).select(F.col("account_number").alias("account"))
+            latest = read_latest(files.sparkSession, latest_orders(latest_orders_path), accounts)
+            stored_rows(files, latest).write.mode("overwrite").parquet(f"{store_path}/batch_id={batch_id}")
+        finally:
+            files.unpersist()
+
+    return _start(finished_documents(stream), write_batch, checkpoint_path, available_now, processing_time)
 
 
 def read_intake_store(spark: SparkSession, store_path: str) -> DataFrame:

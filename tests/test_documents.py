@@ -81,16 +81,16 @@ def test_inventory_purge_and_newest(spark):
 
 def test_load_fails_or_rejects(spark, small_dir, scratch_dir):
     with pytest.raises(ops.MissingOrderError):
-        plans.document_load(spark, small_dir)
+        plans.document_load(spark, small_dir, on_missing_order="fail")
     load_time = dt.datetime(2025, 1, 2, 3, 4, 5)
-    rows = plans.document_load(spark, small_dir, load_time, "reject")
+    rows = plans.document_load(spark, small_dir, load_time)
     manifest = plans.document_manifest(spark, small_dir)
     assert rows.count() == manifest.where("max_order_id is not null").count()
     assert rows.where(F.col("update_time") != F.lit(load_time)).count() == 0
     store = f"{scratch_dir}/store"
-    plan = plans.run_document_load(spark, small_dir, store, f"{scratch_dir}/rejects", f"{scratch_dir}/manifest", load_time, "reject")
+    plan = plans.run_document_load(spark, small_dir, store, f"{scratch_dir}/rejects", f"{scratch_dir}/manifest", load_time)
     first = spark.read.parquet(store).count()
-    plans.run_document_load(spark, small_dir, store, None, None, load_time, "reject")
+    plans.run_document_load(spark, small_dir, store, None, None, load_time)
     assert spark.read.parquet(store).count() == first == rows.count()
     assert spark.read.parquet(f"{scratch_dir}/rejects").count() == manifest.where("max_order_id is null").count()
     stored_bytes = {r.full_path: bytes(r.document) for r in spark.read.parquet(store).collect()}

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from medintake.operators import staging as staging_ops
 from medintake.plans import documents as doc_plans
 from medintake.plans import staging as plans
-from medintake.streaming import file_intake, report_staging
+from medintake.sources.published import commits
+from medintake.streaming import document_alerts, file_intake, report_staging
 from tests.compare import assert_same, spark_rows
 
 
@@ -87,12 +88,17 @@ def test_report_stream_survives_restarts(spark, small_dir, scratch_dir):
 
 def test_file_intake_stream_survives_restarts(spark, small_dir, scratch_dir):
     files = spark.read.parquet(f"{small_dir}/document_files.parquet").select(*file_intake.FILE_RECORD_SCHEMA.fieldNames())
-    orders = spark.read.parquet(f"{small_dir}/patient_orders.parquet")
-    records, store, ckpt = f"{scratch_dir}/records", f"{scratch_dir}/store", f"{scratch_dir}/ckpt"
+    records, store, ckpt, latest = (f"{scratch_dir}/{n}" for n in ("records", "store", "ckpt", "latest"))
+    orders = spark.read.parquet(f"{small_dir}/patient_orders.parquet").select("order_id", "account")
+    for part in orders.randomSplit([1.0, 1.0], 1):
+        part.coalesce(3).write.mode("append").parquet(f"{scratch_dir}/orders")
+        _track(spark, scratch_dir, latest)
     cut = files.select(F.percentile_approx("landed_at", 0.5)).first()[0]
-    for part in (files.where(F.col("landed_at") < F.lit(cut)), files.where(F.col("landed_at") >= F.lit(cut))):
+    # The last part lands again what the first one brought.
+    first, second = (files.where(test) for test in (F.col("landed_at") < F.lit(cut), F.col("landed_at") >= F.lit(cut)))
+    for part in (first, second, first):
         part.write.mode("append").parquet(records)
-        q = file_intake.start_file_intake(file_intake.landed_record_stream(spark, records, 1), lambda: orders, store, ckpt)
+        q = file_intake.start_file_intake(file_intake.landed_record_stream(spark, records, 1), latest, store, ckpt)
         q.awaitTermination()
     got = file_intake.read_intake_store(spark, store)
     assert got.count() == got.select("full_path").distinct().count()
@@ -106,13 +112,86 @@ def test_load_staging_job(spark, small_dir, scratch_dir):
     assert spark_rows(staging_ops.read_staging(spark, store)) == spark_rows(plans.workbooks_to_staging(spark, small_dir))
 
 
+def _track(spark, scratch_dir, latest):
+    """Take in the orders that landed since the last call."""
+    stream = file_intake.order_stream(spark, f"{scratch_dir}/orders", 1)
+    file_intake.start_order_tracking(stream, latest, f"{scratch_dir}/orders-ckpt").awaitTermination()
+
+
 def test_intake_sees_orders_added_later(spark, scratch_dir):
-    records, store, ckpt = (f"{scratch_dir}/{n}" for n in ("records", "store", "ckpt"))
-    orders = [spark.createDataFrame([(n, "42")], "order_id long, account string") for n in (1, 5)]
+    records, store, ckpt, latest = (f"{scratch_dir}/{n}" for n in ("records", "store", "ckpt", "latest"))
     at = dt.datetime(2024, 1, 1)
-    for n in (1, 2):
-        row = (f"/in/a_42_{n}.pdf", at, at, 1, b"x")
-        spark.createDataFrame([row], file_intake.FILE_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(records)
-    stream = file_intake.landed_record_stream(spark, records, 1)
-    file_intake.start_file_intake(stream, lambda: orders.pop(0), store, ckpt).awaitTermination()
-    assert sorted(r.max_order_id for r in file_intake.read_intake_store(spark, store).collect()) == [1, 5]
+    for n, order_id in enumerate((1, 5, 3, None)):
+        if order_id:
+            spark.createDataFrame([(order_id, "42")], file_intake.ORDER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/orders")
+            _track(spark, scratch_dir, latest)
+        rows = [(f"/in/a_{account}_{n}.pdf", at, at, 1, b"x") for account in ("42", "43")]
+        rows += [(f"/in/a_42_{n}.pdf.crdownload", at, at, 1, b"x"), ("/in/a_42_0.pdf", at, at, 1, b"again")]
+        spark.createDataFrame(rows, file_intake.FILE_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(records)
+        stream = file_intake.landed_record_stream(spark, records, 1)
+        file_intake.start_file_intake(stream, latest, store, ckpt).awaitTermination()
+    got = {r.filename: r.max_order_id for r in file_intake.read_intake_store(spark, store).collect()}
+    assert got == {"a_42_0.pdf": 1, "a_42_1.pdf": 5, "a_42_2.pdf": 5, "a_42_3.pdf": 5} | {f"a_43_{n}.pdf": None for n in range(4)}
+    assert file_intake.read_intake_store(spark, store).count() == 8
+
+
+def test_old_loads_can_be_cleared(spark, scratch_dir):
+    store = f"{scratch_dir}/store"
+    staging_ops.load_files(*_rows(spark, ("a.xls", ["a1"]), ("b.xls", ["b1"])), store)
+    staging_ops.load_files(*_rows(spark, ("a.xls", ["a2"])), store)
+    assert staging_ops.clearable_loads(spark, store).count() == 0  # b still needs the first load
+    staging_ops.load_files(*_rows(spark, ("b.xls", ["b2"])), store)
+    (unused,) = [r.folder for r in staging_ops.clearable_loads(spark, store).collect()]
+    assert [r.FirstName for r in spark.read.parquet(unused).orderBy("FirstName").collect()] == ["a1", "b1"]
+
+
+def test_loads_write_only_about_their_own_files(spark, scratch_dir):
+    """Entries written by odd-numbered loads, which merge nothing."""
+    store = f"{scratch_dir}/store"
+    staging_ops.load_files(*_rows(spark, *[(f"{n}.xls", ["x"]) for n in range(50)]), store)
+    staging_ops.load_files(*_rows(spark, ("1.xls", ["y"])), store)
+    staging_ops.load_files(*_rows(spark, ("2.xls", ["y"])), store)
+    names = commits(spark, f"{store}/current")
+    assert spark.read.parquet(f"{store}/current/segments/{names[3]}").count() == 1
+    assert staging_ops.read_staging(spark, store).count() == 50
+
+
+ALERT_ORDERS = [
+    # order, account, practice, map, created, documents at
+    (1, "1", 1, 7, "2024-12-01", [], "alert"),
+    (2, None, 2, 7, "2024-12-01", ["2024-12-05 23:59:59"], "stored on the last day"),
+    (3, "3", 2, 7, "2024-12-01", ["2024-12-06 00:00:00", None], "alert"),
+    (4, "4", 2, 7, "2024-12-27", [], "due on the day itself"),
+    (5, "5", 2, 8, "2024-12-01", [], "unknown insurer"),
+    (6, "6", 2, None, "2024-12-01", [], "no insurance"),
+    (7, "7", 2, 7, None, [], "no date"),
+    (8, "8", 2, 7, "2024-12-01", ["2024-12-30 00:00:00", "2024-01-01 00:00:00"], "stored before"),
+    (9, "9", 2, 7, "2024-12-01", [], "no procedure"),
+    (10, "10", 2, 7, "2024-12-26", [], "alert"),
+]
+
+
+def test_alerts_whatever_the_batches(spark, scratch_dir):
+    """Orders and documents arrive row by row in mixed order, with a restart after each."""
+    insurance = spark.createDataFrame([(7, 70), (8, 80)], "id long, insurance_id long")
+    insurers = spark.createDataFrame([(70,)], "insurance_id long")
+    procedures = spark.createDataFrame([(n,) for n, *_ in ALERT_ORDERS if n != 9] * 2, "order_id long")
+    moment = lambda text: text and dt.datetime.fromisoformat(text)
+    orders = [(n, account, practice, key, moment(at)) for n, account, practice, key, at, *_ in ALERT_ORDERS]
+    documents = [(n, moment(at)) for n, *_, times, _ in ALERT_ORDERS for at in times] + [(None, moment("2024-12-01"))]
+    store = f"{scratch_dir}/alerts"
+    for part in range(3):
+        for name, rows, schema in (
+            ("documents", documents, document_alerts.DOCUMENT_SCHEMA),
+            ("orders", orders, document_alerts.ORDER_SCHEMA),
+        ):
+            spark.createDataFrame(rows[part::3] + rows[:1], schema).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/{name}")
+        streams = [
+            spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/{name}")
+            for name, schema in (("orders", document_alerts.ORDER_SCHEMA), ("documents", document_alerts.DOCUMENT_SCHEMA))
+        ]
+        for query in document_alerts.start_alert_tracking(*streams, store, f"{scratch_dir}/alert-ckpt"):
+            query.awaitTermination()
+    alerts = document_alerts.overdue_alerts(spark, store, insurance, insurers, procedures, dt.date(2024, 12, 31))
+    due = {n: dt.date.fromisoformat(at) + dt.timedelta(4) for n, *_, at, _, why in ALERT_ORDERS if why == "alert"}
+    assert sorted(map(tuple, alerts.collect())) == [(n, str(n), 1 if n == 1 else 2, day) for n, day in due.items()]
