@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from medintake.functions.filenames import glob_to_regex
+from medintake.functions.strings import py_strip
+from medintake.operators.ordered import ordered_context, row_number_in_group
 
 SUPPORTED_TYPES = {"StringType": T.StringType(), "IntegerType": T.IntegerType()}
 DROP_MARKER = "notapplicable"
@@ -260,3 +262,33 @@ def table_rows(checked: DataFrame, columns: list[SpecColumn]) -> DataFrame:
         *[typed_field(f, F.nullif(F.get("fields", F.lit(i)), F.lit(""))) for i, f in enumerate(schema.fields)]
     )
     return map_columns(typed, column_mapping(columns))
+
+
+def account_versions(checked: DataFrame, columns: list[SpecColumn]) -> DataFrame:
+    """The lines of :func:`check_lines` at which an account's details change, numbered from 1.
+
+    Adds to the details ``account``, ``version`` and the line's ``file_name``
+    and ``line_number``.  Accounts lose surrounding white space.  An account's
+    lines are ordered by file name, then line number, so the order in which
+    files were loaded does not matter.  Columns that the spec drops are left
+    out.
+    """
+    kept = {c.name for c in columns if c.tablecolumn != DROP_MARKER}
+    fields = [typed_field(f, F.nullif(F.get("fields", F.lit(i)), F.lit(""))) for i, f in enumerate(spec_schema(columns))]
+    details = [c.name for c in columns if c.name in kept and c.name != "account"]
+    place = F.struct("file_name", "line_number").alias("place")
+    # Lines of one file in ranges of 65,536, so that a large account is compared in many tasks.
+    chunk = F.struct("place.file_name", F.shiftright("place.line_number", 16).alias("part"))
+    lines = checked.where(F.col("reason").isNull()).select(place, *fields)
+    lines = lines.select("place", py_strip("account").alias("account"), F.struct(*details).alias("details"))
+    compared = ordered_context(lines, ["account"], "place", lag_cols=["details"], chunk=chunk)
+    changed = compared.where(~F.col("details").eqNullSafe(F.col("details_prev1"))).drop("details_prev1")
+    numbered = row_number_in_group(changed, ["account"], "place", "version", chunk=chunk)
+    return numbered.select("account", F.col("version").cast("int").alias("version"), "details.*", "place.*")
+
+
+def with_current(versions: DataFrame) -> DataFrame:
+    """Add ``is_current``: true for the last version of each account."""
+    last = versions.groupBy(F.col("account").alias("_account")).agg(F.max("version").alias("_last"))
+    joined = versions.join(last, F.col("account") == F.col("_account"))
+    return joined.withColumn("is_current", F.col("version") == F.col("_last")).drop("_account", "_last")

@@ -89,14 +89,16 @@ def row_number_in_group(
     order_col: str,
     out_col: str,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunk: Column | None = None,
 ) -> DataFrame:
     """Add ``out_col`` = 1-based position in the group by ``order_col``.
 
     ``order_col`` must be unique within the group; the result equals SQL
-    ``row_number()`` but a large group is numbered in many tasks.
+    ``row_number()`` but a large group is numbered in many tasks.  ``chunk``
+    is as in :func:`ordered_context`.
     """
     group = list(group_cols)
-    c = df.withColumn(_CHUNK, chunk_of(F.col(order_col), chunk_rows))
+    c = df.withColumn(_CHUNK, chunk if chunk is not None else chunk_of(F.col(order_col), chunk_rows))
     counts = c.groupBy(*group, _CHUNK).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

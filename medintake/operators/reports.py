@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medintake.functions import patterns as pat
+from medintake.functions.strings import py_strip
 from medintake.operators.ordered import DEFAULT_CHUNK_ROWS, ordered_context, rank_in_group
 
 KEY = ["source_file", "rownumber"]
@@ -357,3 +358,39 @@ def claims_by_payer(flat: DataFrame) -> DataFrame:
         F.sum("_lines").cast("long").alias("service_lines"),
         F.count_if(F.col("_lines") == 0).alias("claims_without_lines"),
     )
+
+
+#: Columns of :func:`claim_ageing` with the ages in days that they count.
+AGE_BANDS = {
+    "days_0_30": (0, 30),
+    "days_31_60": (31, 60),
+    "days_61_90": (61, 90),
+    "days_91_120": (91, 120),
+    "days_over_120": (121, 999_999_999),
+}
+
+
+def claim_ageing(ctx: DataFrame, insurers: DataFrame) -> DataFrame:
+    """Per payer: distinct claims by age band, claims of unknown age, and the oldest.
+
+    ``ctx`` needs claims with their neighbours above (:func:`report_context`).
+    Claims only grow older, so one that was printed several times counts with
+    its greatest age, under the payer named there.
+    """
+    claim_id = [py_strip(F.regexp_extract("c12", pat.CLAIM_SEARCH, part)).alias(name) for part, name in ((1, "number"), (2, "suffix"))]
+    age = py_strip("c14")
+    named = F.nullif(F.upper(py_strip(payer(F.col("c0_prev1"), F.col("c0_prev2")))), F.lit(""))
+    printed = ctx.where("is_claim").select(
+        *claim_id, F.when(age.rlike(r"\A[0-9]{1,9}\z"), age.cast("int")).alias("age"), named.alias("payer")
+    )
+    # The least of these is the oldest printing, then the first payer by name, null last.
+    place = F.struct((-F.coalesce("age", F.lit(-1))).alias("older"), F.col("payer").isNull().alias("unnamed"), "payer", "age")
+    claims = printed.groupBy("number", "suffix").agg(F.min(place).alias("last")).select("last.payer", "last.age")
+    bands = [F.count_if(F.col("age").between(*days)).alias(name) for name, days in AGE_BANDS.items()]
+    by_payer = claims.groupBy("payer").agg(
+        F.count("*").alias("claims"), *bands, F.count_if(F.col("age").isNull()).alias("days_unknown"), F.max("age").alias("oldest")
+    )
+    known = insurers.select(F.upper(py_strip("payer_name")).alias("payer"), F.lit(True).alias("known")).distinct()
+    return by_payer.join(known, "payer", "left").select(
+        "payer", F.coalesce("known", F.lit(False)).alias("is_insurer"), "claims", *AGE_BANDS, "days_unknown", "oldest"
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from medintake.operators import feeds as ops
 from medintake.sources.published import publish, read_published
-from medintake.sources.tables import read_table, session_folder
+from medintake.sources.tables import materialize, read_table, session_folder
 
 
 def _specs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,6 +66,21 @@ def feed_load_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.parquet(f"{out_dir}/quarantine").select("file_name", "line_number", "line", "reason", "columnname")
 
 
+def demographics_history(spark: SparkSession, tables_dir: str, history: str | None = None) -> DataFrame:
+    """Versions of each account's demographics over all delivered feed files, written to a history table.
+
+    ``history`` is a published table, replaced in one step; without it the
+    table lasts as long as the session.
+    """
+    file_glob, delimiter, header = FEEDS["demographics"]
+    columns = ops.spec_columns(_specs(spark, tables_dir), "demographics")
+    lines = ops.select_feed_lines(read_table(spark, tables_dir, "feed_lines"), file_glob)
+    versions = materialize(ops.account_versions(ops.check_lines(lines, columns, delimiter, header), columns), "versions")
+    history = history or session_folder(spark, "demographics-history")
+    publish(ops.with_current(versions), history)
+    return read_published(spark, history)
+
+
 # --- DuckDB restatements -------------------------------------------------
 SPEC_VALIDATION_SQL = """
 SELECT spec_name, CAST(count(*) AS INTEGER) AS columns,

@@ -91,6 +91,11 @@ def report_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.report_file_summary(report_context(spark, tables_dir, shared=True))
 
 
+def claim_ageing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many reported claims each payer has, by age, and how old the oldest is."""
+    return ops.claim_ageing(report_context(spark, tables_dir), read_table(spark, tables_dir, "insurers"))
+
+
 # --- DuckDB restatements -------------------------------------------------
 # RE2 forms of the report patterns with the classes above: \w is
 # [\pL\pN_], \s the str.isspace set, \d \p{Nd}; '$' also matches before one
