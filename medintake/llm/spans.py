@@ -1,7 +1,7 @@
 """Words of many texts at once, as byte ranges with 64-bit hashes.
 
 Tasks that look at every word of a large collection would spend most of
-their time creating one Python string per word.  These helpers work on the
+their time creating one string object per word.  These helpers work on the
 UTF-8 buffer of an Arrow text column instead: a word is a pair of byte
 offsets, and its hash comes from differences of one running sum.
 """
