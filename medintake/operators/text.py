@@ -4,20 +4,32 @@ Words are maximal runs of characters that are not white space as
 ``str.split()`` sees it, characters are Unicode code points, and all
 comparisons are exact (case, punctuation and Unicode form count).
 
-All jobs are row-local array and string expressions (``split``,
-``array_distinct``, ``transform``), so they never shuffle.
+Word and sentence jobs are row-local array and string expressions (``split``,
+``array_distinct``, ``transform``).  Characters are counted with NumPy over
+Arrow batches, several times faster than one row for each character.  No job
+shuffles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from medintake.functions.strings import WHITESPACE_CHARS
 
 SENTENCE_SEPARATOR = ". "
 VOWELS = "aeiou"
 
+#: Characters of one text that are counted at once.
+SLICE_CHARACTERS = 1 << 20
+
 
 def words(text: Column | str) -> Column:
     """Words in order, repeats included.
@@ -61,30 +73,66 @@ def title_case_and_acronym(docs: DataFrame) -> DataFrame:
     )
 
 
-def _occurrences(character: Column) -> Column:
-    return (F.length("text") - F.length(F.replace(F.col("text"), character, F.lit("")))).cast("long")
+def character_use(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct code points of a text in ascending order, their occurrences and first positions.
+
+    The time grows with the length of the text alone, and long texts are
+    looked at in slices.
+    """
+    codes, counts, firsts = [], [], []
+    for begin in range(0, len(text), SLICE_CHARACTERS):
+        part = np.frombuffer(text[begin : begin + SLICE_CHARACTERS].encode("utf-32-le"), dtype=np.uint32)
+        count = np.bincount(part)
+        first = np.zeros(len(count), dtype=np.int64)
+        first[part[::-1]] = np.arange(begin + len(part) - 1, begin - 1, -1)  # the last write wins
+        found = np.flatnonzero(count)
+        codes.append(found)
+        counts.append(count[found])
+        firsts.append(first[found])
+    if len(codes) < 2:
+        return (codes[0], counts[0], firsts[0]) if codes else (np.zeros(0, dtype=np.int64),) * 3
+    code, place, which = np.unique(np.concatenate(codes), return_index=True, return_inverse=True)
+    return code, np.bincount(which, np.concatenate(counts)).astype(np.int64), np.concatenate(firsts)[place]
+
+
+def _counted(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        found = [character_use(text) for text in batch.column("text").to_pylist()]
+        row = np.repeat(np.arange(len(found)), [len(codes) for codes, _, _ in found])
+        code, count, first = (np.concatenate(column) for column in zip(*found, strict=True))
+        names, which = np.unique(code, return_inverse=True)
+        letters = pa.array([chr(c) for c in names], pa.string()).take(pa.array(which))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(row)), letters, pa.array(count), pa.array(first)], schema=schema
+        )
+
+
+def _profiled(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    vowels = [ord(v) for v in VOWELS]
+    for batch in filter(len, batches):
+        rows = []
+        for text in batch.column("text").to_pylist():
+            code, count, first = character_use(text)
+            vowel = np.isin(code, vowels)
+            once = np.flatnonzero(count == 1)
+            unique = chr(code[once[first[once].argmin()]]) if len(once) else None
+            rows.append((count[vowel].sum(), count[~vowel].sum(), vowel.sum(), unique))
+        columns = zip(*rows, strict=True)
+        arrays = [pa.array(column, field.type) for column, field in zip(columns, list(schema)[1:], strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], schema=schema)
+
+
+def _map_texts(docs: DataFrame, function: Callable, columns: str) -> DataFrame:
+    schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(columns).fields])
+    rows = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
+    return rows.mapInArrow(partial(function, schema=to_arrow_schema(schema)), schema)
 
 
 def character_counts(docs: DataFrame) -> DataFrame:
     """Per document and distinct code point: occurrences and first 0-based position."""
-    counted = F.transform(
-        F.array_distinct(code_points("text")),
-        lambda c: F.struct(
-            c.alias("ch"), _occurrences(c).alias("n"), (F.call_function("instr", F.col("text"), c) - 1).cast("long").alias("first_pos")
-        ),
-    )
-    return docs.where(F.col("text").isNotNull()).select("doc_id", F.inline(counted))
+    return _map_texts(docs, _counted, "ch string, n long, first_pos long")
 
 
 def character_profile(docs: DataFrame) -> DataFrame:
     """Vowel and other counts, distinct vowels and the first character occurring once."""
-    n_vowels = F.length("text") - F.length(F.translate("text", VOWELS, ""))
-    distinct = sum(F.when(F.instr("text", v) > 0, 1).otherwise(0) for v in VOWELS)
-    once = F.filter(F.array_distinct(code_points("text")), lambda c: _occurrences(c) == 1)
-    return docs.where(F.col("text").isNotNull()).select(
-        "doc_id",
-        n_vowels.cast("long").alias("vowels"),
-        (F.length("text") - n_vowels).cast("long").alias("others"),
-        distinct.cast("int").alias("distinct_vowels"),
-        F.get(once, F.lit(0)).alias("first_unique"),
-    )
+    return _map_texts(docs, _profiled, "vowels long, others long, distinct_vowels int, first_unique string")

@@ -1,4 +1,4 @@
-"""Spec-driven feeds: restatements, Python csv parsing, column mapping rules."""
+"""Spec-driven feeds: restatements, parsing with the csv module, column mapping rules."""
 
 from __future__ import annotations
 
@@ -51,7 +51,7 @@ def _expected(d, spec, glob, delimiter, header):
 
 
 @pytest.mark.parametrize("which", ["small_dir", "mid_dir", "odd_dir"])
-def test_demographics_against_python_csv(spark, request, which):
+def test_demographics_against_csv_module(spark, request, which):
     d = request.getfixturevalue(which)
     assert spark_rows(plans.csv_spec_scan(spark, d)) == _expected(d, "demographics", r"demographics_.*\.txt", "|", False)
 

@@ -1,4 +1,4 @@
-"""Property checks: Spark column functions against Python on generated text, and name round trips."""
+"""Property checks: Spark column functions against str methods on generated text, and name round trips."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ def expected_slug(s):
 
 @SETTINGS
 @given(TEXTS)
-def test_text_functions_follow_python(spark, texts):
+def test_text_functions_follow_str_methods(spark, texts):
     df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
     rows = {
         r.i: r

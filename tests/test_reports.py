@@ -108,12 +108,12 @@ def test_flattened_row_count_rule(spark, small_dir):
     assert ops.flatten_claim_report(ctx).count() == expected
 
 
-# Characters where Python's and Java's default regex classes disagree.
+# Characters where the re module's and Java's default classes disagree.
 PROBES = ["a", "Z", "_", "5", "٣", "²", "½", "́", "‿", "é", "一",
           " ", "\t", "\x1c", "\x1f", "\x85", "\xa0", " ", "　", "​", "᠎", "-", ","]
 
 
-def test_pattern_classes_follow_python(spark):
+def test_pattern_classes_follow_re_module(spark):
     from medintake.functions import patterns as pat
 
     df = spark.createDataFrame([(c,) for c in PROBES], "c string")
@@ -131,10 +131,10 @@ def test_pattern_classes_follow_python(spark):
         assert got[c] == want, repr(c)
 
 
-def test_plan_has_no_nested_loop_python_or_unpartitioned_window(spark, small_dir):
+def test_plan_has_no_nested_loop_worker_or_unpartitioned_window(spark, small_dir):
     flat = ops.flatten_claim_report(ops.report_context(plans.report_cells(spark, small_dir)))
     plan = flat._jdf.queryExecution().executedPlan().toString()
-    for banned in ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
+    for banned in ("NestedLoopJoin", "CartesianProduct", "BatchEval", "ArrowEval"):
         assert banned not in plan
     windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
     assert windows and all(spec.strip() for spec in windows)

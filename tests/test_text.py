@@ -1,4 +1,4 @@
-"""Text jobs against plain-Python versions over whole documents."""
+"""Text jobs against plain loops over whole documents."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ NAMES = ["dedupe_sentences", "distinct_words", "palindrome_tokens", "title_case_
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_against_python(spark, request, expected, name, which):
+def test_against_loops(spark, request, expected, name, which):
     d = request.getfixturevalue(which)
     assert spark_rows(getattr(plans, name)(spark, d)) == expected[d][name]
 
@@ -61,10 +61,10 @@ def test_against_python(spark, request, expected, name, which):
 def test_example_texts(spark):
     texts = [
         (1, "this is login. i am from chennai. this is login. this is not login"),
-        (2, "python is a great language python python language"),
+        (2, "spark is a great language spark spark language"),
         (3, "daskldljcccccc"),
         (4, "aaaaa"),
-        (5, "python adbda jijbjij viviviv"),
+        (5, "spark adbda jijbjij viviviv"),
         (6, "adk flkj ioejr aldfkj"),
         (7, "ola  bem\ttudo ßim"),
         (8, ""),
@@ -85,3 +85,14 @@ def test_example_texts(spark):
     assert title[6] == ("Adk Flkj Ioejr Aldfkj", "AFIA")
     assert title[7] == ("Ola Bem Tudo SSim", "OBTSS")
     assert title[8] == ("", "")
+
+
+def test_characters_of_long_texts(monkeypatch):
+    text = "".join(chr(ord("a") + k * k % 97 + (k % 5) * 4000) for k in range(5000)) + "é😀"
+    for size in (7, 1 << 20):
+        monkeypatch.setattr(ops, "SLICE_CHARACTERS", size)
+        codes, counts, firsts = ops.character_use(text)
+        assert {chr(c): (n, f) for c, n, f in zip(codes.tolist(), counts.tolist(), firsts.tolist(), strict=True)} == {
+            c: (text.count(c), text.index(c)) for c in set(text)
+        }
+    assert [len(column) for column in ops.character_use("")] == [0, 0, 0]
