@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from medintake.functions.labels import document_base, slugify
 from medintake.functions.strings import base_name, py_strip
-from medintake.operators.ordered import DEFAULT_CHUNK_ROWS, row_number_in_group, weighted_rank
+from medintake.operators.ordered import DEFAULT_CHUNK_ROWS, ordered_context, row_number_in_group
 
 CHECKED_IN = "CHK"
 PREFERRED_LINK = "patientdocsTreeLink1"
@@ -207,41 +207,37 @@ def next_free_sequence(
 ) -> DataFrame:
     """Give each checked-in encounter the next unused progress-note counter of its account.
 
-    With used counters ``u_1 < u_2 < ...`` (rank ``j``) and requests ranked
-    ``k`` by position, request ``k`` receives ``k + #{j : u_j - j <= k - 1}``.
-    Ordering used counters at ``2 (u_j - j)`` and requests at ``2 (k - 1) + 1``
-    in one sequence, that number is exactly the request's rank, computed
-    with a weighted chunked rank (used counters sharing a gap value are
-    pre-aggregated into one weighted row).
+    Used counters and requests are ranked in one pass, each within its
+    account.  The ``j``-th used counter ``u`` has ``u - j`` free numbers below
+    it, so from request ``u - j + 1`` on, ``j`` used counters are skipped.
+    Both meet at that number, and request ``k`` gets ``k`` plus the used
+    counters skipped so far, a running maximum.
     """
     requests = progress_note_requests(encounters)
     prefix = PROGRESS_NOTES + "_"
     used = (
         numbered_names(files)
         .where(F.col("stem").startswith(prefix))
-        .select(F.expr(f"substring(stem, {len(prefix) + 1})").alias("account"), "n")
+        .select(F.expr(f"substring(stem, {len(prefix) + 1})").alias("account"), F.col("n").cast("long").alias("place"))
         .join(requests.select("account").distinct(), "account", "left_semi")
         .distinct()
     )
-    used_ranked = row_number_in_group(used, ["account"], "n", "j", chunk_rows)
-    used_gaps = (
-        used_ranked.groupBy("account", (2 * (F.col("n") - F.col("j"))).alias("_o"))
-        .agg(F.count(F.lit(1)).alias("_w"))
-        .withColumn("position", F.lit(None).cast("int"))
+    wanted = requests.select("account", F.col("position").cast("long").alias("place"), F.lit(True).alias("wanted"))
+    everything = used.withColumn("wanted", F.lit(False)).unionByName(wanted)
+    ranked = row_number_in_group(everything, ["account", "wanted"], "place", "rank", chunk_rows)
+    met = ranked.groupBy(
+        "account", F.when(F.col("wanted"), F.col("rank")).otherwise(F.col("place") - F.col("rank") + 1).alias("k")
+    ).agg(
+        F.max(F.when(F.col("wanted"), F.col("place"))).cast("int").alias("position"),
+        F.max(F.when(~F.col("wanted"), F.col("rank"))).alias("used"),
     )
-    req_ranked = row_number_in_group(requests, ["account"], "position", "k", chunk_rows)
-    req_rows = req_ranked.select(
-        "account", "position", (2 * (F.col("k") - 1) + 1).alias("_o"), F.lit(1).cast("long").alias("_w")
-    )
-    combined = used_gaps.unionByName(req_rows)
-    ranked = weighted_rank(combined, ["account"], "_o", "_w", "_n", chunk_rows)
-    return ranked.where(F.col("position").isNotNull()).select(
+    filled = ordered_context(met, ["account"], "k", running_max={"skipped": F.col("used")}, chunk_rows=chunk_rows)
+    number = (F.col("k") + F.coalesce("skipped", F.lit(0))).cast("int")
+    return filled.where(F.col("position").isNotNull()).select(
         "account",
         "position",
-        F.col("_n").cast("int").alias("n"),
-        F.concat(F.lit(prefix), F.col("account"), F.lit("_"), F.col("_n").cast("string"), F.lit(".pdf")).alias(
-            "file_name"
-        ),
+        number.alias("n"),
+        F.concat(F.lit(prefix), F.col("account"), F.lit("_"), number.cast("string"), F.lit(".pdf")).alias("file_name"),
     )
 
 

@@ -11,9 +11,8 @@ rows ``(i, j, v)``.
   partial ``L × L`` blocks are added by one small aggregate, as a
   distributed Gramian is usually built; no per-row pair explosion is
   shuffled.
-* Vector jobs are row-local array expressions; pairing a row with the next
-  larger ``vec_id`` uses the chunked ``lag`` of :mod:`medintake.operators.ordered`
-  over quantile chunks instead of one global window.
+* Vector jobs are row-local array expressions; a row meets the next larger
+  ``vec_id`` within sorted ranges that exchange only their first rows.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from medintake.operators.ordered import ordered_context, with_quantile_chunks
+from medintake.operators.ordered import with_next
 
 SCALE = 1000
 
@@ -155,21 +154,17 @@ def vector_scale_add(embeddings: DataFrame, chunks: int | None = None) -> DataFr
     """Each vector times two, and plus the vector of the next larger ``vec_id``.
 
     Pairs stop at the shorter vector; the sum is null when there is no next
-    row or its embedding is null, and a null element gives a null sum.  The
-    number of quantile chunks defaults to four per input partition (at
-    least 64), so it grows with the table.
+    row or its embedding is null, and a null element gives a null sum.
+    ``chunks`` sets the number of ranges that are paired side by side.
     """
-    rows = embeddings.select("vec_id", int_vector(F.col("embedding")).alias("vec"), (-F.col("vec_id")).alias("_neg"))
-    n = chunks or max(64, 4 * rows.rdd.getNumPartitions())
-    rows = with_quantile_chunks(rows, "_neg", n)
-    ctx = ordered_context(rows, [], "_neg", lag_cols=["vec"], depth=1, chunk=F.col("_qchunk"))
-    nxt = F.col("vec_prev1")
-    n = F.least(F.size("vec"), F.size(nxt))
+    rows = embeddings.select("vec_id", int_vector(F.col("embedding")).alias("vec"))
+    pairs = with_next(rows, "vec_id", "vec", "next", chunks)
+    n = F.least(F.size("vec"), F.size("next"))
     added = F.when(
-        nxt.isNotNull(),
-        F.zip_with(F.slice("vec", 1, n), F.slice(nxt, 1, n), lambda a, b: a + b),
+        F.col("next").isNotNull(),
+        F.zip_with(F.slice("vec", 1, n), F.slice("next", 1, n), lambda a, b: a + b),
     )
-    return ctx.where(F.col("vec").isNotNull()).select(
+    return pairs.where(F.col("vec").isNotNull()).select(
         "vec_id",
         F.transform("vec", lambda x: x * 2).alias("scaled"),
         added.alias("added"),

@@ -21,10 +21,15 @@ the rows themselves are shuffled once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from medintake.sources.tables import materialize
 
 DEFAULT_CHUNK_ROWS = 1 << 16
 
@@ -138,8 +143,7 @@ def ordered_context(
     ``struct(key, payload)`` carries forward the payload of the greatest key.
 
     Chunks are fixed ranges of ``chunk_rows`` key values unless ``chunk``
-    gives another chunk id that never decreases as ``order_col`` grows (for
-    example quantile buckets of :func:`with_quantile_chunks`).
+    gives another chunk id that never decreases as ``order_col`` grows.
     """
     group = list(group_cols)
     lag_cols = list(lag_cols)
@@ -223,58 +227,48 @@ def ordered_context(
     return joined.select(*keep, *out)
 
 
-def weighted_rank(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_col: str,
-    weight_col: str,
-    out_col: str,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
-) -> DataFrame:
-    """Add ``out_col`` = 1 + sum of ``weight_col`` over rows of the group with a lower order.
+def _pair_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of one sorted partition, each with the value of the row after it; the last one waits for the next partition."""
+    part, held, first = TaskContext.get().partitionId(), None, True
 
-    ``order_col`` must be unique within the group.  Like :func:`rank_in_group`
-    the sum is split into the totals of earlier chunks plus a running sum
-    inside the chunk, so one large group is ranked by many tasks.
-    """
-    group = list(group_cols)
-    c = df.withColumn(_CHUNK, chunk_of(F.col(order_col), chunk_rows))
-    totals = c.groupBy(*group, _CHUNK).agg(F.sum(weight_col).alias("_n"))
-    before = Window.partitionBy(*group).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *group, _CHUNK, F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias("_offset")
-    )
-    inner = Window.partitionBy(*group, _CHUNK).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    summed = c.withColumn("_r", F.coalesce(F.sum(weight_col).over(inner), F.lit(0)))
-    return (
-        _null_safe_join(summed, offsets, [*group, _CHUNK])
-        .withColumn(out_col, (F.lit(1) + F.col("_offset") + F.col("_r")).cast("long"))
-        .drop(_CHUNK, "_offset", "_r")
-    )
+    def rows(batch: pa.RecordBatch, following: pa.Array, last: bool) -> pa.RecordBatch:
+        nonlocal first
+        marks = pa.array([first] + [False] * (batch.num_rows - 1)), pa.array([last] * batch.num_rows)
+        first = False
+        columns = [*batch.columns, following, pa.array([part] * batch.num_rows, pa.int32()), *marks]
+        return pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "following", "part", "first", "last"])
 
+    for batch in filter(len, batches):
+        value = batch.column("value")
+        if held is not None:
+            yield rows(held, value.slice(0, 1), False)
+        if batch.num_rows > 1:
+            yield rows(batch.slice(0, batch.num_rows - 1), value.slice(1), False)
+        held = batch.slice(batch.num_rows - 1)
+    if held is not None:
+        yield rows(held, pa.nulls(1, held.column("value").type), True)
 
-def with_quantile_chunks(
-    df: DataFrame, order_col: str, chunks: int, out_col: str = "_qchunk"
-) -> DataFrame:
-    """Add chunk ids from approximate quantiles of ``order_col``: about equal row counts per chunk.
 
-    Used when there is no grouping column, so the per-chunk boundary tables
-    (a few rows per chunk) stay small while each chunk holds a bounded share
-    of the rows, however the key values are spread.  One pass computes the
-    ``chunks - 1`` cut points, to a quarter of a chunk; a binary search (``Bucketizer``) assigns each
-    row the number of cut points not above its key.
+def with_next(df: DataFrame, order_col: str, value_col: str, out_col: str, partitions: int | None = None) -> DataFrame:
+    """``order_col``, ``value_col`` and ``out_col``: the value of the row with the next larger ``order_col``.
+
+    Rows are sorted into ranges, every range pairs its own rows, and only the
+    first value of each range travels to the range before it.  ``order_col``
+    must be unique.  The last row has no next one and gets null.
     """
-    from pyspark.ml.feature import Bucketizer
-
-    probs = [k / chunks for k in range(1, chunks)]
-    cuts = sorted(set(df.approxQuantile(order_col, probs, min(0.001, 0.25 / chunks)))) if probs else []
-    if not cuts:
-        return df.withColumn(out_col, F.lit(0).cast("long"))
-    key = f"{out_col}_key"
-    splits = [float("-inf"), *cuts, float("inf")]
-    # Bucket i holds [splits[i], splits[i + 1]), so a key equal to a cut
-    # point counts that cut point as "not above" it.
-    bucketed = Bucketizer(splits=splits, inputCol=key, outputCol=out_col, handleInvalid="keep").transform(
-        df.withColumn(key, F.col(order_col).cast("double"))
+    rows = df.select(F.col(order_col).alias("place"), F.col(value_col).alias("value"))
+    ranged = rows.repartitionByRange(partitions, "place") if partitions else rows.repartitionByRange("place")
+    kind = rows.schema["value"].dataType
+    added = {"following": kind, "part": T.IntegerType(), "first": T.BooleanType(), "last": T.BooleanType()}
+    schema = T.StructType([*rows.schema.fields, *[T.StructField(name, of) for name, of in added.items()]])
+    paired = materialize(ranged.sortWithinPartitions("place").mapInArrow(_pair_in_order, schema), "paired-rows")
+    # One row for each range: its number and the first value of the range after it.
+    edges = paired.where("first").select(
+        (F.lag("part").over(Window.orderBy("part"))).alias("part"), F.col("value").alias("edge"), F.lit(True).alias("last")
+    )
+    joined = paired.join(F.broadcast(edges), ["part", "last"], "left")
+    return joined.select(
+        F.col("place").alias(order_col),
+        F.col("value").alias(value_col),
+        F.when(F.col("last"), F.col("edge")).otherwise(F.col("following")).alias(out_col),
     )
-    return bucketed.withColumn(out_col, F.col(out_col).cast("long")).drop(key)
\ No newline at end of file

@@ -50,18 +50,17 @@ def test_ranks_match_plain_windows(spark, seq, chunk_rows):
     got = ordered.row_number_in_group(seq, ["g"], "k", "n", chunk_rows).select("g", "k", "n")
     want = seq.select("g", "k", F.row_number().over(w).cast("long").alias("n"))
     assert spark_rows(got) == spark_rows(want)
-    weighted = seq.withColumn("wt", F.when(F.col("flag"), 3).otherwise(1))
-    got = ordered.weighted_rank(weighted, ["g"], "k", "wt", "r", chunk_rows).select("g", "k", "r")
-    want = weighted.select(
-        "g", "k",
-        (F.lit(1) + F.coalesce(F.sum("wt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).cast("long").alias("r"),
-    )
-    assert spark_rows(got) == spark_rows(want)
 
 
-def test_quantile_chunks_without_groups(spark, seq):
-    rows = ordered.with_quantile_chunks(seq.where(F.col("g") == "hot"), "k", 8)
-    assert rows.select("_qchunk").distinct().count() > 4
-    got = ordered.ordered_context(rows, [], "k", lag_cols=["v"], depth=1, chunk=F.col("_qchunk")).select("k", "v_prev1")
-    want = rows.select("k", F.lag("v", 1).over(Window.partitionBy(F.lit(1)).orderBy("k")).alias("v_prev1"))
+@pytest.mark.parametrize("partitions", [None, 1, 8, 300])
+def test_next_value_without_groups(spark, seq, partitions):
+    rows = seq.where(F.col("g") == "hot")
+    got = ordered.with_next(rows, "k", "v", "next", partitions)
+    want = rows.select("k", "v", F.lead("v", 1).over(Window.partitionBy(F.lit(1)).orderBy("k")).alias("next"))
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_next_value_of_one_row_or_none(spark):
+    rows = spark.createDataFrame([(3, [1, None])], "k long, v array<long>")
+    assert [tuple(r) for r in ordered.with_next(rows, "k", "v", "next").collect()] == [(3, [1, None], None)]
+    assert ordered.with_next(rows.limit(0), "k", "v", "next").count() == 0
