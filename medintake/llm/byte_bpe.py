@@ -27,6 +27,9 @@ LETTER, NUMBER, OTHER, SPACE = range(4)
 #: Words whose ids every task and the driver hold.
 COMMON_WORDS = 200_000
 
+#: Texts whose words are put back in place at once.
+ROWS_AT_ONCE = 256
+
 #: First and last code points with the Unicode property White_Space.
 WHITE_SPACE = [
     (0x09, 0x0D), (0x20, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680), (0x2000, 0x200A),
@@ -173,7 +176,7 @@ def encode(docs: DataFrame, ranks_path: str, common_pieces: int = COMMON_WORDS)
 
     def fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd")
-        for batch in batches:
+        for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, len(b), ROWS_AT_ONCE)):
             out = []
             texts = zip(*(batch.column(c).to_pylist() for c in ("parts", "gaps", "rare")), strict=True)
             for parts, gaps, rare in texts:

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 SALTS = 16
 
+#: Words of 64 marks that tell tasks which texts may repeat.
+MARKS = 1 << 17
+
 
 def normalised(text: Column) -> Column:
     """The text with each run of white space as one space; null becomes empty."""
@@ -59,17 +62,37 @@ def mark_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     )
 
 
+def _repeated(hashes: DataFrame) -> DataFrame:
+    """Marks of the hashes in column ``_hash`` that occur twice or more: one bit each in ``MARKS`` words of 64.
+
+    Their size is fixed, so they can go to every task.  A hash that shares the
+    bit of another one is marked as well.
+    """
+    found = hashes.groupBy("_hash").count().filter("count > 1")
+    bit = F.expr("shiftleft(1L, cast(pmod(_hash, 64) AS int))")
+    return found.groupBy(_word(F.col("_hash")).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+
+
+def _word(name: Column) -> Column:
+    return F.pmod(F.shiftright(name, 6), F.lit(MARKS))
+
+
 def drop_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """The rows of ``docs`` that stay, one for each distinct text, with all their columns.
 
-    Rows are matched to the surviving id of their text, so copies of a common
-    text spread over all tasks.
+    A first pass finds the hashes that repeat.  Texts whose hash stands alone
+    stay where they are.  The others are merged in the three steps above, each
+    taking its row along, and the row with the smallest ``doc_id`` stays (one
+    without an id only if no copy has one).
     """
-    winners = duplicate_groups(docs, salts).select(
-        F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep_id")
-    )
-    rows = docs.withColumns(
-        {"_row_digest": F.unhex(F.sha2(normalised(F.col("text")), 256)), "_row_id": F.col("doc_id")}
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.xxhash64(normalised(F.col("text"))).alias("_hash"))
+    marks = F.broadcast(_repeated(rows.select("_hash")))
+    marked = rows.withColumn("_word", _word(F.col("_hash"))).join(marks, "_word", "left")
+    repeats = F.expr("coalesce(shiftright(_bits, cast(pmod(_hash, 64) AS int)) & 1L, 0L) = 1L")
+    place = lambda row: F.struct(row["doc_id"].isNull().alias("without"), row["doc_id"].alias("doc_id"))
+    copies = marked.filter(repeats).select(
+        "_row", normalised(F.col("_row.text")).alias("content"), F.pmod(F.spark_partition_id(), F.lit(salts)).alias("salt")
     )
-    same = (F.col("_row_digest") == F.col("_digest")) & F.col("_row_id").eqNullSafe(F.col("_keep_id"))
-    return rows.join(winners, same, "left_semi").dropDuplicates(["_row_digest", "_row_id"]).select(*docs.columns)
+    first = F.min_by("_row", place(F.col("_row"))).alias("_row")
+    winners = copies.groupBy("salt", "content").agg(first).groupBy("content").agg(first)
+    return marked.filter(~repeats).select("_row.*").union(winners.select("_row.*"))

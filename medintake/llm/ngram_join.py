@@ -38,6 +38,9 @@ from medintake.llm.packing import pack, unpack
 #: Growth of set sizes from one band to the next.
 BAND = 1.5
 
+#: More than the bands that one set can have keys for.
+BANDS = 64
+
 #: Sets compared in one task; larger groups are compared slice by slice.
 SETS_AT_ONCE = 2048
 
@@ -105,7 +108,10 @@ def keys_of(shingles: np.ndarray, percent: int, texts: int) -> list[tuple[np.nda
     Empty segments count as the most common keys and are left out here.
     """
     low, high = bounds(len(shingles))
-    lows = [low, high] if 100 * len(shingles) >= percent * high else [low]
+    lows = [low]
+    while 100 * len(shingles) >= percent * high:  # a similar set can be as large as this band
+        lows.append(high)
+        high = bounds(high)[1]
     mixed = spans.mix(shingles)
     total = np.append(np.uint64(0), np.cumsum(mixed, dtype=np.uint64))
     keys = []
@@ -198,7 +204,7 @@ def _candidates(docs: DataFrame, width: int, percent: int, texts: int) -> DataFr
                     if len(shingles) and (name := set_name(shingles)) not in sent:
                         sent.add(name)
                         for band_number, (keys, leave) in enumerate(keys_of(shingles, percent, texts)):
-                            held.append((keys, name, 2 * leave + band_number))
+                            held.append((keys, name, BANDS * leave + band_number))
                             size += len(keys)
                 if size >= KEYS_AT_ONCE:
                     yield flush()
@@ -223,7 +229,7 @@ def _candidates(docs: DataFrame, width: int, percent: int, texts: int) -> DataFr
     keyed = docs.select("text").mapInArrow(send, "part long, keys binary, names binary, leaves binary")
     met = keyed.groupBy("part").applyInArrow(meet, "key long, name long, leave long, sets long")
     common_first = Window.partitionBy("name", "leave").orderBy(F.desc("sets"), "key")
-    kept = met.withColumn("place", F.row_number().over(common_first)).filter("place > shiftright(leave, 1)")
+    kept = met.withColumn("place", F.row_number().over(common_first)).filter(F.col("place") > F.floor(F.col("leave") / BANDS))
     kept = kept.select("key", "name").checkpoint()
     first = kept.groupBy("key").agg(F.min("name").alias("a"))
     return kept.join(first, "key").filter("a <> name").select("a", F.col("name").alias("b")).distinct()
@@ -249,17 +255,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links lead to.  Null and empty texts have no shingles and no links.
     Repeated rows are linked like any copies; other columns are ignored.
     """
+    return _grouped(docs, width, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """:func:`near_duplicates` with ``text_hash`` and the ``root`` that all rows of a group share."""
     docs = docs.select("doc_id", "text")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [(len(s), set_name(s)) for b in spans.blocks(batch.column(1)) for s in shingle_sets(b, width)]
             columns = [pa.array([s[k] for s in sets], pa.int64()) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "node"])
+            names = ["doc_id", "text_hash", "n_shingles", "node"]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *columns], names)
 
     id_type = docs.schema["doc_id"].dataType
-    schema = docs.select("doc_id").schema.add("n_shingles", "long").add("node", "long")
-    sets = docs.mapInArrow(measure, schema).checkpoint()
+    schema = docs.select("doc_id").schema.add("text_hash", "long").add("n_shingles", "long").add("node", "long")
+    sets = docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(measure, schema).checkpoint()
     groups = connected_components(_candidates(docs, width, percent, sets.count())).checkpoint()
     total = groups.count()
     names = sets.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("_id"))
@@ -286,6 +298,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     joined = sets.join(similar, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = joined.filter("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return joined.join(smallest, "root", "left").select(
+        "root",
+        "text_hash",
         "doc_id",
         "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).cast(id_type).alias("component_id"),
@@ -293,8 +307,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without those whose component has a smaller ``doc_id``; rows without an id stay."""
-    found = near_duplicates(docs, width, percent).filter("doc_id <> component_id").select("doc_id").distinct().checkpoint()
-    if found.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        found = F.broadcast(found)
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates: the one with the smallest ``doc_id``.
+
+    Rows are known by their id and text, so a text stays though its id also
+    stands on a copy.  Rows without an id and texts without words stay.
+    """
+    rows = _grouped(docs, width, percent).filter("n_shingles > 0 AND doc_id IS NOT NULL")
+    rows = rows.select("root", F.struct("doc_id", "text_hash").alias("name")).checkpoint()
+    groups = rows.groupBy("root").agg(F.count("*").alias("rows"), F.min("name").alias("first")).filter("rows > 1")
+    members = rows.join(groups, "root").select("name", (F.col("name") == F.col("first")).alias("_stays")).distinct().checkpoint()
+    if members.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        members = F.broadcast(members)
+    named = docs.select(F.struct(*docs.columns).alias("_row"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("_name"))
+    known = named.join(members, F.col("_name") == F.col("name"), "left")
+    alone = known.filter(F.col("_stays").isNull()).select("_row.*")
+    return alone.union(known.filter("_stays").dropDuplicates(["_name"]).select("_row.*"))

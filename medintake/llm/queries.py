@@ -105,11 +105,16 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_model.score(docs, folder, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 
 
-def importance_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each document, whether it is drawn to resemble documents labelled good and not toxic."""
+def importance_sample(spark: SparkSession, tables_dir: str, examples: int = 50_000) -> DataFrame:
+    """For each document, whether it is drawn to resemble documents labelled good and not toxic.
+
+    The target model is counted on at most ``examples`` of these, picked by a
+    hash of their ids, so their texts need not be shuffled to be found.
+    """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, tables_dir, "labels").filter("quality = 1 AND toxic = 0")
-    return importance_sampling.resample(docs, docs.join(labels, "doc_id", "left_semi"))
+    labels = read_table(spark, tables_dir, "labels").filter("quality = 1 AND toxic = 0").select("doc_id")
+    picked = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
+    return importance_sampling.resample(docs, docs.join(F.broadcast(picked), "doc_id", "left_semi"))
 
 
 def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

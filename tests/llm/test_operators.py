@@ -84,12 +84,45 @@ def test_encoding_is_that_of_the_library_and_decodes_back(made_docs, made_rows,
     assert {r.doc_id: bytes(r.decoded).decode() for r in got} == {i: t or "" for i, t in made_rows}
 
 
-@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (1, 60)])
+@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (1, 67), (1, 60), (1, 50)])
 def test_near_duplicates_are_those_of_all_pairs(made_docs, made_rows, width, percent):
     got = ngram_join.near_duplicates(made_docs, width, percent).collect()
     assert sorted(map(tuple, got)) == brute.components(made_rows, width, percent)
 
 
+def test_sets_of_very_different_sizes_are_linked(spark):
+    """A set inside one 1.6 times its size, for sizes on both sides of each band's edge."""
+    rows = []
+    for i, size in enumerate(range(20, 60, 3)):
+        names = [f"w{i}x{k}" for k in range(round(size * 1.6))]
+        rows += [(2 * i, " ".join(names)), (2 * i + 1, " ".join(names[:size]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = ngram_join.near_duplicates(docs, 1, 61).collect()
+    assert sorted(map(tuple, got)) == brute.components(rows, 1, 61)
+    assert any(r.doc_id != r.component_id for r in got)
+
+
+def test_one_row_of_each_near_copy_stays(spark):
+    words = [f"w{k}" for k in range(40)]
+    copy, near, lone = " ".join(words), " ".join([*words[:-1], "x"]), "nothing else reads like this text here"
+    rows = [(5, copy, "a"), (5, copy, "a"), (7, near, "b"), (7, lone, "c"), (8, near, "d"), (None, near, "e"), (9, None, "f"), (9, "", "g")]
+    kept = ngram_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, name string")).collect()
+    assert sorted(r.name for r in kept) == ["a", "c", "e", "f", "g"]
+
+
+@pytest.mark.parametrize("marks", [1, 1 << 17])
+def test_copies_are_dropped_with_any_number_of_marks(made_docs, made_rows, monkeypatch, marks):
+    """With few marks, texts that do not repeat are compared as well."""
+    monkeypatch.setattr(exact_dedup, "MARKS", marks)
+    extra = made_docs.selectExpr("CAST(NULL AS long) AS doc_id", "text", "source", "'no id' AS kept", "ids").union(made_docs)
+    kept = exact_dedup.drop_duplicates(extra).collect()
+    texts = {}
+    for i, text in made_rows:
+        texts.setdefault(" ".join(brute.re.split(r"[\x20\x09-\x0D]+", text or "")), i)
+    assert sorted(r.doc_id for r in kept) == sorted(texts.values())
+    assert all(r.kept == "k" for r in kept)
+
+
 def test_large_groups_are_compared_slice_by_slice(made_docs, made_rows, monkeypatch):
     monkeypatch.setattr(ngram_join, "SETS_AT_ONCE", 3)
     got = ngram_join.near_duplicates(made_docs, 3, 70).collect()
