@@ -9,8 +9,8 @@ one of its rarest words (prefix), enough words at all (length), and enough
 words from the first common one on (position).  Only the remaining pairs are
 counted out, in stretches that suit the template's length, so scattered words
 make no short notice.  Words that tell a license from others of like wording
-must be among those found.  Blocks overlap by half, so every stretch of text
-up to half a block long lies in one of them.
+must be among those found.  Blocks overlap by half, and half a block holds the
+longest stretch, so it does not matter where in a text a notice stands.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ from medintake.llm import pretokens, spans
 #: Phrases whose consecutive words prove a label.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Sentences that license notices use, by label.
+#: Sentences that license notices use, by label.  One that holds all words of another stands in its place.
 TEMPLATES = {
+    "apache-1.1": "the apache software license version 1 1 redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "apache-2.0": "licensed under the apache license version 2 0",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "cc": "this work is licensed under a creative commons attribution 4 0 international license",
@@ -43,7 +44,9 @@ TEMPLATES = {
 
 #: Words of a template without which a notice is another license's, by label.
 NAMES = {
+    "apache-1.1": "apache 1",
     "apache-2.0": "apache 2",
+    "bsd": "redistribution binary",
     "cc": "creative commons",
     "gfdl": "documentation",
     "gpl": "general public",
@@ -100,8 +103,9 @@ def scan(
     phrases, as word numbers from 0); ``base_labels`` (from phrases) and
     ``labels`` (from phrases and templates), sorted and joined by commas; and
     ``score``, the largest share of a template found in one stretch, 1 where a
-    phrase stands.  A template counts only with its words in ``names``.  Columns of ``docs`` under these names are replaced.  A
-    null or empty text has no words, no labels and score 0.
+    phrase stands.  A template counts only with its words in ``names``.  Columns
+    of ``docs`` under these names are replaced.  A null or empty text has no
+    words, no labels and score 0.
     """
     words_of = {label: np.unique(_hashes(text)) for label, text in templates.items()}
     vocabulary = np.unique(np.concatenate([*words_of.values(), np.zeros(0, dtype=np.uint64)]))
@@ -117,7 +121,8 @@ def scan(
             prefixes.setdefault(word, []).append((t, position))
     rare = np.isin(np.arange(len(vocabulary)), list(prefixes))
     lengths = [len(templates[label].split()) + 8 for label in labels]
-    half = max(lengths, default=9)
+    half = 2 * max(lengths, default=9)
+    within = {k: {labels[t] for t, other in enumerate(sets) if set(own) < set(other)} for k, own in zip(labels, sets, strict=True)}
     phrase_words = [(_hashes(phrase), label) for phrase, label in phrases.items()]
 
     def candidates(ranks: np.ndarray) -> Iterator[int]:
@@ -180,6 +185,7 @@ def scan(
                         scores[row] = max(scores[row], held)
         for i in range(texts):
             first, last = (min(places[i]), max(places[i])) if places[i] else (None, None)
+            more[i] = {name for name in more[i] if name in base[i] or not within.get(name, set()) & more[i]}
             n_words = int(row_start[i + 1] - row_start[i])
             yield n_words, len(places[i]), first, last, ",".join(sorted(base[i])), ",".join(sorted(more[i])), scores[i]
 

@@ -94,3 +94,22 @@ def cheapest_edits(turns):
                     heapq.heappush(waiting, (stay, audit + "K", done + 1, follows[state][initial], roles + initial))
                 for role in set("ua") & set(follows[state]):
                     heapq.heappush(waiting, (stay + 3, audit + "R", done + 1, follows[state][role], roles + role))
+
+
+def licenses(text, templates, phrases, names, threshold):
+    """(base labels, labels, score) of a text, looking at every stretch of it for every template."""
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
+    found = split(text)
+    stands = lambda phrase: any(found[i : i + len(phrase)] == phrase for i in range(len(found)))
+    base = {label for phrase, label in phrases.items() if stands(split(phrase))}
+    labels, score = set(), 1.0 if base else 0.0
+    for label, template in templates.items():
+        wanted, named = set(split(template)), set(split(names.get(label, "")))
+        length = 2 * (len(template.split()) + 8)
+        stretches = [wanted & set(found[i : i + length]) for i in range(len(found))]
+        share = max((len(s) / len(wanted) for s in stretches if named <= s), default=0)
+        if share >= threshold - 1e-12:
+            labels.add(label)
+            score = max(score, share)
+    larger = lambda a: any(set(split(templates[a])) < set(split(templates[b])) for b in labels)
+    return ",".join(sorted(base)), ",".join(sorted(base | {x for x in labels if not larger(x)})), score

@@ -1,6 +1,7 @@
 """Operators over document tables against plain restatements, on rows made for the test."""
 
 import os
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -196,6 +197,24 @@ def test_notices_need_the_name_of_their_license(spark):
     assert [r.labels for r in got] == list(expected.values())
 
 
+def test_notices_are_found_wherever_they_stand(spark, made_rows):
+    """Every template reworded and moved along a text, against a search of all stretches."""
+    pick = random.Random(9)
+    texts = [text for _, text in made_rows[:40]]
+    for notice in license_scan.TEMPLATES.values():
+        for lead in range(0, 100, 9):
+            words = [w for w in notice.split() if pick.random() < 0.95]
+            words = [x for w in words for x in ([w, "odd"] if pick.random() < 0.3 else [w])]
+            texts.append("lead " * lead + " ".join(words).capitalize() + " tail" * pick.randint(0, 60))
+    texts.append("The Apache Software License, Version 1.1\n\nCopyright (c) 2000 by its authors.\n\n" + license_scan.TEMPLATES["bsd"])
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = license_scan.scan(table).orderBy("doc_id").collect()
+    settings = (license_scan.TEMPLATES, license_scan.PHRASES, license_scan.NAMES, 0.8)
+    expected = [brute.licenses(text, *settings) for text in texts]
+    assert [(r.base_labels, r.labels, round(r.score, 9)) for r in rows] == [(b, x, round(s, 9)) for b, x, s in expected]
+    assert rows[-1].labels == "apache-1.1"
+
+
 def test_language_model_beats_word_counts_on_new_texts(spark, mid_dir):
     got = queries.language_model_scores(spark, mid_dir).filter("held_out")
     base, score = got.agg(F.sum("base_score"), F.sum("score")).first()
