@@ -60,17 +60,26 @@ def test_csv_files_match_line_parsing(spark, small_dir, scratch_dir):
     assert spark_rows(loaded) == spark_rows(mapped)
 
 
+def _latest_orders(spark, scratch_dir, orders):
+    """A change log with the latest order of each account."""
+    folder, latest = os.path.join(scratch_dir, "orders"), os.path.join(scratch_dir, "latest")
+    orders.write.parquet(folder)
+    stream = file_intake.order_stream(spark, folder)
+    file_intake.start_order_tracking(stream, latest, os.path.join(scratch_dir, "orders-ckpt")).awaitTermination()
+    return latest
+
+
 def test_landed_file_stream_restarts(spark, scratch_dir):
     landing, store, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "store", "ckpt"))
-    orders = spark.createDataFrame([(1, "42"), (9, "42"), (3, "7")], "order_id long, account string")
+    latest = _latest_orders(spark, scratch_dir, spark.createDataFrame([(1, "42"), (9, "42"), (3, "7")], "order_id long, account string"))
     # Made-up document bytes.
     _write(landing, "lab_42_1.pdf", b"a")
     _write(landing, "lab_42_2.pdf.crdownload", b"partial")
-    file_intake.start_file_intake(file_intake.landed_file_stream(spark, landing), lambda: orders, store, ckpt).awaitTermination()
+    file_intake.start_file_intake(file_intake.landed_file_stream(spark, landing), latest, store, ckpt).awaitTermination()
     _write(landing, "note_7_1.PDF", b"b")
     _write(landing, "note_x_1.pdf", b"c")
-    file_intake.start_file_intake(file_intake.landed_file_stream(spark, landing), lambda: orders, store, ckpt).awaitTermination()
-    file_intake.start_file_intake(file_intake.landed_file_stream(spark, landing), lambda: orders, store, ckpt).awaitTermination()
+    file_intake.start_file_intake(file_intake.landed_file_stream(spark, landing), latest, store, ckpt).awaitTermination()
+    file_intake.start_file_intake(file_intake.landed_file_stream(spark, landing), latest, store, ckpt).awaitTermination()
     got = sorted((r.filename, r.account_number, r.max_order_id, bytes(r.document)) for r in file_intake.read_intake_store(spark, store).collect())
     assert got == [("lab_42_1.pdf", "42", 9, b"a"), ("note_7_1.PDF", "7", 3, b"b")]
     assert file_intake.read_intake_store(spark, store).where(F.col("landed_at").isNull()).count() == 0
@@ -78,7 +87,7 @@ def test_landed_file_stream_restarts(spark, scratch_dir):
 
 def test_relanded_path_is_stored_once(spark, scratch_dir):
     records, store, ckpt = (os.path.join(scratch_dir, n) for n in ("records", "store", "ckpt"))
-    orders = spark.createDataFrame([(1, "42")], "order_id long, account string")
+    latest = _latest_orders(spark, scratch_dir, spark.createDataFrame([(1, "42")], "order_id long, account string"))
     import datetime as dt
 
     schema = file_intake.FILE_RECORD_SCHEMA
@@ -86,6 +95,6 @@ def test_relanded_path_is_stored_once(spark, scratch_dir):
     again = spark.createDataFrame([("/in/a_42_1.pdf", dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 2), 1, b"y")], schema)
     for part in (first, again):
         part.write.mode("append").parquet(records)
-        file_intake.start_file_intake(file_intake.landed_record_stream(spark, records), lambda: orders, store, ckpt).awaitTermination()
+        file_intake.start_file_intake(file_intake.landed_record_stream(spark, records), latest, store, ckpt).awaitTermination()
     got = file_intake.read_intake_store(spark, store).collect()
     assert [(r.full_path, bytes(r.document)) for r in got] == [("/in/a_42_1.pdf", b"x")]
