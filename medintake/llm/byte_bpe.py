@@ -30,6 +30,9 @@ COMMON_WORDS = 200_000
 #: Texts whose words are put back in place at once.
 ROWS_AT_ONCE = 256
 
+#: Tokens whose bytes are put behind each other at once.
+IDS_AT_ONCE = 1 << 20
+
 #: First and last code points with the Unicode property White_Space.
 WHITE_SPACE = [
     (0x09, 0x0D), (0x20, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680), (0x2000, 0x200A),
@@ -93,7 +96,7 @@ def split_words(block: spans.Block) -> spans.Words:
 
     first = np.flatnonzero(start[:size])
     first_byte = begin[first]
-    return spans.Words(spans.rows_of(block, first_byte), first_byte, np.append(first_byte[1:], len(data)))
+    return spans.Words(spans.rows_of(block, first_byte), first_byte, np.append(first_byte[1:], len(data))[: len(first)])
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -136,11 +139,12 @@ def encode(docs: DataFrame, ranks_path: str, common_pieces: int = COMMON_WORDS)
 
     No special tokens are made, also not where their strings stand in a text.
     A null text counts as empty and has no ids.  Repeated rows are encoded
-    alike; a column of ``docs`` named ``ids`` is replaced.
+    alike; a column of ``docs`` named ``ids`` is replaced.  Working columns have
+    names like ``_digest``.
     """
     ranks = read_ranks(ranks_path)
     spark = docs.sparkSession
-    rest = [c for c in docs.columns if c.lower() not in ("text", "ids", "digest", "parts", "gaps", "rare")]
+    rest = [c for c in docs.columns if c.lower() not in ("text", "ids", "_digest", "_parts", "_gaps", "_rare")]
     rows = pretokens.with_digest(docs.select("text", *rest))
     words = materialize(word_ids(docs, ranks), "word-ids")
     keys, lists = pretokens.common(words, "ids", common_pieces)
@@ -149,12 +153,20 @@ def encode(docs: DataFrame, ranks_path: str, common_pieces: int = COMMON_WORDS)
     known = spark.sparkContext.broadcast((keys, offsets.astype(np.int32), values.astype(packed)))
 
     def encode_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``parts``: ids of common words; ``gaps``: where each other word belongs, and its rank among their hashes."""
+        """``_parts``: ids of common words; ``_gaps``: where each other word belongs, and its rank among their hashes."""
+
+        def put_away(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
+            ids, place, key = (np.concatenate(x) for x in zip(*held, strict=True))
+            part = ids.tobytes()
+            parts.append(len(part).to_bytes(8) + codec.compress(part, asbytes=True))
+            _, rank = np.unique(key, return_inverse=True)
+            gaps.append(pack(np.concatenate([np.diff(place, prepend=0), rank]).astype(np.uint64)))
+
         keys, offsets, values = known.value
         codec = pa.Codec("zstd")
         for batch in batches:
-            parts, gaps = [], []
-            for block in spans.blocks(batch.column(0)):
+            parts, gaps, held = [], [], []
+            for block in spans.resumable_blocks(batch.column(0)):
                 found = split_words(block)
                 key = spans.hashes(block.data, found.start, found.end)
                 at = pretokens.look_up(keys, key)
@@ -165,46 +177,47 @@ def encode(docs: DataFrame, ranks_path: str, common_pieces: int = COMMON_WORDS)
                 missing = np.flatnonzero(~hit)
                 place = done[missing] - done[row_start][found.row[missing]]
                 gap_start = np.searchsorted(missing, row_start)
+                if block.resumed:
+                    place += sum(len(x[0]) for x in held)
                 for i in range(block.last - block.first):
-                    part = ids[done[row_start[i]] : done[row_start[i + 1]]].tobytes()
-                    parts.append(len(part).to_bytes(8) + codec.compress(part, asbytes=True))
+                    if held and not block.resumed:
+                        put_away(held)
+                        held = []
                     own = slice(gap_start[i], gap_start[i + 1])
-                    _, rank = np.unique(key[missing[own]], return_inverse=True)
-                    gaps.append(pack(np.concatenate([np.diff(place[own], prepend=0), rank]).astype(np.uint64)))
+                    held.append((ids[done[row_start[i]] : done[row_start[i + 1]]], place[own], key[missing[own]]))
+            if held:
+                put_away(held)
             columns = [*batch.columns[1:], pa.array(parts, pa.binary()), pa.array(gaps, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[1:], "parts", "gaps"])
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[1:], "_parts", "_gaps"])
 
     def fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd")
         for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, len(b), ROWS_AT_ONCE)):
             out = []
-            texts = zip(*(batch.column(c).to_pylist() for c in ("parts", "gaps", "rare")), strict=True)
-            for parts, gaps, rare in texts:
+            packed_texts = zip(batch.column("_parts").to_pylist(), batch.column("_gaps").to_pylist(), strict=True)
+            for (parts, gaps), rare in zip(packed_texts, batch.column("_rare"), strict=True):
                 ids = np.frombuffer(codec.decompress(parts[8:], int.from_bytes(parts[:8])), dtype=packed)
-                if rare:
+                if rare.is_valid:
                     steps, rank = unpack(gaps).astype(np.int64).reshape(2, -1)
-                    names = [x["piece"] for x in rare]
-                    ends = np.cumsum([len(x) for x in names])
-                    data = np.frombuffer(b"".join(names), dtype=np.uint8)
-                    order = np.argsort(spans.hashes(data, np.append(0, ends[:-1]), ends))
-                    added = [rare[k]["ids"] for k in order[rank].tolist()]
-                    where = np.repeat(np.cumsum(steps), [len(x) for x in added])
-                    ids = np.insert(ids, where, np.concatenate(added))
+                    pieces, lists = rare.values.flatten()
+                    order = np.argsort(pretokens.piece_hashes(pieces))
+                    ends, added = _gather(*_flat(lists), order[rank])
+                    ids = np.insert(ids, np.repeat(np.cumsum(steps), np.diff(ends, prepend=0)), added)
                 out.append(ids.astype(np.int32))
             end = np.cumsum([0, *map(len, out)], dtype=np.int32)
             values = pa.array(np.concatenate(out) if out else np.zeros(0, dtype=np.int32))
             lists = pa.ListArray.from_arrays(pa.array(end), values)
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in rest] + [lists], [*rest, "ids"])
 
-    slim = rows.select("text", *rest, "digest")
-    partial = slim.mapInArrow(encode_common, slim.drop("text").schema.add("parts", "binary").add("gaps", "binary"))
+    slim = rows.select("text", *rest, "_digest")
+    partial = slim.mapInArrow(encode_common, slim.drop("text").schema.add("_parts", "binary").add("_gaps", "binary"))
     rare = (
         pretokens.rare_pieces(rows, split_words, known)
         .join(words.select("piece", "ids"), "piece")
-        .groupBy("digest")
-        .agg(F.collect_list(F.struct("piece", "ids")).alias("rare"))
+        .groupBy("_digest")
+        .agg(F.collect_set(F.struct("piece", "ids")).alias("_rare"))  # parts of a long text can share pieces
     )
-    joined = partial.join(rare, "digest", "left").select(*rest, "parts", "gaps", "rare")
+    joined = partial.join(rare, "_digest", "left").select(*rest, "_parts", "_gaps", "_rare")
     return joined.mapInArrow(fill_gaps, docs.select(*rest).schema.add("ids", T.ArrayType(T.IntegerType())))
 
 
@@ -226,9 +239,10 @@ def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
             ids = batch.column("ids")
             for first in range(0, len(ids), 256):
                 offsets, values = _flat(ids[first : first + 256].fill_null([]))
-                end, decoded = _gather(starts, data, values)
-                ends = np.append(0, end)[offsets]
-                out += [decoded[a:b].tobytes() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+                slices = (values[k : k + IDS_AT_ONCE] for k in range(0, len(values), IDS_AT_ONCE))
+                decoded = b"".join(_gather(starts, data, x)[1].tobytes() for x in slices)
+                ends = np.append(0, np.cumsum(lengths[values]))[offsets]
+                out += [decoded[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
             columns = [batch.column(c) for c in rest]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(out, pa.binary())], [*rest, "decoded"])
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medintake.sources.tables import materialize
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each node of ``edges (a, b)`` with the smallest node it is connected to: ``node, root``.
@@ -15,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     executor repeats one round at most.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b")
-    edges, seen = edges.distinct().checkpoint(), None
+    edges, seen = materialize(edges.distinct(), "edges"), None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
@@ -29,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 )
             ).alias("e")
         )
-        edges = smaller.select("e.a", "e.b").filter("a <> b").distinct().checkpoint()
+        edges = materialize(smaller.select("e.a", "e.b").filter("a <> b").distinct(), "edges")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
             break

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medintake.llm import spans
+from medintake.sources.tables import materialize
 
 BUCKETS = 1 << 16
 
@@ -24,15 +25,12 @@ BUCKETS = 1 << 16
 SHARE = 0.75
 
 
-def _features(block: spans.Block, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def _features(found: spans.Hashed, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Text index and bucket of every word and word pair."""
-    lower = spans.LOWER[block.data]
-    found = spans.words(block._replace(data=lower))
-    word = spans.hashes(lower, found.start, found.end)
     same = found.row[1:] == found.row[:-1]
-    pair = spans.chained(word, 2)[same[: max(0, len(word) - 1)]]
+    pair = spans.chained(found.key, 2)[same[: max(0, len(found.key) - 1)]]
     row = np.concatenate([found.row, found.row[1:][same]])
-    return row, (np.concatenate([word, pair]) % np.uint64(buckets)).astype(np.int64)
+    return row, (np.concatenate([found.key, pair]) % np.uint64(buckets)).astype(np.int64)
 
 
 def bucket_counts(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
@@ -41,8 +39,8 @@ def bucket_counts(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(buckets, dtype=np.int64)
         for batch in batches:
-            for block in spans.blocks(batch.column(0)):
-                total += np.bincount(_features(block, buckets)[1], minlength=buckets)
+            for found in spans.hashed_words(batch.column(0)):
+                total += np.bincount(_features(found, buckets)[1], minlength=buckets)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
@@ -73,10 +71,10 @@ def score(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = np.zeros(batch.num_rows)
-            for block in spans.blocks(batch.column(0)):
-                row, bucket = _features(block, len(ratios))
-                texts = block.last - block.first
-                out[block.first : block.last] = np.bincount(row, weights=shared.value[bucket], minlength=texts)
+            for found in spans.hashed_words(batch.column(0)):
+                row, bucket = _features(found, len(ratios))
+                texts = found.last - found.first
+                out[found.first : found.last] = np.bincount(row, weights=shared.value[bucket], minlength=texts)
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(out)], [*rest, "log_ratio"])
 
     return docs.select("text", *rest).mapInArrow(rate, docs.select(*rest).schema.add("log_ratio", "double"))
@@ -113,7 +111,8 @@ def resample(docs: DataFrame, good: DataFrame, share: float = SHARE, seed: int =
     target, raw = bucket_counts(good), bucket_counts(docs)
     ratios = log_ratios(target, raw) if target.sum() else np.zeros(len(raw))
     even = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / (1 << 52)
-    rows = score(docs, ratios).withColumn("rank_key", F.col("log_ratio") - F.log(-F.log(even))).checkpoint()
+    rows = score(docs, ratios).withColumn("rank_key", F.col("log_ratio") - F.log(-F.log(even)))
+    rows = materialize(rows, "importance-ranks")
     wanted = int(round(share * rows.count()))
     if not wanted:
         return rows.withColumn("kept", F.lit(False))

@@ -34,6 +34,9 @@ ORDER = 3
 #: Runs that a task gathers before it sorts and sends them.
 RUNS_AT_ONCE = 1 << 21
 
+#: Tokens whose runs are made at once.
+TOKENS_AT_ONCE = 1 << 19
+
 #: A word is known by this many bits of its hash.
 WORD_BITS = 48
 
@@ -127,18 +130,24 @@ def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-def _tokens(block: spans.Block, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Text index of each token, and the runs of ``order`` words that end there, a row for each place in the run."""
-    data = spans.LOWER[block.data]
-    found = spans.words(block._replace(data=data))
-    texts = block.last - block.first
-    row = np.concatenate([found.row, np.arange(texts)])
-    words = spans.hashes(data, found.start, found.end) >> np.uint64(64 - WORD_BITS)
-    by_text = np.argsort(row, kind="stable")
-    row, token = row[by_text], np.concatenate([words, np.full(texts, END)])[by_text]
-    place = np.arange(len(row)) - np.searchsorted(row, np.arange(texts))[row]
-    before = [np.where(place < k, BEGIN, np.roll(token, k)) for k in range(order - 1, 0, -1)]
-    return row, np.stack([*before, token])
+def _tokens(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Text index of each token, and the runs of ``order`` words that end there, a row for each place in the run.
+
+    Tokens come in reading order, a bounded number at a time.
+    """
+    for found in spans.hashed_words(texts):
+        every = np.arange(found.last - found.first)
+        ends = np.searchsorted(found.row, every, side="right")
+        row = np.insert(found.row, ends, every)
+        token = np.insert(found.key >> np.uint64(64 - WORD_BITS), ends, END)
+        start = np.searchsorted(row, every)
+        token = np.append(np.full(order - 1, BEGIN), token)  # so that every token has others before it
+        for a in range(0, len(row), TOKENS_AT_ONCE):
+            own = row[a : a + TOKENS_AT_ONCE]
+            place = np.arange(a, a + len(own)) - start[own]
+            words = [token[a + k : a + k + len(own)] for k in range(order)]
+            before = [np.where(place < order - 1 - k, BEGIN, words[k]) for k in range(order - 1)]
+            yield own + found.first, np.stack([*before, words[-1]])
 
 
 def _keys(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -213,9 +222,9 @@ def train(docs: DataFrame, folder: str, order: int = ORDER, parts: int | None =
 
         held, size = [], 0
         for batch in batches:
-            for block in spans.blocks(batch.column(0)):
-                held.append(_tokens(block, order)[1])
-                size += held[-1].shape[1]
+            for _, runs in _tokens(batch.column(0), order):
+                held.append(runs)
+                size += runs.shape[1]
                 if size >= RUNS_AT_ONCE:
                     yield send()
                     held, size = [], 0
@@ -333,12 +342,12 @@ def score(docs: DataFrame, folder: str, model: Model) -> DataFrame:
         reader = _reader(folder, model)
         for batch in batches:
             out = np.zeros((4, batch.num_rows))
-            for block in spans.blocks(batch.column(0)):
-                row, runs = _tokens(block, len(model.files))
+            for row, runs in _tokens(batch.column(0), len(model.files)):
                 times, chance = reader.chances(runs)
                 base = (times + 1) / (model.tokens + model.vocabulary + 1)
+                texts = slice(row[0], row[-1] + 1)
                 for k, x in enumerate((np.ones(len(row)), times > 0, np.log10(base), np.log10(chance))):
-                    out[k, block.first : block.last] = np.bincount(row, weights=x, minlength=block.last - block.first)
+                    out[k, texts] += np.bincount(row - row[0], weights=x)
             columns = [pa.array(x.astype(np.int64)) for x in out[:2]] + [pa.array(x) for x in out[2:]]
             perplexity = pa.array(10 ** np.minimum(300, -out[3] / np.maximum(1, out[0])))
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], *columns, perplexity], [*rest, *added])

@@ -60,16 +60,9 @@ NAMES = {
 WORD_BYTES = spans.byte_set(bytes([*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]))
 
 
-def _words(block: spans.Block) -> tuple[spans.Words, np.ndarray]:
-    """Lower-case words of a block and their hashes."""
-    block = block._replace(data=spans.LOWER[block.data])
-    found = spans.words(block, WORD_BYTES)
-    return found, spans.hashes(block.data, found.start, found.end)
-
-
 def _hashes(text: str) -> np.ndarray:
-    (block,) = spans.blocks(pa.array([text]))
-    return _words(block)[1]
+    (found,) = spans.hashed_words(pa.array([text]), WORD_BYTES)
+    return found.key
 
 
 def word_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
@@ -78,8 +71,8 @@ def word_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(vocabulary), dtype=np.int64)
         for batch in batches:
-            for block in spans.blocks(batch.column(0)):
-                at = pretokens.look_up(vocabulary, _words(block)[1])
+            for found in spans.hashed_words(batch.column(0), WORD_BYTES):
+                at = pretokens.look_up(vocabulary, found.key)
                 total += np.bincount(at[at >= 0], minlength=len(vocabulary))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["word", "n"])
 
@@ -146,9 +139,8 @@ def scan(
         most = max((len(words) for words in found if named[t] <= words), default=0)
         return most / len(sets[t]) if most >= needed[t] else 0.0
 
-    def find(block: spans.Block) -> Iterator[tuple]:
-        found, key = _words(block)
-        texts = block.last - block.first
+    def find(found: spans.Hashed) -> Iterator[tuple]:
+        key, texts = found.key, found.last - found.first
         row_start = np.searchsorted(found.row, np.arange(texts + 1))
         places: list[list[int]] = [[] for _ in range(texts)]
         base: list[set[str]] = [set() for _ in range(texts)]
@@ -202,7 +194,7 @@ def scan(
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [row for block in spans.blocks(batch.column(0)) for row in find(block)]
+            rows = [row for found in spans.hashed_words(batch.column(0), WORD_BYTES) for row in find(found)]
             columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(added.values())]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], *columns], [*rest, *added])
 

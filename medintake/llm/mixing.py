@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from medintake.sources.tables import materialize
+
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 PASSES = 2
@@ -89,7 +91,7 @@ def mix(docs: DataFrame, **settings) -> DataFrame:
         place.alias("_place"),
         F.pmod(F.shiftright(place, 20), F.lit(SLICES)).alias("_slice"),
     )
-    slices = rows.groupBy("source", "_source", "_slice").agg(F.sum("size").alias("words")).checkpoint()
+    slices = materialize(rows.groupBy("source", "_source", "_slice").agg(F.sum("size").alias("words")), "mix-slices")
     sizes = slices.groupBy("source").agg(F.sum("words").alias("source_size"))
     before = Window.partitionBy("_source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = slices.select("_source", "_slice", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("_start"))

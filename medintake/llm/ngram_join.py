@@ -24,6 +24,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 from medintake.llm import spans
 from medintake.llm.components import connected_components
 from medintake.llm.packing import pack, unpack
+from medintake.sources.tables import materialize
 
 #: Growth of set sizes from one band to the next.
 BAND = 1.5
@@ -97,7 +99,8 @@ def band(low: int, percent: int, texts: int) -> Band:
     deletions, spare = min(sorted(options), key=cost)
     exact = differences + 1 - 2 * deletions + spare
     widths = [1] * exact + [2] * deletions
-    edges = [sum(widths[:k]) * (1 << 64) // sum(widths) for k in range(len(widths))]
+    total = exact + 2 * deletions
+    edges = [before * (1 << 64) // total for before in accumulate(widths[:-1], initial=0)]
     salt = spans.mix(np.arange(len(widths), dtype=np.uint64) + np.uint64(low << 32))
     return Band(np.array(edges, dtype=np.uint64), exact, salt, spare)
 
@@ -129,13 +132,10 @@ def keys_of(shingles: np.ndarray, percent: int, texts: int) -> list[tuple[np.nda
     return keys
 
 
-def shingle_sets(block: spans.Block, width: int) -> Iterator[np.ndarray]:
-    """The set of each text: lower-case word n-grams, all words together if there are fewer than ``width``."""
-    lower = spans.LOWER[block.data]
-    found = spans.words(block._replace(data=lower))
-    word = spans.hashes(lower, found.start, found.end)
-    whole = spans.chained(word, width)
-    row_start = np.searchsorted(found.row, np.arange(block.last - block.first + 1)).tolist()
+def shingle_sets(found: spans.Hashed, width: int) -> Iterator[np.ndarray]:
+    """The set of each text: word n-grams, all words together if there are fewer than ``width``."""
+    word, whole = found.key, spans.chained(found.key, width)
+    row_start = np.searchsorted(found.row, np.arange(found.last - found.first + 1)).tolist()
     for first, last in zip(row_start[:-1], row_start[1:], strict=True):
         if last - first >= width:
             yield np.unique(whole[first : last - width + 1])
@@ -199,8 +199,8 @@ def _candidates(docs: DataFrame, width: int, percent: int, texts: int) -> DataFr
 
         held, size, sent = [], 0, set()
         for batch in batches:
-            for block in spans.blocks(batch.column(0)):
-                for shingles in shingle_sets(block, width):
+            for found in spans.hashed_words(batch.column(0)):
+                for shingles in shingle_sets(found, width):
                     if len(shingles) and (name := set_name(shingles)) not in sent:
                         sent.add(name)
                         for band_number, (keys, leave) in enumerate(keys_of(shingles, percent, texts)):
@@ -230,7 +230,7 @@ def _candidates(docs: DataFrame, width: int, percent: int, texts: int) -> DataFr
     met = keyed.groupBy("part").applyInArrow(meet, "key long, name long, leave long, sets long")
     common_first = Window.partitionBy("name", "leave").orderBy(F.desc("sets"), "key")
     kept = met.withColumn("place", F.row_number().over(common_first)).filter(F.col("place") > F.floor(F.col("leave") / BANDS))
-    kept = kept.select("key", "name").checkpoint()
+    kept = materialize(kept.select("key", "name"), "set-keys")
     first = kept.groupBy("key").agg(F.min("name").alias("a"))
     return kept.join(first, "key").filter("a <> name").select("a", F.col("name").alias("b")).distinct()
 
@@ -264,15 +264,15 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(len(s), set_name(s)) for b in spans.blocks(batch.column(1)) for s in shingle_sets(b, width)]
+            sets = [(len(s), set_name(s)) for w in spans.hashed_words(batch.column(1)) for s in shingle_sets(w, width)]
             columns = [pa.array([s[k] for s in sets], pa.int64()) for k in (0, 1)]
             names = ["doc_id", "text_hash", "n_shingles", "node"]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *columns], names)
 
     id_type = docs.schema["doc_id"].dataType
     schema = docs.select("doc_id").schema.add("text_hash", "long").add("n_shingles", "long").add("node", "long")
-    sets = docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(measure, schema).checkpoint()
-    groups = connected_components(_candidates(docs, width, percent, sets.count())).checkpoint()
+    sets = materialize(docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(measure, schema), "shingle-sets")
+    groups = materialize(connected_components(_candidates(docs, width, percent, sets.count())), "candidate-groups")
     total = groups.count()
     names = sets.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("_id"))
     wanted = _blocks(groups, total).join(names, "node")
@@ -282,8 +282,8 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         by_root: dict[int, dict[int, np.ndarray]] = {}
         expected = list(zip(table["root"].to_pylist(), table["node"].to_pylist(), strict=True))
-        for block in spans.blocks(table["text"]):
-            for at, shingles in enumerate(shingle_sets(block, width), block.first):
+        for found in spans.hashed_words(table["text"]):
+            for at, shingles in enumerate(shingle_sets(found, width), found.first):
                 root, node = expected[at]
                 if set_name(shingles) == node:  # ids may repeat with other texts
                     by_root.setdefault(root, {})[node] = shingles
@@ -313,9 +313,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     stands on a copy.  Rows without an id and texts without words stay.
     """
     rows = _grouped(docs, width, percent).filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    rows = rows.select("root", F.struct("doc_id", "text_hash").alias("name")).checkpoint()
+    rows = materialize(rows.select("root", F.struct("doc_id", "text_hash").alias("name")), "grouped-texts")
     groups = rows.groupBy("root").agg(F.count("*").alias("rows"), F.min("name").alias("first")).filter("rows > 1")
-    members = rows.join(groups, "root").select("name", (F.col("name") == F.col("first")).alias("_stays")).distinct().checkpoint()
+    members = rows.join(groups, "root").select("name", (F.col("name") == F.col("first")).alias("_stays")).distinct()
+    members = materialize(members, "near-copies")
     if members.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
         members = F.broadcast(members)
     named = docs.select(F.struct(*docs.columns).alias("_row"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("_name"))

@@ -31,7 +31,7 @@ def distinct_pieces(docs: DataFrame, cut: Cut) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in spans.blocks(batch.column(0)):
+            for block in spans.resumable_blocks(batch.column(0)):
                 found = cut(block)
                 _, first, times = np.unique(
                     spans.hashes(block.data, found.start, found.end), return_index=True, return_counts=True
@@ -43,6 +43,19 @@ def distinct_pieces(docs: DataFrame, cut: Cut) -> DataFrame:
     return counted.groupBy("piece").agg(F.sum("n").alias("n"))
 
 
+def piece_hashes(pieces: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The hash of each piece of a binary column."""
+    if isinstance(pieces, pa.ChunkedArray):
+        pieces = pieces.combine_chunks()
+    if not len(pieces):
+        return np.zeros(0, dtype=np.uint64)
+    pieces = pieces.cast(pa.large_binary())
+    offsets = np.frombuffer(pieces.buffers()[1], dtype=np.int64)[pieces.offset : pieces.offset + len(pieces) + 1]
+    data = np.frombuffer(pieces.buffers()[2] or b"", dtype=np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    return spans.hashes(data, offsets[:-1], offsets[1:])
+
+
 def common(results: DataFrame, column: str, limit: int = COMMON_PIECES) -> tuple[np.ndarray, pa.Array]:
     """Sorted hashes of the most frequent short pieces, at most ``limit``, and their results in the same order.
 
@@ -58,12 +71,7 @@ def common(results: DataFrame, column: str, limit: int = COMMON_PIECES) -> tuple
             break
         lowest = row["step"]
     rows = short.filter(step >= lowest if lowest is not None else F.lit(False)).select("piece", column).toArrow()
-    piece = rows["piece"].combine_chunks().cast(pa.large_binary())
-    if not len(piece):
-        return np.zeros(0, dtype=np.uint64), rows[column].combine_chunks()
-    offsets = np.frombuffer(piece.buffers()[1], dtype=np.int64)[piece.offset : piece.offset + len(piece) + 1]
-    data = np.frombuffer(piece.buffers()[2] or b"", dtype=np.uint8)
-    keys = spans.hashes(data, offsets[:-1], offsets[1:])
+    keys = piece_hashes(rows["piece"])
     order = np.argsort(keys)
     return keys[order], rows[column].combine_chunks().take(pa.array(order))
 
@@ -77,15 +85,17 @@ def look_up(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def rare_pieces(docs: DataFrame, cut: Cut, known: object) -> DataFrame:
-    """Pieces of each distinct text that the broadcast hashes ``known`` lack: ``digest, piece, times``.
+    """Pieces of each distinct text that the broadcast hashes ``known`` lack: ``_digest, part, piece, times``.
 
-    ``docs`` has ``digest`` and ``text``; copies of a text give one set of rows.
+    ``docs`` has ``_digest`` and ``text``; copies of a text give one set of
+    rows.  A piece counts in each ``part`` of a long text on its own.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = known.value[0]
+        keys, part = known.value[0], 0
         for batch in batches:
-            for block in spans.blocks(batch.column(1)):
+            for block in spans.resumable_blocks(batch.column(1)):
+                part = part + 1 if block.resumed else 0
                 found = cut(block)
                 key = spans.hashes(block.data, found.start, found.end)
                 rare = np.flatnonzero(look_up(keys, key) < 0)
@@ -99,17 +109,18 @@ def rare_pieces(docs: DataFrame, cut: Cut, known: object) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(found.row[pick] + block.first)),
+                        pa.array(np.full(len(pick), part)),
                         pa.array(spans.pieces(block.data, found.start[pick], found.end[pick]), pa.binary()),
                         pa.array(times, pa.int64()),
                     ],
-                    ["digest", "piece", "times"],
+                    ["_digest", "part", "piece", "times"],
                 )
 
-    rows = docs.select("digest", "text").mapInArrow(find, "digest binary, piece binary, times long")
-    return rows.groupBy("digest", "piece").agg(F.max("times").alias("times"))
+    rows = docs.select("_digest", "text").mapInArrow(find, "_digest binary, part long, piece binary, times long")
+    return rows.groupBy("_digest", "part", "piece").agg(F.max("times").alias("times"))
 
 
 def with_digest(docs: DataFrame) -> DataFrame:
-    """Add ``digest``, which names the text of a row; a null text counts as empty."""
+    """Add ``_digest``, which names the text of a row; a null text counts as empty."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.withColumn("text", text).withColumn("digest", F.unhex(F.md5(text)))
+    return docs.withColumn("text", text).withColumn("_digest", F.unhex(F.md5(text)))

@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medintake.sources.tables import materialize
+
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -44,56 +46,56 @@ def with_counts(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     listed = docs.withColumns(
         {
-            "words": F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), ""),
-            "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
+            "_words": F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), ""),
+            "_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
         }
     )
     return listed.withColumns(
         {
-            "n_words": F.size("words").cast("long"),
-            "word_chars": F.char_length(F.array_join("words", "")).cast("long"),
+            "n_words": F.size("_words").cast("long"),
+            "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
             "n_symbols": (F.char_length(text) - F.char_length(F.regexp_replace(text, r"[#*$%&|<>]+", ""))).cast("long"),
-            "n_lines": F.size("lines").cast("long"),
-            "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+            "n_lines": F.size("_lines").cast("long"),
+            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         }
-    ).drop("lines")
+    ).drop("_lines")
 
 
 def with_repeated_words(rows: DataFrame, width: int = 3) -> DataFrame:
-    """Replace ``words`` by ``n_repeat_words``: words within ``width``-word windows that occur twice or more.
+    """Replace ``_words`` by ``n_repeat_words``: words within ``width``-word windows that occur twice or more.
 
     Windows are compared by 64-bit hash.  Equal ones become neighbours when
     sorted, which keeps very long texts at ``n log n``.
     """
-    starts = F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width)).otherwise(
+    starts = F.when(F.size("_words") >= width, F.sequence(F.lit(0), F.size("_words") - width)).otherwise(
         F.array().cast("array<int>")
     )
-    window = lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(width)])
-    rows = rows.withColumn("windows", F.transform(starts, window))
+    window = lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(width)])
+    rows = rows.withColumn("_windows", F.transform(starts, window))
     ordered = F.when(
-        F.size(F.array_distinct("windows")) < F.size("windows"),
-        F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
+        F.size(F.array_distinct("_windows")) < F.size("_windows"),
+        F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
     )
-    rows = rows.withColumn("ordered", ordered).drop("windows", "words")
+    rows = rows.withColumn("_ordered", ordered).drop("_windows", "_words")
     repeated = F.filter(
-        "ordered",
-        lambda x, j: F.coalesce(F.get("ordered", j - 1)["h"] == x["h"], F.lit(False))
-        | F.coalesce(F.get("ordered", j + 1)["h"] == x["h"], F.lit(False)),
+        "_ordered",
+        lambda x, j: F.coalesce(F.get("_ordered", j - 1)["h"] == x["h"], F.lit(False))
+        | F.coalesce(F.get("_ordered", j + 1)["h"] == x["h"], F.lit(False)),
     )
-    rows = rows.withColumn("repeated", F.sort_array(F.transform(repeated, lambda x: x["i"]))).drop("ordered")
+    rows = rows.withColumn("_repeated", F.sort_array(F.transform(repeated, lambda x: x["i"]))).drop("_ordered")
     covered = F.aggregate(
-        "repeated",
+        "_repeated",
         F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("total")),
         lambda seen, i: F.struct(
             (i + width).alias("end"), (seen["total"] + i + width - F.greatest(seen["end"], i)).alias("total")
         ),
         lambda seen: seen["total"],
     )
-    return rows.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop("repeated")
+    return rows.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop("_repeated")
 
 
 def host_verdicts(docs: DataFrame, limit: float = HOST_LIMIT) -> DataFrame:
-    """One row per ``host``: an array ``bad_rules`` of the rules it breaks habitually."""
+    """One row per ``host``: an array ``_bad_rules`` of the rules it breaks habitually."""
     rules = _rules()
     counts = with_counts(docs.select("text", F.col("source").alias("host")))
     hosts = counts.groupBy("host").agg(
@@ -113,7 +115,7 @@ def host_verdicts(docs: DataFrame, limit: float = HOST_LIMIT) -> DataFrame:
     return (
         failures.join(F.broadcast(prior), "rule")  # a row for each rule
         .groupBy("host")
-        .agg(F.collect_list(F.when(shrunk > limit, F.col("rule"))).alias("bad_rules"))
+        .agg(F.collect_list(F.when(shrunk > limit, F.col("rule"))).alias("_bad_rules"))
     )
 
 
@@ -122,21 +124,21 @@ def judge(docs: DataFrame, limit: float = HOST_LIMIT, broadcast_hosts: int = BRO
 
     Adds ``n_words, word_chars, n_symbols, n_lines, n_dup_lines,
     n_repeat_words, base_failed, kept``; columns of ``docs`` under these names
-    are replaced.  A null text has no words and fails.  Rows without a source
-    form a host of their own.  Equal rows get equal verdicts, and an empty
-    table gives an empty result.
+    are replaced; working columns have names like ``_words``.  A null text has
+    no words and fails.  Rows without a source form a host of their own.  Equal
+    rows get equal verdicts, and an empty table gives an empty result.
     """
-    verdicts = host_verdicts(docs, limit).select(F.col("host").alias("_host"), "bad_rules").checkpoint()
+    verdicts = materialize(host_verdicts(docs, limit).withColumnRenamed("host", "_host"), "host-verdicts")
     if verdicts.limit(broadcast_hosts + 1).count() <= broadcast_hosts:
         verdicts = F.broadcast(verdicts)
-    known = docs.drop("bad_rules").join(verdicts, F.col("source").eqNullSafe(F.col("_host")), "left").drop("_host")
+    known = docs.drop("_bad_rules").join(verdicts, F.col("source").eqNullSafe(F.col("_host")), "left").drop("_host")
     rows = with_repeated_words(with_counts(known))
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     broken = reduce(
         lambda a, b: a | b,
-        [strict | (soft & F.array_contains("bad_rules", rule)) for rule, (soft, strict) in _rules().items()],
+        [strict | (soft & F.array_contains("_bad_rules", rule)) for rule, (soft, strict) in _rules().items()],
     )
-    return rows.withColumn("base_failed", base).withColumn("kept", ~base & ~broken).drop("bad_rules")
+    return rows.withColumn("base_failed", base).withColumn("kept", ~base & ~broken).drop("_bad_rules")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:

@@ -80,6 +80,25 @@ def anchors(block: spans.Block, length: int, gram: int) -> Anchors:
     return Anchors(row, at, before, after, key[at], context)
 
 
+def anchored_blocks(texts: pa.Array, length: int, gram: int) -> Iterator[tuple[spans.Block, int, Anchors]]:
+    """Blocks of texts, where in its text a block begins, and its anchors.
+
+    A long text comes as several blocks.  They overlap, so each anchor is seen
+    with all that surrounds it, and belongs to one of them.
+    """
+    size, margin = spans.BLOCK_BYTES, 2 * length
+    for block in spans.blocks(texts):
+        if len(block.data) <= size:
+            yield block, 0, anchors(block, length, gram)
+            continue
+        for begin in range(0, len(block.data), size):
+            low, high = max(0, begin - margin), min(len(block.data), begin + size + margin)
+            part = block._replace(data=block.data[low:high], offsets=np.array([0, high - low]))
+            found = anchors(part, length, gram)
+            own = (found.at >= begin - low) & (found.at < begin - low + size)
+            yield part, low, Anchors(*(x[own] for x in found))
+
+
 def _parts_of(key: np.ndarray, parts: int) -> np.ndarray:
     return ((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
@@ -120,8 +139,7 @@ def repeated_anchors(docs: DataFrame, length: int, gram: int) -> tuple[np.ndarra
 
         held, size = [], 0
         for batch in batches:
-            for block in spans.blocks(batch.column(0)):
-                found = anchors(block, length, gram)
+            for _, _, found in anchored_blocks(batch.column(0), length, gram):
                 held.append((found.key, found.context))
                 size += len(found.key)
                 if size >= ANCHORS_AT_ONCE:
@@ -204,11 +222,10 @@ def repeated_ranges(docs: DataFrame, length: int, gram: int) -> DataFrame:
         held, size = [], 0
         for batch in batches:
             ids, tags = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-            for block in spans.blocks(batch.column(2)):
-                found = anchors(block, length, gram)
+            for block, begin, found in anchored_blocks(batch.column(2), length, gram):
                 hit = _marked(repeated, found.key)
                 row, at, before, after, key, context = (x[hit] for x in found)
-                places = [ids[row + block.first], tags[row + block.first], at - block.offsets[row], before, after]
+                places = [ids[row + block.first], tags[row + block.first], at - block.offsets[row] + begin, before, after]
                 _, distinct = np.unique(context, return_index=True)
                 distinct = distinct[_marked(varied, key[distinct])]
                 around = np.pad(block.data, (side, length))[at[distinct][:, None] + np.arange(wide)]
@@ -256,6 +273,15 @@ def repeated_ranges(docs: DataFrame, length: int, gram: int) -> DataFrame:
     return keyed.groupBy("part").applyInArrow(compare, "_id long, _tag long, first long, last long")
 
 
+def joined_ranges(first: np.ndarray, last: np.ndarray) -> tuple[list[int], list[int]]:
+    """Begin and end of the runs that overlapping or adjacent ranges make together."""
+    order = np.argsort(first)
+    first, last = first[order], np.maximum.accumulate(last[order])
+    new = np.append(True, first[1:] > last[:-1])[: len(first)]
+    ends = np.append(new[1:], True)[: len(first)]
+    return first[new].tolist(), last[ends].tolist()
+
+
 def drop_repeats(docs: DataFrame, length: int = 100, gram: int = 36) -> DataFrame:
     """Every row of ``docs (doc_id, text, ...)`` with what is left of its text.
 
@@ -281,14 +307,11 @@ def drop_repeats(docs: DataFrame, length: int = 100, gram: int = 36) -> DataFram
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, first, last in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
-                data = np.frombuffer(text.encode(), dtype=np.uint8)
-                depth = np.zeros(len(data) + 1, dtype=np.int64)
-                np.add.at(depth, first or [], 1)
-                np.add.at(depth, last or [], -1)
-                gone = np.cumsum(depth[:-1]) > 0
-                runs = int(np.count_nonzero(gone & ~np.append(False, gone[:-1])))
-                out.append((len(data), int(gone.sum()), runs, data[~gone].tobytes()))
+            for text, *ranges in zip(*batch.columns[:3], strict=True):
+                data = text.as_buffer()
+                first, last = joined_ranges(*(np.array(x.as_py() or [], dtype=np.int64) for x in ranges))
+                kept = b"".join(data[a:b] for a, b in zip([0, *last], [*first, len(data)], strict=True))
+                out.append((len(data), len(data) - len(kept), len(first), kept))
             columns = [pa.array([x[k] for x in out], pa.binary() if k == 3 else pa.int64()) for k in range(4)]
             yield pa.RecordBatch.from_arrays([*batch.columns[3:], *columns], [*rest, *added])
 

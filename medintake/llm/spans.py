@@ -26,12 +26,16 @@ _MASK = (1 << 64) - 1
 
 
 class Block(NamedTuple):
-    """Consecutive texts: rows ``first`` to ``last`` (exclusive), their bytes, and where each begins."""
+    """Consecutive texts: rows ``first`` to ``last`` (exclusive), their bytes, and where each begins.
+
+    A ``resumed`` block goes on with the text that the block before it ends in.
+    """
 
     first: int
     last: int
     data: np.ndarray
     offsets: np.ndarray
+    resumed: bool = False
 
 
 class Words(NamedTuple):
@@ -42,6 +46,15 @@ class Words(NamedTuple):
     end: np.ndarray
 
 
+class Hashed(NamedTuple):
+    """Words of consecutive whole texts, rows ``first`` to ``last`` (exclusive): text index from 0, and hash."""
+
+    first: int
+    last: int
+    row: np.ndarray
+    key: np.ndarray
+
+
 def byte_set(members: bytes, inverted: bool = False) -> np.ndarray:
     """Membership table over the 256 byte values."""
     table = np.zeros(256, dtype=bool)
@@ -106,6 +119,57 @@ def parts(texts: pa.Array | pa.ChunkedArray, size: int) -> tuple[pa.Array, np.nd
     return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers), owner
 
 
+def _lone_space(data: np.ndarray, at: int, reach: int) -> int:
+    """The first space from ``at`` on that stands between two other visible characters, or the end."""
+    while at < len(data):
+        for space in (at + np.flatnonzero(data[at : at + reach] == 0x20)).tolist():
+            before = data[max(0, space - 4) : space].tobytes().decode(errors="ignore")[-1:]
+            after = data[space + 1 : space + 5].tobytes().decode(errors="ignore")[:1]
+            if before.strip("\u2581") and after and not before.isspace() and not after.isspace():
+                return space
+        at += reach
+    return len(data)
+
+
+def resumable_blocks(texts: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Iterator[Block]:
+    """Like :func:`blocks`, but longer texts go on in further blocks, each from a lone space.
+
+    Tokenizers begin a new piece at such a space, so pieces stay whole.
+    """
+    for block in blocks(texts, size):
+        begin = 0
+        while begin + size < len(block.data):
+            end = _lone_space(block.data, begin + size, size)
+            edges = np.array([0, end - begin])
+            yield Block(block.first, block.last, block.data[begin:end], edges, begin > 0)
+            begin = end
+        if not begin:
+            yield block
+        elif begin < len(block.data):
+            edges = np.array([0, len(block.data) - begin])
+            yield Block(block.first, block.last, block.data[begin:], edges, True)
+
+
+def hashed_words(
+    texts: pa.Array | pa.ChunkedArray, member: np.ndarray = NON_SPACE, size: int = BLOCK_BYTES
+) -> Iterator[Hashed]:
+    """Hashes of the lower-case words of a text column, for some whole texts at a time.
+
+    However long a text is, its bytes are looked at in blocks of about
+    ``size``; only the hashes of its words, eight bytes each, are held together.
+    """
+    cut, owner = parts(texts, size)
+    held, first = [], 0
+    for block in blocks(cut, size):
+        data = LOWER[block.data]
+        found = words(block._replace(data=data), member)
+        held.append((owner[found.row + block.first] - first, hashes(data, found.start, found.end)))
+        last = int(owner[block.last - 1]) + 1
+        if block.last == len(owner) or owner[block.last] == last:
+            yield Hashed(first, last, *(np.concatenate(x) for x in zip(*held, strict=True)))
+            held, first = [], last
+
+
 def words(block: Block, member: np.ndarray = NON_SPACE) -> Words:
     """Maximal runs of the bytes in ``member``; none crosses from one text into the next."""
     inside = member[block.data]
@@ -133,7 +197,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     both = []

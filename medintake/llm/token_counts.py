@@ -35,8 +35,9 @@ def space_groups(block: spans.Block) -> spans.Words:
     first = block.offsets[:-1][np.diff(block.offsets) > 0]
     start[first] = True
     start = np.flatnonzero(start)
-    end = np.append(start[1:], len(data))
-    return spans.Words(spans.rows_of(block, start), start + ~np.isin(start, first), end)
+    end = np.append(start[1:], len(data))[: len(start)]
+    whole = first[int(block.resumed) :]  # texts that begin in this block
+    return spans.Words(spans.rows_of(block, start), start + ~np.isin(start, whole), end)
 
 
 def _processor(model: bytes):
@@ -69,11 +70,12 @@ def count_tokens(docs: DataFrame, model_path: str, common_pieces: int = pretoken
     Counts are those of the sentencepiece library for the whole text, without
     begin or end tokens.  A null text counts as empty and has none.  Repeated
     rows are counted each; columns of ``docs`` under the new names are replaced.
+    Working columns have names like ``_digest``.
     """
     with open(model_path, "rb") as file:
         model = file.read()
     spark = docs.sparkSession
-    rest = [c for c in docs.columns if c.lower() not in ("text", "n_bytes", "n_tokens", "digest")]
+    rest = [c for c in docs.columns if c.lower() not in ("text", "n_bytes", "n_tokens", "_digest", "_common", "_rare")]
     rows = pretokens.with_digest(docs.select("text", *rest))
     lengths = materialize(piece_lengths(docs, model), "piece-lengths")
     keys, counts = pretokens.common(lengths, "n_tokens", common_pieces)
@@ -83,21 +85,21 @@ def count_tokens(docs: DataFrame, model_path: str, common_pieces: int = pretoken
         keys, counts = known.value
         for batch in batches:
             total = np.zeros(batch.num_rows, dtype=np.int64)
-            for block in spans.blocks(batch.column(0)):
+            for block in spans.resumable_blocks(batch.column(0)):
                 found = space_groups(block)
                 at = pretokens.look_up(keys, spans.hashes(block.data, found.start, found.end))
                 hit = at >= 0
                 sums = np.bincount(found.row[hit], weights=counts[at[hit]], minlength=block.last - block.first)
-                total[block.first : block.last] = sums
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(total)], [*batch.schema.names[1:], "common"])
+                total[block.first : block.last] += sums.astype(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(total)], [*batch.schema.names[1:], "_common"])
 
-    slim = rows.select("text", *rest, "digest", F.octet_length("text").cast("long").alias("n_bytes"))
-    schema = slim.drop("text").schema.add("common", "long")
+    slim = rows.select("text", *rest, "_digest", F.octet_length("text").cast("long").alias("n_bytes"))
+    schema = slim.drop("text").schema.add("_common", "long")
     rare = (
         pretokens.rare_pieces(rows, space_groups, known)
         .join(lengths.select("piece", "n_tokens"), "piece")
-        .groupBy("digest")
-        .agg(F.sum(F.col("times") * F.col("n_tokens")).alias("rare"))
+        .groupBy("_digest")
+        .agg(F.sum(F.col("times") * F.col("n_tokens")).alias("_rare"))
     )
-    total = F.col("common") + F.coalesce(F.col("rare"), F.lit(0))
-    return slim.mapInArrow(add_up, schema).join(rare, "digest", "left").select(*rest, "n_bytes", total.alias("n_tokens"))
+    total = F.col("_common") + F.coalesce(F.col("_rare"), F.lit(0))
+    return slim.mapInArrow(add_up, schema).join(rare, "_digest", "left").select(*rest, "n_bytes", total.alias("n_tokens"))
