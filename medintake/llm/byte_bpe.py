@@ -27,7 +27,7 @@ LETTER, NUMBER, OTHER, SPACE = range(4)
 #: Words whose ids every task and the driver hold.
 COMMON_WORDS = 200_000
 
-#: Texts whose words are put back in place at once.
+#: Texts whose words are put back in place, or decoded, at once.
 ROWS_AT_ONCE = 256
 
 #: Tokens whose bytes are put behind each other at once.
@@ -234,16 +234,12 @@ def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
         lengths = np.array([len(x) for x in tokens.value], dtype=np.int64)
         starts = np.append(0, np.cumsum(lengths))
         data = np.frombuffer(b"".join(tokens.value), dtype=np.uint8)
-        for batch in batches:
-            out = []
-            ids = batch.column("ids")
-            for first in range(0, len(ids), 256):
-                offsets, values = _flat(ids[first : first + 256].fill_null([]))
-                slices = (values[k : k + IDS_AT_ONCE] for k in range(0, len(values), IDS_AT_ONCE))
-                decoded = b"".join(_gather(starts, data, x)[1].tobytes() for x in slices)
-                ends = np.append(0, np.cumsum(lengths[values]))[offsets]
-                out += [decoded[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
-            columns = [batch.column(c) for c in rest]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(out, pa.binary())], [*rest, "decoded"])
+        for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, len(b), ROWS_AT_ONCE)):
+            offsets, values = _flat(batch.column("ids").fill_null([]))
+            slices = (values[k : k + IDS_AT_ONCE] for k in range(0, len(values), IDS_AT_ONCE))
+            decoded = b"".join(_gather(starts, data, x)[1].tobytes() for x in slices)
+            ends = np.append(0, np.cumsum(lengths[values]))[offsets].tolist()
+            out = pa.array([decoded[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), out], [*rest, "decoded"])
 
     return rows.select(*rest).mapInArrow(join_bytes, rows.select(*rest).schema.add("decoded", "binary"))
