@@ -7,7 +7,7 @@ codes, its insurer and the documents collected for it.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medintake.functions.strings import py_strip
-from medintake.sources.tables import materialize
+from medintake.sources.tables import materialize, session_folder
 
 #: Slots of the hashed procedure codes and payer attributes.
 SLOTS = 1 << 14
@@ -95,7 +95,11 @@ def prior_auth_prediction(
             VectorAssembler(inputCols=["hashed", "documents"], outputCol="features"),
             LogisticRegression(labelCol="auth_required", maxIter=25, regParam=0.001),
         ]
-        scored = Pipeline(stages=stages).fit(train).transform(data).withColumn("chance", vector_to_array("probability")[1])
+        # A fitted model holds the session through its training summary, and a session that has observed
+        # metrics cannot travel to the tasks. A stored model has no summary.
+        folder = session_folder(data.sparkSession, "prior-auth-model")
+        Pipeline(stages=stages).fit(train).write().overwrite().save(folder)
+        scored = PipelineModel.load(folder).transform(data).withColumn("chance", vector_to_array("probability")[1])
     return scored.select(
         "order_id",
         F.col("chance").alias("probability"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from medintake.operators import prior_auth as ops
@@ -41,6 +42,14 @@ def test_prediction_beats_one_answer_for_all(spark, mid_dir):
     scored.unpersist()
 
 
+def test_prediction_after_observed_metrics(spark, small_dir):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    scored = plans.prior_auth_prediction(spark, small_dir)
+    assert scored.where("probability between 0 and 1").count() == scored.count() > 0
+
+
 def test_no_answers_yet(spark, small_dir):
     names = ("patient_orders", "order_procedures", "patient_insurance", "insurers", "order_documents", "prior_auth_outcomes")
     *tables, outcomes = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in names)
