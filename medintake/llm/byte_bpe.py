@@ -1,33 +1,38 @@
 """Byte-level BPE encoding that encodes each distinct word once, and decoding.
 
 Texts are cut by the tokenizer's split pattern.  Distinct words are shuffled
-together and encoded; their ids come back to each text, common words from a
-table that every task holds, the rest through a join, and are put in order by
-position.  Decoding looks ids up in the table of token bytes.
+together, encoded, and stored by hash in a shared folder.  Texts stay where
+they are: their tasks take the ids of common words from memory, and those of
+all others from the stored files, which they map.  Decoding looks ids up in
+the table of token bytes.
 """
 
 from __future__ import annotations
 
 import base64
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from medintake.llm import pretokens, spans
-from medintake.llm.packing import pack, unpack
-from medintake.sources.tables import materialize
+from medintake.sources.tables import materialize, session_folder
 
 LETTER, NUMBER, OTHER, SPACE = range(4)
 
 #: Words whose ids every task and the driver hold.
 COMMON_WORDS = 200_000
 
-#: Texts whose words are put back in place, or decoded, at once.
+#: Words that a task gathers before it sends them, and that are encoded at once.
+WORDS_AT_ONCE = 1 << 19
+ENCODED_AT_ONCE = 1 << 15
+
+#: Texts that are decoded at once.
 ROWS_AT_ONCE = 256
 
 #: Tokens whose bytes are put behind each other at once.
@@ -105,18 +110,97 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def word_ids(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Each distinct word with its ids: ``piece, n, ids``."""
+def _distinct(key: np.ndarray, pieces: pa.Array, times: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Each word once, in the order of the hashes, with the sum of its counts."""
+    key, first, word = np.unique(key, return_index=True, return_inverse=True)
+    return key, pieces.take(pa.array(first)), np.bincount(word, weights=times, minlength=len(key)).astype(np.int64)
+
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def word_ids(docs: DataFrame, ranks: dict[bytes, int], folder: str, parts: int) -> DataFrame:
+    """Encode each distinct word once and store its ids below ``folder``, in a file for each of ``parts`` ranges of hashes.
+
+    Returns ``part, file`` for each file, and ``piece, n, ids`` for each word
+    that occurs more than once.
+    """
+    kind = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(max(ranks.values(), default=0))))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def send() -> pa.RecordBatch:
+            keys, pieces, times = zip(*held, strict=True)
+            key, piece, n = _distinct(np.concatenate(keys), pa.concat_arrays(pieces), np.concatenate(times))
+            cuts = pa.array(np.searchsorted(spans.part_of(key, parts), np.arange(parts + 1)), pa.int32())
+            lists = [pa.ListArray.from_arrays(cuts, x) for x in (piece, pa.array(n))]
+            sent = pa.RecordBatch.from_arrays([pa.array(np.arange(parts)), *lists], ["part", "pieces", "times"])
+            return sent.filter(pa.array(np.diff(cuts.to_numpy()) > 0))
+
+        held, size = [], 0
+        for batch in batches:
+            for block in spans.resumable_blocks(batch.column(0)):
+                found = split_words(block)
+                key, first, times = np.unique(
+                    spans.hashes(block.data, found.start, found.end), return_index=True, return_counts=True
+                )
+                held.append((key, pa.array(spans.pieces(block.data, found.start[first], found.end[first]), pa.binary()), times))
+                size += len(key)
+                if size >= WORDS_AT_ONCE:
+                    yield send()
+                    held, size = [], 0
+        if size:
+            yield send()
+
+    def store(part: tuple, table: pa.Table) -> pa.Table:
         import tiktoken
 
         whole = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
-        for batch in batches:
-            ids = [whole.encode_ordinary(word) for word in batch.column(0).cast(pa.string()).to_pylist()]
-            yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
+        pieces, times = (table[c].combine_chunks().flatten() for c in ("pieces", "times"))
+        key, pieces, n = _distinct(pretokens.piece_hashes(pieces), pieces, times.to_numpy())
+        words = pieces.cast(pa.string())
+        slices = (words.slice(k, ENCODED_AT_ONCE).to_pylist() for k in range(0, len(words), ENCODED_AT_ONCE))
+        ids = pa.concat_arrays([pa.array([whole.encode_ordinary(word) for word in some], kind) for some in slices])
+        system, base = fs.FileSystem.from_uri(folder)
+        file = f"{base}/{uuid.uuid4().hex}.arrow"  # a repeated task writes another file
+        stored = pa.RecordBatch.from_arrays([pa.array(key), ids], ["key", "ids"])
+        with system.open_output_stream(file) as out, pa.ipc.new_file(out, stored.schema) as writer:
+            writer.write_batch(stored)
+        often = pa.array(np.flatnonzero(n > 1))
+        schema = pa.schema({"part": pa.int64(), "file": pa.string(), "piece": pa.binary(), "n": pa.int64(), "ids": pa.list_(pa.int32())})
+        named = pa.Table.from_pylist([{"part": part[0].as_py(), "file": file}], schema)
+        nulls = [pa.nulls(len(often), schema.field(c).type) for c in ("part", "file")]
+        columns = [*nulls, pieces.take(often), pa.array(n).take(often), ids.take(often).cast(schema.field("ids").type)]
+        return pa.concat_tables([named, pa.Table.from_arrays(columns, schema=schema)])
+
+    sent = docs.select("text").mapInArrow(count, "part long, pieces array<binary>, times array<long>")
+    return sent.groupBy("part").applyInArrow(store, "part long, file string, piece binary, n long, ids array<int>")
 
-    return pretokens.distinct_pieces(docs, split_words).mapInArrow(encode, "piece binary, n long, ids array<int>")
+
+@lru_cache(maxsize=1)
+def _stored(folder: str, files: tuple[str | None, ...]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray] | None]:
+    """Hashes, offsets and ids of each file: mapped from a mounted folder, read from any other store."""
+    system, _ = fs.FileSystem.from_uri(folder)
+    found = []
+    for file in files:
+        if file is None:
+            found.append(None)
+            continue
+        source = pa.memory_map(file) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(file)
+        words = pa.ipc.open_file(source).get_batch(0)
+        found.append((words["key"].to_numpy(), words["ids"].offsets.to_numpy(), words["ids"].values.to_numpy()))
+    return found
+
+
+def _read_ids(stored: list, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths and values of the ids of ``wanted``, ascending hashes of words."""
+    cuts = np.searchsorted(spans.part_of(wanted, len(stored)), np.arange(len(stored) + 1))
+    lengths, values = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint8)]
+    for part in np.flatnonzero(np.diff(cuts)).tolist():
+        keys, offsets, ids = stored[part] or (wanted[:0], None, None)
+        at = pretokens.look_up(keys, wanted[cuts[part] : cuts[part + 1]])
+        if (at < 0).any():
+            raise ValueError("a text has words that it lacked when the words were encoded; its source must not change")
+        end, found = _gather(offsets, ids, at)
+        lengths.append(np.diff(end, prepend=0))
+        values.append(found)
+    return np.concatenate(lengths), np.concatenate(values)
 
 
 def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -139,86 +223,54 @@ def encode(docs: DataFrame, ranks_path: str, common_pieces: int = COMMON_WORDS)
 
     No special tokens are made, also not where their strings stand in a text.
     A null text counts as empty and has no ids.  Repeated rows are encoded
-    alike; a column of ``docs`` named ``ids`` is replaced.  Working columns have
-    names like ``_digest``.
+    alike; a column of ``docs`` named ``ids`` is replaced.
     """
     ranks = read_ranks(ranks_path)
     spark = docs.sparkSession
-    rest = [c for c in docs.columns if c.lower() not in ("text", "ids", "_digest", "_parts", "_gaps", "_rare")]
-    rows = pretokens.with_digest(docs.select("text", *rest))
-    words = materialize(word_ids(docs, ranks), "word-ids")
-    keys, lists = pretokens.common(words, "ids", common_pieces)
-    packed = np.min_scalar_type(max(ranks.values(), default=0))
+    rest = [c for c in docs.columns if c.lower() not in ("text", "ids")]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = session_folder(spark, "word-files")
+    words = materialize(word_ids(docs, ranks, folder, parts), "word-ids")
+    files = {row["part"]: row["file"] for row in words.filter("file IS NOT NULL").select("part", "file").collect()}
+    keys, lists = pretokens.common(words.filter("file IS NULL"), "ids", common_pieces)
     offsets, values = _flat(lists)
-    known = spark.sparkContext.broadcast((keys, offsets.astype(np.int32), values.astype(packed)))
-
-    def encode_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``_parts``: ids of common words; ``_gaps``: where each other word belongs, and its rank among their hashes."""
-
-        def put_away(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
-            ids, place, key = (np.concatenate(x) for x in zip(*held, strict=True))
-            part = ids.tobytes()
-            parts.append(len(part).to_bytes(8) + codec.compress(part, asbytes=True))
-            _, rank = np.unique(key, return_inverse=True)
-            gaps.append(pack(np.concatenate([np.diff(place, prepend=0), rank]).astype(np.uint64)))
-
-        keys, offsets, values = known.value
-        codec = pa.Codec("zstd")
+    packed = np.min_scalar_type(max(ranks.values(), default=0))
+    named = tuple(files.get(part) for part in range(parts))
+    known = spark.sparkContext.broadcast((keys, offsets.astype(np.int32), values.astype(packed), named))
+
+    def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def finished() -> pa.RecordBatch:
+            ids = pa.array(np.concatenate(held).astype(np.int32))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), ids)
+            columns = [c.slice(first, last - first) for c in batch.columns[1:]]
+            return pa.RecordBatch.from_arrays([*columns, lists], [*rest, "ids"])
+
+        keys, offsets, values, named = known.value
+        stored = _stored(folder, named)
         for batch in batches:
-            parts, gaps, held = [], [], []
+            held, sizes = [], 0
             for block in spans.resumable_blocks(batch.column(0)):
+                if held and not block.resumed:
+                    yield finished()
+                    held, sizes = [], 0
+                first, last = block.first, block.last
                 found = split_words(block)
                 key = spans.hashes(block.data, found.start, found.end)
                 at = pretokens.look_up(keys, key)
-                hit = at >= 0
-                end, ids = _gather(offsets, values, at[hit])
-                done = np.append(0, end)[np.append(0, np.cumsum(hit))]  # ids before each word
-                row_start = np.searchsorted(found.row, np.arange(block.last - block.first + 1))
-                missing = np.flatnonzero(~hit)
-                place = done[missing] - done[row_start][found.row[missing]]
-                gap_start = np.searchsorted(missing, row_start)
-                if block.resumed:
-                    place += sum(len(x[0]) for x in held)
-                for i in range(block.last - block.first):
-                    if held and not block.resumed:
-                        put_away(held)
-                        held = []
-                    own = slice(gap_start[i], gap_start[i + 1])
-                    held.append((ids[done[row_start[i]] : done[row_start[i + 1]]], place[own], key[missing[own]]))
+                rare, word = np.unique(key[at < 0], return_inverse=True)
+                at[at < 0] = len(keys) + word
+                lengths, ids = _read_ids(stored, rare)
+                every = np.append(offsets, len(values) + np.cumsum(lengths))
+                end, ids = _gather(every, np.append(values, ids), at)
+                row_start = np.searchsorted(found.row, np.arange(last - first + 1))
+                held.append(ids)
+                sizes = sizes + np.diff(np.append(0, end)[row_start])
             if held:
-                put_away(held)
-            columns = [*batch.columns[1:], pa.array(parts, pa.binary()), pa.array(gaps, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[1:], "_parts", "_gaps"])
+                yield finished()
 
-    def fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd")
-        for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, len(b), ROWS_AT_ONCE)):
-            out = []
-            packed_texts = zip(batch.column("_parts").to_pylist(), batch.column("_gaps").to_pylist(), strict=True)
-            for (parts, gaps), rare in zip(packed_texts, batch.column("_rare"), strict=True):
-                ids = np.frombuffer(codec.decompress(parts[8:], int.from_bytes(parts[:8])), dtype=packed)
-                if rare.is_valid:
-                    steps, rank = unpack(gaps).astype(np.int64).reshape(2, -1)
-                    pieces, lists = rare.values.flatten()
-                    order = np.argsort(pretokens.piece_hashes(pieces))
-                    ends, added = _gather(*_flat(lists), order[rank])
-                    ids = np.insert(ids, np.repeat(np.cumsum(steps), np.diff(ends, prepend=0)), added)
-                out.append(ids.astype(np.int32))
-            end = np.cumsum([0, *map(len, out)], dtype=np.int32)
-            values = pa.array(np.concatenate(out) if out else np.zeros(0, dtype=np.int32))
-            lists = pa.ListArray.from_arrays(pa.array(end), values)
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in rest] + [lists], [*rest, "ids"])
-
-    slim = rows.select("text", *rest, "_digest")
-    partial = slim.mapInArrow(encode_common, slim.drop("text").schema.add("_parts", "binary").add("_gaps", "binary"))
-    rare = (
-        pretokens.rare_pieces(rows, split_words, known)
-        .join(words.select("piece", "ids"), "piece")
-        .groupBy("_digest")
-        .agg(F.collect_set(F.struct("piece", "ids")).alias("_rare"))  # parts of a long text can share pieces
+    return docs.select("text", *rest).mapInArrow(
+        encode_texts, docs.select(*rest).schema.add("ids", T.ArrayType(T.IntegerType()))
     )
-    joined = partial.join(rare, "_digest", "left").select(*rest, "_parts", "_gaps", "_rare")
-    return joined.mapInArrow(fill_gaps, docs.select(*rest).schema.add("ids", T.ArrayType(T.IntegerType())))
 
 
 def decode(rows: DataFrame, ranks_path: str) -> DataFrame:

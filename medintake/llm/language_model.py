@@ -125,11 +125,6 @@ class _Table:
         return out
 
 
-def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """The part that owns each hash; parts are consecutive ranges."""
-    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-
-
 def _tokens(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Text index of each token, and the runs of ``order`` words that end there, a row for each place in the run.
 
@@ -173,7 +168,7 @@ def _send(runs: np.ndarray, *counts: np.ndarray, parts: int) -> Iterator[dict]:
     """Runs and counts packed for each part that owns some; a word that stands often is named by a small number."""
     owner = _keys(runs)[0]
     order = np.argsort(owner)
-    cuts = np.searchsorted(_part(owner[order], parts), np.arange(parts + 1))
+    cuts = np.searchsorted(spans.part_of(owner[order], parts), np.arange(parts + 1))
     for part in np.flatnonzero(np.diff(cuts)).tolist():
         own = order[cuts[part] : cuts[part + 1]]
         words, at, times = np.unique(runs[:, own], return_inverse=True, return_counts=True)
@@ -291,7 +286,7 @@ class _Reader:
 
     def _by_part(self, owner: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, list[_Table]]]:
         tables = self.tables[length - 1]
-        part = _part(owner, len(tables))
+        part = spans.part_of(owner, len(tables))
         order = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange(len(tables) + 1))
         for p, own in enumerate(tables):

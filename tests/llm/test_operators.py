@@ -85,6 +85,13 @@ def test_encoding_is_that_of_the_library_and_decodes_back(made_docs, made_rows,
     assert {r.doc_id: bytes(r.decoded).decode() for r in got} == {i: t or "" for i, t in made_rows}
 
 
+def test_texts_are_encoded_where_they_are(made_docs):
+    """Only distinct words are shuffled, before the texts are read again."""
+    encoded = byte_bpe.encode(made_docs.coalesce(2), tokenizer("byte_bpe_50k.tiktoken"), 50)
+    plan = encoded._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "Join" not in plan and "Aggregate" not in plan
+
+
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (1, 67), (1, 60), (1, 50)])
 def test_near_duplicates_are_those_of_all_pairs(made_docs, made_rows, width, percent):
     got = ngram_join.near_duplicates(made_docs, width, percent).collect()
