@@ -53,7 +53,7 @@ CANDIDATE_COST = 2.0
 AGREEMENT = 1.5
 
 #: Keys that a task gathers before it sends them.
-KEYS_AT_ONCE = 1 << 21
+KEYS_AT_ONCE = 1 << 19
 
 #: Candidate lists up to this number of rows are sent to every task.
 BROADCAST_ROWS = 1_000_000
