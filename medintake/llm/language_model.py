@@ -4,8 +4,10 @@ Tasks count runs of ``order`` words in their texts and send them, packed, to
 the part of the model that owns the words before the last one.  Each part
 stores its runs and sends them on without their first word, so the next
 shorter runs are counted by the different words before them, down to single
-words.  The tables lie in a shared folder.  Scoring tasks map them, so however
-large the model is, a task only loads the pages that it looks at.
+words.  Runs of each length are counted in several jobs, each for some of the
+parts, so only the runs of one job lie in shuffle files at a time.  The tables
+lie in a shared folder.  Scoring tasks map them, so however large the model is,
+a task only loads the pages that it looks at.
 
 A text is its words and one end token; begin marks stand before the first word.
 """
@@ -14,7 +16,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 
 from medintake.llm import spans
 from medintake.llm.packing import pack, unpack
+from medintake.sources.tables import materialize, short_lived_shuffles
 
 BEGIN, END = np.uint64(1), np.uint64(2)
 
@@ -40,6 +44,12 @@ TOKENS_AT_ONCE = 1 << 19
 #: A word is known by this many bits of its hash.
 WORD_BITS = 48
 
+#: Jobs that count the runs of one length; each of them reads all texts or all runs sent on.
+JOBS = 2
+
+#: Rows of values that a stored table names by one byte; the byte after them marks all others.
+COMMON = 255
+
 #: What tasks send: packed runs for a part, or the stored tables of a part with their totals.
 SENT = pa.schema(
     {
@@ -62,24 +72,44 @@ class Model(NamedTuple):
     word_total: int  # sum of the counts of single words
 
 
+def _name_common(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The commonest rows of small numbers, filled up to ``COMMON`` rows, and for each row its place there or ``COMMON``."""
+    bits = 20 // values.shape[1]
+    code = np.zeros(len(values), dtype=np.int64)
+    for column in values.T:
+        code = code << bits | np.minimum(column, (1 << bits) - 1)
+    large = values.max(axis=1) >= 1 << bits
+    times = np.bincount(code[~large], minlength=1)
+    found = np.flatnonzero(times)
+    found = found[np.argsort(-times[found], kind="stable")][:COMMON]
+    name = np.full(1 << 20, COMMON, dtype=np.uint8)
+    name[found] = np.arange(len(found))
+    common = np.zeros((COMMON, values.shape[1]), dtype=np.uint64)
+    for k in range(values.shape[1]):
+        common[: len(found), -1 - k] = found >> k * bits & (1 << bits) - 1
+    return common, np.where(large, np.uint8(COMMON), name[code])
+
+
 def _store(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
     """Write a table of evenly spread keys to a file of its own; a repeated task writes another file.
 
     The first bits of a key choose a bucket of few keys, and the next 32 tell
-    them apart.  ``values`` has a row for each key with its largest number in
-    front.  A number takes one byte; rows that need more stand apart.
+    them apart.  ``values`` has a row for each key.  A row that is among the
+    commonest takes one byte; the others stand apart.
     """
     order = np.argsort(keys)
     keys, values = keys[order], values[order]
     bits = max(1, len(keys).bit_length() - 3)
     starts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-    large = np.flatnonzero(values[:, 0] > 254)
+    common, names = _name_common(values)
+    large = np.flatnonzero(names == COMMON)
     arrays = [
+        common.ravel(),
         values[large].astype(np.uint64).ravel(),
         large.astype(np.uint32),
         starts.astype(np.uint32),
         (keys >> np.uint64(32 - bits)).astype(np.uint32),
-        np.minimum(values, 255).astype(np.uint8).ravel(),
+        names,
     ]
     system, base = fs.FileSystem.from_uri(folder)
     path = f"{base}/{uuid.uuid4().hex}" + "".join(f".{x.dtype.name}-{len(x)}" for x in arrays)
@@ -102,11 +132,18 @@ class _Table:
             end = at + int(length) * np.dtype(kind).itemsize
             arrays.append(data[at:end].view(kind))
             at = end
-        large, self.large_at, self.starts, self.tails, small = arrays
-        self.small = small.reshape(len(self.tails), -1)
-        self.large = large.reshape(-1, self.small.shape[1])
+        common, large, self.large_at, self.starts, self.tails, self.names = arrays
+        columns = len(common) // COMMON
+        self.common = np.append(common, np.zeros(columns, dtype=np.uint64)).reshape(-1, columns).astype(np.int64)
+        self.large = large.reshape(-1, columns)
         self.bits = (len(self.starts) - 1).bit_length() - 1
 
+    def values(self) -> np.ndarray:
+        """The values of all keys."""
+        out = self.common[self.names]
+        out[self.large_at] = self.large
+        return out
+
     def get(self, keys: np.ndarray) -> np.ndarray:
         """The values of each key, 0 for keys that the table lacks."""
         bucket = (keys >> np.uint64(64 - self.bits)).astype(np.int64)
@@ -118,9 +155,10 @@ class _Table:
             below = (low < high) & (self.tails[np.minimum(middle, last)] < tail)
             low, high = np.where(below, middle + 1, low), np.where(below, high, np.minimum(middle, high))
         hit = np.flatnonzero((low < end) & (self.tails[np.minimum(low, last)] == tail))
-        out = np.zeros((len(keys), self.small.shape[1]), dtype=np.int64)
-        out[hit] = self.small[low[hit]]
-        large = hit[out[hit, 0] == 255]
+        out = np.zeros((len(keys), self.common.shape[1]), dtype=np.int64)
+        names = self.names[low[hit]]
+        out[hit] = self.common[names]
+        large = hit[names == COMMON]
         out[large] = self.large[np.searchsorted(self.large_at, low[large])]
         return out
 
@@ -165,25 +203,38 @@ def _combine(runs: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _send(runs: np.ndarray, *counts: np.ndarray, parts: int) -> Iterator[dict]:
-    """Runs and counts packed for each part that owns some; a word that stands often is named by a small number."""
+    """Runs and counts packed for each part that owns some.
+
+    A word that stands often is named by a small number.  Words that stand
+    about equally often ascend, and so do the first words of the runs, so that
+    their steps take little room.
+    """
     owner = _keys(runs)[0]
     order = np.argsort(owner)
     cuts = np.searchsorted(spans.part_of(owner[order], parts), np.arange(parts + 1))
     for part in np.flatnonzero(np.diff(cuts)).tolist():
         own = order[cuts[part] : cuts[part + 1]]
         words, at, times = np.unique(runs[:, own], return_inverse=True, return_counts=True)
-        often = np.argsort(-times, kind="stable")
+        often = np.lexsort((words, -np.frexp(times)[1]))
         rank = np.empty(len(often), dtype=np.uint64)
         rank[often] = np.arange(len(often), dtype=np.uint64)
-        columns = [words[often], rank[at.ravel()], *(n[own].astype(np.uint64) for n in counts)]
-        yield {"part": part, "runs": [pack(x) for x in columns]}
+        ranks = rank[at.reshape(len(runs), -1)]
+        by_first = np.argsort(ranks[0])
+        ranks, own = ranks[:, by_first], own[by_first]
+        ranks[0] = np.diff(ranks[0], prepend=np.uint64(0))
+        columns = [pack(ranks.ravel()), *(pack(n[own].astype(np.uint64)) for n in counts)]
+        yield {"part": part, "runs": [pack(words[often], sort=True), *columns]}
 
 
 def _receive(sent: list[list[bytes]]) -> tuple[np.ndarray, ...]:
     """Runs and counts of all packed rows."""
-    rows = [[unpack(x) for x in row] for row in sent]
-    runs = [words[rank.astype(np.int64)].reshape(-1, len(n)) for words, rank, n, *_ in rows]
-    return np.concatenate(runs, axis=1), *(np.concatenate(x).astype(np.int64) for x in list(zip(*rows))[2:])
+    runs, counts = [], []
+    for words, ranks, *packed in sent:
+        counts.append([unpack(n).astype(np.int64) for n in packed])
+        ranks = unpack(ranks).reshape(-1, len(counts[-1][0])).astype(np.int64)
+        ranks[0] = np.cumsum(ranks[0])
+        runs.append(unpack(words, sort=True)[ranks])
+    return np.concatenate(runs, axis=1), *(np.concatenate(n) for n in zip(*counts, strict=True))
 
 
 def _count_of_counts(counts: np.ndarray) -> list[int]:
@@ -198,18 +249,21 @@ def _discounts(n: list[int]) -> tuple[float, ...]:
     return tuple(min(k, max(0.0, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3))
 
 
-def train(docs: DataFrame, folder: str, order: int = ORDER, parts: int | None = None) -> Model:
+def train(docs: DataFrame, folder: str, order: int = ORDER, parts: int | None = None, jobs: int = JOBS) -> Model:
     """Count runs of up to ``order`` words of ``docs.text``; store the model below ``folder``, which all tasks must reach.
 
     A null text is an empty one: its only token is the end.  Without any rows
-    the model knows no words.
+    the model knows no words.  More ``jobs`` for each length need less disk
+    for shuffles and read the texts more often.
     """
     spark = docs.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     system, base = fs.FileSystem.from_uri(folder)
     system.create_dir(base, recursive=True)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch], first: int, last: int) -> Iterator[pa.RecordBatch]:
+        """Send the runs that the parts from ``first`` to ``last`` (exclusive) own."""
+
         def send() -> pa.RecordBatch:
             runs = np.concatenate(held, axis=1)
             runs, n = _combine(runs, np.ones(runs.shape[1], dtype=np.int64))
@@ -218,8 +272,9 @@ def train(docs: DataFrame, folder: str, order: int = ORDER, parts: int | None =
         held, size = [], 0
         for batch in batches:
             for _, runs in _tokens(batch.column(0), order):
-                held.append(runs)
-                size += runs.shape[1]
+                owner = spans.part_of(_keys(runs)[0], parts)
+                held.append(runs[:, (owner >= first) & (owner < last)])
+                size += held[-1].shape[1]
                 if size >= RUNS_AT_ONCE:
                     yield send()
                     held, size = [], 0
@@ -227,13 +282,9 @@ def train(docs: DataFrame, folder: str, order: int = ORDER, parts: int | None =
             yield send()
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
-        """Store the runs of one part and send them on without their first word; stored tables pass."""
-        stored = table.filter(table["runs"].is_null())
-        sent = table["runs"].drop_null().to_pylist()
-        if not sent:
-            return stored
+        """Store the runs of one part and send them on without their first word."""
         # n smooths: all occurrences of the longest runs, different words before shorter ones.
-        runs, n, times = _combine(*_receive(sent))
+        runs, n, times = _combine(*_receive(table["runs"].to_pylist()))
         before, whole = _keys(runs)
         totals = [*_count_of_counts(n), int(n.sum()), len(n), int(times.sum())]
         rows = [{"part": key[0].as_py(), "length": len(runs), "totals": totals}]
@@ -247,17 +298,27 @@ def train(docs: DataFrame, folder: str, order: int = ORDER, parts: int | None =
             sums = np.stack([np.add.reduceat(x, start) for x in classes], axis=1)
             rows[0]["files"] = [_store(folder, whole, n[:, None]), _store(folder, spans.mix(before[start]), sums)]
             rows += _send(*_combine(runs[1:], np.ones_like(n), times), parts=parts)
-        return pa.concat_tables([stored.cast(SENT), pa.Table.from_pylist(rows, SENT)])
+        return pa.Table.from_pylist(rows, SENT)
 
     kind = "part long, length long, files array<string>, totals array<long>, runs array<binary>"
-    rows = docs.select("text").mapInArrow(count, kind)
-    for _ in range(order):
-        rows = rows.groupBy("part").applyInArrow(merge, kind)
     files = [[()] * parts for _ in range(order)]
     totals = np.zeros((order, 7), dtype=np.int64)
-    for row in rows.drop("runs").collect():  # a row for each part and length
-        files[row["length"] - 1][row["part"]] = tuple(row["files"])
-        totals[row["length"] - 1] += row["totals"]
+    cuts = [parts * k // jobs for k in range(jobs + 1)]
+    sent = None
+    for _ in range(order):
+        merged = []
+        for first, last in pairwise(cuts):
+            if sent is None:
+                own = docs.select("text").mapInArrow(partial(count, first=first, last=last), kind)
+            else:
+                own = sent.filter((F.col("part") >= first) & (F.col("part") < last))
+            with short_lived_shuffles(spark):
+                merged.append(materialize(own.groupBy("part").applyInArrow(merge, kind), "word-runs"))
+        rows = reduce(DataFrame.unionAll, merged)
+        for row in rows.filter("runs IS NULL").drop("runs").collect():  # a row for each part
+            files[row["length"] - 1][row["part"]] = tuple(row["files"])
+            totals[row["length"] - 1] += row["totals"]
+        sent = rows.filter("runs IS NOT NULL")
     word_total, vocabulary, tokens = totals[0, 4:].tolist()
     discounts = tuple(_discounts(x[:4]) for x in totals.tolist())
     return Model(tuple(map(tuple, files)), discounts, tokens, vocabulary, word_total)
@@ -279,9 +340,7 @@ class _Reader:
         """How many words have a count of 0, 1, 2, and 3 or more."""
         counts = np.zeros(4, dtype=np.int64)
         for (table,) in filter(None, self.tables[0]):
-            n = table.small[:, 1].astype(np.int64)
-            n[table.large_at] = table.large[:, 1]
-            counts += np.bincount(np.minimum(n, 3), minlength=4)
+            counts += np.bincount(np.minimum(table.values()[:, 1], 3), minlength=4)
         return counts
 
     def _by_part(self, owner: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, list[_Table]]]:

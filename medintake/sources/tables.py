@@ -8,6 +8,8 @@ pushed down.  Tables live as ``<tables_dir>/<name>.parquet``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,3 +47,19 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     folder = session_folder(df.sparkSession, label)
     df.write.mode("append").parquet(folder)
     return df.sparkSession.read.parquet(folder)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries that run in this block delete their shuffle files when they end.
+
+    Otherwise these files stay until the JVM collects the query as garbage,
+    so the disk holds the shuffles of several large queries at once.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -2,9 +2,13 @@
 
 import os
 import random
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import numpy as np
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -236,6 +240,43 @@ def test_language_model_looks_at_more_than_one_word_before(spark, tmp_path):
     assert seen > mixed + 0.3  # after "x" alone, both words are equally likely
 
 
+def shuffle_files(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {f for folder in blocks.localDirsString() for f in Path(folder).rglob("shuffle_*.data")}
+
+
+def test_language_model_leaves_no_shuffle_files(spark, made_docs, tmp_path):
+    made_docs.groupBy("source").count().collect()
+    before = shuffle_files(spark)
+    assert before
+    language_model.train(made_docs, str(tmp_path))
+    until = time.monotonic() + 20
+    while (left := shuffle_files(spark) - before) and time.monotonic() < until:
+        time.sleep(0.1)  # Spark deletes them in the background
+    assert not left
+
+
+def test_language_model_is_the_same_however_many_jobs_count_it(spark, made_docs, tmp_path):
+    scores = []
+    for parts, jobs in ((8, 1), (8, 3), (1, 2)):
+        folder = str(tmp_path / f"{parts}-{jobs}")
+        model = language_model.train(made_docs, folder, parts=parts, jobs=jobs)
+        rows = language_model.score(made_docs, folder, model).orderBy("doc_id").collect()
+        scores.append([(r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in rows])
+    assert scores[0] == scores[1] == scores[2]
+
+
+def test_language_model_tables_return_what_was_stored(tmp_path):
+    pick = np.random.default_rng(5)
+    for columns in (1, 2, 4):
+        keys = np.unique(pick.integers(0, 1 << 64, 5000, dtype=np.uint64))
+        values = np.floor(pick.pareto(0.5, (len(keys), columns)) + 1).clip(max=1e12).astype(np.int64)  # some are very large
+        table = language_model._Table(fs.LocalFileSystem(), language_model._store(str(tmp_path), keys, values))
+        assert (table.get(keys) == values).all()
+        assert (table.values() == values).all()
+        assert not table.get(keys + np.uint64(1 << 40)).any()
+
+
 def test_sample_keeps_clean_documents(spark, mid_dir):
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet")
     rows = queries.importance_sample(spark, mid_dir).join(labels, "doc_id").collect()
